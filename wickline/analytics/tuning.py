@@ -12,6 +12,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.functions.rules import trading_signal
 from wickline.operators.indicators import score
 from wickline.operators.series import Series, lead
 from wickline.schemas import DAY, SYMBOL, TIME
@@ -75,14 +76,9 @@ def walk_forward_tuning(
 def _stances(candles: Series, grid: Sequence[Strategy]) -> DataFrame:
     """Each setting's signal as ``stance_<i>`` and the next ``move``, both as 1, 0 or -1."""
     scored = score(candles.select("close"), *grid, next_close=lead("close"), next_time=lead(TIME))
-    stances = [
-        f"CASE WHEN {each.sma} > {each.ema} AND {each.rsi} < {each.overbought}D THEN 1"
-        f" WHEN {each.sma} < {each.ema} AND {each.rsi} > {each.oversold}D THEN -1"
-        f" ELSE 0 END AS stance_{index}"
-        for index, each in enumerate(grid)
-    ]
+    stances = {f"stance_{i}": trading_signal(each, (1, -1, 0)) for i, each in enumerate(grid)}
     move = "coalesce(int(sign(next_close - close)), 0) AS move"
-    return scored.selectExpr(SYMBOL, TIME, "next_time", move, *stances)
+    return scored.withColumns(stances).selectExpr(SYMBOL, TIME, "next_time", move, *stances)
 
 
 def _per_setting(grid: Sequence[Strategy], tallies: Mapping[str, str]) -> Column:

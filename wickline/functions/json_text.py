@@ -23,6 +23,6 @@ def object_fields(text: Column, schema: str) -> Column:
     return F.inline(F.array(envelope["content"]))
 
 
-def object_bytes(*fields: Column | str) -> Column:
+def object_bytes(*fields: str) -> Column:
     """A UTF-8 JSON object with every one of ``fields`` present, null or not."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).cast("binary")

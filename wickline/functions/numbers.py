@@ -1,43 +1,45 @@
-"""Tests for usable numbers. Spark sorts NaN above infinity, so ``x > 0`` alone lets it pass."""
+"""Tests for usable numbers. Spark sorts NaN above infinity, so ``x > 0`` alone lets it pass.
 
-from __future__ import annotations
+These are applied to many columns in every micro-batch. As SQL text each takes one call into the
+JVM to build, where column operators would take dozens.
+"""
 
-import math
+from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONG_LIMIT = float(2**63)
-
 
 def is_finite(name: str) -> Column:
     """True unless the value is NaN or infinite; null for null."""
-    return F.abs(name) < math.inf
+    return on_column(name, "abs({x}) < double('inf')")
 
 
 def finite(name: str) -> Column:
     """The value, with NaN and the infinities as null."""
-    return F.when(is_finite(name), F.col(name))
+    return on_column(name, "IF(abs({x}) < double('inf'), {x}, NULL)")
 
 
 def without_nan(name: str) -> Column:
     """The value, with NaN as null. Infinities stay."""
-    return F.when(~F.isnan(name), F.col(name))
+    return on_column(name, "IF(isnan({x}), NULL, {x})")
 
 
 def is_price(name: str) -> Column:
     """True if the value is finite and above 0; false for null."""
-    value = F.col(name)
-    return value.isNotNull() & (value > 0) & (value < math.inf)
+    return on_column(name, "{x} IS NOT NULL AND {x} > 0 AND {x} < double('inf')")
 
 
 def is_amount(name: str) -> Column:
     """True if the value is finite and not negative; false for null."""
-    value = F.col(name)
-    return value.isNotNull() & (value >= 0) & (value < math.inf)
+    return on_column(name, "{x} IS NOT NULL AND {x} >= 0 AND {x} < double('inf')")
 
 
 def whole_part(name: str) -> Column:
     """The value cut toward zero to a 64-bit integer; null if it is not finite or does not fit."""
-    value = F.col(name)
-    return F.when((value >= -_LONG_LIMIT) & (value < _LONG_LIMIT), value.try_cast("bigint"))
+    return on_column(name, "IF({x} >= -pow(2, 63) AND {x} < pow(2, 63), bigint({x}), NULL)")
+
+
+def on_column(name: str, sql: str) -> Column:
+    """A SQL expression in which ``{x}`` stands for the column ``name``."""
+    return F.expr(sql.format(x=f"`{name.replace('`', '``')}`"))

@@ -15,35 +15,34 @@ from wickline.strategy import DEFAULT_STRATEGY, Strategy
 
 def has_key() -> Column:
     """True for a candle that can take a place in a series."""
-    return F.col(SYMBOL).isNotNull() & F.col(TIME).isNotNull()
+    return F.expr(f"{SYMBOL} IS NOT NULL AND {TIME} IS NOT NULL")
 
 
 def reject_reason() -> Column:
     """The first check that a candle fails, or null if it is sound."""
-    priced = reduce(and_, map(is_price, PRICES))
-    below_low = F.least("open", "close") < F.col("low")
-    above_high = F.greatest("open", "close") > F.col("high")
     return (
         F.when(~has_key() | (F.col(SYMBOL) == ""), "missing_key")
-        .when(~priced, "bad_price")
-        .when(below_low | above_high, "bad_range")
+        .when(~reduce(and_, map(is_price, PRICES)), "bad_price")
+        .when(F.expr("least(open, close) < low OR greatest(open, close) > high"), "bad_range")
         .when(~is_amount("volume"), "bad_volume")
     )
 
 
-def trading_signal(strategy: Strategy = DEFAULT_STRATEGY) -> Column:
+def trading_signal(
+    strategy: Strategy = DEFAULT_STRATEGY, labels: tuple[str | int, ...] = (BUY, SELL, HOLD)
+) -> Column:
     """BUY in an upward trend unless overbought, SELL in a downward one unless oversold.
 
     The trend is upward while the simple average is above the exponential one. Anything else,
-    a missing indicator included, is HOLD.
+    a missing indicator included, is HOLD. ``labels`` are the values to give for the three.
     """
-    trend, rsi = F.col(strategy.sma) - F.col(strategy.ema), F.col(strategy.rsi)
-    return (
-        F.when(F.isnan(trend + rsi), HOLD)
-        .when((trend > 0) & (rsi < strategy.overbought), BUY)
-        .when((trend < 0) & (rsi > strategy.oversold), SELL)
-        .otherwise(HOLD)
-    )
+    sma, ema, rsi = strategy.sma, strategy.ema, strategy.rsi
+    buy, sell, hold = map(repr, labels)
+    return F.expr(f"""
+        CASE WHEN isnan({sma}) OR isnan({ema}) OR isnan({rsi}) THEN {hold}
+             WHEN {sma} > {ema} AND {rsi} < {strategy.overbought}D THEN {buy}
+             WHEN {sma} < {ema} AND {rsi} > {strategy.oversold}D THEN {sell}
+             ELSE {hold} END""")
 
 
 def is_action() -> Column:

@@ -30,14 +30,12 @@ def market_topics(markets: DataFrame, suffix: str = TOPIC_SUFFIX) -> DataFrame:
 
 def encode_candles(candles: DataFrame) -> DataFrame:
     """One message per candle, keyed by symbol, on the symbol's topic, with ``seq`` for order."""
-    value = object_bytes(
-        SYMBOL,
-        clock_text(F.col(TIME)).alias(TIME),
-        *(finite(name).alias(name) for name in VALUES),
+    fields = {TIME: clock_text(F.col(TIME)), **{name: finite(name) for name in VALUES}}
+    return route_topic(candles.withColumns(fields)).select(
         "topic",
-    )
-    return route_topic(candles).select(
-        "topic", F.col(SYMBOL).cast("binary").alias("msg_key"), value.alias("msg_value"), SEQ
+        F.col(SYMBOL).cast("binary").alias("msg_key"),
+        object_bytes(*CANDLE_COLUMNS, "topic").alias("msg_value"),
+        SEQ,
     )
 
 
@@ -45,16 +43,11 @@ def encode_signals(
     signals: DataFrame, topic: str = SIGNAL_TOPIC, strategy: Strategy = DEFAULT_STRATEGY
 ) -> DataFrame:
     """One unkeyed message per signal row. JSON has no NaN or infinity, so they become null."""
-    value = object_bytes(
-        SYMBOL,
-        F.col(TIME).cast("string").alias(TIME),
-        *(finite(name).alias(name) for name in (*VALUES, *strategy.indicator_columns)),
-        "signal",
-    )
-    return signals.select(
+    numbers = {name: finite(name) for name in (*VALUES, *strategy.indicator_columns)}
+    return signals.withColumns({TIME: F.col(TIME).cast("string"), **numbers}).select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("msg_key"),
-        value.alias("msg_value"),
+        object_bytes(*strategy.signal_columns).alias("msg_value"),
     )
 
 

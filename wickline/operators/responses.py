@@ -106,6 +106,7 @@ def all_candles(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """Every candle of every good answer. ``seq`` orders them by response, then by position."""
     return (
         classified.where(F.col("status") == OK)
+        .withColumns({array: F.coalesce(array, F.array()) for array in ARRAYS.values()})
         .select("*", F.posexplode(F.arrays_zip("t", *ARRAYS.values())).alias("position", "candle"))
         .withColumn("epoch", _epoch(F.col("candle.t")))
         .select(

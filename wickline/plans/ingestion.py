@@ -68,7 +68,7 @@ def ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay.in_order(logged, logged["response_id"], (folder / "responses").path)
     broker = FolderBroker(spark, (folder / "topics").path)
     service = IngestionService(spark, (folder / "recovery").path, broker)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     return _readable(broker.read()).drop("msg_value")
 
 

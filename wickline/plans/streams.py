@@ -7,6 +7,7 @@ get one delivery per UTC day of the log.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,15 @@ from wickline.analytics.quality import compare_sinks
 from wickline.functions.clock import utc_day
 from wickline.functions.rules import has_key
 from wickline.operators.messages import decode_candles, decode_signals, market_topics
-from wickline.schemas import CANDLE_COLUMNS, KEY, MESSAGE_ID, MESSAGE_SCHEMA, SEQ
+from wickline.schemas import CANDLE_COLUMNS, KEY, MESSAGE_ID, SEQ
 from wickline.sources.brokers import FolderBroker
 from wickline.sources.datasets import read_table, table_path
 from wickline.sources.tables import BatchLog, SignalTable
 from wickline.strategy import DEFAULT_STRATEGY
-from wickline.streaming.batches import start_batches
 from wickline.streaming.change_alerts import ChangeAlerts
 from wickline.streaming.dashboard import DailySummary, LatestQuotes
 from wickline.streaming.ingestion import EmitOnce, MessageValidator
-from wickline.streaming.monitoring import FeedSilences, TopicProgress
+from wickline.streaming.monitoring import FeedSilences, TopicArchive, TopicProgress
 from wickline.streaming.replay import Replay
 from wickline.streaming.signal_service import Delivery, SignalService, Sink, to_table, to_topic
 from wickline.streaming.trades import TradeBars, TradeSignals
@@ -82,17 +82,14 @@ def stream_sink_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     broker, table = _outputs(folder)
     replay, stream = _subscribed_stream(folder, data_dir)
     outage = _Outage(at=min(2, _days_with_new_keys(spark, data_dir)))
-
-    def start():
-        sinks = [to_topic(broker), outage, to_table(table)]
-        return SignalService(spark, (folder / "recovery").path, sinks).start(stream)
-
+    sinks = [to_topic(broker), outage, to_table(table)]
+    service = SignalService(spark, (folder / "recovery").path, sinks)
     try:
-        replay.run(start)
+        replay.run(service.start, stream)
     except StreamingQueryException as error:
         if _DRILL_MESSAGE not in str(error):
             raise
-        replay.run(start)
+        replay.run(service.start, stream)
     return compare_sinks(decode_signals(broker.read()), table.read())
 
 
@@ -101,7 +98,7 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "stream-indicators")
     replay = _daily_replay(folder, data_dir)
     service = SignalService(spark, (folder / "recovery").path, sinks=[])
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     return service.scorer.scored_candles().select(
         *(f"{SEQ}.{name}" for name in MESSAGE_ID), *KEY, *DEFAULT_STRATEGY.indicator_columns
     )
@@ -112,7 +109,7 @@ def stream_emit_once(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "emit-once")
     replay = _daily_replay(folder, data_dir)
     service = EmitOnce(spark, (folder / "service").path)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     return service.table.read().select(*CANDLE_COLUMNS, utc_day("msg_time").alias("batch_day"))
 
 
@@ -120,14 +117,9 @@ def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the markets' topics, read as one stream from the earliest offset."""
     folder = new_folder(spark, "topic-archive")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
-    stream = _subscribe(replay, data_dir)
-    archive = BatchLog(spark, (folder / "messages").path, MESSAGE_SCHEMA)
-    replay.run(
-        lambda: start_batches(
-            stream, lambda rows, batch: archive.write(batch.label, rows), folder.path
-        )
-    )
-    return archive.read()
+    service = TopicArchive(spark, (folder / "service").path)
+    replay.run(service.start, _subscribe(replay, data_dir))
+    return service.messages.read()
 
 
 def stream_topic_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +127,7 @@ def stream_topic_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "topic-progress")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = TopicProgress(spark, (folder / "service").path)
-    replay.run(lambda: service.start(_subscribe(replay, data_dir)))
+    replay.run(service.start, _subscribe(replay, data_dir))
     return service.table.read()
 
 
@@ -144,7 +136,7 @@ def stream_validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "validate-messages")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = MessageValidator(spark, (folder / "service").path)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     both = service.quarantine.read().unionByName(service.accepted.read(), allowMissingColumns=True)
     return both.select(*MESSAGE_ID, *KEY, "reject_reason")
 
@@ -154,7 +146,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "daily-summary")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = DailySummary(spark, (folder / "service").path)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     return service.table.read()
 
 
@@ -163,7 +155,7 @@ def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "latest-quotes")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = LatestQuotes(spark, (folder / "service").path)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     return service.read()
 
 
@@ -173,7 +165,7 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "candle_messages")
     replay = Replay.in_order(log, F.unix_micros("msg_time"), (folder / "replay").path)
     service = FeedSilences(spark, (folder / "service").path)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     return service.silences.read()
 
 
@@ -182,7 +174,7 @@ def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "trade-bars")
     replay = _shuffled_replay(folder, data_dir, "trades")
     service = TradeBars(spark, (folder / "service").path)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     return service.table.read()
 
 
@@ -192,7 +184,7 @@ def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = read_table(spark, data_dir, "trades")
     replay = Replay.in_order(trades, F.unix_micros("trade_time"), (folder / "replay").path)
     service = TradeSignals(spark, (folder / "service").path)
-    replay.run(lambda: service.start(replay.stream()))
+    replay.run(service.start)
     service.finish()
     return service.signals.read()
 
@@ -225,7 +217,7 @@ def _serve(
 ) -> SignalService:
     replay, stream = _subscribed_stream(folder, data_dir)
     service = SignalService(folder.spark, (folder / "recovery").path, sinks, lateness=lateness)
-    replay.run(lambda: service.start(stream, history=history))
+    replay.run(partial(service.start, history=history), stream)
     return service
 
 

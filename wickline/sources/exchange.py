@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,9 @@ from wickline.schemas import SEQ, SYMBOL, TIME, VALUES
 from wickline.sources.endpoints import CANDLES_PER_REQUEST, SYMBOLS_PER_TASK, CandleHistorySource
 from wickline.workspace import new_folder
 
+# Spark accepts registering a source again, but not from two threads at once.
+_REGISTRATION = threading.Lock()
+
 
 class Exchange:
     """The history endpoint of an exchange, for a list or a table of symbols.
@@ -39,7 +43,8 @@ class Exchange:
         zone: str = EXCHANGE_ZONE,
         candles_per_request: int = CANDLES_PER_REQUEST,
     ) -> None:
-        spark.dataSource.register(CandleHistorySource)
+        with _REGISTRATION:
+            spark.dataSource.register(CandleHistorySource)
         self.spark = spark
         self.zone = zone
         self._options = {

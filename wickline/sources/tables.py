@@ -88,7 +88,7 @@ class DailyTable:
         if not self.folder.names(f"{DAY}="):
             self.append(rows)
             return
-        with cached(rows):
+        with cached(rows) as rows:
             stored = self.read().where(F.col(DAY).isin(_days_of(rows, F.to_date(TIME))))
             known = stored.select(self._identity().alias("_stored"))
             self.append(rows.join(known, self._identity() == F.col("_stored"), "left_anti"))
@@ -160,7 +160,7 @@ class UpsertTable:
         merge = merge or self._replace
         if self.day is None or not self._current():
             return self._write_version(merge(self.read(), changes))
-        with cached(changes):
+        with cached(changes) as changes:
             days = _days_of(changes, self.day)
             return self._write_version(merge(self.read(days), changes)) if days else []
 

@@ -56,7 +56,7 @@ class IngestionService:
         return start_batches(classify_responses(responses), self._process, self.recovery, every)
 
     def _process(self, classified: DataFrame, batch: Batch) -> None:
-        with cached(classified):
+        with cached(classified) as classified:
             self.broker.publish(candle_messages(classified, self.zone), batch.label)
             failed = classified.where(F.col("status") != OK).select(
                 "response_id", SYMBOL, "to_epoch", "status_code", "status", "errmsg"
@@ -82,7 +82,7 @@ class MessageValidator:
 
     def _process(self, judged: DataFrame, batch: Batch) -> None:
         sound = F.col("reject_reason").isNull()
-        with cached(judged):
+        with cached(judged) as judged:
             good = judged.where(sound).select(*MESSAGE_ID, "msg_time", *CANDLE_COLUMNS)
             self.accepted.write(batch.label, good)
             bad = judged.where(~sound).select(

@@ -8,11 +8,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.clock import floor_instant
 from wickline.operators.series import Series, lag
+from wickline.schemas import MESSAGE_SCHEMA
 from wickline.sources.tables import BatchLog, UpsertTable
 from wickline.streaming.batches import Batch, start_batches
 from wickline.workspace import cached
 
 
+class TopicArchive:
+    """Copies every message once into the table ``messages``, to outlast the broker's retention."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
+        self.messages = BatchLog(spark, f"{path}/messages", MESSAGE_SCHEMA)
+
+    def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_batches(
+            messages, lambda new, batch: self.messages.write(batch.label, new), self.path, every
+        )
+
+
 class TopicProgress:
     """Keeps ``table`` at how far each partition of each topic has been read."""
 

@@ -49,14 +49,26 @@ class Replay:
         reader = self.spark.readStream.schema(self.schema)
         return reader.parquet(self.inbox.path, recursiveFileLookup=True)
 
-    def run(self, start: Callable[[], StreamingQuery]) -> None:
-        """After each delivery, ``start`` the service and wait until it has caught up and stopped.
+    def run(self, start: Callable[..., StreamingQuery], stream: DataFrame | None = None) -> None:
+        """Feed every delivery to a service, with one stop and restart halfway.
 
-        If it fails, the error is raised. Calling ``run`` again goes on from that delivery.
+        ``start(stream, every)`` starts the service. ``stream`` reads the inbox, by default all of
+        it. If the service fails the error is raised, and another ``run`` goes on from there.
         """
-        if self.inbox.names():
-            start().awaitTermination()
-        waiting = self._waiting.names(f"{_DELIVERY}=")
-        for name in sorted(waiting, key=lambda name: int(name.split("=")[1])):
-            (self._waiting / name).move_to(self.inbox / name)
-            start().awaitTermination()
+        stream = self.stream() if stream is None else stream
+        waiting = sorted(self._waiting.names(f"{_DELIVERY}="), key=lambda n: int(n.split("=")[1]))
+        halfway = (len(waiting) + 1) // 2
+        self._feed(start(stream, every="0 seconds"), waiting[:halfway])
+        if waiting[halfway:]:
+            self._feed(start(stream, every="0 seconds"), waiting[halfway:])
+
+    def _feed(self, query: StreamingQuery, deliveries: list[str]) -> None:
+        try:
+            query.processAllAvailable()
+            for name in deliveries:
+                (self._waiting / name).move_to(self.inbox / name)
+                # The first wait can be ended by a look at the inbox from just before the move.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()

@@ -13,26 +13,23 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import minutes
 from wickline.functions.numbers import without_nan
 from wickline.functions.rules import has_key, trading_signal
 from wickline.operators import ema
 from wickline.operators.history import as_arrivals
 from wickline.operators.indicators import past_close, score
 from wickline.operators.series import Series, lead, running_max
-from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, DAY, KEY, SEQ, SYMBOL, TIME, VALUES
+from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, KEY, SEQ, SYMBOL, TIME, VALUES
 from wickline.sources.tables import BatchLog, empty_table
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.workspace import cached
 
 # Steps number the writes to the journal: a stored history, if any, and then one per batch.
 HISTORY_STEP = 0
-_STEP = "step"
-_REMEMBERED = (*KEY, _STEP, SEQ, "close")
-_BOOKKEEPING = (DAY, "arrived", "too_late", "mark")
+_REMEMBERED = (*KEY, "step", SEQ, "close")
 
 
 class RunningScorer(ABC):
@@ -46,8 +43,22 @@ class RunningScorer(ABC):
         The greatest time that its symbol had in earlier batches.
     ``too_late``
         It was set aside unscored.
+
+    Subclasses decide what is remembered, through these SQL expressions:
+
+    ``resume_mark``, ``valid_marks``
+        Of a symbol's ``marks``, the one to resume from and those to keep, given its ``earliest``
+        new time.
+    ``leaves_mark``, ``stays``
+        For a scored row, whether a mark is left at it, and whether the next step needs the row.
+        They can use its symbol's ``newest`` time and the ``next_time`` in the series.
     """
 
+    resume_mark: str
+    valid_marks: str
+    leaves_mark: str
+    stays: str
+
     def __init__(self, spark: SparkSession, path: str, strategy: Strategy = DEFAULT_STRATEGY):
         self.spark = spark
         self.strategy = strategy
@@ -55,7 +66,7 @@ class RunningScorer(ABC):
         self.journal = BatchLog(
             spark,
             path,
-            f"{strategy.signal_schema}, {_STEP} int, {SEQ} {ARRIVAL_TYPE}, {DAY} date, "
+            f"{strategy.signal_schema}, step int, {SEQ} {ARRIVAL_TYPE}, day date, "
             "arrived boolean, too_late boolean, emitted boolean, newest_before timestamp_ntz, "
             f"mark struct<time: timestamp_ntz, closes: array<double>, ema: {state}>",
         )
@@ -63,111 +74,85 @@ class RunningScorer(ABC):
     def load_history(self, candles: DataFrame) -> None:
         """Let stored candles precede the first batch. Does nothing once the journal has begun."""
         if not self.journal.labels():
-            history = self._arrivals(as_arrivals(candles), HISTORY_STEP)
-            self._write_step(history, HISTORY_STEP, [*_REMEMBERED, *_BOOKKEEPING])
+            unreported = set(self.strategy.signal_columns) - set(_REMEMBERED)
+            history = _arrivals(as_arrivals(candles), HISTORY_STEP)
+            self._write_step(history, HISTORY_STEP, "emitted", *unreported)
 
     def score(self, candles: DataFrame, step: int) -> DataFrame:
         """Score the candles of ``step``, counted from 1. A repeated step gives the same rows."""
         if not self.journal.has(step):
-            columns = [*self.strategy.signal_columns, _STEP, SEQ, "emitted", "newest_before"]
-            with cached(self._arrivals(candles, step)) as new:
-                self._write_step(new, step, [*columns, *_BOOKKEEPING])
+            with cached(candles) as batch:
+                self._write_step(_arrivals(batch, step), step)
         return self.journal.read(step).where("arrived")
 
     @abstractmethod
-    def _carried(self, previous: DataFrame) -> DataFrame:
-        """The entries of the previous step that describe each symbol's past."""
-
-    @abstractmethod
-    def _marks(self) -> dict[str, Column]:
-        """From a symbol's ``marks``, the one to ``resume`` from and those ``still_valid``."""
+    def _past(self, previous_step: DataFrame) -> DataFrame:
+        """The entries that hold each symbol's marks and its newest time."""
 
     @abstractmethod
-    def _stored_candles(self, carried: DataFrame, outlook: DataFrame) -> DataFrame | None:
+    def _stored_candles(self, past: DataFrame, outlook: DataFrame) -> DataFrame:
         """At least the earlier candles that lie after the marks to resume from."""
 
-    @abstractmethod
-    def _is_mark(self, next_time: Column) -> Column:
-        """Whether to leave a mark at a scored row, given the time of the row after it."""
-
-    def _is_too_late(self) -> Column:
-        return F.lit(False)
-
-    def _is_kept(self) -> Column:
-        """Whether the next step needs an earlier candle written again."""
-        return F.lit(False)
-
-    def _arrivals(self, candles: DataFrame, step: int) -> DataFrame:
-        return candles.where(has_key()).select(*CANDLE_COLUMNS, SEQ, F.lit(step).alias(_STEP))
-
-    def _write_step(self, new: DataFrame, step: int, columns: list[str]) -> None:
-        begun = step - 1 > HISTORY_STEP or self.journal.has(step - 1)
-        previous = (
-            self.journal.read(step - 1) if begun else empty_table(self.spark, self.journal.schema)
+    def _entries(self, candles: Series, outlook: DataFrame) -> DataFrame:
+        """Score the candles after each symbol's mark, and keep those that the journal needs."""
+        # A mark's closes, newest first, become rows at its time that sort ahead of every step.
+        lead_in = outlook.selectExpr(
+            SYMBOL, "resume.time AS local_time", "posexplode(resume.closes) AS (age, close)"
+        ).selectExpr(*KEY, "-1 - age AS step", "close", "false AS arrived")
+        resumed = (
+            candles.where(F.expr("arrived OR mark_time IS NULL OR local_time > mark_time"))
+            .with_rows(lead_in)
+            .with_running(last_known=running_max(F.expr("IF(arrived, NULL, local_time)")))
+        )
+        scored = score(resumed, self.strategy, lead_in=F.expr("step < 0"), next_time=lead(TIME))
+        closes = ", ".join(map(past_close, range(self.strategy.lookback)))
+        mark = f"struct(local_time AS time, array({closes}) AS closes, {ema.STATE} AS ema)"
+        return (
+            scored.where(f"arrived OR {self.leaves_mark} OR {self.stays}")
+            .withColumns({name: without_nan(name) for name in VALUES})
+            .withColumn("signal", trading_signal(self.strategy))
+            .selectExpr(
+                *self.strategy.signal_columns,
+                *("step", SEQ, "arrived", "newest_before", "date(local_time) AS day"),
+                "arrived AND NOT (local_time <=> last_known OR local_time <=> next_time) AS emitted",
+                f"IF({self.leaves_mark}, {mark}, NULL) AS mark",
+            )
         )
-        carried = self._carried(previous).select(*_REMEMBERED, "mark")
-        arrived = F.col(_STEP).eqNullSafe(step)
-        with cached(self._outlook(carried, new, arrived)) as outlook:
-            stored = self._stored_candles(carried, outlook)
-            candles = _union(carried.limit(0) if stored is None else stored, new).drop("mark")
-            series = Series.of(candles, order=[TIME, _STEP, SEQ]).with_key_values(
-                outlook.select(SYMBOL, "newest", "newest_before", "resume.time", "resume.ema")
+
+    def _write_step(self, new: DataFrame, step: int, *omitted: str) -> None:
+        if step - 1 > HISTORY_STEP or self.journal.has(step - 1):
+            past = self._past(self.journal.read(step - 1))
+        else:
+            past = empty_table(self.spark, self.journal.schema)
+        with cached(self._outlook(past, new)) as outlook:
+            stored = self._stored_candles(past, outlook).selectExpr(*_REMEMBERED, "false AS arrived")
+            bounds = ("newest", "newest_before", "resume.time AS mark_time")
+            candles = Series.of(_union(stored, new), order=[TIME, "step", SEQ]).with_key_values(
+                outlook.selectExpr(SYMBOL, *bounds, f"resume.ema AS {ema.SEED}")
             )
-            too_late = arrived & self._is_too_late()
-            after_mark = F.col("time").isNull() | (F.col(TIME) > F.col("time"))
-            scored = self._score(series.where((arrived | after_mark) & ~too_late), outlook, arrived)
-            set_aside = series.rows.where(too_late).select(
-                *new.columns, "newest_before", arrived.alias("arrived"), too_late.alias("too_late")
+            old_marks = outlook.selectExpr(SYMBOL, "explode(valid_marks) AS mark")
+            entries = _union(
+                self._entries(candles, outlook), old_marks.selectExpr("*", "mark.time AS local_time")
             )
-            old_marks = outlook.select(SYMBOL, F.explode("still_valid").alias("mark"))
-            entries = _union(scored, set_aside, old_marks.withColumn(TIME, F.col("mark.time")))
-            self.journal.write(step, entries.select(*columns))
+            self.journal.write(step, entries.drop(*omitted))
 
-    def _outlook(self, carried: DataFrame, new: DataFrame, arrived: Column) -> DataFrame:
+    def _outlook(self, past: DataFrame, new: DataFrame) -> DataFrame:
         """One row per symbol that says where its scoring resumes."""
-        time = F.col(TIME)
+        per_symbol = (
+            "min(IF(arrived, local_time, NULL)) AS earliest",
+            "max(IF(arrived, NULL, local_time)) AS newest_before",
+            "max(local_time) AS newest",
+            "collect_list(mark) AS marks",
+        )
         return (
-            _union(carried, new)
+            _union(past.selectExpr(*KEY, "mark"), new.selectExpr(*KEY, "arrived"))
             .groupBy(SYMBOL)
-            .agg(
-                F.min(F.when(arrived, time)).alias("earliest"),
-                F.max(F.when(~arrived, time)).alias("newest_before"),
-                F.max(time).alias("newest"),
-                F.collect_list("mark").alias("marks"),
+            .agg(*map(F.expr, per_symbol))
+            .selectExpr(
+                "* EXCEPT (marks)",
+                f"{self.resume_mark} AS resume",
+                f"{self.valid_marks} AS valid_marks",
             )
-            .withColumns(self._marks())
-            .drop("marks")
-        )
-
-    def _score(self, series: Series, outlook: DataFrame, arrived: Column) -> DataFrame:
-        time, next_time = F.col(TIME), F.col("_next_time")
-        # A mark's closes, newest first, become rows at its time that sort ahead of every step.
-        lead_in = outlook.select(
-            SYMBOL, F.col("resume.time").alias(TIME), F.posexplode("resume.closes")
-        ).select(*KEY, (-1 - F.col("pos")).alias(_STEP), F.col("col").alias("close"))
-        resumed = (
-            series.with_columns(**{ema.SEED: F.col("ema")})
-            .with_rows(lead_in)
-            .with_running(_last_known=running_max(F.when(~arrived, time)))
-        )
-        scored = score(resumed, self.strategy, lead_in=F.col(_STEP) < 0, _next_time=lead(TIME))
-        closes = F.array(*map(past_close, range(self.strategy.lookback)))
-        mark = F.struct(time.alias("time"), closes.alias("closes"), F.col(ema.STATE).alias("ema"))
-        is_mark = self._is_mark(next_time)
-        first_seen = arrived & ~time.eqNullSafe(F.col("_last_known"))
-        return scored.where(arrived | is_mark | self._is_kept()).select(
-            *KEY,
-            *(without_nan(name).alias(name) for name in VALUES),
-            *self.strategy.indicator_columns,
-            trading_signal(self.strategy).alias("signal"),
-            _STEP,
-            SEQ,
-            "newest_before",
-            F.to_date(time).alias(DAY),
-            arrived.alias("arrived"),
-            F.lit(False).alias("too_late"),
-            (first_seen & ~time.eqNullSafe(next_time)).alias("emitted"),
-            F.when(is_mark, mark).alias("mark"),
         )
 
 
@@ -178,31 +163,24 @@ class FullHistoryScorer(RunningScorer):
     stored candles from that day on.
     """
 
+    resume_mark = "array_max(filter(marks, m -> earliest IS NULL OR m.time <= earliest))"
+    valid_marks = "filter(marks, m -> earliest IS NULL OR date(m.time) < date(earliest))"
+    leaves_mark = "NOT (date(local_time) <=> date(next_time))"
+    stays = "false"
+
     def scored_candles(self) -> DataFrame:
         """All candles of all batches, each as it was scored in its own."""
-        return self.journal.read().where(F.col("arrived") & (F.col(_STEP) > HISTORY_STEP))
-
-    def _carried(self, previous: DataFrame) -> DataFrame:
-        return previous.where(F.col("mark").isNotNull())
+        return self.journal.read().where(f"arrived AND step > {HISTORY_STEP}")
 
-    def _marks(self) -> dict[str, Column]:
-        earliest = F.col("earliest")
-        usable = F.filter("marks", lambda mark: mark["time"] <= earliest)
-        untouched = F.filter(
-            "marks", lambda mark: earliest.isNull() | (F.to_date(mark["time"]) < F.to_date(earliest))
-        )
-        return {"resume": F.array_max(usable), "still_valid": untouched}
+    def _past(self, previous_step: DataFrame) -> DataFrame:
+        return previous_step.where("mark IS NOT NULL")
 
-    def _stored_candles(self, carried: DataFrame, outlook: DataFrame) -> DataFrame | None:
-        late = outlook.where(F.col("earliest") < F.col("newest_before"))
-        first_day = late.agg(F.min(F.to_date("earliest"))).first()[0]
+    def _stored_candles(self, past: DataFrame, outlook: DataFrame) -> DataFrame:
+        late = outlook.where("earliest < newest_before")
+        first_day = late.selectExpr("min(date(earliest))").first()[0]
         if first_day is None:
-            return None
-        stored = self.journal.read().where(F.col("arrived") & (F.col(DAY) >= first_day))
-        return stored.select(*_REMEMBERED)
-
-    def _is_mark(self, next_time: Column) -> Column:
-        return ~F.to_date(TIME).eqNullSafe(F.to_date(next_time))
+            return past.limit(0)
+        return self.journal.read().where(f"arrived AND day >= DATE '{first_day}'")
 
 
 class BoundedScorer(RunningScorer):
@@ -212,43 +190,43 @@ class BoundedScorer(RunningScorer):
     discards the steps that it no longer needs.
     """
 
+    resume_mark = "array_max(marks)"
+    valid_marks = "array_compact(array(array_max(marks)))"
+
     def __init__(
         self, spark: SparkSession, path: str, lateness: int, strategy: Strategy = DEFAULT_STRATEGY
     ) -> None:
         if lateness < 0:
             raise ValueError(f"lateness must not be negative: {lateness}")
         super().__init__(spark, path, strategy)
-        self.lateness = lateness
+        bound = f"INTERVAL '{lateness:d}' MINUTE"
+        self.stays = f"local_time >= newest - {bound}"
+        self.leaves_mark = f"(NOT {self.stays} AND next_time >= newest - {bound})"
+        self._too_late = f"arrived AND (local_time < newest_before - {bound}) IS TRUE"
 
     def score(self, candles: DataFrame, step: int) -> DataFrame:
         scored = super().score(candles, step)
         self.journal.discard(step - 1)
         return scored
 
-    def _carried(self, previous: DataFrame) -> DataFrame:
-        return previous.where(~F.col("too_late").eqNullSafe(True))
-
-    def _marks(self) -> dict[str, Column]:
-        latest = F.array_max("marks")
-        return {"resume": latest, "still_valid": F.array_compact(F.array(latest))}
+    def _past(self, previous_step: DataFrame) -> DataFrame:
+        return previous_step.where("too_late IS NOT TRUE")
 
-    def _stored_candles(self, carried: DataFrame, outlook: DataFrame) -> DataFrame:
-        return carried
+    def _stored_candles(self, past: DataFrame, outlook: DataFrame) -> DataFrame:
+        return past
 
-    def _is_mark(self, next_time: Column) -> Column:
-        return (F.col(TIME) < self._horizon()) & (next_time >= self._horizon())
-
-    def _is_too_late(self) -> Column:
-        return (F.col(TIME) < F.col("newest_before") - minutes(self.lateness)).eqNullSafe(True)
+    def _entries(self, candles: Series, outlook: DataFrame) -> DataFrame:
+        too_late = F.expr(self._too_late)
+        set_aside = candles.rows.where(too_late).selectExpr(
+            *CANDLE_COLUMNS, "step", SEQ, "arrived", "newest_before", "true AS too_late"
+        )
+        return _union(super()._entries(candles.where(~too_late), outlook), set_aside)
 
-    def _is_kept(self) -> Column:
-        return F.col(TIME) >= self._horizon()
 
-    def _horizon(self) -> Column:
-        return F.col("newest") - minutes(self.lateness)
+def _arrivals(candles: DataFrame, step: int) -> DataFrame:
+    keyed = candles.where(has_key())
+    return keyed.selectExpr(*CANDLE_COLUMNS, SEQ, f"{step:d} AS step", "true AS arrived")
 
 
-def _union(first: DataFrame, *others: DataFrame) -> DataFrame:
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    return first
+def _union(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.unionByName(second, allowMissingColumns=True)

@@ -105,9 +105,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a ``with`` block."""
-    rows.persist()
+    """A copy of ``rows`` that the executors keep for the length of a ``with`` block."""
+    # This coalesce merges nothing. It hides a sort order, which Spark 4.1 fails to carry through
+    # the cache for a micro-batch.
+    kept = rows.coalesce(2**31 - 1).persist()
     try:
-        yield rows
+        yield kept
     finally:
-        rows.unpersist()
+        kept.unpersist()
