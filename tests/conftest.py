@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.support import session_settings
+from tests.support import Feed, session_settings
 from wickline.operators.skew import MIN_SPLIT_ROWS
 from wickline.session import build_session
 
@@ -45,3 +45,9 @@ def either_plan(request):
     """Run a test with every series in one block, and again with the long ones cut up."""
     if request.param == "split":
         request.getfixturevalue("split_series")
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Make a stream with the layout of an input table, to add batches to."""
+    return lambda table: Feed(spark, tmp_path / table, table)

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -101,6 +102,19 @@ def frame(spark, rows, schema="candles"):
     return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
 
 
+class Feed:
+    """A folder that is read as ``stream``. Each ``add`` puts one more file into it."""
+
+    def __init__(self, spark, folder, table):
+        folder.mkdir()
+        self.folder, self.table, self.files = folder, table, 0
+        self.stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(folder))
+
+    def add(self, rows):
+        self.files += 1
+        pq.write_table(arrow_table(rows, self.table), self.folder / f"{self.files}.parquet")
+
+
 def rows_of(table):
     return table.toArrow().to_pylist()
 

@@ -78,16 +78,14 @@ def busiest_symbols(rows: DataFrame, share: float = 0.01) -> DataFrame:
         F.count("*").alias("row_count"),
         F.expr(f"approx_top_k_accumulate({SYMBOL}, {TRACKED_SYMBOLS})").alias("sketch"),
     )
-    merged = sketches.agg(
+    # Grouping by a constant spares Spark from merging no sketches at all, which it cannot do.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.sum("row_count").alias("total_rows"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_SYMBOLS})").alias("sketch"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {int(1 / threshold) + 1})")
-    return (
-        merged.where(F.col("total_rows") > 0)
-        .select(F.inline(top).alias(SYMBOL, "row_estimate"), "total_rows")
-        .where(F.col("row_estimate") >= F.col("total_rows") * threshold)
-    )
+    estimates = merged.select(F.inline(top).alias(SYMBOL, "row_estimate"), "total_rows")
+    return estimates.where(F.col("row_estimate") >= F.col("total_rows") * threshold)
 
 
 def _percentiles(value: Column, percents: Sequence[int]) -> Column:

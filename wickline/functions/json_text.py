@@ -15,12 +15,12 @@ def object_fields(text: Column, schema: str) -> Column:
     # from_json stops at the end of the first value. Inside an envelope it has to read on, so
     # trailing rubbish is noticed.
     envelope = F.from_json(
-        F.concat(F.lit('{"content":'), text, F.lit("}")),
-        f"content struct<{schema}>",
+        F.concat(F.lit('{"content":'), text, F.lit(',"whole":true}')),
+        f"content struct<{schema}>, whole boolean",
         {"allowSingleQuotes": "false"},
     )
     # Filters are not pushed through a generator, so they cannot cause a second parse.
-    return F.inline(F.array(envelope["content"]))
+    return F.inline(F.transform(F.array(envelope), lambda e: F.when(e["whole"], e["content"])))
 
 
 def object_bytes(*fields: str) -> Column:

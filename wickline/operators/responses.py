@@ -1,7 +1,7 @@
 """Requests to the exchange's history endpoint, and the candles in its answers.
 
 A body is JSON with a status ``s``, perhaps ``errmsg``, and the parallel arrays ``t`` (epoch
-seconds), ``o``, ``h``, ``l``, ``c`` and ``v``. No answer, however broken, raises an error.
+seconds), ``o``, ``h``, ``l``, ``c`` and ``v``. A broken answer gets a status of its own.
 """
 
 from __future__ import annotations
@@ -122,6 +122,28 @@ def all_candles(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     )
 
 
+def requested_candles(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Each answer's candles within the range asked for, once each, without a shuffle.
+
+    This is for reading history, where a failed request would leave a hole: it raises an error.
+    """
+    status, times = F.col("status"), F.col("t")
+    problem = F.concat_ws(" ", F.lit("request failed:"), SYMBOL, "from_epoch", status, "errmsg")
+
+    def unless_repeated_later(time: Column, index: Column) -> Column:
+        return F.when(F.array_position(F.slice(times, index + 2, F.size(times)), time) == 0, time)
+
+    unrepeated = F.size(F.array_distinct(times)) == F.size(times)
+    checked = {
+        "status": F.when(status.isin(OK, NO_DATA), status).otherwise(F.raise_error(problem)),
+        "t": F.when(unrepeated, times).otherwise(F.transform(times, unless_repeated_later)),
+    }
+    candles = all_candles(classified.withColumns(checked), zone)
+    return candles.where("epoch >= from_epoch AND epoch < to_epoch").select(
+        SYMBOL, "epoch", TIME, *VALUES
+    )
+
+
 def final_candles(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
     """The exchange's last word on each symbol and wall-clock time, with its ``response_id``."""
     candles = all_candles(classified, zone).select(SYMBOL, TIME, *VALUES, SEQ)

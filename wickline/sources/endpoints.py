@@ -123,8 +123,7 @@ class Requests(InputPartition):
 class HistoryReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         address = options["endpoint"]
-        live = address.startswith(("http://", "https://"))
-        self.endpoint = HttpEndpoint(address) if live else RecordedEndpoint(address)
+        self.endpoint = HttpEndpoint(address) if is_live(address) else RecordedEndpoint(address)
         self.resolution = options.get("resolution", RESOLUTION)
         self.candle_seconds = int(self.resolution) * 60
         page = int(options.get("candles_per_request", CANDLES_PER_REQUEST))
@@ -203,6 +202,10 @@ class CandleHistorySource(DataSource):
         return HistoryStreamReader(self.options)
 
 
+def is_live(endpoint: str) -> bool:
+    return endpoint.startswith(("http://", "https://"))
+
+
 def _parquet(path: str):
     # Imported here because it is slow to load and only tasks need it.
     import pyarrow.dataset

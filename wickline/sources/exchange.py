@@ -7,19 +7,17 @@ import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickline.functions.clock import EXCHANGE_ZONE
 from wickline.operators.history import last_per_key
 from wickline.operators.responses import (
     LOOKBACK_SECONDS,
-    NO_DATA,
-    OK,
     RESOLUTION,
     all_candles,
     classify_responses,
+    requested_candles,
 )
-from wickline.schemas import SEQ, SYMBOL, TIME, VALUES
+from wickline.schemas import SEQ, SYMBOL, VALUES
 from wickline.sources.endpoints import CANDLES_PER_REQUEST, SYMBOLS_PER_TASK, CandleHistorySource
 from wickline.workspace import new_folder
 
@@ -73,24 +71,7 @@ class Exchange:
         return self.spark.readStream.load(start=start, **options, **self._options)
 
     def _candles(self, responses: DataFrame) -> DataFrame:
-        status, times = F.col("status"), F.col("t")
-        problem = F.concat_ws(" ", F.lit("request failed:"), SYMBOL, "from_epoch", status, "errmsg")
-        last_mentions = F.transform(
-            times,
-            lambda time, index: F.when(
-                F.array_position(F.slice(times, index + 2, F.size(times)), time) == 0, time
-            ),
-        )
-        unrepeated = F.size(F.array_distinct(times)) == F.size(times)
-        checked = classify_responses(responses).withColumns(
-            {
-                "status": F.when(status.isin(OK, NO_DATA), status).otherwise(F.raise_error(problem)),
-                "t": F.when(unrepeated, times).otherwise(last_mentions),
-            }
-        )
-        # Ranges do not overlap, so trimming each answer to its own leaves every candle once.
-        asked = (F.col("epoch") >= F.col("from_epoch")) & (F.col("epoch") < F.col("to_epoch"))
-        return all_candles(checked, self.zone).where(asked).select(SYMBOL, "epoch", TIME, *VALUES)
+        return requested_candles(classify_responses(responses), self.zone)
 
 
 def record_answers(responses: DataFrame, path: str) -> None:
