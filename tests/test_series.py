@@ -55,7 +55,7 @@ def skipping_nulls(combine):
 
 def test_running_aggregates(spark, either_plan):
     series, value = sparse_series(), F.col("value")
-    result = as_series(spark, series).with_running(
+    result = as_series(spark, series).with_windows(
         position=running_count(),
         total=running_sum(value),
         peak=running_max(value),
@@ -76,7 +76,7 @@ def test_running_aggregates(spark, either_plan):
 def test_shifts_reach_across_small_and_empty_blocks(spark, either_plan):
     series = sparse_series()
     present = as_series(spark, series).where(F.col("value").isNotNull())
-    result = present.with_shifted(before=lag("value", 7), after=lead("step", 3))
+    result = present.with_windows(before=lag("value", 7), after=lead("step", 3))
     expected = []
     for name, values in series.items():
         steps = [step for step, value in enumerate(values) if value is not None]

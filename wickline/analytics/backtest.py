@@ -31,7 +31,7 @@ def signal_accuracy(signals: Series, horizons: Sequence[int] = (1, 5, 15)) -> Da
     hit = F.when(F.col("signal") == BUY, later > close).otherwise(later < close)
     return (
         _priced(signals)
-        .with_shifted(**later_closes)
+        .with_windows(**later_closes)
         .rows.where(is_action())
         .select(SYMBOL, "signal", close, F.explode(by_horizon).alias("horizon", "later"))
         .where(later.isNotNull())
@@ -51,9 +51,9 @@ def round_trips(signals: Series) -> DataFrame:
     return (
         _priced(signals)
         .where(is_action())
-        .with_shifted(previous_signal=lag("signal"))
+        .with_windows(previous_signal=lag("signal"))
         .where(changes)
-        .with_shifted(exit_time=lead(TIME), exit_price=lead("close"))
+        .with_windows(exit_time=lead(TIME), exit_price=lead("close"))
         .rows.where(F.col("signal") == BUY)
         .select(
             SYMBOL,
@@ -72,10 +72,10 @@ def equity_summary(signals: Series) -> DataFrame:
     earned = F.when(was_held, F.log(F.col("close") / F.col("previous_close"))).otherwise(0.0)
     return (
         _priced(signals)
-        .with_running(held=running_last(F.when(is_action(), F.col("signal") == BUY)))
-        .with_shifted(was_held=lag("held"), previous_close=lag("close"))
-        .with_running(log_equity=running_sum(earned))
-        .with_running(log_peak=running_max(F.col("log_equity")))
+        .with_windows(held=running_last(F.when(is_action(), F.col("signal") == BUY)))
+        .with_windows(was_held=lag("held"), previous_close=lag("close"))
+        .with_windows(log_equity=running_sum(earned))
+        .with_windows(log_peak=running_max(F.col("log_equity")))
         .rows.groupBy(SYMBOL)
         .agg(
             F.exp(F.max_by("log_equity", TIME)).alias("final_equity"),

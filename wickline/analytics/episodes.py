@@ -21,8 +21,8 @@ def with_runs(series: Series, label: str) -> DataFrame:
     )
     opens = ~F.col(label).eqNullSafe(F.col("_before")) | F.col("_earlier").isNull()
     return (
-        series.with_shifted(_before=lag(label), _earlier=lag(series.order[0]))
-        .with_running(_run=running_last(F.when(opens, opening)))
+        series.with_windows(_before=lag(label), _earlier=lag(series.order[0]))
+        .with_windows(_run=running_last(F.when(opens, opening)))
         .rows.select(*series.rows.columns, "_run.*")
     )
 
@@ -79,7 +79,7 @@ def average_crossovers(
     return (
         signals.select(side.alias("direction"), *reported)
         .where(F.col("direction").isNotNull())
-        .with_shifted(previous=lag("direction"))
+        .with_windows(previous=lag("direction"))
         .rows.where(F.col("direction") != F.col("previous"))
         .select(*KEY, "direction", *reported)
     )

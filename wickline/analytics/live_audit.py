@@ -95,11 +95,10 @@ def _numbered(candles: DataFrame, size: int) -> DataFrame:
     """Each candle's ``position`` by time, its ``turn`` by arrival, and its ``stretch``."""
     positioned = (
         Series.of(candles.select(*KEY, SEQ, finite("close").alias("close")))
-        .with_shifted(previous=lag(TIME))
-        .with_running(position=running_count())
+        .with_windows(previous=lag(TIME), position=running_count())
         .select("close", "position", (~F.col(TIME).eqNullSafe(F.col("previous"))).alias("first"))
     )
-    turns = Series.of(reusable(positioned.rows), order=[SEQ]).with_running(turn=running_count())
+    turns = Series.of(reusable(positioned.rows), order=[SEQ]).with_windows(turn=running_count())
     return turns.rows.drop(SEQ).withColumn("stretch", F.floor((F.col("position") - 1) / size))
 
 

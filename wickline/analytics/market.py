@@ -49,7 +49,7 @@ def close_ratios(clean_candles: Series) -> DataFrame:
     """Each close over the one before it, as ``ratio``, across gaps in time."""
     return (
         clean_candles.select("close")
-        .with_shifted(previous=lag("close"))
+        .with_windows(previous=lag("close"))
         .rows.where(F.col("previous").isNotNull())
         .select(*KEY, (F.col("close") / F.col("previous")).alias("ratio"))
     )

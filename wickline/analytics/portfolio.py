@@ -119,8 +119,8 @@ def _trade_sessions(priced: DataFrame, fee: float) -> DataFrame:
     )
     return (
         Series.of(rows.withColumn("session", F.struct(SYMBOL, DAY)), order=[TIME], key="session")
-        .with_running(wanted=running_last(F.when(is_action(), F.col("signal") == BUY)))
-        .with_shifted(
+        .with_windows(wanted=running_last(F.when(is_action(), F.col("signal") == BUY)))
+        .with_windows(
             ordered=lag("wanted"),
             ordered_before=lag("wanted", 2),
             previous_close=lag("close"),
@@ -130,7 +130,7 @@ def _trade_sessions(priced: DataFrame, fee: float) -> DataFrame:
             held=F.col("ordered").eqNullSafe(True) & F.col("next_time").isNotNull(),
             was_held=F.col("ordered_before").eqNullSafe(True),
         )
-        .with_running(log_worth=running_sum(F.log(growth)))
+        .with_windows(log_worth=running_sum(F.log(growth)))
         .rows.select(
             *KEY,
             DAY,
@@ -154,7 +154,7 @@ def _daily_budgets(sessions: DataFrame, cash: float) -> DataFrame:
     compounded = F.exp(F.col("log_total") - F.col("log_growth"))
     return (
         Series(growth.withColumn("account", F.col(DAY).isNotNull()), "account", (DAY,))
-        .with_running(log_total=running_sum(F.col("log_growth")))
+        .with_windows(log_total=running_sum(F.col("log_growth")))
         .rows.select(DAY, (cash * compounded).alias("opening_cash"), "symbols")
         .withColumn("budget", F.col("opening_cash") / F.col("symbols"))
     )

@@ -41,7 +41,7 @@ def _with_spike_flag(candles: Series, rows: int, factor: float) -> Series:
     earlier = {f"close_{ago}": lag("close", ago) for ago in range(1, rows + 1)}
     median = F.sort_array(F.array(*earlier))[rows // 2]
     return (
-        candles.with_shifted(**earlier)
+        candles.with_windows(**earlier)
         .with_columns(usual_close=F.when(F.col(f"close_{rows}").isNotNull(), median))
         .with_columns(ratio=F.col("close") / F.col("usual_close"))
         .with_columns(spike=F.col("ratio").between(1 / factor, factor).eqNullSafe(False))
@@ -55,7 +55,7 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
     missing = (seconds_between(F.col("previous"), time) / 60 - 1).cast("bigint")
     return (
         Series.of(reusable(present), order=[TIME])
-        .with_shifted(previous=lag(TIME))
+        .with_windows(previous=lag(TIME))
         .rows.where(missing > 0)
         .select(
             SYMBOL,
@@ -89,12 +89,13 @@ def poll_health(responses: DataFrame) -> DataFrame:
     """Per symbol, the number of answers of each status and the longest run of failures."""
     status = F.col("status")
     answered = status.isin(OK, NO_DATA)
-    polls = classify_responses(responses).select(SYMBOL, "response_id", "to_epoch", "status")
+    classified = classify_responses(responses, with_values=False)
+    polls = classified.select(SYMBOL, "response_id", "to_epoch", "status")
     counts = [f"{name}_polls" for name in STATUSES]
     # The failures that follow the same answered poll are one run.
     runs = (
         Series.of(reusable(polls), order=["response_id"])
-        .with_running(last_answered=running_max(F.when(answered, F.col("response_id"))))
+        .with_windows(last_answered=running_max(F.when(answered, F.col("response_id"))))
         .rows.groupBy(SYMBOL, F.when(~answered, F.col("last_answered")))
         .agg(
             F.count("*").alias("polls"),

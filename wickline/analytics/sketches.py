@@ -54,21 +54,19 @@ def daily_coverage(candles: DataFrame) -> DataFrame:
     counted = {"symbols": F.xxhash64(SYMBOL), "symbol_minutes": F.xxhash64(*KEY)}
     days = (
         candles.where(has_key())
-        .groupBy(F.to_date(TIME).alias("day"))
+        .groupBy(F.to_date(TIME).alias("period"))
         .agg(
             F.count("*").alias("row_count"),
             *(F.hll_sketch_agg(item, DISTINCT_BITS).alias(name) for name, item in counted.items()),
         )
     )
-    periods = F.explode(F.array(F.col("day").cast("string"), F.lit("all")))
-    return (
-        days.withColumn("period", periods)
-        .groupBy("period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
-        )
+    overall = days.agg(
+        F.lit("all").alias("period"),
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        *(F.hll_union_agg(name).alias(name) for name in counted),
     )
+    periods = days.withColumn("period", F.col("period").cast("string")).unionByName(overall)
+    return periods.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 
 
 def busiest_symbols(rows: DataFrame, share: float = 0.01) -> DataFrame:

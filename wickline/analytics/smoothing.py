@@ -45,14 +45,13 @@ def fit_ema_smoothing(
     move = (F.log("close") - F.log("previous")).alias("move")
     chunks = (
         clean_candles.select("close")
-        .with_shifted(previous=lag("close"))
-        .where(F.col("previous").isNotNull())
-        .with_running(position=running_count())
-        .rows.groupBy(SYMBOL, F.floor((F.col("position") - 1) / chunk_rows).alias("chunk"))
+        .with_windows(previous=lag("close"), position=running_count())
+        .rows.where(F.col("position") > 1)
+        .groupBy(SYMBOL, F.floor(F.col("position") / chunk_rows).alias("chunk"))
         .agg(F.sort_array(F.collect_list(F.struct("position", move)))["move"].alias("moves"))
         .select(SYMBOL, "chunk", F.size("moves").alias("moves"), _fits(tried, chunk_rows))
     )
-    linked = Series.of(reusable(chunks), order=["chunk"]).with_shifted(before=lag("fits")).rows
+    linked = Series.of(reusable(chunks), order=["chunk"]).with_windows(before=lag("fits")).rows
     fit, alpha, loss = F.col("fit"), F.col("alpha"), F.col("loss")
     carried = F.coalesce(F.get("before", "index")["last_error"], F.lit(0.0))
     squares = fit["constant"] + carried * (fit["linear"] + carried * fit["quadratic"])

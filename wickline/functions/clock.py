@@ -16,10 +16,11 @@ EXCHANGE_ZONE = "Asia/Tehran"
 MINUTES_PER_DAY = 24 * 60
 
 _MICROS_PER_SECOND = 1_000_000
+_MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
 _UNIX_EPOCH = datetime(1970, 1, 1)
 # Epoch seconds that lie within the years 1 to 9999 in every zone.
 _FIRST_EPOCH, _LAST_EPOCH = -62_135_510_400, 253_402_214_399
-_CLOCK_TEXT = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?$"
+_CLOCK_TEXT = r"^(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d+)?$"
 
 
 def clock_literal(time: datetime | str) -> Column:
@@ -34,8 +35,8 @@ def minutes(count: int) -> Column:
 
 def wall_clock(instant: Column | str, zone: str = EXCHANGE_ZONE) -> Column:
     """What the clocks of ``zone`` showed at an instant."""
-    utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), clock_literal(_UNIX_EPOCH))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    shifted = F.unix_micros(F.from_utc_timestamp(instant, zone))
+    return F.timestamp_add("MICROSECOND", shifted, clock_literal(_UNIX_EPOCH))
 
 
 def epoch_wall_clock(seconds: Column, zone: str = EXCHANGE_ZONE) -> Column:
@@ -66,15 +67,15 @@ def parse_clock(text: Column) -> Column:
 
 def floor_clock(time: Column, length: int | Column) -> Column:
     """The start of the bucket of ``length`` minutes, counted from midnight, that holds a time."""
-    midnight = time.cast("date").cast("timestamp_ntz")
-    minute_of_day = F.call_function("div", time - midnight, minutes(1))
-    return midnight + minutes(1) * (minute_of_day - minute_of_day % length)
+    since_midnight = F.pmod(clock_micros(time), F.lit(MINUTES_PER_DAY * _MICROS_PER_MINUTE))
+    bucket = F.lit(length).cast("bigint") * _MICROS_PER_MINUTE
+    return F.timestamp_add("MICROSECOND", -(since_midnight % bucket), time)
 
 
 def floor_instant(instant: Column | str, length: int) -> Column:
     """The start of the bucket of ``length`` minutes, counted in UTC, that holds an instant."""
     micros = F.unix_micros(instant)
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length * 60 * _MICROS_PER_SECOND)))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(length * _MICROS_PER_MINUTE)))
 
 
 def utc_day(instant: Column | str) -> Column:

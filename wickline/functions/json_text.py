@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def object_fields(text: Column, schema: str) -> Column:
-    """Parse a JSON object into one column for each field of ``schema``. Use it in ``select``.
+def with_object_fields(rows: DataFrame, text: Column, schema: str) -> DataFrame:
+    """Parse the JSON object ``text`` and add a column for each field of ``schema``.
 
     A field of the wrong type is null on its own. Text that is not exactly one JSON object gives
     null in every field.
@@ -15,12 +15,14 @@ def object_fields(text: Column, schema: str) -> Column:
     # from_json stops at the end of the first value. Inside an envelope it has to read on, so
     # trailing rubbish is noticed.
     envelope = F.from_json(
-        F.concat(F.lit('{"content":'), text, F.lit(',"whole":true}')),
-        f"content struct<{schema}>, whole boolean",
+        F.concat(F.lit('{"_content":'), text, F.lit(',"_whole":true}')),
+        f"_content struct<{schema}>, _whole boolean",
         {"allowSingleQuotes": "false"},
     )
     # Filters are not pushed through a generator, so they cannot cause a second parse.
-    return F.inline(F.transform(F.array(envelope), lambda e: F.when(e["whole"], e["content"])))
+    parsed = rows.select("*", F.inline(F.array(envelope)))
+    checked = parsed.withColumn("_content", F.expr("IF(_whole, _content, NULL)"))
+    return checked.selectExpr("* EXCEPT (_content, _whole)", "_content.*")
 
 
 def object_bytes(*fields: str) -> Column:

@@ -35,5 +35,5 @@ def asof_join(
         answers.where(F.col("_place").isNotNull()), allowMissingColumns=True
     )
     series = Series.of(reusable(both), order=["_place", "_asks"])
-    matched = series.with_running(_match=running_last(F.col("_answer"))).rows
+    matched = series.with_windows(_match=running_last(F.col("_answer"))).rows
     return matched.where("_asks").select(*left.columns, "_match.*")

@@ -37,14 +37,14 @@ def append_history(history: DataFrame, new: DataFrame) -> DataFrame:
 
 def with_arrival_number(candles: DataFrame) -> DataFrame:
     """Number each symbol's rows from 1 in arrival order, as ``arrival_no``."""
-    return Series.of(candles, order=[SEQ]).with_running(arrival_no=running_count()).rows
+    return Series.of(candles, order=[SEQ]).with_windows(arrival_no=running_count()).rows
 
 
 def with_position(candles: DataFrame) -> DataFrame:
     """Number each symbol's rows from 1 by time, then arrival, with null times last."""
     flagged = candles.withColumn("_untimed", F.col(TIME).isNull())
     series = Series.of(flagged, order=["_untimed", TIME, SEQ])
-    return series.with_running(position=running_count()).rows.drop("_untimed")
+    return series.with_windows(position=running_count()).rows.drop("_untimed")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
@@ -65,15 +65,22 @@ def last_per_time(series: Series) -> Series:
     if series.cuts is not None:
         return series.per_time(last_per_key(series.rows))
     # No symbol is hot, so the shuffle and the sort of those windows serve this step too.
-    flagged = series.with_shifted(_next_time=lead(TIME)).rows
+    flagged = series.with_windows(_next_time=lead(TIME)).rows
     last = flagged.where(~F.col("_next_time").eqNullSafe(F.col(TIME)))
     return series.per_time(last.drop("_next_time"))
 
 
+def distinct_keys(rows: DataFrame) -> DataFrame:
+    """Each symbol and time once, for the right side of a join.
+
+    Keys compress so well that Spark, going by file size, would broadcast millions of them.
+    """
+    return rows.select(*KEY).distinct().hint("merge")
+
+
 def unsent_rows(rows: DataFrame, sent_keys: DataFrame) -> DataFrame:
     """Keep the rows whose symbol and time are not among ``sent_keys``, null keys included."""
-    unsent = lookup_join(rows, sent_keys.select(*KEY).distinct(), KEY, "left_anti")
-    return unsent.select(*rows.columns)
+    return lookup_join(rows, distinct_keys(sent_keys), KEY, "left_anti").select(*rows.columns)
 
 
 def merge_candles(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -98,7 +105,7 @@ def missed_candles(history: DataFrame, offered: DataFrame) -> DataFrame:
     known = history.where(has_key()).select(*KEY)
     spans = known.groupBy(SYMBOL).agg(F.min(TIME).alias("_first"), F.max(TIME).alias("_last"))
     inside = offered.join(spans, SYMBOL).where(F.col(TIME).between(F.col("_first"), F.col("_last")))
-    return inside.join(known.distinct(), list(KEY), "left_anti").select(*offered.columns)
+    return inside.join(distinct_keys(known), list(KEY), "left_anti").select(*offered.columns)
 
 
 def insert_candles(history: DataFrame, stored_additions: DataFrame) -> DataFrame:

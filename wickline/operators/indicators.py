@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wickline.functions.numbers import finite
 from wickline.functions.rules import has_key, trading_signal
 from wickline.operators import ema
-from wickline.operators.series import Series, Shift, lag
+from wickline.operators.series import Running, Series, Shift, lag
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 
 
@@ -60,16 +60,16 @@ def with_signal(indicators: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) ->
 
 
 def score(
-    series: Series, *strategies: Strategy, lead_in: Column | None = None, **shifts: Shift
+    series: Series, *strategies: Strategy, lead_in: Column | None = None, **windows: Shift | Running
 ) -> DataFrame:
-    """Add the indicators of all ``strategies``, and any further ``shifts``, in one pass.
+    """Add the indicators of all ``strategies``, and any further ``windows``, in one pass.
 
     The working columns ``past_close(n)`` and ``ema.STATE`` stay, since they are what it takes
     to continue a series later. To do that, put the last closes ahead of it as rows for which
     ``lead_in`` is true, and its state in ``ema.SEED``. Lead-in rows only fill the frames.
     """
     closes = _with_close(series)
-    framed = _with_past_closes(closes, max(each.lookback for each in strategies), **shifts)
+    framed = _with_past_closes(closes, max(each.lookback for each in strategies), **windows)
     if lead_in is not None:
         closes, framed = closes.where(~lead_in), framed.where(~lead_in)
     for strategy in {each.sma: each for each in strategies}.values():
@@ -112,11 +112,11 @@ def _with_close(series: Series) -> Series:
     return series.blocked().with_columns(**{past_close(0): finite("close")})
 
 
-def _with_past_closes(closes: Series, depth: int, **shifts: Shift) -> Series:
+def _with_past_closes(closes: Series, depth: int, **windows: Shift | Running) -> Series:
     # Spark aggregates a sliding frame anew for every row. Fetching the closes with lag and
     # adding them in generated code is faster, and one null blanks the sum by itself.
     past = {past_close(rows): lag(past_close(0), rows) for rows in range(1, depth + 1)}
-    return closes.with_shifted(**past, **shifts)
+    return closes.with_windows(**past, **windows)
 
 
 def _frame(rows: int) -> range:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import clock_text, parse_clock
-from wickline.functions.json_text import object_bytes, object_fields
+from wickline.functions.json_text import object_bytes, with_object_fields
 from wickline.functions.numbers import finite
 from wickline.functions.topics import DEFAULT_TOPIC, SIGNAL_TOPIC, TOPIC_SUFFIX, topic_of
 from wickline.operators.skew import reusable
@@ -53,7 +53,7 @@ def encode_signals(
 
 def candle_fields(messages: DataFrame) -> DataFrame:
     """Add the seven candle fields of each message as they are written, the time as text."""
-    return messages.select("*", object_fields(_value_text(), _CANDLE_JSON))
+    return with_object_fields(messages, _value_text(), _CANDLE_JSON)
 
 
 def decode_candles(messages: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def received_candles(messages: DataFrame) -> DataFrame:
 def decode_signals(messages: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Add the typed signal row of each message."""
     schema = f"{_CANDLE_JSON}, {strategy.indicator_schema}, signal string"
-    fields = messages.select("*", object_fields(_value_text(), schema))
+    fields = with_object_fields(messages, _value_text(), schema)
     return fields.withColumn(TIME, parse_clock(F.col(TIME)))
 
 

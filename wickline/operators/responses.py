@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import EXCHANGE_ZONE, clock_text, epoch_wall_clock
-from wickline.functions.json_text import object_fields
+from wickline.functions.json_text import with_object_fields
 from wickline.operators.history import last_per_key
 from wickline.schemas import SEQ, SYMBOL, TIME, VALUES
 
@@ -25,10 +25,6 @@ LOOKBACK_SECONDS = 120
 # The array of a body that holds each candle value.
 ARRAYS = {"open": "o", "high": "h", "low": "l", "close": "c", "volume": "v"}
 
-# Elements are read as text and converted one by one, so a bad one spoils no other.
-_BODY = ", ".join(
-    ["s string", "errmsg string", *(f"{name} array<string>" for name in ("t", *ARRAYS.values()))]
-)
 _POLLS_PER_CHUNK = 1440
 
 
@@ -66,8 +62,11 @@ def localize_time(rows: DataFrame, epoch: str, zone: str = EXCHANGE_ZONE) -> Dat
     return localized.withColumn("local_text", clock_text(F.col(TIME)))
 
 
-def classify_responses(responses: DataFrame) -> DataFrame:
-    """Parse each body. Adds its arrays, ``status``, ``errmsg`` and ``candle_count``."""
+def classify_responses(responses: DataFrame, with_values: bool = True) -> DataFrame:
+    """Parse each body. Adds ``status``, ``errmsg``, ``candle_count`` and the arrays.
+
+    Without ``with_values`` the only array read is ``t``.
+    """
     said, status = F.col("s"), F.col("status")
     verdict = (
         F.when(~F.col("status_code").eqNullSafe(200), HTTP_ERROR)
@@ -79,8 +78,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
         "errmsg": F.when(status == ERROR, F.col("errmsg")),
         "candle_count": F.when(status == OK, F.size("t")).otherwise(0),
     }
-    parsed = responses.select("*", object_fields(F.col("body"), _BODY))
-    return parsed.withColumn("status", verdict).withColumns(details).drop("s", "body")
+    kinds = {"t": "bigint"} | dict.fromkeys(ARRAYS.values() if with_values else (), "double")
+    arrays = ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
+    return (
+        with_object_fields(responses, F.col("body"), f"s string, errmsg string, {arrays}")
+        .withColumns({name: _salvaged(name, kind) for name, kind in kinds.items()})
+        .withColumn("status", verdict)
+        .withColumns(details)
+        .drop("s", "body")
+    )
 
 
 def latest_candle(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
@@ -89,16 +95,12 @@ def latest_candle(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame
     def last(array: str) -> Column:
         return F.try_element_at(array, F.lit(-1))
 
-    return (
-        classified.where(F.col("status") == OK)
-        .withColumn("epoch", _epoch(last("t")))
-        .select(
-            "response_id",
-            SYMBOL,
-            "epoch",
-            epoch_wall_clock(F.col("epoch"), zone).alias(TIME),
-            *(_number(last(array)).alias(name) for name, array in ARRAYS.items()),
-        )
+    return classified.where(F.col("status") == OK).select(
+        "response_id",
+        SYMBOL,
+        last("t").alias("epoch"),
+        epoch_wall_clock(last("t"), zone).alias(TIME),
+        *(last(array).alias(name) for name, array in ARRAYS.items()),
     )
 
 
@@ -108,12 +110,11 @@ def all_candles(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
         classified.where(F.col("status") == OK)
         .withColumns({array: F.coalesce(array, F.array()) for array in ARRAYS.values()})
         .select("*", F.posexplode(F.arrays_zip("t", *ARRAYS.values())).alias("position", "candle"))
-        .withColumn("epoch", _epoch(F.col("candle.t")))
         .select(
             SYMBOL,
-            "epoch",
-            epoch_wall_clock(F.col("epoch"), zone).alias(TIME),
-            *(_number(F.col("candle")[array]).alias(name) for name, array in ARRAYS.items()),
+            F.col("candle.t").alias("epoch"),
+            epoch_wall_clock(F.col("candle.t"), zone).alias(TIME),
+            *(F.col(f"candle.{array}").alias(name) for name, array in ARRAYS.items()),
             F.struct("response_id", "position").alias(SEQ),
             "resolution",
             "from_epoch",
@@ -150,10 +151,9 @@ def final_candles(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame
     return last_per_key(candles).select(SYMBOL, TIME, *VALUES, f"{SEQ}.response_id")
 
 
-def _number(element: Column) -> Column:
-    # Spark puts quotes around the bare tokens NaN and Infinity when it reads them as text.
-    return F.coalesce(element.try_cast("double"), F.btrim(element, F.lit('"')).try_cast("double"))
-
-
-def _epoch(element: Column) -> Column:
-    return F.coalesce(element.try_cast("bigint"), element.try_cast("double").try_cast("bigint"))
+def _salvaged(array: str, kind: str) -> Column:
+    """One element of the wrong type costs Spark the whole array, so read such an array as text."""
+    texts = f"from_json(body, '{array} array<string>').{array}"
+    # As text, the bare tokens NaN and Infinity come in quotes.
+    numbers = f"""transform({texts}, x -> try_cast(try_cast(btrim(x, '"') AS double) AS {kind}))"""
+    return F.expr(f"IF({array} IS NULL AND s = '{OK}', {numbers}, {array})")

@@ -29,6 +29,10 @@ class Shift:
     column: str
     rows: int
 
+    @property
+    def sql(self) -> str:
+        return f"{'lag' if self.rows < 0 else 'lead'}(`{self.column}`, {abs(self.rows)})"
+
 
 def lag(column: str, rows: int = 1) -> Shift:
     return Shift(column, -rows)
@@ -151,42 +155,13 @@ class Series:
         """Add a few rows to each series. Columns that they lack are null."""
         return self._computed(self.rows.unionByName(rows, allowMissingColumns=True))
 
-    def with_shifted(self, **shifts: Shift) -> Series:
-        """Add values of earlier or later rows, null beyond the ends of a series."""
-        if not shifts:
-            return self
-        over = f"OVER (PARTITION BY {_names(self.block_columns)} ORDER BY {_names(self.order)})"
-        shifted = [
-            f"{'lag' if shift.rows < 0 else 'lead'}(`{shift.column}`, {abs(shift.rows)}) {over}"
-            f" AS `{name}`"
-            for name, shift in shifts.items()
-        ]
-        if self.cuts is None:
-            return self._computed(self.frame.selectExpr("*", *shifted))
-
+    def with_windows(self, **columns: Shift | Running) -> Series:
+        """Add ``lag``, ``lead`` and running aggregates of the present columns, in one pass."""
+        shifts = {name: each for name, each in columns.items() if isinstance(each, Shift)}
+        aggregates = {name: each for name, each in columns.items() if isinstance(each, Running)}
         series = self.blocked()
-        reaches = [0, *(shift.rows for shift in shifts.values())]
-        borrowed = series._neighbouring_rows(before=-min(reaches), after=max(reaches))
-        padded = series.frame.withColumn(_BORROWED, F.lit(False)).unionByName(
-            borrowed.withColumn(_BORROWED, F.lit(True))
-        )
-        own_rows = padded.selectExpr("*", *shifted).where(~F.col(_BORROWED))
-        return self._computed(own_rows.drop(_BORROWED))
-
-    def with_running(self, **aggregates: Running) -> Series:
-        """Add running aggregates."""
-        series = self.blocked()
-        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = series.frame.withColumns(
-            {name: each.over_frame(each.value).over(so_far) for name, each in aggregates.items()}
-        )
-        if self.cuts is None:
-            return self._computed(local)
-
-        carry = F.col("_carry")
-        merged = {name: each.merge(carry[name], F.col(name)) for name, each in aggregates.items()}
-        carried = self._computed(local).with_block_values(series._carries(aggregates))
-        return self._computed(carried.frame.withColumns(merged).drop("_carry"))
+        frame = series._shifted(shifts) if shifts else series.frame
+        return self._computed(series._accumulated(frame, aggregates) if aggregates else frame)
 
     def blocked(self) -> Series:
         """The same series, numbered by block and fit to be read in several passes."""
@@ -194,7 +169,7 @@ class Series:
             return self
         frame = self.frame if self.cheap_to_read else materialize(self.frame)
         if BLOCK not in frame.columns:
-            frame = frame.withColumn(BLOCK, self.cuts.block())
+            frame = self.cuts.with_block(frame, BLOCK)
         return replace(self, frame=frame, cheap_to_read=True)
 
     def hot_part(self) -> Series:
@@ -217,18 +192,40 @@ class Series:
     def _blocks_in_order(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(BLOCK)
 
+    def _accumulated(self, frame: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = frame.withColumns(
+            {name: each.over_frame(each.value).over(so_far) for name, each in aggregates.items()}
+        )
+        if self.cuts is None:
+            return local
+        carry = F.col("_carry")
+        merged = {name: each.merge(carry[name], F.col(name)) for name, each in aggregates.items()}
+        carried = self._computed(local).with_block_values(self._carries(aggregates))
+        return carried.frame.withColumns(merged).drop("_carry")
+
     def _carries(self, aggregates: dict[str, Running]) -> DataFrame:
         """For each hot block, the aggregates over all blocks before it."""
         place = F.struct(*self.order)
-        totals = [each.over_block(each.value, place).alias(n) for n, each in aggregates.items()]
         earlier = self._blocks_in_order().rowsBetween(Window.unboundedPreceding, -1)
-        carries = [each.over_frame(F.col(n)).over(earlier).alias(n) for n, each in aggregates.items()]
-        return (
-            self.hot_part()
-            .frame.groupBy(self.key, BLOCK)
-            .agg(*totals)
-            .select(self.key, BLOCK, F.struct(*carries).alias("_carry"))
+        totals, carries = [], []
+        for name, each in aggregates.items():
+            totals.append(each.over_block(each.value, place).alias(name))
+            carries.append(each.over_frame(F.col(name)).over(earlier).alias(name))
+        blocks = self.hot_part().frame.groupBy(self.key, BLOCK).agg(*totals)
+        return blocks.select(self.key, BLOCK, F.struct(*carries).alias("_carry"))
+
+    def _shifted(self, shifts: dict[str, Shift]) -> DataFrame:
+        over = f"OVER (PARTITION BY {_names(self.block_columns)} ORDER BY {_names(self.order)})"
+        shifted = [f"{shift.sql} {over} AS `{name}`" for name, shift in shifts.items()]
+        if self.cuts is None:
+            return self.frame.selectExpr("*", *shifted)
+        reaches = [0, *(shift.rows for shift in shifts.values())]
+        borrowed = self._neighbouring_rows(before=-min(reaches), after=max(reaches))
+        padded = self.frame.withColumn(_BORROWED, F.lit(False)).unionByName(
+            borrowed.withColumn(_BORROWED, F.lit(True))
         )
+        return padded.selectExpr("*", *shifted).where(~F.col(_BORROWED)).drop(_BORROWED)
 
     def _neighbouring_rows(self, before: int, after: int) -> DataFrame:
         """Copies of the rows just outside each hot block, numbered as part of that block.

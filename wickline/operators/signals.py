@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import without_nan
 from wickline.functions.rules import has_key
-from wickline.operators.history import append_history
+from wickline.operators.history import append_history, distinct_keys
 from wickline.operators.indicators import candle_series, score, with_signal
 from wickline.operators.series import Series, lead
 from wickline.operators.skew import reusable
@@ -46,8 +46,7 @@ def unsent_signals(
     candles: DataFrame, sent_keys: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
 ) -> DataFrame:
     """The signal rows that are still to be delivered. Sent candles keep their places in frames."""
-    sent = sent_keys.select(*KEY).distinct()
-    return candle_signals(candles, strategy).join(sent, list(KEY), "left_anti")
+    return candle_signals(candles, strategy).join(distinct_keys(sent_keys), list(KEY), "left_anti")
 
 
 def affected_signals(

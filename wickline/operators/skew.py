@@ -25,6 +25,7 @@ BLOCKS_PER_SHARE = 4
 _SAMPLES_PER_SHARE = 100
 _SAMPLES_PER_BLOCK = 16
 _BYTES_PER_ROW = 64
+_PLACE = "_cut_place"
 _SALT = "_salt"
 
 
@@ -42,7 +43,7 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class Cuts:
-    """Sorted points, each a key and a place in its order, that cut hot series into blocks.
+    """Sorted points, each a key and a place in its order as JSON, that cut hot series up.
 
     The points are constants of the plan. A row therefore lands in the same block in every pass
     and in every retry, which Spark's own range partitioning does not promise.
@@ -50,30 +51,37 @@ class Cuts:
 
     hot: HotKeys
     point_type: StructType
-    points_json: str
-    count: int
+    points: tuple[str, ...]
 
-    def block(self) -> Column:
-        """For a hot row, the number of points at or before it, by binary search; otherwise 0."""
-        points = F.sort_array(F.from_json(F.lit(self.points_json), ArrayType(self.point_type)))
-        place = F.struct(*self.point_type.names)
-        steps = [2**bit for bit in range(self.count.bit_length(), -1, -1)]
+    def with_block(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a column with the number of points at or before each hot row, and 0 for others.
 
-        def probe(passed: Column, step: Column) -> Column:
-            reached = F.get(points, passed + step - 1) <= place
-            return F.when(reached, passed + step).otherwise(passed)
-
-        return F.when(self.hot.match(), F.aggregate(F.lit(steps), F.lit(0), probe)).otherwise(0)
+        It is a binary search with one projection per halving, so it runs as generated code.
+        """
+        place = F.when(self.hot.match(), F.struct(*self.point_type.names))
+        rows = rows.withColumns({_PLACE: place, name: F.lit(0)})
+        for bit in reversed(range(max(len(self.points), 1).bit_length())):
+            step = 2**bit
+            text = F.lit(f"[{','.join(self.points[step - 1 :: 2 * step])}]")
+            middle = F.get(F.from_json(text, ArrayType(self.point_type)), name)
+            upper_half = F.when(middle <= F.col(_PLACE), 1).otherwise(0)
+            rows = rows.withColumn(name, 2 * F.col(name) + upper_half)
+        return rows.drop(_PLACE)
 
 
 def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS, str(DEFAULT_MIN_SPLIT_ROWS)))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of all that ``rows`` are read from; huge if it has none."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate shows, without a job, that no key is worth splitting."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < min_split_rows(rows.sparkSession) * _BYTES_PER_ROW
+    """Whether the size of their inputs shows, without a job, that no key is worth splitting."""
+    return input_bytes(rows) < min_split_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -121,8 +129,8 @@ def plan_cuts(rows: DataFrame, key: str, order: Sequence[str], share: float = 0)
         "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
-    points_json, count = sample.agg(F.to_json(points, exact_times), F.size(points)).first()
-    return Cuts(hot, places.schema, points_json, count)
+    texts = sample.agg(F.transform(points, lambda point: F.to_json(point, exact_times))).first()[0]
+    return Cuts(hot, places.schema, tuple(texts))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:

@@ -45,7 +45,8 @@ def stream_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exchange response as ok, error, no data, other or HTTP error."""
-    classified = responses.classify_responses(read_table(spark, data_dir, "poll_responses"))
+    logged = read_table(spark, data_dir, "poll_responses")
+    classified = responses.classify_responses(logged, with_values=False)
     return classified.select("response_id", SYMBOL, "status", "errmsg", "candle_count")
 
 

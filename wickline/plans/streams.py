@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.quality import compare_sinks
 from wickline.functions.clock import utc_day
-from wickline.functions.rules import has_key
-from wickline.operators.messages import decode_candles, decode_signals, market_topics
+from wickline.operators.messages import decode_signals, market_topics
 from wickline.schemas import CANDLE_COLUMNS, KEY, MESSAGE_ID, SEQ
 from wickline.sources.brokers import FolderBroker
-from wickline.sources.datasets import read_table, table_path
+from wickline.sources.datasets import read_table
 from wickline.sources.tables import BatchLog, SignalTable
 from wickline.strategy import DEFAULT_STRATEGY
 from wickline.streaming.change_alerts import ChangeAlerts
@@ -32,7 +31,6 @@ from wickline.streaming.trades import TradeBars, TradeSignals
 from wickline.workspace import Folder, new_folder
 
 LATENESS_MINUTES = 60
-_DRILL_MESSAGE = "planned failure between the topic and the table"
 
 
 def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +75,23 @@ def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sink_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: fail the service between its two writes, restart it, compare the sinks."""
-    folder = new_folder(spark, "recovery-drill")
-    broker, table = _outputs(folder)
-    replay, stream = _subscribed_stream(folder, data_dir)
-    outage = _Outage(at=min(2, _days_with_new_keys(spark, data_dir)))
-    sinks = [to_topic(broker), outage, to_table(table)]
-    service = SignalService(spark, (folder / "recovery").path, sinks)
-    try:
-        replay.run(service.start, stream)
-    except StreamingQueryException as error:
-        if _DRILL_MESSAGE not in str(error):
-            raise
-        replay.run(service.start, stream)
+    """A recovery drill: fail the service between its two writes, restart it, compare the sinks.
+
+    The failure hits the second batch with new rows, or the first if there is no second.
+    """
+    for failing_delivery in (2, 1):
+        folder = new_folder(spark, "recovery-drill")
+        broker, table = _outputs(folder)
+        outage = _Outage(at=failing_delivery)
+        sinks = [to_topic(broker), outage, to_table(table)]
+        replay, stream = _subscribed_stream(folder, data_dir)
+        try:
+            replay.run(SignalService(spark, (folder / "recovery").path, sinks).start, stream)
+        except StreamingQueryException as error:
+            if outage.message not in str(error):
+                raise
+            replay.run(SignalService(spark, (folder / "recovery").path, sinks).start, stream)
+            break
     return compare_sinks(decode_signals(broker.read()), table.read())
 
 
@@ -192,20 +194,15 @@ def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 class _Outage:
     """A sink that fails on its delivery number ``at``, counted from 1, and on no other."""
 
+    message = "planned failure between the topic and the table"
+
     def __init__(self, at: int) -> None:
         self.countdown = at
 
     def __call__(self, _: Delivery) -> None:
         self.countdown -= 1
         if self.countdown == 0:
-            raise OSError(_DRILL_MESSAGE)
-
-
-def _days_with_new_keys(spark: SparkSession, data_dir: str) -> int:
-    topics = market_topics(read_table(spark, data_dir, "markets"))
-    log = FolderBroker(spark, table_path(data_dir, "candle_messages")).read(topics)
-    keys = decode_candles(log).where(has_key()).groupBy(*KEY)
-    return keys.agg(utc_day(F.min("msg_time")).alias("day")).select("day").distinct().count()
+            raise OSError(self.message)
 
 
 def _serve(

@@ -40,9 +40,9 @@ def advice_changes(signals: DataFrame, standing: DataFrame) -> DataFrame:
     actions = signals.where(is_action()).select(*KEY, "signal", "close", F.lit(True).alias("new"))
     series = Series.of(standing.unionByName(actions, allowMissingColumns=True), order=[TIME])
     return (
-        series.with_shifted(previous_signal=lag("signal"))
+        series.with_windows(previous_signal=lag("signal"))
         .where(~F.col("signal").eqNullSafe(F.col("previous_signal")))
-        .with_shifted(previous_alert_time=lag(TIME))
+        .with_windows(previous_alert_time=lag(TIME))
         .rows.where("new")
         .select(*KEY, "signal", "close", "previous_alert_time")
     )

@@ -90,7 +90,7 @@ class FeedSilences:
         series = Series.of(activity, order=["first_time", "last_time"], key="topic")
         seconds = (F.unix_micros("first_time") - F.unix_micros("silent_from")) / 1e6
         return (
-            series.with_shifted(silent_from=lag("last_time"))
+            series.with_windows(silent_from=lag("last_time"))
             .rows.withColumns({"resumed_at": F.col("first_time"), "silent_seconds": seconds})
             .where(F.col("silent_seconds") > self.minutes * 60)
             .select("topic", "silent_from", "resumed_at", "silent_seconds")

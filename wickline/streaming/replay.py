@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.functions.clock import utc_day
+from wickline.operators.skew import input_bytes, is_small
 from wickline.workspace import Folder
 
 _DELIVERY = "delivery"
+_SPLIT_BYTES = 128 * 2**20
 
 
 class Replay:
@@ -26,6 +28,10 @@ class Replay:
         self.schema = rows.schema
         self.inbox = (Folder(self.spark, path) / "inbox").create()
         self._waiting = Folder(self.spark, path) / "waiting"
+        cores = self.spark.sparkContext.defaultParallelism
+        if not is_small(rows) and input_bytes(rows) < cores * _SPLIT_BYTES:
+            # Too few files for each delivery to keep all cores busy.
+            rows = rows.repartition(cores, *rows.columns)
         self._waiting.write_once(rows.withColumn(_DELIVERY, delivery), partition_by=[_DELIVERY])
 
     @classmethod

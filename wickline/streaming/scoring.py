@@ -99,12 +99,14 @@ class RunningScorer(ABC):
         lead_in = outlook.selectExpr(
             SYMBOL, "resume.time AS local_time", "posexplode(resume.closes) AS (age, close)"
         ).selectExpr(*KEY, "-1 - age AS step", "close", "false AS arrived")
-        resumed = (
-            candles.where(F.expr("arrived OR mark_time IS NULL OR local_time > mark_time"))
-            .with_rows(lead_in)
-            .with_running(last_known=running_max(F.expr("IF(arrived, NULL, local_time)")))
+        after_mark = F.expr("arrived OR mark_time IS NULL OR local_time > mark_time")
+        scored = score(
+            candles.where(after_mark).with_rows(lead_in),
+            self.strategy,
+            lead_in=F.expr("step < 0"),
+            next_time=lead(TIME),
+            last_known=running_max(F.expr("IF(arrived, NULL, local_time)")),
         )
-        scored = score(resumed, self.strategy, lead_in=F.expr("step < 0"), next_time=lead(TIME))
         closes = ", ".join(map(past_close, range(self.strategy.lookback)))
         mark = f"struct(local_time AS time, array({closes}) AS closes, {ema.STATE} AS ema)"
         return (
