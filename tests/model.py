@@ -41,7 +41,7 @@ def emitted(batches, strategy=DEFAULT_STRATEGY, lateness=None, history=()):
     for batch in batches:
         known = {key_of(row) for row in received}
         if lateness is not None:
-            newest = {name: series[-1]["local_time"] for name, series in by_symbol(received).items()}
+            newest = {name: past[-1]["local_time"] for name, past in by_symbol(received).items()}
             batch = [
                 row
                 for row in batch

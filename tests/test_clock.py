@@ -1,7 +1,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import column, frame, session_settings
 from wickline.functions.clock import clock_literal, clock_text, floor_clock, seconds_between

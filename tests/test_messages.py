@@ -82,7 +82,7 @@ def test_a_filter_on_decoded_fields_causes_no_second_parse(spark, data_root):
 def test_topics(spark):
     symbols = ["BTCIRT", "Éb ", "", None]
     routed = route_topic(frame(spark, [candle(i, 0, 1.0, name) for i, name in enumerate(symbols)]))
-    assert column(routed, "topic") == ["btcirt_topic", "éb _topic", "default_topic", "default_topic"]
+    assert column(routed, "topic") == ["btcirt_topic", "éb _topic"] + ["default_topic"] * 2
 
 
 def test_candle_message_is_strict_json_with_every_field(spark):
@@ -137,6 +137,8 @@ def test_kafka_subscription_and_record_layout(spark):
         record | {"partition": 0, "offset": offset, "timestamp": instant(0)}
         for offset, record in enumerate(records)
     ]
-    layout = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    layout = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     decoded = decode_candles(from_kafka(frame(spark, stamped, layout)))
     assert column(decoded, "close", "msg_offset") == [1.0, 2.0, 3.0]

@@ -66,7 +66,8 @@ def test_return_quantiles(spark, data_root):
 def test_arrival_delay(spark, data_root):
     data = f"{data_root}/sf0.1"
     statement = f"""
-        SELECT topic, (epoch_us({shared_sql.wall_clock("msg_time")}) - epoch_us(local_time)) / 1e6 AS delay
+        SELECT topic,
+            (epoch_us({shared_sql.wall_clock("msg_time")}) - epoch_us(local_time)) / 1e6 AS delay
         FROM ({shared_sql.DECODED}) WHERE local_time IS NOT NULL"""
     delays = grouped(run_sql(data, statement), "topic", "delay")
     result = rows_of(reports.approx_arrival_delay(spark, data))
@@ -82,7 +83,8 @@ def test_daily_coverage(spark, data_root):
     data = f"{data_root}/sf0.1"
     statement = f"""
         SELECT coalesce(local_time::DATE::VARCHAR, 'all') AS period, count(*) AS row_count,
-            count(DISTINCT stock_symbol) AS symbols, count(DISTINCT ({shared_sql.KEY})) AS symbol_minutes
+            count(DISTINCT stock_symbol) AS symbols,
+            count(DISTINCT ({shared_sql.KEY})) AS symbol_minutes
         FROM candles WHERE {shared_sql.HAS_KEY} GROUP BY ROLLUP (local_time::DATE)"""
     exact = {row["period"]: row for row in run_sql(data, statement)}
     result = rows_of(reports.approx_daily_coverage(spark, data))

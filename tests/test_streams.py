@@ -165,7 +165,8 @@ def test_a_bar_cut_by_a_batch_is_scored_once_when_it_is_finished(spark, run):
     assert service.signals.read().count() == 15
     service.finish()
     service.finish()
-    expected = pick(model.signals(candles_of(closes)), "close", "SMA_5", "EMA_10", "RSI_10", "signal")
+    shown = ("close", "SMA_5", "EMA_10", "RSI_10", "signal")
+    expected = pick(model.signals(candles_of(closes)), *shown)
     stamped = [row | {"bar_start": instant(60 * number)} for number, row in enumerate(expected)]
     assert_same_rows(service.signals.read().drop("stock_symbol"), stamped)
     assert rows_of(service.late_trades.read()) == [trades[0]]

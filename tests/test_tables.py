@@ -115,14 +115,14 @@ def test_database_keeps_text_and_times_and_appends(spark):
     options = {"user": "tester", "password": uuid.uuid4().hex}
     database = SignalDatabase(spark, private_database_url(spark), options=options)
     skipped_in_session_zone = {"local_time": datetime(2022, 9, 11, 0, 30)}
-    candles = [candle(0, 0, 1.0, "É ‌") | skipped_in_session_zone, candle(1, 1, INF, "NaN")]
+    candles = [candle(0, 0, 1.0, "É \u200c") | skipped_in_session_zone, candle(1, 1, INF, "NaN")]
     for rows in ([], candles[:1], candles[1:]):
         database.create()
         database.append(signal_rows(spark, rows))
     stored = database.read().orderBy("local_time")
     assert len(stored.columns) == 18
     assert stored.select("stock_symbol", "topic", "local_time", "close").collect() == [
-        ("É ‌", None, datetime(2022, 9, 11, 0, 30), 1.0),
+        ("É \u200c", None, datetime(2022, 9, 11, 0, 30), 1.0),
         (None, None, candles[1]["local_time"], None),
     ]
 

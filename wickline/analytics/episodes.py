@@ -54,7 +54,8 @@ def signal_runs(signals: Series) -> DataFrame:
 def rsi_extreme_episodes(signals: Series, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """One row per longest stretch of overbought or of oversold rows, with its most extreme RSI."""
     rsi = F.col(strategy.rsi)
-    zone = F.when(rsi >= strategy.overbought, "overbought").when(rsi <= strategy.oversold, "oversold")
+    high, low = rsi >= strategy.overbought, rsi <= strategy.oversold
+    zone = F.when(high, "overbought").when(low, "oversold")
     peak = F.when(F.col("zone") == "overbought", F.max(rsi)).otherwise(F.min(rsi))
     return (
         with_runs(signals.select(rsi, zone.alias("zone")), "zone")

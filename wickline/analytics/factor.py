@@ -69,7 +69,7 @@ def common_market_factor(
 
 
 def _multiplier(moves: DataFrame):
-    """A function that sets ``residual_image`` to the scaled matrix, times its transpose, times it."""
+    """A function that sets ``residual_image = M @ M.T @ residual``, for the scaled moves M."""
     hot_symbols, hot_times = find_hot_keys(moves, [SYMBOL]), find_hot_keys(moves, [TIME])
     length = F.sqrt("move_count")
     product = F.sum(F.col("move") * F.col("value")).alias("value")

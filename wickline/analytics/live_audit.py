@@ -167,14 +167,17 @@ def _merge_slots(
         paired = latest_in_other_half >= np.searchsorted(slots[order], slots[order])
         own, other, later = order[paired], order[latest_in_other_half[paired]], later[paired]
         seen[own[later]] = _join(whole[other[later]], seen[own[later]], span)
-        whole[own] = _join(whole[np.where(later, other, own)], whole[np.where(later, own, other)], span)
+        first, second = np.where(later, other, own), np.where(later, own, other)
+        whole[own] = _join(whole[first], whole[second], span)
     return whole, seen
 
 
 def _single_rows(closes: np.ndarray, width: int) -> np.ndarray:
     absent, ones = np.isnan(closes), np.ones(len(closes))
     value = np.where(absent, 0.0, closes)
-    stretch = Stretch(value, observed=~absent, missing=absent, first=value, leading=absent, decay=ones)
+    stretch = Stretch(
+        level=value, observed=~absent, missing=absent, first=value, leading=absent, decay=ones
+    )
     return np.column_stack([*stretch, ones, closes, np.full((len(closes), width - 1), np.nan)])
 
 

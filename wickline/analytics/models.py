@@ -54,7 +54,7 @@ def examples(clean_candles: Series, strategy: Strategy = DEFAULT_STRATEGY) -> Da
 
 
 def classify_direction(labelled: DataFrame, cut: datetime, model_path: str) -> DataFrame:
-    """Train on the ``examples`` decided before ``cut``, save the model, and score the later ones."""
+    """Train on the ``examples`` decided before ``cut``, save the model, and score later ones."""
     stored = materialize(labelled.select(*KEY, "next_time", "went_up", *FEATURES))
     train_direction_model(stored.where(F.col("next_time") < clock_literal(cut))).save(model_path)
     later = stored.where(F.col(TIME) >= clock_literal(cut))
@@ -73,9 +73,10 @@ def train_direction_model(training: DataFrame) -> LogisticRegressionModel:
     )
     rows = training.select(*prior.columns).unionByName(prior)
     count = rows.count()
+    label = F.col("went_up").cast("double").alias("label")
 
     def fit(width: int) -> LogisticRegressionModel:
-        inputs = rows.select(F.col("went_up").cast("double").alias("label"), _vector(FEATURES[:width]))
+        inputs = rows.select(label, _vector(FEATURES[:width]))
         return LogisticRegression(regParam=1 / count, tol=1e-5).fit(inputs)
 
     def criterion(model: LogisticRegressionModel) -> float:
@@ -148,7 +149,9 @@ def daily_behaviour(
     )
 
 
-def market_regimes(days: DataFrame, model_path: str, regimes: int = 4, starts: int = 4) -> DataFrame:
+def market_regimes(
+    days: DataFrame, model_path: str, regimes: int = 4, starts: int = 4
+) -> DataFrame:
     """Add each ``daily_behaviour`` row's cluster as ``regime``, and save the cluster centres.
 
     K-means can settle in a poor optimum, so the best of several ``starts`` is kept.
@@ -158,7 +161,8 @@ def market_regimes(days: DataFrame, model_path: str, regimes: int = 4, starts: i
         return points.select(*days.columns, F.lit(0).alias("regime"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=regimes, seed=seed, maxIter=100, tol=3e-4, predictionCol="regime").fit(points)
+        means = KMeans(k=regimes, seed=seed, maxIter=100, tol=3e-4, predictionCol="regime")
+        return means.fit(points)
 
     best = min(_side_by_side(days, fit, range(starts)), key=lambda m: m.summary.trainingCost)
     best.save(model_path)

@@ -25,7 +25,6 @@ from wickline.functions.numbers import is_price
 from wickline.functions.rules import is_action
 from wickline.operators.indicators import score, with_signal
 from wickline.operators.series import Series, lag, lead, running_last, running_sum
-from wickline.operators.skew import lookup_join
 from wickline.schemas import BUY, DAY, KEY, SELL, SYMBOL, TIME
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.workspace import materialize
@@ -66,14 +65,14 @@ def portfolio_backtest(
     scored = score(without_spikes(clean_candles.select("open", "close")), strategy)
     signals = with_signal(scored, strategy).select(*KEY, "open", "close", "signal")
     sessions = materialize(_trade_sessions(_with_fill_prices(signals, trades, zone), fee))
-    budgets = materialize(_daily_budgets(sessions, cash))
+    # One row per day, so the calendar bounds this broadcast.
+    budgets = F.broadcast(materialize(_daily_budgets(sessions, cash)))
 
     held, budget = F.col("held"), F.col("budget")
+    worth, before = F.col("worth"), F.col("worth_before")
     # A sale hands over the units that the previous close valued.
-    units = budget * F.when(held, F.col("worth") / F.col("close")).otherwise(
-        F.col("worth_before") / F.col("previous_close")
-    )
-    funded = lookup_join(sessions, budgets, [DAY], "inner").withColumn("units", units)
+    units = F.when(held, worth / F.col("close")).otherwise(before / F.col("previous_close"))
+    funded = sessions.join(budgets, DAY).withColumn("units", budget * units)
     orders = funded.where(held != F.col("was_held")).select(
         *KEY,
         F.when(held, BUY).otherwise(SELL).alias("side"),
@@ -81,7 +80,7 @@ def portfolio_backtest(
         "price_source",
         "units",
         F.when(held, F.col("units")).otherwise(0.0).alias("units_held"),
-        (budget * F.when(held, -F.col("worth_before")).otherwise(F.col("worth"))).alias("cash_flow"),
+        (budget * F.when(held, -before).otherwise(worth)).alias("cash_flow"),
     )
     holdings = funded.where(held).select(
         *KEY, "units", "close", (budget * F.col("worth")).alias("market_value")
@@ -97,7 +96,7 @@ def _with_fill_prices(signals: DataFrame, trades: DataFrame, zone: str) -> DataF
         .agg(F.min_by("price", F.struct("trade_time", "trade_id")).alias("traded"))
     )
     plausible = (F.col("traded") / F.col("open")).between(1 / SPIKE_FACTOR, SPIKE_FACTOR)
-    return signals.join(first_trades, list(KEY), "left").select(
+    return signals.join(first_trades.hint("merge"), list(KEY), "left").select(
         *KEY,
         "close",
         "signal",

@@ -23,12 +23,16 @@ TRACKED_SYMBOLS = 10_000
 _SKETCH_MERGERS = 256
 
 
-def return_quantiles(clean_candles: Series, percents: Sequence[int] = (1, 5, 50, 95, 99)) -> DataFrame:
+def return_quantiles(
+    clean_candles: Series, percents: Sequence[int] = (1, 5, 50, 95, 99)
+) -> DataFrame:
     """Percentiles of each symbol's returns from one candle to the next."""
-    estimates = close_ratios(clean_candles).groupBy(SYMBOL).agg(
-        F.count("*").alias("return_count"), _percentiles(F.col("ratio") - 1, percents)
+    return (
+        close_ratios(clean_candles)
+        .groupBy(SYMBOL)
+        .agg(F.count("*").alias("return_count"), _percentiles(F.col("ratio") - 1, percents))
+        .select(SYMBOL, "return_count", *_unpacked(percents))
     )
-    return estimates.select(SYMBOL, "return_count", *_unpacked(percents))
 
 
 def arrival_delay(

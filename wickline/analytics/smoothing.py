@@ -58,7 +58,10 @@ def fit_ema_smoothing(
     return (
         linked.select("*", F.posexplode("fits").alias("index", "fit"))
         .groupBy(SYMBOL, fit["alpha"].alias("alpha"))
-        .agg((F.sum("moves") + 1).alias("candle_count"), (F.sum(squares) / F.sum("moves")).alias("loss"))
+        .agg(
+            (F.sum("moves") + 1).alias("candle_count"),
+            (F.sum(squares) / F.sum("moves")).alias("loss"),
+        )
         .where(F.col("candle_count") >= min_candles)
         .groupBy(SYMBOL, "candle_count")
         .agg(
@@ -70,7 +73,7 @@ def fit_ema_smoothing(
 
 
 def _fits(factors: Sequence[float], chunk_rows: int) -> Column:
-    """For the array ``moves``: each factor's quadratic, and its last error if none is carried in."""
+    """For the array ``moves``: each factor's quadratic, and its last error from a clean start."""
     names = ["alpha", "constant", "linear", "quadratic", "last_error"]
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: double' for name in names)}>>")
@@ -88,7 +91,8 @@ def _fits(factors: Sequence[float], chunk_rows: int) -> Column:
             constant = energy - r_squared * last**2
             linear = 2 * (head - r_squared * decay * last)
             quadratic = r_squared * (1 - decay**2)
-            return np.vstack([alpha, np.array([constant, linear, quadratic]) / (1 - r_squared), last])
+            coefficients = np.array([constant, linear, quadratic]) / (1 - r_squared)
+            return np.vstack([alpha, coefficients, last])
 
         for chunks in batches:
             fields = np.hstack([fit(chunk.values.to_numpy()) for chunk in chunks])

@@ -46,7 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs().items():
             print(f"{name:26}{inspect.getdoc(job).splitlines()[0]}")
     else:
-        options.run(SparkSession.getActiveSession() or build_session(master=options.master), options)
+        spark = SparkSession.getActiveSession() or build_session(master=options.master)
+        options.run(spark, options)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

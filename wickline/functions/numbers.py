@@ -1,13 +1,10 @@
-"""Tests for usable numbers. Spark sorts NaN above infinity, so ``x > 0`` alone lets it pass.
-
-These are applied to many columns in every micro-batch. As SQL text each takes one call into the
-JVM to build, where column operators would take dozens.
-"""
+"""Tests for usable numbers. Spark sorts NaN above infinity, so ``x > 0`` alone lets it pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from wickline.functions.sql_text import on_column
 
 
 def is_finite(name: str) -> Column:
@@ -38,8 +35,3 @@ def is_amount(name: str) -> Column:
 def whole_part(name: str) -> Column:
     """The value cut toward zero to a 64-bit integer; null if it is not finite or does not fit."""
     return on_column(name, "IF({x} >= -pow(2, 63) AND {x} < pow(2, 63), bigint({x}), NULL)")
-
-
-def on_column(name: str, sql: str) -> Column:
-    """A SQL expression in which ``{x}`` stands for the column ``name``."""
-    return F.expr(sql.format(x=f"`{name.replace('`', '``')}`"))

@@ -1,4 +1,4 @@
-"""The rules that judge a single row: whether a candle is sound, and what to advise."""
+"""The rules for a single row: whether a candle is sound, and what to advise."""
 
 from __future__ import annotations
 

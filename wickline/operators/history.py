@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 
 from wickline.functions.rules import has_key
 from wickline.operators.series import Series, lead, running_count
-from wickline.operators.skew import lookup_join
+from wickline.operators.skew import lookup_join, reusable
 from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, KEY, SEQ, SYMBOL, TIME, VALUES
 
 
@@ -104,7 +104,8 @@ def missed_candles(history: DataFrame, offered: DataFrame) -> DataFrame:
     """The ``offered`` candles that fill a hole between a symbol's first and last known time."""
     known = history.where(has_key()).select(*KEY)
     spans = known.groupBy(SYMBOL).agg(F.min(TIME).alias("_first"), F.max(TIME).alias("_last"))
-    inside = offered.join(spans, SYMBOL).where(F.col(TIME).between(F.col("_first"), F.col("_last")))
+    spanned = lookup_join(reusable(offered), spans, [SYMBOL], "inner")
+    inside = spanned.where(F.col(TIME).between(F.col("_first"), F.col("_last")))
     return inside.join(distinct_keys(known), list(KEY), "left_anti").select(*offered.columns)
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from wickline.functions.sql_text import quoted
 from wickline.operators.skew import Cuts, plan_cuts, salted_join
 from wickline.schemas import SEQ, SYMBOL, TIME
 from wickline.workspace import materialize
@@ -31,7 +32,7 @@ class Shift:
 
     @property
     def sql(self) -> str:
-        return f"{'lag' if self.rows < 0 else 'lead'}(`{self.column}`, {abs(self.rows)})"
+        return f"{'lag' if self.rows < 0 else 'lead'}({quoted(self.column)}, {abs(self.rows)})"
 
 
 def lag(column: str, rows: int = 1) -> Shift:
@@ -216,23 +217,23 @@ class Series:
         return blocks.select(self.key, BLOCK, F.struct(*carries).alias("_carry"))
 
     def _shifted(self, shifts: dict[str, Shift]) -> DataFrame:
-        over = f"OVER (PARTITION BY {_names(self.block_columns)} ORDER BY {_names(self.order)})"
-        shifted = [f"{shift.sql} {over} AS `{name}`" for name, shift in shifts.items()]
+        over = f"OVER (PARTITION BY {quoted(*self.block_columns)} ORDER BY {quoted(*self.order)})"
+        shifted = [f"{shift.sql} {over} AS {quoted(name)}" for name, shift in shifts.items()]
         if self.cuts is None:
             return self.frame.selectExpr("*", *shifted)
         reaches = [0, *(shift.rows for shift in shifts.values())]
-        borrowed = self._neighbouring_rows(before=-min(reaches), after=max(reaches))
+        needed = dict.fromkeys([self.key, *self.order, *(each.column for each in shifts.values())])
+        borrowed = self._neighbouring_rows(F.struct(*needed), -min(reaches), max(reaches))
         padded = self.frame.withColumn(_BORROWED, F.lit(False)).unionByName(
-            borrowed.withColumn(_BORROWED, F.lit(True))
+            borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True
         )
         return padded.selectExpr("*", *shifted).where(~F.col(_BORROWED)).drop(_BORROWED)
 
-    def _neighbouring_rows(self, before: int, after: int) -> DataFrame:
+    def _neighbouring_rows(self, row: Column, before: int, after: int) -> DataFrame:
         """Copies of the rows just outside each hot block, numbered as part of that block.
 
         A block may hold a single row, so reaching ``n`` rows takes the edges of ``n`` blocks.
         """
-        row = F.struct(*self.rows.columns)
         near_start = F.lag(BLOCK, after).over(self.window).isNull()
         near_end = F.lead(BLOCK, before).over(self.window).isNull()
         edges = (
@@ -250,7 +251,3 @@ class Series:
         heads = F.collect_list("head").over(blocks.rowsBetween(1, max(after, 1)))
         neighbours = edges.select(BLOCK, F.flatten(F.concat(tails, heads)).alias("neighbours"))
         return neighbours.select(BLOCK, F.inline("neighbours"))
-
-
-def _names(columns: Sequence[str]) -> str:
-    return ", ".join(f"`{name}`" for name in columns)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from wickline.functions.sql_text import quoted
 from wickline.workspace import materialize
 
 # A key with fewer rows than this session setting is never split: one task finishes it sooner.
@@ -38,7 +39,7 @@ class HotKeys:
     share: float
 
     def match(self) -> Column:
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.expr(f"xxhash64({quoted(*self.columns)}) IN ({', '.join(map(str, self.hashes))})")
 
 
 @dataclass(frozen=True)
@@ -105,6 +106,7 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0) ->
         .select(F.xxhash64(*columns).alias("hash"))
         .rollup("hash")
         .count()
+        .where(F.col("count") > share * fraction)
         .orderBy(F.desc("count"))
         .limit(shares + 1)
     )

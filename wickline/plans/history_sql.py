@@ -22,7 +22,8 @@ NAN_TO_NULL = f"""
 
 ORDERED_HISTORY = f"""
     SELECT seq, {KEY},
-        row_number() OVER (PARTITION BY stock_symbol ORDER BY local_time NULLS LAST, seq) AS position
+        row_number() OVER (PARTITION BY stock_symbol ORDER BY local_time NULLS LAST, seq)
+            AS position
     FROM candles"""
 
 LAST_PER_KEY = f"SELECT {KEY}, seq, {VALUES} FROM ({last_per_key('FROM candles')})"

@@ -67,8 +67,8 @@ RSI_EXTREME_EPISODES = f"""
         SELECT *, row_number() OVER ({BY_TIME})
             - row_number() OVER (PARTITION BY stock_symbol, zone ORDER BY local_time) AS island
         FROM (
-            SELECT *,
-                CASE WHEN RSI_10 >= 70 THEN 'overbought' WHEN RSI_10 <= 30 THEN 'oversold' END AS zone
+            SELECT *, CASE WHEN RSI_10 >= 70 THEN 'overbought'
+                           WHEN RSI_10 <= 30 THEN 'oversold' END AS zone
             FROM ({SIGNAL_ROWS})
         )
     )

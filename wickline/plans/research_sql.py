@@ -20,8 +20,8 @@ _POSITIONS = f"""
     SELECT *, lag(held, 1, false) OVER ({BY_TIME}) AS was_held,
         close / lag(close) OVER ({BY_TIME}) AS ratio
     FROM (
-        SELECT *, coalesce(last(nullif(signal, 'HOLD') IGNORE NULLS) OVER ({BY_TIME}) = 'BUY', false)
-            AS held
+        SELECT *, last(nullif(signal, 'HOLD') IGNORE NULLS) OVER ({BY_TIME})
+            IS NOT DISTINCT FROM 'BUY' AS held
         FROM ({_PRICED})
     )"""
 
@@ -60,11 +60,13 @@ SIGNAL_FILLS = f"""
         CASE signal WHEN 'BUY' THEN price - close ELSE close - price END AS slippage
     FROM ({SIGNAL_ROWS}) s
     LEFT JOIN (
-        SELECT *, {wall_clock("trade_time")} AS clock FROM trades WHERE isfinite(price) AND price > 0
+        SELECT *, {wall_clock("trade_time")} AS clock
+        FROM trades WHERE isfinite(price) AND price > 0
     ) t ON s.stock_symbol = t.stock_symbol
         AND clock >= local_time + INTERVAL 1 MINUTE AND clock < local_time + INTERVAL 6 MINUTE
     WHERE signal <> 'HOLD'
-    QUALIFY row_number() OVER (PARTITION BY s.stock_symbol, local_time ORDER BY clock, trade_id) = 1"""
+    QUALIFY row_number()
+        OVER (PARTITION BY s.stock_symbol, local_time ORDER BY clock, trade_id) = 1"""
 
 _SLOW_BARS = f"""
     SELECT stock_symbol, bar_start AS local_time, 0 AS seq, arg_max(close, candle_time) AS close
@@ -102,7 +104,8 @@ _STRENGTHS = ", ".join(
 
 _OUTCOMES = f"""
     SELECT {KEY}, {_SETTING}, {signal("sma", "ema", "100 - 100 / (1 + strength)")} AS signal,
-        CASE signal WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 ELSE 0 END * sign(next_close - x) AS outcome
+        CASE signal WHEN 'BUY' THEN 1 WHEN 'SELL' THEN -1 ELSE 0 END * sign(next_close - x)
+            AS outcome
     FROM (
         SELECT *, unnest([10, 14]) AS rsi_rows, unnest(strengths) AS strength
         FROM (
@@ -122,8 +125,8 @@ PARAMETER_SWEEP = f"""
 
 WALK_FORWARD_TUNING = f"""
     WITH decided AS (
-        SELECT *, lag(outcome, 1, 0) OVER (PARTITION BY stock_symbol, {_SETTING} ORDER BY local_time)
-            AS points
+        SELECT *, lag(outcome, 1, 0)
+            OVER (PARTITION BY stock_symbol, {_SETTING} ORDER BY local_time) AS points
         FROM ({_OUTCOMES})
     ),
     daily AS (

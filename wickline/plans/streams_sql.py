@@ -29,7 +29,8 @@ def _as_of_each_batch(candles: str) -> str:
     return f"""
         WITH received AS MATERIALIZED ({candles})
         SELECT *, min(batch_day) OVER (PARTITION BY {KEY}) AS first_batch
-        FROM received JOIN (SELECT DISTINCT batch_day AS as_of FROM received) ON batch_day <= as_of"""
+        FROM received
+        JOIN (SELECT DISTINCT batch_day AS as_of FROM received) ON batch_day <= as_of"""
 
 
 def _emitted(candles: str) -> str:
@@ -54,7 +55,8 @@ _AFTER_HISTORY = f"""
 
 _WITHIN_BOUND = f"""
     SELECT * FROM ({_SUBSCRIBED})
-    WHERE newest_before IS NULL OR local_time >= newest_before - INTERVAL {LATENESS_MINUTES} MINUTE"""
+    WHERE newest_before IS NULL
+        OR local_time >= newest_before - INTERVAL {LATENESS_MINUTES} MINUTE"""
 
 STREAM_SIGNALS = f"SELECT {SIGNAL_COLUMNS} FROM ({_EMITTED})"
 

@@ -14,7 +14,7 @@ _START = "start"
 
 
 class SignalArchive:
-    """Three append-only tables: the ``candles`` received, the ``signals``, and the ``sent_keys``."""
+    """Three append-only tables: the ``candles`` received, their ``signals`` and ``sent_keys``."""
 
     def __init__(self, spark: SparkSession, path: str, strategy: Strategy = DEFAULT_STRATEGY):
         self.strategy = strategy

@@ -10,12 +10,13 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickline.functions.clock import clock_literal
 from wickline.operators.storage import stored_schema, to_storage
 from wickline.schemas import DAY, KEY, SYMBOL, TIME, VALUES
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
-from wickline.workspace import Folder, cached
+from wickline.workspace import Folder, materialize, scratch_scope
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
@@ -88,9 +89,10 @@ class DailyTable:
         if not self.folder.names(f"{DAY}="):
             self.append(rows)
             return
-        with cached(rows) as rows:
+        with scratch_scope():
+            rows = materialize(rows)
             stored = self.read().where(F.col(DAY).isin(_days_of(rows, F.to_date(TIME))))
-            known = stored.select(self._identity().alias("_stored"))
+            known = stored.select(self._identity().alias("_stored")).hint("merge")
             self.append(rows.join(known, self._identity() == F.col("_stored"), "left_anti"))
 
     def _identity(self) -> Column:
@@ -136,9 +138,10 @@ class UpsertTable:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
         self.day = day
-        self._parts_by_version: dict[str, list[str]] = {}
+        self._listed: dict[str, dict[str, str]] = {}
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all days or only of ``days``."""
@@ -148,7 +151,7 @@ class UpsertTable:
         if not current:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*current.values()).select(*self._columns())
+        return reader.parquet(*current.values()).select(*self.columns)
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
@@ -160,14 +163,18 @@ class UpsertTable:
         merge = merge or self._replace
         if self.day is None or not self._current():
             return self._write_version(merge(self.read(), changes))
-        with cached(changes) as changes:
+        with scratch_scope():
+            changes = materialize(changes)
             days = _days_of(changes, self.day)
             return self._write_version(merge(self.read(days), changes)) if days else []
 
     def superseded(self) -> list[str]:
         """The folders that no read uses any more, for a retention policy to clear."""
-        current = set(self._current().values())
-        return [path for _, path in self._parts() if path not in current]
+        current, unused = set(self._current().values()), []
+        for version, parts in self._versions().items():
+            old = [path for path in parts.values() if path not in current]
+            unused += [version] if len(old) == len(parts) else old
+        return unused
 
     def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, self.key, "left_anti").unionByName(changes)
@@ -176,7 +183,7 @@ class UpsertTable:
         versions = self.folder.names("version=")
         number = int(versions[-1].removeprefix("version=")) + 1 if versions else 0
         target = self.folder / f"version={number:010d}"
-        rows = rows.select(*self._columns())
+        rows = rows.select(*self.columns)
         if self.day is None:
             written = target.write_once(rows)
         else:
@@ -185,22 +192,18 @@ class UpsertTable:
             raise RuntimeError(f"another writer made {target.path}")
         return [date.fromisoformat(name.split("=")[1]) for name in target.names(f"{DAY}=")]
 
-    def _columns(self) -> list[str]:
-        return empty_table(self.spark, self.schema).columns
-
     def _current(self) -> dict[str, str]:
-        return dict(self._parts())
-
-    def _parts(self) -> list[tuple[str, str]]:
-        """The name and path of every day ever written, oldest version first."""
-        parts = []
-        for version in self.folder.names("version="):
-            folder = self.folder / version
-            if version not in self._parts_by_version:
+        """The newest path of each day's folder name."""
+        return {name: path for parts in self._versions().values() for name, path in parts.items()}
+
+    def _versions(self) -> dict[str, dict[str, str]]:
+        """The days of every version, oldest first. A version never changes, so is listed once."""
+        folders = [self.folder / name for name in self.folder.names("version=")]
+        for folder in folders:
+            if folder.path not in self._listed:
                 names = [""] if self.day is None else folder.names(f"{DAY}=")
-                self._parts_by_version[version] = names
-            parts += [(name, (folder / name).path) for name in self._parts_by_version[version]]
-        return parts
+                self._listed[folder.path] = {name: (folder / name).path for name in names}
+        return {folder.path: self._listed[folder.path] for folder in folders}
 
 
 def _grouped_by_day(rows: DataFrame, day: Column) -> DataFrame:

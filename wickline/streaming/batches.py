@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.workspace import scratch_scope
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -38,7 +40,8 @@ def start_batches(
     context = stream.sparkSession.sparkContext
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        handle(rows, Batch(number, context.getLocalProperty("sql.streaming.queryId")))
+        with scratch_scope():
+            handle(rows, Batch(number, context.getLocalProperty("sql.streaming.queryId")))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -26,7 +26,7 @@ class ChangeAlerts:
         self._standing = UpsertTable(spark, f"{path}/standing", alert, [SYMBOL])
 
     def __call__(self, delivery: Delivery) -> None:
-        # In this order, a repeated batch finds its alerts written before their effect is stored.
+        # The alerts go first: once the standing advice has moved on, they cannot be found again.
         label = delivery.label
         self.alerts.write(label, advice_changes(delivery.timely_signals, self._standing.read()))
         last = self.alerts.read(label).groupBy(SYMBOL)

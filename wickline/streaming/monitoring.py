@@ -11,7 +11,7 @@ from wickline.operators.series import Series, lag
 from wickline.schemas import MESSAGE_SCHEMA
 from wickline.sources.tables import BatchLog, UpsertTable
 from wickline.streaming.batches import Batch, start_batches
-from wickline.workspace import cached
+from wickline.workspace import materialize
 
 
 class TopicArchive:
@@ -80,11 +80,11 @@ class FeedSilences:
             F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time")
         )
         heard = self._last_heard.read().withColumn("first_time", F.col("last_time"))
-        with cached(heard.unionByName(bursts.select(*heard.columns))) as activity:
-            # In this order, a repeated batch finds its silences written before they are passed.
-            self.silences.write(batch.label, self._pauses(activity))
-            latest = activity.groupBy("topic").agg(F.max("last_time").alias("last_time"))
-            self._last_heard.upsert(latest, merge=lambda _, all_topics: all_topics)
+        activity = materialize(heard.unionByName(bursts.select(*heard.columns)))
+        # The silences go first: once the last times have moved on, they cannot be found again.
+        self.silences.write(batch.label, self._pauses(activity))
+        latest = activity.groupBy("topic").agg(F.max("last_time").alias("last_time"))
+        self._last_heard.upsert(latest, merge=lambda _, all_topics: all_topics)
 
     def _pauses(self, activity: DataFrame) -> DataFrame:
         series = Series.of(activity, order=["first_time", "last_time"], key="topic")

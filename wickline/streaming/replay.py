@@ -41,7 +41,7 @@ class Replay:
 
     @classmethod
     def in_order(cls, rows: DataFrame, number: Column, path: str, deliveries: int = 2) -> Replay:
-        """Deliveries that cover equal spans of an integer, such as a time or an id, lowest first."""
+        """Deliveries that cover equal spans of a number, such as a time or an id, in order."""
         first, last = (bound or 0 for bound in rows.agg(F.min(number), F.max(number)).first())
         share = (number - float(first)) / float(max(last - first, 1))
         return cls(rows, F.least(F.floor(share * deliveries), F.lit(deliveries - 1)), path)

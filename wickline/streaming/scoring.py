@@ -25,7 +25,7 @@ from wickline.operators.series import Series, lead, running_max
 from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, KEY, SEQ, SYMBOL, TIME, VALUES
 from wickline.sources.tables import BatchLog, empty_table
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
-from wickline.workspace import cached
+from wickline.workspace import cached, materialize, scratch_scope
 
 # Steps number the writes to the journal: a stored history, if any, and then one per batch.
 HISTORY_STEP = 0
@@ -65,7 +65,8 @@ class RunningScorer(ABC):
         state = ema.state_type([strategy.ema_span])
         self.journal = BatchLog(
             spark,
-            path,
+            # Marks are only good for the periods that they were made with.
+            f"{path}/{strategy.sma}-{strategy.ema}-{strategy.rsi}",
             f"{strategy.signal_schema}, step int, {SEQ} {ARRIVAL_TYPE}, day date, "
             "arrived boolean, too_late boolean, emitted boolean, newest_before timestamp_ntz, "
             f"mark struct<time: timestamp_ntz, closes: array<double>, ema: {state}>",
@@ -81,8 +82,8 @@ class RunningScorer(ABC):
     def score(self, candles: DataFrame, step: int) -> DataFrame:
         """Score the candles of ``step``, counted from 1. A repeated step gives the same rows."""
         if not self.journal.has(step):
-            with cached(candles) as batch:
-                self._write_step(_arrivals(batch, step), step)
+            with cached(candles):
+                self._write_step(_arrivals(candles, step), step)
         return self.journal.read(step).where("arrived")
 
     @abstractmethod
@@ -109,6 +110,7 @@ class RunningScorer(ABC):
         )
         closes = ", ".join(map(past_close, range(self.strategy.lookback)))
         mark = f"struct(local_time AS time, array({closes}) AS closes, {ema.STATE} AS ema)"
+        known_or_superseded = "local_time <=> last_known OR local_time <=> next_time"
         return (
             scored.where(f"arrived OR {self.leaves_mark} OR {self.stays}")
             .withColumns({name: without_nan(name) for name in VALUES})
@@ -116,27 +118,33 @@ class RunningScorer(ABC):
             .selectExpr(
                 *self.strategy.signal_columns,
                 *("step", SEQ, "arrived", "newest_before", "date(local_time) AS day"),
-                "arrived AND NOT (local_time <=> last_known OR local_time <=> next_time) AS emitted",
+                f"arrived AND NOT ({known_or_superseded}) AS emitted",
                 f"IF({self.leaves_mark}, {mark}, NULL) AS mark",
             )
         )
 
+    @scratch_scope()
     def _write_step(self, new: DataFrame, step: int, *omitted: str) -> None:
-        if step - 1 > HISTORY_STEP or self.journal.has(step - 1):
-            past = self._past(self.journal.read(step - 1))
-        else:
-            past = empty_table(self.spark, self.journal.schema)
-        with cached(self._outlook(past, new)) as outlook:
-            stored = self._stored_candles(past, outlook).selectExpr(*_REMEMBERED, "false AS arrived")
-            bounds = ("newest", "newest_before", "resume.time AS mark_time")
-            candles = Series.of(_union(stored, new), order=[TIME, "step", SEQ]).with_key_values(
-                outlook.selectExpr(SYMBOL, *bounds, f"resume.ema AS {ema.SEED}")
-            )
-            old_marks = outlook.selectExpr(SYMBOL, "explode(valid_marks) AS mark")
-            entries = _union(
-                self._entries(candles, outlook), old_marks.selectExpr("*", "mark.time AS local_time")
+        past = self._past(self._previous_step(step))
+        outlook = materialize(self._outlook(past, new))
+        stored = self._stored_candles(past, outlook).selectExpr(*_REMEMBERED, "false AS arrived")
+        bounds = ("newest", "newest_before", "resume.time AS mark_time")
+        candles = Series.of(_union(stored, new), order=[TIME, "step", SEQ]).with_key_values(
+            outlook.selectExpr(SYMBOL, *bounds, f"resume.ema AS {ema.SEED}")
+        )
+        old_marks = outlook.selectExpr(SYMBOL, "explode(valid_marks) AS mark")
+        carried = old_marks.selectExpr("*", "mark.time AS local_time")
+        self.journal.write(step, _union(self._entries(candles, outlook), carried).drop(*omitted))
+
+    def _previous_step(self, step: int) -> DataFrame:
+        if self.journal.has(step - 1):
+            return self.journal.read(step - 1)
+        if step - 1 > HISTORY_STEP:
+            raise RuntimeError(
+                f"{self.journal.folder.path} lacks step {step - 1}. A service must be resumed "
+                "with the periods and the lateness that it was started with."
             )
-            self.journal.write(step, entries.drop(*omitted))
+        return empty_table(self.spark, self.journal.schema)
 
     def _outlook(self, past: DataFrame, new: DataFrame) -> DataFrame:
         """One row per symbol that says where its scoring resumes."""
@@ -200,7 +208,7 @@ class BoundedScorer(RunningScorer):
     ) -> None:
         if lateness < 0:
             raise ValueError(f"lateness must not be negative: {lateness}")
-        super().__init__(spark, path, strategy)
+        super().__init__(spark, f"{path}/within-{lateness}-minutes", strategy)
         bound = f"INTERVAL '{lateness:d}' MINUTE"
         self.stays = f"local_time >= newest - {bound}"
         self.leaves_mark = f"(NOT {self.stays} AND next_time >= newest - {bound})"

@@ -84,10 +84,10 @@ class TradeSignals:
         held = self._held.read(step - 1) if step > 1 else empty_table(self.spark, SCHEMAS["trades"])
         minute = F.unix_seconds(floor_instant("trade_time", 1))
         with cached(held.unionByName(new)) as trades:
-            was_open = held.agg(F.max(minute)).scalar()
-            first, opened, now_open = trades.agg(F.min(minute), F.max(was_open), F.max(minute)).first()
-            late = (minute < F.lit(opened)).eqNullSafe(True)
-            if opened is not None and first < opened:
+            was_open = held.agg(F.max(minute)).first()[0]
+            first, now_open = trades.agg(F.min(minute), F.max(minute)).first()
+            late = (minute < F.lit(was_open)).eqNullSafe(True)
+            if was_open is not None and first < was_open:
                 self.late_trades.write(batch.label, trades.where(late))
             timely = trades.where(~late).distinct()
             self._score(timely.where(minute < F.lit(now_open)), step, batch.label)

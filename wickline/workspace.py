@@ -6,12 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scratch_tables: ContextVar[list[Folder]] = ContextVar("scratch_tables")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -50,6 +53,10 @@ class Folder:
         """Remove a folder that the caller itself has made in this run."""
         self._file_system().delete(self._location(), True)
 
+    def remove_on_exit(self) -> None:
+        """``remove``, put off until the application ends."""
+        self._file_system().deleteOnExit(self._location())
+
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here as a new Parquet table and return them as read back."""
         rows.write.parquet(self.path)
@@ -95,21 +102,35 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that outlives any executor.
 
-    The table is removed when the application ends.
+    The table is removed when the enclosing ``scratch_scope`` ends, or else the application.
     """
     scratch = new_folder(rows.sparkSession, "scratch")
     stored = scratch.store(rows)
-    scratch._file_system().deleteOnExit(scratch._location())
+    scope = _scratch_tables.get(None)
+    if scope is None:
+        scratch.remove_on_exit()
+    else:
+        scope.append(scratch)
     return stored
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside a ``with`` block when the block ends."""
+    made: list[Folder] = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for scratch in made:
+            scratch.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """A copy of ``rows`` that the executors keep for the length of a ``with`` block."""
-    # This coalesce merges nothing. It hides a sort order, which Spark 4.1 fails to carry through
-    # the cache for a micro-batch.
-    kept = rows.coalesce(2**31 - 1).persist()
+    """Keep ``rows`` on the executors for the length of a ``with`` block."""
     try:
-        yield kept
+        yield rows.persist()
     finally:
-        kept.unpersist()
+        rows.unpersist()
