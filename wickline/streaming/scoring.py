@@ -25,7 +25,7 @@ from wickline.operators.series import Series, lead, running_max
 from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, KEY, SEQ, SYMBOL, TIME, VALUES
 from wickline.sources.tables import BatchLog, empty_table
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
-from wickline.workspace import cached, materialize, scratch_scope
+from wickline.workspace import materialize, scratch_scope
 
 # Steps number the writes to the journal: a stored history, if any, and then one per batch.
 HISTORY_STEP = 0
@@ -82,8 +82,8 @@ class RunningScorer(ABC):
     def score(self, candles: DataFrame, step: int) -> DataFrame:
         """Score the candles of ``step``, counted from 1. A repeated step gives the same rows."""
         if not self.journal.has(step):
-            with cached(candles):
-                self._write_step(_arrivals(candles, step), step)
+            with scratch_scope():
+                self._write_step(materialize(_arrivals(candles, step)), step)
         return self.journal.read(step).where("arrived")
 
     @abstractmethod

@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,34 +29,34 @@ class Folder:
 
     @property
     def parent(self) -> Folder:
-        return Folder(self.spark, self._location().getParent().toString() or ".")
+        return Folder(self.spark, self._location.getParent().toString() or ".")
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._location())
+        return self._file_system.exists(self._location)
 
     def create(self) -> Folder:
-        self._file_system().mkdirs(self._location())
+        self._file_system.mkdirs(self._location)
         return self
 
     def names(self, prefix: str = "") -> list[str]:
         """The sorted names of the entries that start with ``prefix``; none if it is absent."""
         if not self.exists():
             return []
-        entries = self._file_system().listStatus(self._location())
+        entries = self._file_system.listStatus(self._location)
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
     def move_to(self, target: Folder) -> None:
-        if target.exists() or not self._file_system().rename(self._location(), target._location()):
+        if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def remove(self) -> None:
         """Remove a folder that the caller itself has made in this run."""
-        self._file_system().delete(self._location(), True)
+        self._file_system.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
         """``remove``, put off until the application ends."""
-        self._file_system().deleteOnExit(self._location())
+        self._file_system.deleteOnExit(self._location)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` here as a new Parquet table and return them as read back."""
@@ -75,11 +76,13 @@ class Folder:
         draft.move_to(self)
         return True
 
+    @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @cached_property
     def _file_system(self):
-        return self._location().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
 def shared_folder(spark: SparkSession) -> Folder:
