@@ -76,9 +76,9 @@ class DailyTable:
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= local_time < end``, from the files of those days only."""
-        last_day = (end - timedelta(microseconds=1)).date()
-        in_range = (F.col(TIME) >= clock_literal(start)) & (F.col(TIME) < clock_literal(end))
-        return self.read().where(F.col(DAY).between(start.date(), last_day) & in_range).drop(DAY)
+        first, last = clock_literal(start), clock_literal(end - timedelta(microseconds=1))
+        days = self.read().where(F.col(DAY).between(F.to_date(first), F.to_date(last)))
+        return days.where(F.col(TIME).between(first, last)).drop(DAY)
 
     def append(self, rows: DataFrame) -> None:
         by_day = _grouped_by_day(rows, F.to_date(TIME))
@@ -91,7 +91,8 @@ class DailyTable:
             return
         with scratch_scope():
             rows = materialize(rows)
-            stored = self.read().where(F.col(DAY).isin(_days_of(rows, F.to_date(TIME))))
+            days = [day.isoformat() for day in _days_of(rows, F.to_date(TIME))]
+            stored = self.read().where(F.col(DAY).cast("string").isin(days))
             known = stored.select(self._identity().alias("_stored")).hint("merge")
             self.append(rows.join(known, self._identity() == F.col("_stored"), "left_anti"))
 
