@@ -5,7 +5,7 @@ import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wickline.functions.recurrence import State, Stretch, advance, join_stretches
+from wickline.functions.recurrence import State, Stretch, advance, extend_stretches, join_stretches
 
 closes = st.lists(st.one_of(st.just(np.nan), st.floats(0.001, 1e4)), min_size=1, max_size=60)
 spans = st.sampled_from([1, 2, 10, 50])
@@ -22,25 +22,25 @@ def follow(runs, span, seeds=None):
 
 
 def stretch_of(values, span):
-    state, kept = follow([values], span)
-    leading = int((state.observed == 0).sum())
-    first = values[leading] if leading < len(values) else 0.0
-    return Stretch(*(field[-1] for field in state), first, leading, kept[leading + 1 :].prod())
+    """The stretch of ``values``, computed as the second of two runs."""
+    nothing = Stretch(*np.zeros((6, 2)))
+    stretches = extend_stretches(np.array([7.0, *values]), np.array([0, 1]), nothing, span)
+    return Stretch(*(field[-1] for field in stretches))
 
 
 @quick
 @given(st.lists(closes, min_size=1, max_size=5), spans)
 def test_runs_back_to_back_do_not_affect_each_other(runs, span):
     expected = np.concatenate([pandas_average(run, span) for run in runs])
-    np.testing.assert_allclose(follow(runs, span)[0].level, expected, rtol=1e-11)
+    np.testing.assert_allclose(follow(runs, span).level, expected, rtol=1e-11)
 
 
 @quick
 @given(closes, closes, spans)
 def test_a_run_continues_from_a_saved_state(earlier, later, span):
-    saved = State(*(field[-1:] for field in follow([earlier], span)[0]))
+    saved = State(*(field[-1:] for field in follow([earlier], span)))
     expected = pandas_average(earlier + later, span)[len(earlier) :]
-    np.testing.assert_allclose(follow([later], span, saved)[0].level, expected, rtol=1e-11)
+    np.testing.assert_allclose(follow([later], span, saved).level, expected, rtol=1e-11)
 
 
 @quick
@@ -54,5 +54,5 @@ def test_stretches_join_in_any_grouping(first, second, third, span):
 
 def test_overflow_in_one_run_does_not_reach_the_next():
     with np.errstate(over="ignore", invalid="ignore"):
-        state, _ = follow([[1.7e308, -1.7e308, 1.0], [2.0, 2.0, 2.0]], 10)
+        state = follow([[1.7e308, -1.7e308, 1.0], [2.0, 2.0, 2.0]], 10)
     assert state.level[3:].tolist() == [2.0, 2.0, 2.0]

@@ -43,14 +43,48 @@ def smoothing_factor(span: int) -> float:
     return 2 / (span + 1)
 
 
-def advance(
-    closes: np.ndarray, starts: np.ndarray, seeds: State, span: int
-) -> tuple[State, np.ndarray]:
-    """The state after each row, and the part of the previous average that each row keeps.
+def advance(closes: np.ndarray, starts: np.ndarray, seeds: State, span: int) -> State:
+    """The state after each row.
 
     ``closes`` holds many runs of rows back to back, with NaN for missing. ``starts`` has the
     index of each run's first row, from 0, and ``seeds`` the state before each run.
     """
+    return _states_and_weights(closes, starts, seeds, span)[0]
+
+
+def extend_stretches(closes: np.ndarray, starts: np.ndarray, before: Stretch, span: int) -> Stretch:
+    """Each of ``before`` followed by its whole run, repeated for every row of that run."""
+    lengths = np.diff(starts, append=len(closes))
+    alone, kept = _states_and_weights(closes, starts, State(*np.zeros((3, len(starts)))), span)
+    leading = np.add.reduceat(alone.observed == 0, starts)
+    runs = Stretch(
+        *(field[starts + lengths - 1] for field in alone),
+        first=alone.level[starts + np.minimum(leading, lengths - 1)],
+        leading=leading,
+        decay=np.multiply.reduceat(np.where(alone.observed > 1, kept, 1.0), starts),
+    )
+    return Stretch(*(np.repeat(field, lengths) for field in join_stretches(before, runs, span)))
+
+
+def join_stretches(earlier: Stretch, later: Stretch, span: int) -> Stretch:
+    """The stretches made by putting each of ``later`` directly after each of ``earlier``."""
+    begun, goes_on = earlier.observed > 0, later.observed > 0
+    inherited = later.decay * _kept_after(earlier.missing + later.leading, span)
+    level = later.level + np.where(begun, inherited * (earlier.level - later.first), 0.0)
+    return Stretch(
+        level=np.where(goes_on, level, earlier.level),
+        observed=earlier.observed + later.observed,
+        missing=np.where(goes_on, later.missing, earlier.missing + later.missing),
+        first=np.where(begun, earlier.first, later.first),
+        leading=np.where(begun, earlier.leading, earlier.leading + later.leading),
+        decay=np.where(begun, earlier.decay * np.where(goes_on, inherited, 1.0), later.decay),
+    )
+
+
+def _states_and_weights(
+    closes: np.ndarray, starts: np.ndarray, seeds: State, span: int
+) -> tuple[State, np.ndarray]:
+    """``advance``, and the part of the previous average that each row keeps."""
     index = np.arange(len(closes))
     run = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(closes)))
     present = ~np.isnan(closes)
@@ -74,25 +108,10 @@ def advance(
     return State(latest + distance, observed, missing), kept
 
 
-def join_stretches(earlier: Stretch, later: Stretch, span: int) -> Stretch:
-    """The stretches made by putting each of ``later`` directly after each of ``earlier``."""
-    begun, goes_on = earlier.observed > 0, later.observed > 0
-    inherited = later.decay * _kept_after(earlier.missing + later.leading, span)
-    level = later.level + np.where(begun, inherited * (earlier.level - later.first), 0.0)
-    return Stretch(
-        level=np.where(goes_on, level, earlier.level),
-        observed=earlier.observed + later.observed,
-        missing=np.where(goes_on, later.missing, earlier.missing + later.missing),
-        first=np.where(begun, earlier.first, later.first),
-        leading=np.where(begun, earlier.leading, earlier.leading + later.leading),
-        decay=np.where(begun, earlier.decay * np.where(goes_on, inherited, 1.0), later.decay),
-    )
-
-
 def _kept_after(gap: np.ndarray | int, span: int) -> np.ndarray:
     """The weight of the old average against a close that follows ``gap`` missing rows."""
     alpha = smoothing_factor(span)
-    aged = (1 - alpha) ** (gap + 1.0)
+    aged = (1 - alpha) ** (np.maximum(gap, 0) + 1.0)
     return aged / (aged + alpha)
 
 

@@ -1,134 +1,122 @@
 """Exact exponential moving averages over whole series.
 
 The average is a recursion, which no window frame expresses, so it is the one indicator that
-runs in Python: only the closes cross over, one Arrow batch at a time. A series that is cut into
-blocks takes a first pass that reduces each block to one row. Folding those rows gives the state
-at the start of every block, and then all blocks run side by side.
+runs in Python: only the closes cross over, one Arrow batch at a time. Where a series is cut, each
+block is first reduced to one row. Folding those rows gives the state at the start of every block,
+and then all blocks run side by side.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.recurrence import State, Stretch, advance, join_stretches
-from wickline.operators.series import BLOCK, Series
+from wickline.functions.recurrence import State, Stretch, advance, extend_stretches, join_stretches
+from wickline.operators.series import BLOCK, Recurrence, Series
 
-STATE = "_ema_state"
-SEED = "_ema_seed"
+# The fields that differ from span to span, and those that count rows.
+_PER_SPAN = ("level", "decay")
+_COUNTS = ("observed", "missing", "leading")
 
 
-def state_type(spans: Sequence[int]) -> str:
-    """The type of what must be known to continue the averages of ``spans``."""
-    levels = ", ".join(f"level_{span}: double" for span in spans)
-    return f"struct<observed: bigint, missing: bigint, {levels}>"
+@dataclass(frozen=True)
+class ExponentialAverages(Recurrence):
+    """For ``Series.with_windows``: the state of the averages of ``close`` after each row.
 
-
-def value(span: int) -> Column:
-    """The average in the ``STATE`` column; null until it has seen ``span`` closes."""
-    state = F.col(STATE)
-    return F.when(state["observed"] >= span, state[f"level_{span}"])
-
-
-def with_state(series: Series, close: str, spans: Sequence[int], closes: Series) -> DataFrame:
-    """Add ``STATE``, the state of the averages of the column ``close`` after each row.
-
-    A ``SEED`` column, if there is one, holds the state before the first row of each series.
-    ``closes`` is the same series before any window was applied to it, in blocks; the first pass
-    reads that, to spare computing the windows twice.
+    A series starts from the state ``seed`` if that is given and not null on its first row. It must
+    be null on all other rows.
     """
-    if series.cuts is None:
-        return _follow(series, close, spans).drop("_position")
-    seeds = _block_seeds(closes.hot_part(), close, spans)
-    given = [SEED] if SEED in series.frame.columns else []
-    seeded = series.with_block_values(seeds).with_columns(**{SEED: F.coalesce("_opening", *given)})
-    return _follow(seeded, close, spans).drop("_position", "_opening", BLOCK)
-
-
-def _follow(series: Series, close: str, spans: Sequence[int], weights: bool = False) -> DataFrame:
-    """Run the recursion through each block. ``weights`` adds a field ``kept_<span>``."""
-    fields = ["observed bigint", "missing bigint", *(f"level_{span} double" for span in spans)]
-    if weights:
-        fields += [f"kept_{span} double" for span in spans]
-    names = [field.split()[0] for field in fields]
-
-    @F.arrow_udf(", ".join(fields))
-    def states(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        columns: dict[str, np.ndarray] = {}
-        for closes, positions, *given in batches:
-            opens = positions.to_numpy() == 1
-            carried = {} if opens[0] else {name: column[-1] for name, column in columns.items()}
-            opens[0] = True
-            starts = np.flatnonzero(opens)
-            seeds = {name: np.zeros(len(starts)) for name in names}
-            for seed in given:
-                for field, column in zip(seed.type, seed.take(starts).flatten()):
-                    seeds[field.name][:] = column.fill_null(0).to_numpy()
-            for name in carried.keys() & seeds.keys():
-                seeds[name][0] = carried[name]
-
-            values = closes.to_numpy(zero_copy_only=False)
-            for span in spans:
-                before = State(seeds[f"level_{span}"], seeds["observed"], seeds["missing"])
-                after, columns[f"kept_{span}"] = advance(values, starts, before, span)
-                columns[f"level_{span}"] = after.level
-                columns["observed"] = after.observed.astype(np.int64)
-                columns["missing"] = after.missing.astype(np.int64)
-            yield pa.StructArray.from_arrays([columns[name] for name in names], names)
-
-    # A row's result depends on the rows before it. Marking the function as nondeterministic
-    # keeps the optimizer from moving filters below it or dropping the sort.
-    given = [SEED] if SEED in series.frame.columns else []
-    return (
-        series.frame.withColumn("_position", F.row_number().over(series.window))
-        .sortWithinPartitions(*series.block_columns, *series.order)
-        .withColumn(STATE, states.asNondeterministic()(close, "_position", *given))
-    )
-
-
-def _block_seeds(hot: Series, close: str, spans: Sequence[int]) -> DataFrame:
-    """One row per block with ``_opening``, the state before the block's first row."""
-    key = hot.key
-    seed = F.col(SEED) if SEED in hot.frame.columns else F.lit(None).cast(state_type(spans))
-    alone = _follow(hot.select(BLOCK, close, seed.alias("seed")), close, spans, weights=True)
-    observed = F.col("observed")
-    stretches = (
-        alone.select(key, BLOCK, "_position", close, "seed", f"{STATE}.*")
-        .groupBy(key, BLOCK, "seed")
-        .agg(
-            F.max(observed).alias("observed"),
-            F.max_by("missing", "_position").alias("missing"),
-            F.max(F.when(observed == 1, F.col(close))).alias("first"),
-            F.count_if(observed == 0).alias("leading"),
-            *(F.max_by(f"level_{span}", "_position").alias(f"level_{span}") for span in spans),
-            *(
-                F.product(F.when(observed > 1, F.col(f"kept_{span}")).otherwise(1.0)).alias(
-                    f"decay_{span}"
-                )
-                for span in spans
-            ),
+
+    close: Column
+    spans: tuple[int, ...]
+    seed: Column | None = None
+
+    @property
+    def state_type(self) -> str:
+        return self._struct_type(State)
+
+    @staticmethod
+    def value(state: Column, span: int) -> Column:
+        """The average itself; null until it has seen ``span`` closes."""
+        return F.when(state["observed"] >= span, state[f"level_{span}"])
+
+    def summarize(self, blocks: Series, name: str) -> DataFrame:
+        return self._through_blocks(blocks, name, Stretch, extend_stretches, self.seed)
+
+    def follow(self, blocks: Series, name: str, summaries: DataFrame | None) -> DataFrame:
+        if summaries is None:
+            return self._through_blocks(blocks, name, State, advance, self.seed)
+        opened = blocks.with_block_values(self._openings(summaries, blocks.key, name))
+        seed = F.col("_opening") if self.seed is None else F.coalesce(self.seed, "_opening")
+        return self._through_blocks(opened, name, State, advance, seed).drop("_opening")
+
+    def _through_blocks(
+        self, blocks: Series, name: str, kind: type, step: Callable, seed: Column | None
+    ) -> DataFrame:
+        """Add what ``step`` gives for each row: a ``kind`` of tuple, carried between batches."""
+        fields = self._fields(kind)
+
+        @F.arrow_udf(self._struct_type(kind))
+        def averages(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            results: dict[str, np.ndarray] = {}
+            for closes, positions, *seeds in batches:
+                opens = positions.to_numpy() == 1
+                carried = {} if opens[0] else results
+                opens[0] = True
+                starts = np.flatnonzero(opens)
+                before = {key: np.zeros(len(starts)) for keys in fields.values() for key in keys}
+                for given in seeds:
+                    for field, values in zip(given.type, given.take(starts).flatten()):
+                        before[field.name][:] = values.fill_null(0).to_numpy()
+                for key, values in carried.items():
+                    before[key][0] = values[-1]
+
+                values = closes.to_numpy(zero_copy_only=False)
+                for span, keys in fields.items():
+                    after = step(values, starts, kind(*map(before.get, keys)), span)
+                    results |= zip(keys, after)
+                typed = [v.astype(np.int64) if key in _COUNTS else v for key, v in results.items()]
+                yield pa.StructArray.from_arrays(typed, list(results))
+
+        # A row's result depends on the rows before it. Marking the function as nondeterministic
+        # keeps the optimizer from moving filters below it or dropping the sort.
+        inputs = [self.close, "_position", *([] if seed is None else [seed])]
+        return (
+            blocks.frame.withColumn("_position", F.row_number().over(blocks.window))
+            .sortWithinPartitions(*blocks.block_columns, *blocks.order)
+            .withColumn(name, averages.asNondeterministic()(*inputs))
+            .drop("_position")
         )
-        .fillna(0.0, ["first"])
-    )
-
-    def fold(blocks: pa.Table) -> pa.Table:
-        blocks = blocks.sort_by(BLOCK)
-        rows = blocks.to_pylist()
-        given = rows[0]["seed"] or {}
-        openings = [{} for _ in rows]
-        for span in spans:
-            level = f"level_{span}"
-            start = (given.get(name, 0) for name in (level, "observed", "missing"))
-            so_far = Stretch(*start, first=0.0, leading=0, decay=1.0)
-            for row, opening in zip(rows, openings):
-                opening[level] = float(so_far.level)
-                opening.update(observed=int(so_far.observed), missing=int(so_far.missing))
-                parts = (level, "observed", "missing", "first", "leading", f"decay_{span}")
-                so_far = join_stretches(so_far, Stretch(*(row[name] for name in parts)), span)
-        opening_column = pa.array(openings, blocks["seed"].type)
-        return blocks.select([key, BLOCK]).append_column("_opening", opening_column)
-
-    result = stretches.select(key, BLOCK, F.col("seed").alias("_opening")).schema
-    return stretches.groupBy(key).applyInArrow(fold, result)
+
+    def _openings(self, summaries: DataFrame, key: str, name: str) -> DataFrame:
+        """For each block ``_opening``, the state that the blocks before it leave."""
+        fields, state_fields = self._fields(Stretch), self._fields(State)
+
+        def fold(blocks: pa.Table) -> pa.Table:
+            blocks = blocks.sort_by(BLOCK)
+            openings = [{} for _ in range(len(blocks))]
+            for span, keys in fields.items():
+                so_far = Stretch(level=0.0, observed=0, missing=0, first=0.0, leading=0, decay=1.0)
+                for opening, summary in zip(openings, blocks[name].to_pylist()):
+                    opening |= zip(state_fields[span], (np.asarray(v).item() for v in so_far))
+                    so_far = join_stretches(so_far, Stretch(*map(summary.get, keys)), span)
+            states = pa.array(openings, blocks["_opening"].type)
+            return blocks.select([key, BLOCK]).append_column("_opening", states)
+
+        blank = summaries.withColumn("_opening", F.lit(None).cast(self.state_type))
+        return blank.groupBy(key).applyInArrow(fold, blank.drop(name).schema)
+
+    def _fields(self, kind: type) -> dict[int, list[str]]:
+        """For each span, the struct fields that hold a ``kind`` of tuple."""
+        return {
+            span: [f"{field}_{span}" if field in _PER_SPAN else field for field in kind._fields]
+            for span in self.spans
+        }
+
+    def _struct_type(self, kind: type) -> str:
+        names = dict.fromkeys(name for names in self._fields(kind).values() for name in names)
+        typed = (f"{name}: {'bigint' if name in _COUNTS else 'double'}" for name in names)
+        return f"struct<{', '.join(typed)}>"

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite
 from wickline.functions.rules import has_key, trading_signal
-from wickline.operators import ema
-from wickline.operators.series import Running, Series, Shift, lag
+from wickline.operators.ema import ExponentialAverages
+from wickline.operators.series import Recurrence, Running, Series, Shift, lag
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 
+EMA_STATE = "_ema_state"
+
 
 def candle_series(candles: DataFrame) -> Series:
     """Each symbol's candles by time, and in arrival order within one time."""
@@ -27,15 +29,16 @@ def candle_series(candles: DataFrame) -> Series:
 def with_sma(candles: DataFrame, rows: int = 5) -> DataFrame:
     """Add ``SMA_<rows>``, the mean of the last ``rows`` closes."""
     strategy = Strategy(sma_rows=rows)
-    framed = _with_past_closes(_with_close(candle_series(candles)), rows - 1)
-    return sma_of_past_closes(framed.rows, strategy).select(*candles.columns, strategy.sma)
+    framed = _with_past_closes(candle_series(candles), rows - 1)
+    return sma_of_past_closes(framed, strategy).select(*candles.columns, strategy.sma)
 
 
 def with_ema(candles: DataFrame, span: int = 10) -> DataFrame:
     """Add ``EMA_<span>``, which starts at the first close and shows from the ``span``-th."""
-    closes = _with_close(candle_series(candles))
-    followed = ema.with_state(closes, past_close(0), [span], closes)
-    return followed.select(*candles.columns, ema.value(span).alias(Strategy(ema_span=span).ema))
+    strategy = Strategy(ema_span=span)
+    averages = ExponentialAverages(finite("close"), (span,))
+    followed = candle_series(candles).with_windows(**{EMA_STATE: averages}).rows
+    return followed.withColumn(strategy.ema, averages.value(F.col(EMA_STATE), span)).drop(EMA_STATE)
 
 
 def with_rsi(candles: DataFrame, rows: int = 10) -> DataFrame:
@@ -44,8 +47,8 @@ def with_rsi(candles: DataFrame, rows: int = 10) -> DataFrame:
     The index is null, not 100, when no move in the frame fell.
     """
     strategy = Strategy(rsi_rows=rows)
-    framed = _with_past_closes(_with_close(candle_series(candles)), rows)
-    return rsi_of_past_closes(framed.rows, strategy).select(*candles.columns, *strategy.rsi_columns)
+    framed = _with_past_closes(candle_series(candles), rows)
+    return rsi_of_past_closes(framed, strategy).select(*candles.columns, *strategy.rsi_columns)
 
 
 def with_indicators(candles: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
@@ -60,25 +63,23 @@ def with_signal(indicators: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) ->
 
 
 def score(
-    series: Series, *strategies: Strategy, lead_in: Column | None = None, **windows: Shift | Running
+    series: Series, *strategies: Strategy, **windows: Shift | Running | Recurrence
 ) -> DataFrame:
     """Add the indicators of all ``strategies``, and any further ``windows``, in one pass.
 
-    The working columns ``past_close(n)`` and ``ema.STATE`` stay, since they are what it takes
-    to continue a series later. To do that, put the last closes ahead of it as rows for which
-    ``lead_in`` is true, and its state in ``ema.SEED``. Lead-in rows only fill the frames.
+    The working columns ``past_close(n)`` and ``EMA_STATE`` stay, since they are what it takes to
+    continue a series later. To continue one, give ``windows`` seeded averages as ``EMA_STATE``.
     """
-    closes = _with_close(series)
-    framed = _with_past_closes(closes, max(each.lookback for each in strategies), **windows)
-    if lead_in is not None:
-        closes, framed = closes.where(~lead_in), framed.where(~lead_in)
+    spans = {each.ema: each.ema_span for each in strategies}
+    windows.setdefault(EMA_STATE, ExponentialAverages(F.col(past_close(0)), tuple(spans.values())))
+    rows = _with_past_closes(series, max(each.lookback for each in strategies), **windows)
     for strategy in {each.sma: each for each in strategies}.values():
-        framed = framed.transform(sma_of_past_closes, strategy)
+        rows = sma_of_past_closes(rows, strategy)
     for strategy in {each.rsi: each for each in strategies}.values():
-        framed = framed.transform(rsi_of_past_closes, strategy)
-    spans = {each.ema: each.ema_span for each in strategies}
-    followed = ema.with_state(framed, past_close(0), list(spans.values()), closes)
-    return followed.withColumns({name: ema.value(span) for name, span in spans.items()})
+        rows = rsi_of_past_closes(rows, strategy)
+    return rows.withColumns(
+        {name: ExponentialAverages.value(F.col(EMA_STATE), span) for name, span in spans.items()}
+    )
 
 
 def past_close(rows: int) -> str:
@@ -108,15 +109,14 @@ def rsi_of_past_closes(framed: DataFrame, strategy: Strategy) -> DataFrame:
     return framed.withColumns(steps).withColumns({"rs": strength, strategy.rsi: index})
 
 
-def _with_close(series: Series) -> Series:
-    return series.blocked().with_columns(**{past_close(0): finite("close")})
-
-
-def _with_past_closes(closes: Series, depth: int, **windows: Shift | Running) -> Series:
+def _with_past_closes(
+    series: Series, depth: int, **windows: Shift | Running | Recurrence
+) -> DataFrame:
     # Spark aggregates a sliding frame anew for every row. Fetching the closes with lag and
     # adding them in generated code is faster, and one null blanks the sum by itself.
     past = {past_close(rows): lag(past_close(0), rows) for rows in range(1, depth + 1)}
-    return closes.with_windows(**past, **windows)
+    closes = series.with_columns(**{past_close(0): finite("close")})
+    return closes.with_windows(**past, **windows).rows
 
 
 def _frame(rows: int) -> range:

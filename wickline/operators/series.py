@@ -3,11 +3,13 @@
 ``Window.partitionBy(symbol)`` hands a symbol's whole history to one task. A ``Series`` does the
 same only while no symbol is hot. Otherwise it cuts the hot ones into blocks, runs the window on
 each block, and gives every block what it needs from the others: the few rows next to its edges
-for ``lag`` and ``lead``, and one carried value for a running aggregate. The result is the same.
+for ``lag`` and ``lead``, and one carried value for a running aggregate or a recurrence. The result
+is the same.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -20,7 +22,6 @@ from wickline.schemas import SEQ, SYMBOL, TIME
 from wickline.workspace import materialize
 
 BLOCK = "_block"
-_BORROWED = "_borrowed"
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,18 @@ def running_last(value: Column) -> Running:
     )
 
 
+class Recurrence(ABC):
+    """A value that each row derives from the previous row's, in a way that no aggregate does."""
+
+    @abstractmethod
+    def summarize(self, blocks: Series, name: str) -> DataFrame:
+        """Add a column that says, on a block's last row, what that block does to the value."""
+
+    @abstractmethod
+    def follow(self, blocks: Series, name: str, summaries: DataFrame | None) -> DataFrame:
+        """Add the value. If series are cut, ``summaries`` has that column for their blocks."""
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows that form one series per ``key``, ascending by the ``order`` columns, nulls first.
@@ -156,13 +169,21 @@ class Series:
         """Add a few rows to each series. Columns that they lack are null."""
         return self._computed(self.rows.unionByName(rows, allowMissingColumns=True))
 
-    def with_windows(self, **columns: Shift | Running) -> Series:
-        """Add ``lag``, ``lead`` and running aggregates of the present columns, in one pass."""
-        shifts = {name: each for name, each in columns.items() if isinstance(each, Shift)}
-        aggregates = {name: each for name, each in columns.items() if isinstance(each, Running)}
+    def with_windows(self, **columns: Shift | Running | Recurrence) -> Series:
+        """Add columns that depend on other rows of the series, with one shuffle and one sort."""
+        shifts, aggregates, recurrences = (
+            {name: each for name, each in columns.items() if isinstance(each, kind)}
+            for kind in (Shift, Running, Recurrence)
+        )
         series = self.blocked()
-        frame = series._shifted(shifts) if shifts else series.frame
-        return self._computed(series._accumulated(frame, aggregates) if aggregates else frame)
+        edges = series._edges(shifts, recurrences)
+        frame = series._shifted(shifts, edges) if shifts else series.frame
+        if aggregates:
+            frame = series._accumulated(frame, aggregates)
+        for name, recurrence in recurrences.items():
+            summaries = None if edges is None else edges.select(self.key, BLOCK, name)
+            frame = recurrence.follow(self._computed(frame), name, summaries)
+        return self._computed(frame)
 
     def blocked(self) -> Series:
         """The same series, numbered by block and fit to be read in several passes."""
@@ -173,10 +194,6 @@ class Series:
             frame = self.cuts.with_block(frame, BLOCK)
         return replace(self, frame=frame, cheap_to_read=True)
 
-    def hot_part(self) -> Series:
-        """Only the series that are cut."""
-        return self.where(self.cuts.hot.match())
-
     def with_block_values(self, values: DataFrame) -> Series:
         """Attach ``values``, which have at most one row per block of a hot series.
 
@@ -190,6 +207,9 @@ class Series:
     def _computed(self, frame: DataFrame) -> Series:
         return replace(self, frame=frame, cheap_to_read=False)
 
+    def _hot_part(self) -> Series:
+        return self.where(self.cuts.hot.match())
+
     def _blocks_in_order(self) -> WindowSpec:
         return Window.partitionBy(self.key).orderBy(BLOCK)
 
@@ -213,41 +233,54 @@ class Series:
         for name, each in aggregates.items():
             totals.append(each.over_block(each.value, place).alias(name))
             carries.append(each.over_frame(F.col(name)).over(earlier).alias(name))
-        blocks = self.hot_part().frame.groupBy(self.key, BLOCK).agg(*totals)
+        blocks = self._hot_part().frame.groupBy(self.key, BLOCK).agg(*totals)
         return blocks.select(self.key, BLOCK, F.struct(*carries).alias("_carry"))
 
-    def _shifted(self, shifts: dict[str, Shift]) -> DataFrame:
-        over = f"OVER (PARTITION BY {quoted(*self.block_columns)} ORDER BY {quoted(*self.order)})"
-        shifted = [f"{shift.sql} {over} AS {quoted(name)}" for name, shift in shifts.items()]
-        if self.cuts is None:
-            return self.frame.selectExpr("*", *shifted)
-        reaches = [0, *(shift.rows for shift in shifts.values())]
-        needed = dict.fromkeys([self.key, *self.order, *(each.column for each in shifts.values())])
-        borrowed = self._neighbouring_rows(F.struct(*needed), -min(reaches), max(reaches))
-        padded = self.frame.withColumn(_BORROWED, F.lit(False)).unionByName(
-            borrowed.withColumn(_BORROWED, F.lit(True)), allowMissingColumns=True
+    def _edges(
+        self, shifts: dict[str, Shift], recurrences: dict[str, Recurrence]
+    ) -> DataFrame | None:
+        """One row per hot block: its first and last few rows, and the recurrences' summaries."""
+        if self.cuts is None or not (shifts or recurrences):
+            return None
+        before, after = _reach(shifts)
+        hot = self._hot_part().with_columns(
+            _in_head=F.lag(BLOCK, after).over(self.window).isNull(),
+            _in_tail=F.lead(BLOCK, before).over(self.window).isNull(),
+            _last=F.lead(BLOCK).over(self.window).isNull(),
         )
-        return padded.selectExpr("*", *shifted).where(~F.col(_BORROWED)).drop(_BORROWED)
-
-    def _neighbouring_rows(self, row: Column, before: int, after: int) -> DataFrame:
-        """Copies of the rows just outside each hot block, numbered as part of that block.
-
-        A block may hold a single row, so reaching ``n`` rows takes the edges of ``n`` blocks.
-        """
-        near_start = F.lag(BLOCK, after).over(self.window).isNull()
-        near_end = F.lead(BLOCK, before).over(self.window).isNull()
+        for name, recurrence in recurrences.items():
+            hot = hot._computed(recurrence.summarize(hot, name))
+        shifted = [shift.column for shift in shifts.values()]
+        row = F.struct(*dict.fromkeys([self.key, *self.order, *shifted]))
         edges = (
-            self.hot_part()
-            .frame.withColumns({"_near_start": near_start, "_near_end": near_end})
-            .where("_near_start OR _near_end")
+            hot.frame.where("_in_head OR _in_tail OR _last")
             .groupBy(self.key, BLOCK)
             .agg(
-                F.collect_list(F.when(F.col("_near_start"), row)).alias("head"),
-                F.collect_list(F.when(F.col("_near_end"), row)).alias("tail"),
+                F.collect_list(F.when(F.col("_in_head"), row)).alias("_head"),
+                F.collect_list(F.when(F.col("_in_tail"), row)).alias("_tail"),
+                *(F.max_by(name, "_last").alias(name) for name in recurrences),
             )
         )
+        return materialize(edges) if recurrences else edges
+
+    def _shifted(self, shifts: dict[str, Shift], edges: DataFrame | None) -> DataFrame:
+        over = f"OVER (PARTITION BY {quoted(*self.block_columns)} ORDER BY {quoted(*self.order)})"
+        shifted = [f"{shift.sql} {over} AS {quoted(name)}" for name, shift in shifts.items()]
+        if edges is None:
+            return self.frame.selectExpr("*", *shifted)
+
+        # A block may hold a single row, so reaching n rows takes the edges of n blocks.
+        before, after = _reach(shifts)
         blocks = self._blocks_in_order()
-        tails = F.collect_list("tail").over(blocks.rowsBetween(-max(before, 1), -1))
-        heads = F.collect_list("head").over(blocks.rowsBetween(1, max(after, 1)))
-        neighbours = edges.select(BLOCK, F.flatten(F.concat(tails, heads)).alias("neighbours"))
-        return neighbours.select(BLOCK, F.inline("neighbours"))
+        tails = F.collect_list("_tail").over(blocks.rowsBetween(-max(before, 1), -1))
+        heads = F.collect_list("_head").over(blocks.rowsBetween(1, max(after, 1)))
+        neighbours = edges.select(BLOCK, F.flatten(F.concat(tails, heads)).alias("rows"))
+        borrowed = neighbours.select(BLOCK, F.inline("rows"), F.lit(True).alias("_borrowed"))
+        padded = self.frame.unionByName(borrowed, allowMissingColumns=True)
+        return padded.selectExpr("*", *shifted).where("_borrowed IS NULL").drop("_borrowed")
+
+
+def _reach(shifts: dict[str, Shift]) -> tuple[int, int]:
+    """How many rows back and ahead the shifts look."""
+    offsets = [0, *(shift.rows for shift in shifts.values())]
+    return -min(offsets), max(offsets)

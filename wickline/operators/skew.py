@@ -23,6 +23,8 @@ DEFAULT_MIN_SPLIT_ROWS = 100_000
 MAX_SHARES = 25_000
 BLOCKS_PER_SHARE = 4
 
+# Spark merges small shuffle partitions up to about this size, as long as every core gets one.
+_MERGED_TASK_ROWS = 2_000_000
 _SAMPLES_PER_SHARE = 100
 _SAMPLES_PER_BLOCK = 16
 _BYTES_PER_ROW = 64
@@ -111,7 +113,8 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0) ->
         .limit(shares + 1)
     )
     sizes = {key: count / fraction for key, count in largest.collect()}
-    share = max(share, sizes.pop(None, 0) / shares)
+    total, cores = sizes.pop(None, 0), rows.sparkSession.sparkContext.defaultParallelism
+    share = max(share, total / shares, min(total / cores, _MERGED_TASK_ROWS))
     hashes = tuple(key for key, size in sizes.items() if size > share)
     return HotKeys(tuple(columns), hashes, share) if hashes else None
 

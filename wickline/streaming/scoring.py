@@ -16,11 +16,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.numbers import without_nan
+from wickline.functions.numbers import finite, without_nan
 from wickline.functions.rules import has_key, trading_signal
-from wickline.operators import ema
+from wickline.operators.ema import ExponentialAverages
 from wickline.operators.history import as_arrivals
-from wickline.operators.indicators import past_close, score
+from wickline.operators.indicators import EMA_STATE, past_close, score
 from wickline.operators.series import Series, lead, running_max
 from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, KEY, SEQ, SYMBOL, TIME, VALUES
 from wickline.sources.tables import BatchLog, empty_table
@@ -62,7 +62,9 @@ class RunningScorer(ABC):
     def __init__(self, spark: SparkSession, path: str, strategy: Strategy = DEFAULT_STRATEGY):
         self.spark = spark
         self.strategy = strategy
-        state = ema.state_type([strategy.ema_span])
+        own_close = F.when(F.col("step") >= 0, finite("close"))
+        self._averages = ExponentialAverages(own_close, (strategy.ema_span,), F.col("seed"))
+        state = self._averages.state_type
         self.journal = BatchLog(
             spark,
             # Marks are only good for the periods that they were made with.
@@ -96,23 +98,19 @@ class RunningScorer(ABC):
 
     def _entries(self, candles: Series, outlook: DataFrame) -> DataFrame:
         """Score the candles after each symbol's mark, and keep those that the journal needs."""
-        # A mark's closes, newest first, become rows at its time that sort ahead of every step.
-        lead_in = outlook.selectExpr(
-            SYMBOL, "resume.time AS local_time", "posexplode(resume.closes) AS (age, close)"
-        ).selectExpr(*KEY, "-1 - age AS step", "close", "false AS arrived")
         after_mark = F.expr("arrived OR mark_time IS NULL OR local_time > mark_time")
         scored = score(
-            candles.where(after_mark).with_rows(lead_in),
+            candles.where(after_mark).with_rows(self._lead_in(outlook)),
             self.strategy,
-            lead_in=F.expr("step < 0"),
             next_time=lead(TIME),
             last_known=running_max(F.expr("IF(arrived, NULL, local_time)")),
+            **{EMA_STATE: self._averages},
         )
         closes = ", ".join(map(past_close, range(self.strategy.lookback)))
-        mark = f"struct(local_time AS time, array({closes}) AS closes, {ema.STATE} AS ema)"
+        mark = f"struct(local_time AS time, array({closes}) AS closes, {EMA_STATE} AS ema)"
         known_or_superseded = "local_time <=> last_known OR local_time <=> next_time"
         return (
-            scored.where(f"arrived OR {self.leaves_mark} OR {self.stays}")
+            scored.where(f"step >= 0 AND (arrived OR {self.leaves_mark} OR {self.stays})")
             .withColumns({name: without_nan(name) for name in VALUES})
             .withColumn("signal", trading_signal(self.strategy))
             .selectExpr(
@@ -123,14 +121,28 @@ class RunningScorer(ABC):
             )
         )
 
+    def _lead_in(self, outlook: DataFrame) -> DataFrame:
+        """Each mark's closes as rows at its time, with negative steps so that they sort first.
+
+        They only fill the frames. The average takes them for missing closes, which is made up for
+        in the seed that the first of them carries.
+        """
+        rows = self.strategy.lookback
+        seed = F.col("ema").withField("missing", F.expr(f"ema.missing - {rows}"))
+        closes = "posexplode(resume.closes) AS (age, close)"
+        return (
+            outlook.selectExpr(SYMBOL, "resume.time AS local_time", "resume.ema", closes)
+            .withColumn("seed", F.when(F.col("age") == rows - 1, seed))
+            .selectExpr(*KEY, "-1 - age AS step", "close", "false AS arrived", "seed")
+        )
+
     @scratch_scope()
     def _write_step(self, new: DataFrame, step: int, *omitted: str) -> None:
         past = self._past(self._previous_step(step))
         outlook = materialize(self._outlook(past, new))
         stored = self._stored_candles(past, outlook).selectExpr(*_REMEMBERED, "false AS arrived")
-        bounds = ("newest", "newest_before", "resume.time AS mark_time")
         candles = Series.of(_union(stored, new), order=[TIME, "step", SEQ]).with_key_values(
-            outlook.selectExpr(SYMBOL, *bounds, f"resume.ema AS {ema.SEED}")
+            outlook.selectExpr(SYMBOL, "newest", "newest_before", "resume.time AS mark_time")
         )
         old_marks = outlook.selectExpr(SYMBOL, "explode(valid_marks) AS mark")
         carried = old_marks.selectExpr("*", "mark.time AS local_time")
