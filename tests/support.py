@@ -102,6 +102,13 @@ def frame(spark, rows, schema="candles"):
     return spark.createDataFrame(arrow_table(rows, schema), SCHEMAS.get(schema, schema))
 
 
+def write_tables(folder, **tables):
+    """Write input tables of dictionaries, and return the folder for use as a ``data_dir``."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(rows, name), table_path(folder, name))
+    return str(folder)
+
+
 class Feed:
     """A folder that is read as ``stream``. Each ``add`` puts one more file into it."""
 

@@ -16,9 +16,13 @@ from tests.support import (
     candle,
     candles_of,
     frame,
+    message,
+    messy_candles,
     minute,
+    raw_message,
     rows_of,
     run_sql,
+    write_tables,
 )
 from wickline.analytics import models, sketches
 from wickline.analytics.factor import common_market_factor
@@ -51,8 +55,21 @@ def grouped(rows, key, value):
     return groups
 
 
-def test_return_quantiles(spark, data_root):
-    data = f"{data_root}/sf0.1"
+@pytest.fixture(scope="module", params=["large", "messy"])
+def data(request, spark, data_root, tmp_path_factory):
+    """Tables with enough rows to fill the sketches, and small ones full of odd rows."""
+    if request.param == "large":
+        return f"{data_root}/sf0.1"
+    candles = messy_candles(400, seed=12)
+    messages = [message(row, f"topic_{row['seq'] % 2}") for row in candles]
+    return write_tables(
+        tmp_path_factory.mktemp("messy"),
+        candles=candles,
+        candle_messages=[*messages, raw_message(-1, None, "unreadable_topic")],
+    )
+
+
+def test_return_quantiles(spark, data):
     changes = f"SELECT stock_symbol, ratio - 1 AS change FROM ({reports_sql.CLOSE_RATIOS})"
     returns = grouped(run_sql(data, changes), "stock_symbol", "change")
     result = rows_of(reports.approx_return_quantiles(spark, data))
@@ -63,8 +80,7 @@ def test_return_quantiles(spark, data_root):
             assert_is_quantile(row[f"p{percent:02d}"], returns[row["stock_symbol"]], percent / 100)
 
 
-def test_arrival_delay(spark, data_root):
-    data = f"{data_root}/sf0.1"
+def test_arrival_delay(spark, data):
     statement = f"""
         SELECT topic,
             (epoch_us({shared_sql.wall_clock("msg_time")}) - epoch_us(local_time)) / 1e6 AS delay
@@ -79,8 +95,7 @@ def test_arrival_delay(spark, data_root):
             assert_is_quantile(row[f"p{percent}"], values, percent / 100)
 
 
-def test_daily_coverage(spark, data_root):
-    data = f"{data_root}/sf0.1"
+def test_daily_coverage(spark, data):
     statement = f"""
         SELECT coalesce(local_time::DATE::VARCHAR, 'all') AS period, count(*) AS row_count,
             count(DISTINCT stock_symbol) AS symbols,

@@ -3,12 +3,10 @@
 import random
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
     NAN,
-    arrow_table,
     assert_same_rows,
     messy_candles,
     minute,
@@ -16,11 +14,12 @@ from tests.support import (
     rows_of,
     run_sql,
     trade,
+    write_tables,
 )
 from wickline.operators.alerts import subscriber_alerts
 from wickline.plans import delivery_sql, reports, reports_sql, research, research_sql
 from wickline.plans.signals import candle_signals
-from wickline.sources.datasets import read_table, table_path
+from wickline.sources.datasets import read_table
 
 ORDERED_REPORTS = {
     reports.signal_runs: reports_sql.SIGNAL_RUNS,
@@ -79,10 +78,7 @@ def data_dir(spark, tmp_path_factory):
             for number in range(200)
         ],
     }
-    folder = str(tmp_path_factory.mktemp("tables"))
-    for name, rows in tables.items():
-        pq.write_table(arrow_table(rows, name), table_path(folder, name))
-    return folder
+    return write_tables(tmp_path_factory.mktemp("tables"), **tables)
 
 
 def test_ordered_reports_match_their_statements(spark, split_series, data_dir, subtests):

@@ -110,6 +110,12 @@ def test_lateness_bound_sets_candles_aside_and_bounds_the_journal(serve):
     assert service.scorer.journal.read(3).count() < 45
 
 
+def test_resuming_with_other_periods_is_refused(serve):
+    serve([candle(0, 0, 1.0)], [])
+    with pytest.raises(StreamingQueryException, match="started with"):
+        serve([candle(1, 1, 2.0)], [], strategy=Strategy(ema_span=20))
+
+
 @pytest.mark.parametrize("failing_position", [1, 2])
 def test_a_failure_around_the_table_write_loses_and_doubles_nothing(
     spark, tmp_path, serve, failing_position

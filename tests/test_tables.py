@@ -27,7 +27,7 @@ from wickline.sources.archive import SignalArchive
 from wickline.sources.database import SignalDatabase, private_database_url
 from wickline.sources.tables import BatchLog, SignalTable, UpsertTable
 from wickline.strategy import DEFAULT_STRATEGY
-from wickline.workspace import materialize
+from wickline.workspace import materialize, scratch_scope, shared_folder
 
 
 def signal_rows(spark, candles):
@@ -58,6 +58,15 @@ def test_storing_again_completes_a_partial_write_and_doubles_nothing(spark, tmp_
     assert days == ["day=2024-01-01", "day=2024-01-02"]
 
 
+def test_files_that_a_crashed_write_left_are_not_committed_by_the_next(spark, tmp_path):
+    rows = signal_rows(spark, [candle(0, 0, 1.0)])
+    finished_task = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    to_storage(rows).write.parquet(str(finished_task / "day=2024-01-01"))
+    table = SignalTable(spark, str(tmp_path))
+    table.store(rows)
+    assert table.read().count() == 1
+
+
 def test_a_range_reads_only_its_own_days(spark, tmp_path):
     table = SignalTable(spark, str(tmp_path))
     table.store(signal_rows(spark, [candle(at, at, float(at)) for at in (59, 60, 61, 1499, 1500)]))
@@ -110,6 +119,14 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    outer = materialize(spark.range(3))
+    before = shared_folder(spark).names()
+    with scratch_scope():
+        assert materialize(outer).count() == 3
+    assert shared_folder(spark).names() == before
+
+
 def test_database_keeps_text_and_times_and_appends(spark):
     # The credentials are made up for the test.
     options = {"user": "tester", "password": uuid.uuid4().hex}

@@ -150,7 +150,7 @@ def daily_behaviour(
 
 
 def market_regimes(
-    days: DataFrame, model_path: str, regimes: int = 4, starts: int = 4
+    days: DataFrame, model_path: str, regimes: int = 4, starts: int = 6
 ) -> DataFrame:
     """Add each ``daily_behaviour`` row's cluster as ``regime``, and save the cluster centres.
 

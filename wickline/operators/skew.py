@@ -23,8 +23,6 @@ DEFAULT_MIN_SPLIT_ROWS = 100_000
 MAX_SHARES = 25_000
 BLOCKS_PER_SHARE = 4
 
-# Spark merges small shuffle partitions up to about this size, as long as every core gets one.
-_MERGED_TASK_ROWS = 2_000_000
 _SAMPLES_PER_SHARE = 100
 _SAMPLES_PER_BLOCK = 16
 _BYTES_PER_ROW = 64
@@ -102,7 +100,6 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0) ->
         return None
     share = max(share, min_split_rows(rows.sparkSession))
     fraction = min(1.0, _SAMPLES_PER_SHARE / share)
-    shares = _share_count(rows.sparkSession)
     largest = (
         keys.sample(fraction=fraction, seed=0)
         .select(F.xxhash64(*columns).alias("hash"))
@@ -110,11 +107,10 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0) ->
         .count()
         .where(F.col("count") > share * fraction)
         .orderBy(F.desc("count"))
-        .limit(shares + 1)
+        .limit(_share_count(rows.sparkSession) + 1)
     )
     sizes = {key: count / fraction for key, count in largest.collect()}
-    total, cores = sizes.pop(None, 0), rows.sparkSession.sparkContext.defaultParallelism
-    share = max(share, total / shares, min(total / cores, _MERGED_TASK_ROWS))
+    share = max(share, _rows_per_task(rows.sparkSession, total=sizes.pop(None, 0)))
     hashes = tuple(key for key, size in sizes.items() if size > share)
     return HotKeys(tuple(columns), hashes, share) if hashes else None
 
@@ -159,6 +155,19 @@ def salted_join(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
+def _rows_per_task(spark: SparkSession, total: float) -> float:
+    """How many of ``total`` rows a task gets from a shuffle that has no hot keys."""
+    per_partition = total / _share_count(spark)
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if any(spark.conf.get(switch).lower() == "false" for switch in switches):
+        return per_partition
+    # Spark merges small partitions up to an advisory size, as long as every core gets one.
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advisory)
+    per_core = total / spark.sparkContext.defaultParallelism
+    return max(per_partition, min(per_core, size / _BYTES_PER_ROW))
+
+
 def _share_count(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return min(max(partitions, spark.sparkContext.defaultParallelism), MAX_SHARES)

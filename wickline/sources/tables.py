@@ -5,6 +5,7 @@ No file is ever overwritten, so a failure at any point leaves what was stored in
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timedelta
 
@@ -81,8 +82,10 @@ class DailyTable:
         return days.where(F.col(TIME).between(first, last)).drop(DAY)
 
     def append(self, rows: DataFrame) -> None:
-        by_day = _grouped_by_day(rows, F.to_date(TIME))
-        by_day.write.mode("append").partitionBy(DAY).parquet(self.folder.path)
+        writer = _grouped_by_day(rows, F.to_date(TIME)).write.mode("append").partitionBy(DAY)
+        # Under the usual attempt number, this write would also commit what a crashed one left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.folder.path)
 
     def append_missing(self, rows: DataFrame) -> None:
         """Append the rows whose symbol and time are not stored yet."""
