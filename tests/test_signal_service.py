@@ -1,4 +1,5 @@
 from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -110,6 +111,21 @@ def test_lateness_bound_sets_candles_aside_and_bounds_the_journal(serve):
     assert service.scorer.journal.read(3).count() < 45
 
 
+def test_a_late_candle_reads_only_the_batches_since_its_day_began(serve):
+    batches = [
+        [candle(at, at, 10.0 + at % 3) for at in range(20)],
+        [candle(at, at, 10.0 + at % 4) for at in range(100, 110, 2)],
+        [candle(200, 103, 12.0)],
+    ]
+    delivered = Recorder()
+    for batch in batches[:2]:
+        journal = serve(batch, [delivered]).scorer.journal
+    for first_day in Path(journal.folder.path, "batch=1").glob("*.parquet"):
+        first_day.write_text("made unreadable for the test")
+    serve(batches[2], [delivered])
+    assert_same_rows(delivered.rows, model.emitted(batches))
+
+
 def test_resuming_with_other_periods_is_refused(serve):
     serve([candle(0, 0, 1.0)], [])
     with pytest.raises(StreamingQueryException, match="started with"):

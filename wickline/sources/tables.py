@@ -47,12 +47,12 @@ class BatchLog:
         if self._batch(label).write_once(rows):
             self._written.add(label)
 
-    def read(self, label: int | str | None = None) -> DataFrame:
-        """The rows of one batch, or of all that are complete now."""
-        if label is None and not self.folder.exists():
+    def read(self, *labels: int | str) -> DataFrame:
+        """The rows of the batches named, or else of all that are complete now."""
+        if not labels and not self.folder.exists():
             return empty_table(self.spark, self.schema)
-        source = self.folder if label is None else self._batch(label)
-        return self.spark.read.schema(self.schema).parquet(source.path, recursiveFileLookup=True)
+        paths = [self._batch(label).path for label in labels] or [self.folder.path]
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def discard(self, label: int | str) -> None:
         """Remove a batch if this very object wrote it. Those of earlier runs are left alone."""

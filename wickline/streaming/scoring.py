@@ -71,7 +71,8 @@ class RunningScorer(ABC):
             f"{path}/{strategy.sma}-{strategy.ema}-{strategy.rsi}",
             f"{strategy.signal_schema}, step int, {SEQ} {ARRIVAL_TYPE}, day date, "
             "arrived boolean, too_late boolean, emitted boolean, newest_before timestamp_ntz, "
-            f"mark struct<time: timestamp_ntz, closes: array<double>, ema: {state}>",
+            f"mark struct<time: timestamp_ntz, closes: array<double>, ema: {state}>, "
+            "days_reached array<struct<day: date, step: int>>",
         )
 
     def load_history(self, candles: DataFrame) -> None:
@@ -165,9 +166,12 @@ class RunningScorer(ABC):
             "max(IF(arrived, NULL, local_time)) AS newest_before",
             "max(local_time) AS newest",
             "collect_list(mark) AS marks",
+            "max(days_reached) AS days_reached",
+            "max(step) AS step",
         )
+        known = past.selectExpr(*KEY, "mark", "days_reached")
         return (
-            _union(past.selectExpr(*KEY, "mark"), new.selectExpr(*KEY, "arrived"))
+            _union(known, new.selectExpr(*KEY, "arrived", "step"))
             .groupBy(SYMBOL)
             .agg(*map(F.expr, per_symbol))
             .selectExpr(
@@ -182,7 +186,8 @@ class FullHistoryScorer(RunningScorer):
     """Accepts a candle of any age. It keeps every candle, and a mark at the end of each day.
 
     A batch without late candles reads no stored ones. A late candle costs its own symbol the
-    stored candles from that day on.
+    stored candles from that day on. To find them, ``days_reached`` notes the step in which the
+    symbol's newest time entered each day: no earlier step can hold a candle of that day.
     """
 
     resume_mark = "array_max(filter(marks, m -> earliest IS NULL OR m.time <= earliest))"
@@ -195,14 +200,24 @@ class FullHistoryScorer(RunningScorer):
         return self.journal.read().where(f"arrived AND step > {HISTORY_STEP}")
 
     def _past(self, previous_step: DataFrame) -> DataFrame:
-        return previous_step.where("mark IS NOT NULL")
+        return previous_step.where("mark IS NOT NULL OR days_reached IS NOT NULL")
 
     def _stored_candles(self, past: DataFrame, outlook: DataFrame) -> DataFrame:
         late = outlook.where("earliest < newest_before")
-        first_day = late.selectExpr("min(date(earliest))").first()[0]
+        first_day, first_step, step = late.selectExpr(
+            "min(date(earliest))",
+            "min(get(filter(days_reached, reached -> reached.day >= date(earliest)), 0).step)",
+            "max(step)",
+        ).first()
         if first_day is None:
             return past.limit(0)
-        return self.journal.read().where(f"arrived AND day >= DATE '{first_day}'")
+        since_then = self.journal.read(*range(first_step, step))
+        return since_then.where(f"arrived AND day >= DATE '{first_day}'")
+
+    def _entries(self, candles: Series, outlook: DataFrame) -> DataFrame:
+        extended = "array_append(nvl(days_reached, array()), struct(date(newest) AS day, step))"
+        days = f"IF(date(newest) <=> date(newest_before), days_reached, {extended}) AS days_reached"
+        return _union(super()._entries(candles, outlook), outlook.selectExpr(SYMBOL, days))
 
 
 class BoundedScorer(RunningScorer):
