@@ -1,7 +1,8 @@
 import pytest
 
-from tests.support import column, response
-from wickline.cli import main
+from tests.statements import statement_of
+from tests.support import assert_same_rows, column, response, run_sql
+from wickline.cli import jobs, main
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -14,6 +15,15 @@ def test_a_job_writes_its_result(spark, data_root, tmp_path):
     assert "SMA_5" in spark.read.parquet(str(tmp_path / "sma")).columns
 
 
+@pytest.mark.parametrize("name", ["store_signals_daily", "restate_signals", "stream_latest_quotes"])
+def test_a_job_that_maintains_a_table_can_run_again(spark, data_root, tmp_path, name):
+    data_dir = f"{data_root}/sf0.001"
+    main(["run", name, data_dir, "--output", str(tmp_path)])
+    assert any(tmp_path.iterdir())
+    again = jobs()[name](spark, data_dir, str(tmp_path))
+    assert_same_rows(again, run_sql(data_dir, statement_of(name)))
+
+
 def test_responses_pass_through_both_services_into_a_table(spark, tmp_path, feed):
     responses = feed("poll_responses")
     responses.add(response(n, {"s": "ok", "t": [60 * n], "c": [n]}, "BTCIRT") for n in (1, 2, 3))

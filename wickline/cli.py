@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.run(spark, options)
 
 
-def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+def jobs() -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
     return {
         name: function
@@ -61,11 +61,13 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = jobs()[options.job](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+    job = jobs()[options.job]
+    if options.output is None:
+        job(spark, options.data_dir).show(truncate=False)
+    elif "output" in inspect.signature(job).parameters:
+        job(spark, options.data_dir, options.output)
     else:
-        result.show(truncate=False)
+        job(spark, options.data_dir).write.parquet(options.output)
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,10 +116,10 @@ def _sinks(spark: SparkSession, options: argparse.Namespace, strategy: Strategy)
             spark, options.jdbc_url, options.jdbc_table, settings, strategy=strategy
         )
         sinks.append(to_database(database))
-    if options.alerts:
+    if getattr(options, "alerts", None):
         sinks.append(ChangeAlerts(spark, options.alerts))
     if not sinks:
-        raise SystemExit("name at least one of --target, --table, --jdbc-url and --alerts")
+        raise SystemExit("name at least one output, such as --target, --table or --jdbc-url")
     return sinks
 
 
@@ -138,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     add = command("run", _run_job, "run a ready-made job on a folder of tables")
     add("job", choices=jobs(), metavar="job")
     add("data_dir")
-    add("--output", help="a new folder for the result; without it the first rows are shown")
+    add("--output", help="the folder for its tables or its result; without it, show some rows")
 
     add = command("fetch", _fetch, "download a range of candle history", _market_options)
     add("--endpoint", required=True, help="the exchange's history address, or a recording")
@@ -154,6 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     about = "turn candle topics into signals as they arrive"
     add = command("serve", _serve, about, _signal_options, _stream_options)
     add("--lateness", type=int, help="set aside candles more than this many minutes late")
+    add("--alerts", help="a folder for alerts on changes between BUY and SELL")
     add("--history", help="a Parquet table of candles that count as delivered")
 
     command("rebuild", _rebuild, "score the whole backlog of the topics at once", _signal_options)
@@ -180,6 +183,5 @@ def _signal_options(add: Callable) -> None:
     add("--jdbc-url", help="a SQL database to append the signals to")
     add("--jdbc-table", default=DEFAULT_TABLE)
     add("--jdbc-options", type=Path, help="a JSON file of JDBC options, such as user and password")
-    add("--alerts", help="a folder for alerts on changes between BUY and SELL")
     for field in fields(Strategy):
         add(f"--{field.name.replace('_', '-')}", type=type(field.default), default=field.default)

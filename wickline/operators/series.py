@@ -104,7 +104,9 @@ class Recurrence(ABC):
 class Series:
     """Rows that form one series per ``key``, ascending by the ``order`` columns, nulls first.
 
-    No two rows of a series may be equal in all order columns.
+    Rows that are equal in the key and all order columns must be interchangeable. For example::
+
+        Series.of(candles).with_windows(previous=lag("close"), position=running_count()).rows
     """
 
     frame: DataFrame
@@ -156,10 +158,6 @@ class Series:
         """Add columns that depend on their own row only."""
         return replace(self, frame=self.frame.withColumns(columns))
 
-    def transform(self, per_row: Callable[..., DataFrame], *arguments: object) -> Series:
-        """Apply a DataFrame function that treats every row on its own."""
-        return replace(self, frame=per_row(self.frame, *arguments))
-
     def with_key_values(self, values: DataFrame) -> Series:
         """Attach ``values``, which have one row per key. Series without such a row are dropped."""
         hot = self.cuts and self.cuts.hot

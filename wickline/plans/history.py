@@ -11,7 +11,7 @@ from wickline.operators.responses import classify_responses, final_candles
 from wickline.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, KEY, SEQ, TIME
 from wickline.sources.datasets import read_table
 from wickline.sources.tables import UpsertTable
-from wickline.workspace import new_folder
+from wickline.workspace import output_folder
 
 BAR_MINUTES = (5, 15, 60, 1440)
 
@@ -45,29 +45,31 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.with_arrival_number(appended).drop(SEQ)
 
 
-def validate_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sound candles and a quarantine of the others, and read both back."""
     judged = validation.validate_candles(read_table(spark, data_dir, "candles"))
     output = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantine")
-    folder = new_folder(spark, "validated-candles")
+    folder = output_folder(spark, output, "validated-candles")
     judged.withColumn("output", output).write.partitionBy("output").parquet(folder.path)
     return spark.read.schema(judged.schema).parquet(folder.path).select(*judged.columns)
 
 
-def upsert_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one candle per symbol and time, merge the logged messages in, and read it back."""
-    path = new_folder(spark, "candle-table").path
+    path = output_folder(spark, output, "candle-table").path
     table = UpsertTable(spark, path, f"{CANDLE_SCHEMA}, outcome string", KEY, F.to_date(TIME))
     starting = history.last_per_key(read_table(spark, data_dir, "candles"))
-    table.upsert(starting.select(*CANDLE_COLUMNS, F.lit("kept").alias("outcome")))
+    table.create(starting.select(*CANDLE_COLUMNS, F.lit("kept").alias("outcome")))
     new = received_candles(read_table(spark, data_dir, "candle_messages"))
     table.upsert(history.last_per_key(new).drop(SEQ), merge=history.merge_candles)
     return table.read()
 
 
-def backfill_missed_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_missed_minutes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Recover missed minutes from whole responses, and write the history with them inserted."""
-    folder = new_folder(spark, "backfill")
+    folder = output_folder(spark, output, "backfill")
     candles = read_table(spark, data_dir, "candles")
     offered = final_candles(classify_responses(read_table(spark, data_dir, "poll_responses")))
     recovered = (folder / "recovered").store(history.missed_candles(candles, offered))

@@ -11,7 +11,7 @@ from wickline.sources.datasets import read_table
 from wickline.sources.exchange import Exchange, record_answers
 from wickline.streaming.ingestion import IngestionService
 from wickline.streaming.replay import Replay
-from wickline.workspace import Folder, new_folder
+from wickline.workspace import Folder, output_folder
 
 # In epoch seconds: the day to poll (21 September 2022), and the history to fetch (4 to 23).
 POLLED_DAY = (1663718400, 1663804800)
@@ -25,15 +25,19 @@ def poll_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.poll_requests(read_table(spark, data_dir, "markets"), *POLLED_DAY)
 
 
-def candle_history_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def candle_history_source(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every market's candle history, fetched from a recording of the exchange's answers."""
-    exchange = _recorded_exchange(data_dir, new_folder(spark, "candle-history"))
+    exchange = _recorded_exchange(data_dir, output_folder(spark, output, "candle-history"))
     return exchange.read_history(*HISTORY_RANGE)
 
 
-def stream_candle_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_candle_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The same history as a stream that stops halfway and resumes from the last epoch it read."""
-    folder = new_folder(spark, "candle-history")
+    folder = output_folder(spark, output, "candle-history")
     exchange = _recorded_exchange(data_dir, folder)
     start, end = HISTORY_RANGE
     for until in ((start + end) // 2, end):
@@ -62,9 +66,9 @@ def localize_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.localize_time(polls, "to_epoch")
 
 
-def ingest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the ingestion service over the logged responses, and read its messages back."""
-    folder = new_folder(spark, "ingest-candles")
+    folder = output_folder(spark, output, "ingest-candles")
     logged = read_table(spark, data_dir, "poll_responses")
     replay = Replay.in_order(logged, logged["response_id"], (folder / "responses").path)
     broker = FolderBroker(spark, (folder / "topics").path)
@@ -83,9 +87,9 @@ def encode_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.encode_candles(read_table(spark, data_dir, "candles"))
 
 
-def publish_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every candle on its symbol's topic, and read the messages back."""
-    broker = FolderBroker(spark, new_folder(spark, "candle-topics").path)
+    broker = FolderBroker(spark, output_folder(spark, output, "candle-topics").path)
     broker.publish(encode_candles(spark, data_dir))
     return _readable(broker.read())
 

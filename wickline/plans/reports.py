@@ -10,13 +10,13 @@ from wickline.operators.signals import signal_series
 from wickline.operators.validation import clean_candles, clean_series
 from wickline.plans.signals import candle_signals
 from wickline.sources.datasets import read_table
-from wickline.workspace import new_folder
+from wickline.workspace import output_folder
 
 
-def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each symbol's daily candle, return and signal counts, and read them back."""
     summary = dashboard.performance_summary(candle_signals(spark, data_dir))
-    return new_folder(spark, "performance").store(summary)
+    return output_folder(spark, output, "performance").store(summary)
 
 
 def latest_signal_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from wickline.operators.signals import signal_series
 from wickline.operators.validation import clean_candles, clean_series
 from wickline.plans.signals import candle_signals, clean_signals
 from wickline.sources.datasets import read_table
-from wickline.workspace import new_folder
+from wickline.workspace import output_folder
 
 # The direction model learns from the candles before this wall-clock time and is tried after it.
 TRAINING_CUT = datetime(2022, 9, 15)
@@ -43,14 +43,14 @@ def timeframe_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.timeframe_confirmation(clean_signals(spark, data_dir))
 
 
-def portfolio_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_backtest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Trade all symbols from one cash balance. Write the orders, holdings and equity curve.
 
     Returns the account's statement: the equity curve with each minute's orders beside it.
     """
     candles = clean_series(read_table(spark, data_dir, "candles"))
     result = portfolio.portfolio_backtest(candles, read_table(spark, data_dir, "trades"))
-    folder = new_folder(spark, "portfolio")
+    folder = output_folder(spark, output, "portfolio")
     stored = {name: (folder / name).store(rows) for name, rows in vars(result).items()}
     return portfolio.Portfolio(**stored).statement()
 
@@ -75,10 +75,12 @@ def common_market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return factor.common_market_factor(clean_candles(read_table(spark, data_dir, "candles")))
 
 
-def direction_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def direction_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train and save a model of the next close's direction, and score the later candles."""
     labelled = models.examples(clean_series(read_table(spark, data_dir, "candles")))
-    model_path = new_folder(spark, "direction-model").path
+    model_path = output_folder(spark, output, "direction-model").path
     return models.classify_direction(labelled, TRAINING_CUT, model_path)
 
 
@@ -88,7 +90,7 @@ def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.return_regression(labelled)
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster symbol-days into four regimes by their signals and RSI, and save the centres."""
     days = models.daily_behaviour(clean_signals(spark, data_dir))
-    return models.market_regimes(days, new_folder(spark, "regime-centres").path)
+    return models.market_regimes(days, output_folder(spark, output, "regime-centres").path)

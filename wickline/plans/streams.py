@@ -28,59 +28,65 @@ from wickline.streaming.monitoring import FeedSilences, TopicArchive, TopicProgr
 from wickline.streaming.replay import Replay
 from wickline.streaming.signal_service import Delivery, SignalService, Sink, to_table, to_topic
 from wickline.streaming.trades import TradeBars, TradeSignals
-from wickline.workspace import Folder, new_folder
+from wickline.workspace import Folder, output_folder
 
 LATENESS_MINUTES = 60
 
 
-def stream_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_signals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the signal service into a topic and a table, and return the rows that it emitted."""
-    folder = new_folder(spark, "signal-service")
+    folder = output_folder(spark, output, "signal-service")
     broker, table = _outputs(folder)
     return _emitted(_serve(folder, data_dir, [to_topic(broker), to_table(table)]))
 
 
-def stream_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the signal service on top of the candle history, and return what it emitted."""
-    folder = new_folder(spark, "warm-start")
+    folder = output_folder(spark, output, "warm-start")
     broker, table = _outputs(folder)
     history = read_table(spark, data_dir, "candles")
     return _emitted(_serve(folder, data_dir, [to_topic(broker), to_table(table)], history=history))
 
 
-def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the signal service, and report the rows that it scored behind their symbol's newest."""
-    folder = new_folder(spark, "late-rows")
+    folder = output_folder(spark, output, "late-rows")
     schema = f"{DEFAULT_STRATEGY.signal_schema}, seconds_behind bigint"
     report = BatchLog(spark, (folder / "late_signals").path, schema)
     _serve(folder, data_dir, [lambda new: report.write(new.label, new.late_signals)])
     return report.read()
 
 
-def stream_bounded_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bounded_lateness(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the signal service with bounded memory: candles over an hour late are set aside."""
-    folder = new_folder(spark, "bounded-lateness")
+    folder = output_folder(spark, output, "bounded-lateness")
     emitted = BatchLog(spark, (folder / "signals").path, DEFAULT_STRATEGY.signal_schema)
     sinks = [lambda new: emitted.write(new.label, new.signals)]
     _serve(folder, data_dir, sinks, lateness=LATENESS_MINUTES)
     return emitted.read()
 
 
-def stream_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_change_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the signal service, and alert whenever a symbol flips between BUY and SELL."""
-    folder = new_folder(spark, "change-alerts")
+    folder = output_folder(spark, output, "change-alerts")
     changes = ChangeAlerts(spark, (folder / "changes").path)
     _serve(folder, data_dir, [changes])
     return changes.alerts.read()
 
 
-def stream_sink_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sink_recovery(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A recovery drill: fail the service between its two writes, restart it, compare the sinks.
 
     The failure hits the second batch with new rows, or the first if there is no second.
     """
     for failing_delivery in (2, 1):
-        folder = new_folder(spark, "recovery-drill")
+        folder = output_folder(spark, output, "recovery-drill")
         broker, table = _outputs(folder)
         outage = _Outage(at=failing_delivery)
         sinks = [to_topic(broker), outage, to_table(table)]
@@ -95,9 +101,9 @@ def stream_sink_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_sinks(decode_signals(broker.read()), table.read())
 
 
-def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_indicators(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The indicators of every message of every topic, as of the end of its own batch."""
-    folder = new_folder(spark, "stream-indicators")
+    folder = output_folder(spark, output, "stream-indicators")
     replay = _daily_replay(folder, data_dir)
     service = SignalService(spark, (folder / "recovery").path, sinks=[])
     replay.run(service.start)
@@ -106,36 +112,40 @@ def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_emit_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_emit_once(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each symbol's minute once, with the day of the batch that emitted it."""
-    folder = new_folder(spark, "emit-once")
+    folder = output_folder(spark, output, "emit-once")
     replay = _daily_replay(folder, data_dir)
     service = EmitOnce(spark, (folder / "service").path)
     replay.run(service.start)
     return service.table.read().select(*CANDLE_COLUMNS, utc_day("msg_time").alias("batch_day"))
 
 
-def topic_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream_source(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive the markets' topics, read as one stream from the earliest offset."""
-    folder = new_folder(spark, "topic-archive")
+    folder = output_folder(spark, output, "topic-archive")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = TopicArchive(spark, (folder / "service").path)
     replay.run(service.start, _subscribe(replay, data_dir))
     return service.messages.read()
 
 
-def stream_topic_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_topic_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How far each partition of the markets' topics has been read."""
-    folder = new_folder(spark, "topic-progress")
+    folder = output_folder(spark, output, "topic-progress")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = TopicProgress(spark, (folder / "service").path)
     replay.run(service.start, _subscribe(replay, data_dir))
     return service.table.read()
 
 
-def stream_validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_validate_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Forward or quarantine every message, and read both outputs back."""
-    folder = new_folder(spark, "validate-messages")
+    folder = output_folder(spark, output, "validate-messages")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = MessageValidator(spark, (folder / "service").path)
     replay.run(service.start)
@@ -143,27 +153,33 @@ def stream_validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select(*MESSAGE_ID, *KEY, "reject_reason")
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each symbol's daily candle and return, kept current through revisions."""
-    folder = new_folder(spark, "daily-summary")
+    folder = output_folder(spark, output, "daily-summary")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = DailySummary(spark, (folder / "service").path)
     replay.run(service.start)
     return service.table.read()
 
 
-def stream_latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_quotes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each symbol's newest candle and the close before it."""
-    folder = new_folder(spark, "latest-quotes")
+    folder = output_folder(spark, output, "latest-quotes")
     replay = _shuffled_replay(folder, data_dir, "candle_messages")
     service = LatestQuotes(spark, (folder / "service").path)
     replay.run(service.start)
     return service.read()
 
 
-def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_silences(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every time that a topic was silent for over five minutes."""
-    folder = new_folder(spark, "feed-silences")
+    folder = output_folder(spark, output, "feed-silences")
     log = read_table(spark, data_dir, "candle_messages")
     replay = Replay.in_order(log, F.unix_micros("msg_time"), (folder / "replay").path)
     service = FeedSilences(spark, (folder / "service").path)
@@ -171,18 +187,20 @@ def stream_feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.silences.read()
 
 
-def stream_trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_bars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One-minute candles kept up to date from late and repeated trades."""
-    folder = new_folder(spark, "trade-bars")
+    folder = output_folder(spark, output, "trade-bars")
     replay = _shuffled_replay(folder, data_dir, "trades")
     service = TradeBars(spark, (folder / "service").path)
     replay.run(service.start)
     return service.table.read()
 
 
-def stream_trade_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trade_signals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The signals of one-minute candles built from a stream of trades."""
-    folder = new_folder(spark, "trade-signals")
+    folder = output_folder(spark, output, "trade-signals")
     trades = read_table(spark, data_dir, "trades")
     replay = Replay.in_order(trades, F.unix_micros("trade_time"), (folder / "replay").path)
     service = TradeSignals(spark, (folder / "service").path)

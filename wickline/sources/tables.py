@@ -157,6 +157,11 @@ class UpsertTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*current.values()).select(*self.columns)
 
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with ``rows``, unless it has been started."""
+        if not self._versions():
+            self._write_version(rows)
+
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     ) -> list[date]:

@@ -102,6 +102,11 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
     return shared_folder(spark) / f"{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
+    """Where a job writes: at ``path``, or without one in a new folder."""
+    return new_folder(spark, label) if path is None else Folder(spark, path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that outlives any executor.
 
