@@ -26,6 +26,7 @@ from wickline.operators.messages import (
     route_topic,
 )
 from wickline.schemas import CANDLE_COLUMNS
+from wickline.sources import brokers
 from wickline.sources.brokers import FolderBroker, from_kafka, open_broker, to_kafka
 from wickline.sources.datasets import read_table
 from wickline.strategy import DEFAULT_STRATEGY
@@ -114,7 +115,11 @@ def test_signals_survive_the_topic_exactly(spark, tmp_path):
     assert_same_rows(decoded, finite, tolerance=0)
 
 
-def test_folder_broker_keeps_order_skips_a_repeated_batch_and_filters_topics(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [1, brokers.MAX_BROADCAST_TOPICS])
+def test_folder_broker_keeps_order_skips_a_repeated_batch_and_filters_topics(
+    spark, tmp_path, monkeypatch, broadcast_limit
+):
+    monkeypatch.setattr(brokers, "MAX_BROADCAST_TOPICS", broadcast_limit)
     broker = open_broker(spark, str(tmp_path / "topics"))
     assert broker.read().count() == 0
     first = [candle(9, 0, 2.0), candle(5, 0, 1.0), candle(7, 0, 8.0, "B")]

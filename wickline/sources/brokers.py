@@ -19,6 +19,9 @@ from wickline.sources.tables import BatchLog
 # Topic names, a table with a column ``topic``, or None for all.
 Topics = Sequence[str] | DataFrame | None
 
+MAX_BROADCAST_TOPICS = 1_000_000
+_TOPIC_SALTS = 256
+
 
 class Broker(Protocol):
     def read(self, topics: Topics = None) -> DataFrame:
@@ -124,6 +127,11 @@ def to_kafka(messages: DataFrame) -> DataFrame:
 def _subscribed(messages: DataFrame, topics: Topics) -> DataFrame:
     if topics is None:
         return messages
-    if isinstance(topics, DataFrame):
-        return messages.join(topics, "topic", "left_semi")
-    return messages.where(F.col("topic").isin(list(topics)))
+    if not isinstance(topics, DataFrame):
+        return messages.where(F.col("topic").isin(list(topics)))
+    if topics.count() <= MAX_BROADCAST_TOPICS:
+        return messages.join(F.broadcast(topics.select("topic")), "topic", "left_semi")
+    # A stream cannot be sampled for its busy topics, so all topics are salted.
+    salted = messages.withColumn("salt", F.pmod(F.hash("msg_offset"), F.lit(_TOPIC_SALTS)))
+    copies = topics.select("topic", F.explode(F.lit(list(range(_TOPIC_SALTS)))).alias("salt"))
+    return salted.join(copies, ["topic", "salt"], "left_semi").drop("salt")
