@@ -136,6 +136,12 @@ def test_scoring_takes_one_shuffle_one_sort_and_one_arrow_step(spark, data_root,
     assert [plan.count(step) for step in steps] == [1, 1, 1, 0]
 
 
+def test_a_filter_on_the_signal_does_not_compute_the_frames_again(spark, data_root):
+    signals = candle_signals(read_table(spark, f"{data_root}/sf0.001", "candles"))
+    plan = physical_plan(signals.where("signal = 'BUY'"))
+    assert not [line for line in plan.splitlines() if "Filter " in line and "_close_" in line]
+
+
 def test_a_later_filter_does_not_change_the_average(spark):
     rows = messy_candles(300, seed=2)
     filtered = with_ema(frame(spark, rows)).where("seq > 600")

@@ -29,7 +29,7 @@ def candle_series(candles: DataFrame) -> Series:
 def with_sma(candles: DataFrame, rows: int = 5) -> DataFrame:
     """Add ``SMA_<rows>``, the mean of the last ``rows`` closes."""
     strategy = Strategy(sma_rows=rows)
-    framed = _with_past_closes(candle_series(candles), rows - 1)
+    framed = _with_close(candle_series(candles)).with_windows(**_past_closes(rows - 1)).rows
     return sma_of_past_closes(framed, strategy).select(*candles.columns, strategy.sma)
 
 
@@ -47,7 +47,7 @@ def with_rsi(candles: DataFrame, rows: int = 10) -> DataFrame:
     The index is null, not 100, when no move in the frame fell.
     """
     strategy = Strategy(rsi_rows=rows)
-    framed = _with_past_closes(candle_series(candles), rows)
+    framed = _with_close(candle_series(candles)).with_windows(**_past_closes(rows)).rows
     return rsi_of_past_closes(framed, strategy).select(*candles.columns, *strategy.rsi_columns)
 
 
@@ -70,13 +70,20 @@ def score(
     The working columns ``past_close(n)`` and ``EMA_STATE`` stay, since they are what it takes to
     continue a series later. To continue one, give ``windows`` seeded averages as ``EMA_STATE``.
     """
+
+    def frames(rows: DataFrame) -> DataFrame:
+        for strategy in {each.sma: each for each in strategies}.values():
+            rows = sma_of_past_closes(rows, strategy)
+        for strategy in {each.rsi: each for each in strategies}.values():
+            rows = rsi_of_past_closes(rows, strategy)
+        return rows
+
     spans = {each.ema: each.ema_span for each in strategies}
     windows.setdefault(EMA_STATE, ExponentialAverages(F.col(past_close(0)), tuple(spans.values())))
-    rows = _with_past_closes(series, max(each.lookback for each in strategies), **windows)
-    for strategy in {each.sma: each for each in strategies}.values():
-        rows = sma_of_past_closes(rows, strategy)
-    for strategy in {each.rsi: each for each in strategies}.values():
-        rows = rsi_of_past_closes(rows, strategy)
+    past = _past_closes(max(each.lookback for each in strategies))
+    # Filters stop at the averages. Were the frames above them, a filter on the signal would get
+    # several copies of their sums, and the generated method would be too long to be compiled.
+    rows = _with_close(series).with_windows(frames, **past, **windows).rows
     return rows.withColumns(
         {name: ExponentialAverages.value(F.col(EMA_STATE), span) for name, span in spans.items()}
     )
@@ -109,14 +116,14 @@ def rsi_of_past_closes(framed: DataFrame, strategy: Strategy) -> DataFrame:
     return framed.withColumns(steps).withColumns({"rs": strength, strategy.rsi: index})
 
 
-def _with_past_closes(
-    series: Series, depth: int, **windows: Shift | Running | Recurrence
-) -> DataFrame:
+def _with_close(series: Series) -> Series:
+    return series.with_columns(**{past_close(0): finite("close")})
+
+
+def _past_closes(depth: int) -> dict[str, Shift]:
     # Spark aggregates a sliding frame anew for every row. Fetching the closes with lag and
     # adding them in generated code is faster, and one null blanks the sum by itself.
-    past = {past_close(rows): lag(past_close(0), rows) for rows in range(1, depth + 1)}
-    closes = series.with_columns(**{past_close(0): finite("close")})
-    return closes.with_windows(**past, **windows).rows
+    return {past_close(rows): lag(past_close(0), rows) for rows in range(1, depth + 1)}
 
 
 def _frame(rows: int) -> range:

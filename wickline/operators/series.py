@@ -167,8 +167,16 @@ class Series:
         """Add a few rows to each series. Columns that they lack are null."""
         return self._computed(self.rows.unionByName(rows, allowMissingColumns=True))
 
-    def with_windows(self, **columns: Shift | Running | Recurrence) -> Series:
-        """Add columns that depend on other rows of the series, with one shuffle and one sort."""
+    def with_windows(
+        self,
+        derive: Callable[[DataFrame], DataFrame] | None = None,
+        /,
+        **columns: Shift | Running | Recurrence,
+    ) -> Series:
+        """Add columns that depend on other rows of the series, with one shuffle and one sort.
+
+        ``derive`` may add further columns from the shifted ones, ahead of any recurrence.
+        """
         shifts, aggregates, recurrences = (
             {name: each for name, each in columns.items() if isinstance(each, kind)}
             for kind in (Shift, Running, Recurrence)
@@ -178,6 +186,8 @@ class Series:
         frame = series._shifted(shifts, edges) if shifts else series.frame
         if aggregates:
             frame = series._accumulated(frame, aggregates)
+        if derive:
+            frame = derive(frame)
         for name, recurrence in recurrences.items():
             summaries = None if edges is None else edges.select(self.key, BLOCK, name)
             frame = recurrence.follow(self._computed(frame), name, summaries)
