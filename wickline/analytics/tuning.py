@@ -1,15 +1,16 @@
 """Trying other indicator periods on clean candles.
 
 A signal is a hit if the symbol's next close moves the advised way, and a miss if it moves the
-other way. All settings are scored in one pass, and each distinct indicator is computed once.
+other way. All settings are scored in one pass, and each distinct indicator is computed once. The
+settings stay side by side as columns, which spares a copy of every row for each of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.rules import trading_signal
@@ -24,14 +25,14 @@ DEFAULT_GRID = tuple(Strategy(*periods) for periods in product((5, 10, 20), (10,
 
 def parameter_sweep(candles: Series, grid: Sequence[Strategy] = DEFAULT_GRID) -> DataFrame:
     """Count the buys, sells, hits and misses of every setting on every symbol."""
-    tallies = {
-        "buys": "count_if({stance} = 1)",
-        "sells": "count_if({stance} = -1)",
-        "hits": "count_if({stance} * move = 1)",
-        "misses": "count_if({stance} * move = -1)",
-    }
-    totals = _stances(candles, grid).groupBy(SYMBOL).agg(_per_setting(grid, tallies))
-    return totals.select(SYMBOL, F.inline("settings"))
+    tallies = _per_setting(
+        grid,
+        """{setting},
+           count_if(stance_{i} = 1) AS buys, count_if(stance_{i} = -1) AS sells,
+           count_if(stance_{i} * move = 1) AS hits, count_if(stance_{i} * move = -1) AS misses""",
+    )
+    totals = _stances(candles, grid).groupBy(SYMBOL).agg(tallies.alias("tallies"))
+    return totals.select(SYMBOL, F.inline("tallies"))
 
 
 def walk_forward_tuning(
@@ -50,26 +51,24 @@ def walk_forward_tuning(
         .groupBy(SYMBOL, F.to_date("next_time").alias(DAY))
         .agg(
             F.min(F.to_date(TIME)).alias("first_signal_day"),
-            _per_setting(grid, {"day_score": "sum({stance} * move)"}),
+            *(F.expr(f"sum(stance_{i} * move) AS score_{i}") for i in range(len(grid))),
         )
-        .select(SYMBOL, DAY, "first_signal_day", F.inline("settings"))
     )
     # One row per day, so this window is no longer than the calendar.
-    earlier_days = (
-        Window.partitionBy(SYMBOL, *SETTING).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    past_scores = (
+        f"sum(score_{i}) OVER (PARTITION BY {SYMBOL} ORDER BY {DAY}) - score_{i} AS past_{i}"
+        for i in range(len(grid))
+    )
+    ranked = _per_setting(
+        grid, "-past_{i} AS rank, {setting}, past_{i} AS past_score, score_{i} AS day_score"
     )
-    past_score = F.coalesce(F.sum("day_score").over(earlier_days), F.lit(0))
-    preference = F.struct(-F.col("past_score"), *SETTING)
-    is_default = F.array(*SETTING) == F.lit([getattr(default, name) for name in SETTING])
+    default_score = F.col(f"score_{grid.index(default)}").alias("default_score")
     return (
-        daily.withColumn("past_score", past_score)
+        daily.selectExpr("*", *past_scores)
         .where(F.col("first_signal_day") < F.col(DAY))
-        .groupBy(SYMBOL, DAY)
-        .agg(
-            F.min_by(F.struct(*SETTING, "past_score", "day_score"), preference).alias("choice"),
-            F.max(F.when(is_default, F.col("day_score"))).alias("default_score"),
-        )
-        .select(SYMBOL, DAY, "choice.*", "default_score")
+        .withColumn("choice", F.array_min(ranked))
+        .select(SYMBOL, DAY, "choice.*", default_score)
+        .drop("rank")
     )
 
 
@@ -81,14 +80,13 @@ def _stances(candles: Series, grid: Sequence[Strategy]) -> DataFrame:
     return scored.withColumns(stances).selectExpr(SYMBOL, TIME, "next_time", move, *stances)
 
 
-def _per_setting(grid: Sequence[Strategy], tallies: Mapping[str, str]) -> Column:
-    """An array ``settings`` with each setting's periods and its aggregates ``tallies``.
+def _per_setting(grid: Sequence[Strategy], fields: str) -> Column:
+    """An array with one struct of the SQL ``fields`` for each setting.
 
-    Aggregating the settings side by side spares a copy of every row for each of them.
+    In the text, ``{i}`` stands for the setting's number and ``{setting}`` for its periods.
     """
     structs = []
     for index, strategy in enumerate(grid):
-        fields = {name: getattr(strategy, name) for name in SETTING}
-        fields |= {name: sql.format(stance=f"stance_{index}") for name, sql in tallies.items()}
-        structs.append(f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})")
-    return F.expr(f"array({', '.join(structs)})").alias("settings")
+        periods = ", ".join(f"{getattr(strategy, name)} AS {name}" for name in SETTING)
+        structs.append(f"struct({fields.format(i=index, setting=periods)})")
+    return F.expr(f"array({', '.join(structs)})")

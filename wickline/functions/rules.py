@@ -38,10 +38,10 @@ def trading_signal(
     """
     sma, ema, rsi = strategy.sma, strategy.ema, strategy.rsi
     buy, sell, hold = map(repr, labels)
+    # Spark takes NaN for greater than any number, but a difference with NaN is never below 0.
     return F.expr(f"""
-        CASE WHEN isnan({sma}) OR isnan({ema}) OR isnan({rsi}) THEN {hold}
-             WHEN {sma} > {ema} AND {rsi} < {strategy.overbought}D THEN {buy}
-             WHEN {sma} < {ema} AND {rsi} > {strategy.oversold}D THEN {sell}
+        CASE WHEN {ema} - {sma} < 0 AND {rsi} - {strategy.overbought}D < 0 THEN {buy}
+             WHEN {sma} - {ema} < 0 AND {strategy.oversold}D - {rsi} < 0 THEN {sell}
              ELSE {hold} END""")
 
 
