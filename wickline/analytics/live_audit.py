@@ -47,12 +47,13 @@ def live_signal_audit(
     """Per key, the signal and average at its first arrival and after all arrivals."""
     candles = reusable(candles.where(has_key()).select(*CANDLE_COLUMNS, SEQ))
 
-    def as_(prefix: str, signals: DataFrame) -> DataFrame:
+    def prefixed(prefix: str, signals: DataFrame) -> DataFrame:
         renamed = {"signal": f"{prefix}_signal", strategy.ema: f"{prefix}_ema"}
         return signals.select(*KEY, *renamed).withColumnsRenamed(renamed)
 
-    live = as_("live", live_signals(candles, strategy, stretch_rows))
-    return live.join(as_("replay", candle_signals(candles, strategy)), list(KEY)).select(
+    live = prefixed("live", live_signals(candles, strategy, stretch_rows))
+    replay = prefixed("replay", candle_signals(candles, strategy))
+    return live.join(replay.hint("merge"), list(KEY)).select(
         *KEY,
         "live_signal",
         "replay_signal",

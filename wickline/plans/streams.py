@@ -1,7 +1,7 @@
 """Jobs that replay a logged table through a streaming service.
 
-The service is stopped after every delivery and resumed for the next. Those that score candles
-get one delivery per UTC day of the log.
+A service whose result depends on its batches gets one batch per UTC day of the log, and any other
+gets two. Each is stopped halfway and resumed from its recovery folder.
 """
 
 from __future__ import annotations
@@ -85,8 +85,9 @@ def stream_sink_recovery(
 
     The failure hits the second batch with new rows, or the first if there is no second.
     """
+    drills = output_folder(spark, output, "recovery-drill")
     for failing_delivery in (2, 1):
-        folder = output_folder(spark, output, "recovery-drill")
+        folder = drills / f"failure-in-delivery-{failing_delivery}"
         broker, table = _outputs(folder)
         outage = _Outage(at=failing_delivery)
         sinks = [to_topic(broker), outage, to_table(table)]

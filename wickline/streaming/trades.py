@@ -23,7 +23,7 @@ class TradeBars:
     """Keeps ``table`` at the bars of all trades so far, in whatever order they come.
 
     A trade of any age corrects its bar and counts once, so the state has no watermark and grows
-    with the trades. Use the RocksDB state store for long runs.
+    with the trades. Long runs need the RocksDB state store, which ``build_session`` selects.
     """
 
     def __init__(self, spark: SparkSession, path: str, length: int = 1) -> None:
