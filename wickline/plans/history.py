@@ -48,9 +48,9 @@ def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sound candles and a quarantine of the others, and read both back."""
     judged = validation.validate_candles(read_table(spark, data_dir, "candles"))
-    output = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantine")
+    verdict = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantine")
     folder = output_folder(spark, output, "validated-candles")
-    judged.withColumn("output", output).write.partitionBy("output").parquet(folder.path)
+    judged.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder.path)
     return spark.read.schema(judged.schema).parquet(folder.path).select(*judged.columns)
 
 
