@@ -68,20 +68,26 @@ def round_trips(signals: Series) -> DataFrame:
 
 def equity_summary(signals: Series) -> DataFrame:
     """What one unit grew to by following the signals and by holding, and the worst drawdown."""
-    was_held = F.col("was_held").eqNullSafe(True)
-    earned = F.when(was_held, F.log(F.col("close") / F.col("previous_close"))).otherwise(0.0)
+    held = F.col("held").eqNullSafe(True)
+    earned = F.when(held, F.log(F.coalesce("next_close", "close") / F.col("close"))).otherwise(0.0)
+    # Each row carries the equity of the row after it, so the starting equity is a peak as well.
+    below_peak = F.col("log_equity") - F.greatest("log_peak", F.lit(0.0))
+    enters_at_once = F.min_by(held, TIME).cast("int")
     return (
         _priced(signals)
-        .with_windows(held=running_last(F.when(is_action(), F.col("signal") == BUY)))
-        .with_windows(was_held=lag("held"), previous_close=lag("close"))
+        .with_windows(
+            held=running_last(F.when(is_action(), F.col("signal") == BUY)),
+            next_close=lead("close"),
+            next_signal=lead("signal"),
+        )
         .with_windows(log_equity=running_sum(earned))
         .with_windows(log_peak=running_max(F.col("log_equity")))
         .rows.groupBy(SYMBOL)
         .agg(
             F.exp(F.max_by("log_equity", TIME)).alias("final_equity"),
             (F.max_by("close", TIME) / F.min_by("close", TIME)).alias("hold_equity"),
-            (1 - F.exp(F.min(F.col("log_equity") - F.col("log_peak")))).alias("max_drawdown"),
-            F.count_if(F.col("held") & ~was_held).alias("entries"),
+            (1 - F.exp(F.min(below_peak))).alias("max_drawdown"),
+            (enters_at_once + F.count_if(~held & (F.col("next_signal") == BUY))).alias("entries"),
         )
     )
 

@@ -12,7 +12,8 @@ from wickline.schemas import BUY, DAY, KEY, SELL, SYMBOL, TIME
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.workspace import materialize
 
-SUBSCRIPTIONS_PER_GROUP = 200
+SUBSCRIPTIONS_PER_GROUP = 500
+_BUCKET = (SYMBOL, "signal", DAY)
 
 
 def signal_alerts(signals: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
@@ -29,37 +30,55 @@ def subscriber_alerts(
     """One alert per user and BUY or SELL row that a subscription of theirs covers.
 
     ``subscription_id`` is the user's smallest that matches. Signals meet only the subscriptions
-    of their own symbol, side and day. The users of a popular market are spread over groups of
-    about ``group_size`` subscriptions, so that no task writes all of its alerts.
+    of their own symbol, side and day. Where those are many, users are spread over groups of about
+    ``group_size`` subscriptions and signals over slices, so no task writes all of a market's
+    alerts. A user's matches for one signal still meet in one task.
     """
     actions = materialize(
         signals.where(is_action()).select(*KEY, "signal", "close", F.to_date(TIME).alias(DAY))
     )
     spells = materialize(_daily_spells(subscriptions, actions))
-    bucket = [SYMBOL, "signal", DAY]
-    groups = spells.groupBy(*bucket).agg(F.ceil(F.count("*") / group_size).alias("groups"))
-
-    # Partition counts are fixed because Spark would size them by the join's small input.
+    grid = materialize(_grid(actions, spells, group_size))
+    # The number of tasks is fixed because Spark would size them by the join's small input.
     tasks = int(signals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    listeners = (
-        lookup_join(spells, groups, bucket, "inner")
-        .withColumn("group", F.pmod(F.xxhash64("user_id"), F.col("groups")))
-        .repartition(tasks, *bucket, "group")
-    )
-    copies = (
-        actions.join(groups, bucket)
-        .withColumn("group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
-        .repartition(tasks, *bucket, "group")
-    )
+    cell = [*_BUCKET, "group", "slice"]
+
+    def in_cells(rows: DataFrame, hashed: str, by: str, copied: str) -> DataFrame:
+        return (
+            lookup_join(rows, grid, _BUCKET, "inner")
+            .withColumn(hashed, F.pmod(F.xxhash64(by), F.col(f"{hashed}s")))
+            .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1)))
+            .repartition(tasks, *cell)
+        )
+
+    listeners = in_cells(spells, hashed="group", by="user_id", copied="slice")
     return (
-        copies.join(listeners.hint("shuffle_hash"), [*bucket, "group"])
+        in_cells(actions, hashed="slice", by=TIME, copied="group")
+        .join(listeners.hint("merge"), cell)
         .where((F.col("starts_at") <= F.col(TIME)) & (F.col(TIME) < F.col("ends_at")))
-        .groupBy(*bucket, "group", "user_id", TIME)
+        .groupBy(*cell, "user_id", TIME)
         .agg(F.min("subscription_id").alias("subscription_id"), F.first("close").alias("close"))
         .select("user_id", *KEY, "subscription_id", "signal", "close")
     )
 
 
+def _grid(actions: DataFrame, spells: DataFrame, group_size: int) -> DataFrame:
+    """Per bucket, enough ``groups`` and ``slices`` for about ``group_size`` squared pairs each."""
+    demand = (
+        spells.groupBy(*_BUCKET, "user_id")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.sum("count").alias("spells"), F.max("count").alias("most_of_one_user"))
+    )
+    supply = actions.groupBy(*_BUCKET).agg(F.count("*").alias("signals"))
+    pairs = F.col("signals") * F.greatest("most_of_one_user", F.lit(group_size))
+    return demand.join(supply, list(_BUCKET)).select(
+        *_BUCKET,
+        F.ceil(F.col("spells") / group_size).alias("groups"),
+        F.least("signals", F.ceil(pairs / group_size**2)).alias("slices"),
+    )
+
+
 def _daily_spells(subscriptions: DataFrame, actions: DataFrame) -> DataFrame:
     """Cut subscriptions into one spell per side and day with signals; merge equal spells."""
     calendar = actions.groupBy(SYMBOL).agg(F.collect_set(DAY).alias("days"))
