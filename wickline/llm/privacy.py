@@ -37,7 +37,7 @@ _LUHN_SUM = """aggregate(
 
 
 def sensitive_spans(
-    docs: DataFrame, disclosure: float = 0.9, min_texts: int = 2, stem_length: int = 3
+    docs: DataFrame, disclosure: float = 0.9, min_texts: int = 1, stem_length: int = 3
 ) -> DataFrame:
     """The ``doc_key`` and the ordered ``spans`` of each document that has something to hide.
 
@@ -58,14 +58,12 @@ def sensitive_spans(
     suspects = texts.where(F.col("text").rlike("[0-9@]"))
     entities = materialize(_entities(suspects))
     holders = materialize(_holders(entities, min_texts))
-    spans = entities.withColumn("replacement", F.expr("concat('[', upper(kind), ']')"))
-    if not holders.isEmpty():
-        holders = broadcast_if_small(holders)
-        exposed = materialize(suspects.join(holders, "doc_key", "left_semi").distinct())
-        risky = _risky_terms(texts, exposed, holders, disclosure, min_texts, stem_length)
-        terms = _term_spans(exposed, risky, stem_length)
-        spans = spans.unionByName(terms, allowMissingColumns=True)
-    return _per_document(spans)
+    held_in = broadcast_if_small(holders.select("doc_key", "rows").distinct())
+    exposed = materialize(suspects.join(held_in, "doc_key").distinct())
+    risky = _risky_terms(texts, exposed, holders, disclosure, min_texts, stem_length)
+    masked = entities.withColumn("replacement", F.expr("concat('[', upper(kind), ']')"))
+    terms = _term_spans(exposed, risky, stem_length)
+    return _per_document(masked.unionByName(terms, allowMissingColumns=True))
 
 
 def with_sensitive_spans(docs: DataFrame, **settings: float) -> DataFrame:
@@ -90,7 +88,7 @@ def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
 
 
 def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Each match's ``kind``, ``value``, ``start`` and ``end``, and the ``rows`` that repeat it."""
+    """Each match's ``kind``, ``number`` and ``value``, and the ``gap`` since the one before."""
     searches = [
         F.struct(
             F.lit(kind).alias("kind"),
@@ -101,20 +99,31 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
         )
         for kind, pattern in patterns.items()
     ]
-    so_far = Window.partitionBy("doc_key", "kind").orderBy("number")
     return (
         texts.select("doc_key", F.inline(F.array(*searches)))
         .select("doc_key", "kind", F.posexplode("pieces").alias("number", "piece"))
         .where("piece.value IS NOT NULL")
-        .groupBy("doc_key", "kind", "number", "piece.value", F.length("piece.gap").alias("gap"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
-        .selectExpr("doc_key", "kind", "value", "end - length(value) AS start", "end", "rows")
+        .select("doc_key", "kind", "number", "piece.value", F.length("piece.gap").alias("gap"))
+    )
+
+
+def _located(matches: DataFrame) -> DataFrame:
+    """Turn the gaps between matches into their ``start`` and ``end``."""
+    so_far = Window.partitionBy("doc_key", "kind").orderBy("number")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        matches.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
+        .withColumn("start", F.col("end") - F.length("value"))
+        .drop("number", "gap")
     )
 
 
 def _entities(texts: DataFrame) -> DataFrame:
-    """The matches that pass their checks. ``entity`` is the same for all spellings of a value."""
+    """The matches that pass their checks, and how many ``rows`` repeat each.
+
+    ``entity`` is the same for all spellings of a value.
+    """
+    matches = _matches(texts, PATTERNS)
     kind, digits = F.col("kind"), F.length("digits")
     valid = (
         F.when(kind == "ip", F.col("value").rlike(_OCTETS))
@@ -124,7 +133,7 @@ def _entities(texts: DataFrame) -> DataFrame:
     )
     spelling = F.when(kind.isin("card", "phone"), F.col("digits")).otherwise(F.lower("value"))
     return (
-        _matches(texts, PATTERNS)
+        _located(matches.groupBy(*matches.columns).agg(F.count("*").alias("rows")))
         .withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
         .where(valid)
         .withColumn("entity", F.xxhash64(kind, spelling))
@@ -160,8 +169,10 @@ def _terms(texts: DataFrame, stem_length: int) -> DataFrame:
     """One row for each distinct word of a text, in lower case, and for each distinct stem."""
     words = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), 0))
     stems = F.transform("words", lambda word: _stem(word, stem_length))
-    return texts.select("doc_key", F.transform(words, F.lower).alias("words")).select(
-        "doc_key", F.explode(F.array_union("words", stems)).alias("term")
+    return (
+        texts.withColumn("words", F.transform(words, F.lower))
+        .withColumn("term", F.explode(F.array_union("words", stems)))
+        .drop("text", "words")
     )
 
 
@@ -174,22 +185,27 @@ def _risky_terms(
     stem_length: int,
 ) -> DataFrame:
     """Each document's words and stems that disclose too much of one of its secrets."""
-    beside = _terms(exposed, stem_length).join(holders, "doc_key")
-    together = materialize(
-        beside.groupBy("secret", "with_secret", "term")
-        .agg(F.sum("rows").alias("with_both"), F.count_distinct("doc_key.text_hash").alias("texts"))
-        .where(F.col("texts") >= min_texts)
-    )
-    frequencies = (
+    total, near_secrets = max(texts.count(), 1), _terms(exposed, stem_length)
+    # Even the rarest secret is disclosed only by terms that are this often near some secret.
+    least_share = total ** (disclosure - 1) * (1 - 1e-9)
+    suspicious = lookup_table(
         _terms(texts, stem_length)
+        .selectExpr("term", "1L AS with_term", "0L AS near")
+        .union(near_secrets.selectExpr("term", "0L", "rows"))
         .groupBy("term")
-        .agg(F.count("*").alias("with_term"))
-        .join(together.select("term").distinct(), "term", "left_semi")
+        .agg(F.sum("with_term").alias("with_term"), F.sum("near").alias("near"))
+        .where(F.col("near") >= least_share * F.col("with_term"))
+        .drop("near")
     )
-    information = -F.log(F.col("with_secret") / texts.count())
+    beside = materialize(
+        near_secrets.join(suspicious, "term").join(broadcast_if_small(holders), ["doc_key", "rows"])
+    )
+    information = -F.log(F.col("with_secret") / total)
     disclosed = information + F.log(F.col("with_both") / F.col("with_term"))
     revealing = (
-        together.join(lookup_table(frequencies), "term")
+        beside.groupBy("secret", "with_secret", "term", "with_term")
+        .agg(F.sum("rows").alias("with_both"), F.count_distinct("doc_key.text_hash").alias("texts"))
+        .where(F.col("texts") >= min_texts)
         .where((disclosed > 0) & (disclosed >= disclosure * information))
         .select("secret", "term")
     )
@@ -201,8 +217,9 @@ def _term_spans(exposed: DataFrame, risky: DataFrame, stem_length: int) -> DataF
     """Every occurrence of a risky word, with what replaces it."""
     risky_stems = risky.selectExpr("doc_key", "term AS stem", "true AS stem_is_risky")
     generalises = F.col("stem_is_risky").isNull() & (F.length("term") > stem_length)
+    # Shuffling whole texts spares the window a shuffle of their words.
     return (
-        _matches(exposed.join(risky, "doc_key", "left_semi"), {TERM: WORD})
+        _located(_matches(exposed.repartition("doc_key"), {TERM: WORD}))
         .withColumn("term", F.lower("value"))
         .join(risky, ["doc_key", "term"], "left_semi")
         .withColumn("stem", _stem(F.col("term"), stem_length))

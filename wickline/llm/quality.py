@@ -132,7 +132,8 @@ def score_quality(
     hosts = materialize(paths.groupBy("host").agg(*sums))
     n, good, _ = (total or 0 for total in hosts.agg(*sums).first())
     above_paths = broadcast_if_small(hosts.selectExpr("host", "n AS all_n", "good AS all_good"))
-    host_strength = _prior_strength(hosts.withColumns({"all_n": F.lit(n), "all_good": F.lit(good)}))
+    above_hosts = {"all_n": F.lit(max(n, 1)), "all_good": F.lit(good)}
+    host_strength = _prior_strength(hosts.withColumns(above_hosts))
     path_strength = _prior_strength(paths.join(above_paths, "host"))
 
     corpus_rate = F.lit((good + model.base_rate) / (n + 1))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -17,13 +18,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # How byte-level tokenizers cut a text into the pieces that merges never cross.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CLASSES = (r"\p{L}", r"\p{N}")
 
-# Texts are gathered until they have so many distinct pre-tokens, which are merged so many at a time.
+# Texts are gathered up to so many distinct pre-tokens, which are merged so many at a time.
 _GATHERED = 400_000
 _MERGED = 20_000
 
@@ -33,7 +36,8 @@ class MergeTable:
     """The merges of a tokenizer as arrays.
 
     ``pairs`` are the sorted codes of the pairs that merge and ``ranks`` their ranks. ``products``
-    is the symbol that each rank makes, and ``byte_symbols`` the symbol of each byte.
+    is the symbol that each rank makes, and ``byte_symbols`` the symbol of each byte. ``unassigned``
+    are the letters and digits that are too new in Unicode for the tokenizer to know them as such.
     """
 
     byte_symbols: np.ndarray
@@ -41,6 +45,7 @@ class MergeTable:
     ranks: np.ndarray
     products: np.ndarray
     special_tokens: tuple[str, ...]
+    unassigned: frozenset[str]
 
     @classmethod
     def load(cls, path: str) -> MergeTable:
@@ -57,11 +62,18 @@ class MergeTable:
             ranks=ranks,
             products=np.array([vocabulary[left + right] for left, right in merges], np.int32),
             special_tokens=tuple(token["content"] for token in spec["added_tokens"]),
+            unassigned=_unassigned_characters(),
         )
 
+    def pre_tokens(self, text: str) -> list[str]:
+        pattern = PRE_TOKEN
+        if not text.isascii() and (new := "".join(sorted(self.unassigned.intersection(text)))):
+            for name in _CLASSES:
+                pattern = pattern.replace(name, f"[{name}--[{new}]]")
+        return regex.findall(pattern, text, regex.VERSION1)
+
     def count_texts(self, texts: Iterable[str]) -> Iterator[int]:
         """The number of tokens of each text. A special token inside a text counts as one."""
-        pre_tokens = regex.compile(PRE_TOKEN).findall
         specials = sorted(self.special_tokens, key=len, reverse=True)
         between_specials = regex.compile("|".join(map(regex.escape, specials)) or "(?!)").split
         texts = iter(texts)
@@ -69,7 +81,7 @@ class MergeTable:
             numbers, gathered = defaultdict(itertools.count().__next__), []
             for text in texts:
                 parts = between_specials(text)
-                pieces = itertools.chain.from_iterable(map(pre_tokens, parts))
+                pieces = itertools.chain.from_iterable(map(self.pre_tokens, parts))
                 numbered = np.fromiter(map(numbers.__getitem__, pieces), np.int32)
                 gathered.append((numbered, len(parts) - 1))
                 if len(numbers) >= _GATHERED:
@@ -145,6 +157,14 @@ def _byte_letters() -> list[str]:
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
 
 
+def _unassigned_characters() -> frozenset[str]:
+    """What ``regex`` takes for a letter or digit, and the ``tokenizers`` library does not."""
+    alphanumeric = f"[{''.join(_CLASSES)}]+"
+    ours = regex.findall(alphanumeric, "".join(map(chr, range(sys.maxunicode + 1))))
+    remove_theirs = tokenizers.normalizers.Replace(tokenizers.Regex(alphanumeric), "")
+    return frozenset(remove_theirs.normalize_str("".join(ours)))
+
+
 def _check_supported(spec: dict, path: str) -> None:
     model, cutter = spec["model"], spec["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

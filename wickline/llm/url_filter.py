@@ -33,10 +33,10 @@ def filter_urls(
 ) -> DataFrame:
     """Give every page the ``verdict`` "allow" or "block": that of its rule, or else of its host.
 
-    A host seeds trust or distrust by the share of its pages that the ``rules`` allow or block. One
-    with any of ``blocked_words`` as a word of its name seeds full distrust and no trust. A host is
-    blocked if its ``distrust`` reaches ``min_distrust`` and exceeds its ``trust``, where the
-    average host has 1 of each. The result also has the columns of ``match_rules``.
+    A host is a blocked seed if the ``rules`` block most of its pages, or if a word of its name is
+    among ``blocked_words``. Otherwise it is a trusted seed if they allow most. A host is blocked
+    if its ``distrust`` reaches ``min_distrust`` and exceeds its ``trust``, where the average host
+    has 1 of each. The result also has the columns of ``match_rules``.
 
     A page without a host is allowed, and its links count for nothing. Each row is judged, whatever
     its id, and a link between two hosts counts once, however many pages repeat it.
@@ -44,12 +44,13 @@ def filter_urls(
     matched = materialize(match_rules(pages, rules))
     words = F.lit(list(blocked_words)).cast("array<string>")
     named = F.arrays_overlap(F.split("host", "[^a-z]+"), words)
+    mostly = "2 * count_if(verdict = '{}') > count(*)".format
     seeds = (
         matched.where("host != ''")
         .groupBy("host")
         .agg(
-            F.when(named, 0.0).otherwise(F.expr("avg(int(verdict <=> 'allow'))")).alias("trust"),
-            F.when(named, 1.0).otherwise(F.expr("avg(int(verdict <=> 'block'))")).alias("distrust"),
+            (~named & F.expr(mostly("allow"))).alias("trust"),
+            (named | F.expr(mostly("block"))).alias("distrust"),
         )
     )
     ranks = propagate(host_links(pages), seeds, damping, tolerance)
