@@ -30,6 +30,8 @@ TERM = "term"
 KINDS = (*PATTERNS, TERM)
 REMOVED = "[REDACTED]"
 
+# Found in every text with an entity, and in few others: an at sign, four parts or nine digits.
+_HINT = r"[@0-9](?:(?<=@)|(?:\.[0-9]++){3}|(?:[ ().-]*+[0-9]){8})"
 _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 _LUHN_SUM = """aggregate(
     transform(split(reverse(digits), ''), (digit, at) -> try_cast(digit AS int) * (1 + at % 2)),
@@ -55,7 +57,7 @@ def sensitive_spans(
     start together are in the order of ``KINDS``.
     """
     texts = docs.select(doc_key().alias("doc_key"), "text")
-    suspects = texts.where(F.col("text").rlike("[0-9@]"))
+    suspects = materialize(texts.where(F.col("text").rlike(_HINT)))
     entities = materialize(_entities(suspects))
     holders = materialize(_holders(entities, min_texts))
     held_in = broadcast_if_small(holders.select("doc_key", "rows").distinct())
@@ -68,9 +70,12 @@ def sensitive_spans(
 
 def with_sensitive_spans(docs: DataFrame, **settings: float) -> DataFrame:
     """Every row of ``docs`` as the struct ``doc``, with its ``sensitive_spans``, maybe none."""
-    found = lookup_table(sensitive_spans(docs, **settings))
-    spans = F.coalesce("spans", F.array())
-    return keyed(docs).join(found, "doc_key", "left").select("doc", spans.alias("spans"))
+    suspect = F.coalesce(F.col("text").rlike(_HINT), F.lit(False))
+    # Only the few texts that can have spans are shuffled.
+    joined = keyed(docs.where(suspect)).join(sensitive_spans(docs, **settings), "doc_key", "left")
+    return joined.unionByName(keyed(docs.where(~suspect)), allowMissingColumns=True).select(
+        "doc", F.coalesce("spans", F.array()).alias("spans")
+    )
 
 
 def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
@@ -87,35 +92,23 @@ def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
     return with_sensitive_spans(docs, **settings).select(doc.alias("doc")).select("doc.*")
 
 
-def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Each match's ``kind``, ``number`` and ``value``, and the ``gap`` since the one before."""
-    searches = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.arrays_zip(
-                F.split("text", pattern).alias("gap"),
-                F.regexp_extract_all("text", F.lit(pattern), 0).alias("value"),
-            ).alias("pieces"),
-        )
-        for kind, pattern in patterns.items()
-    ]
-    return (
-        texts.select("doc_key", F.inline(F.array(*searches)))
-        .select("doc_key", "kind", F.posexplode("pieces").alias("number", "piece"))
-        .where("piece.value IS NOT NULL")
-        .select("doc_key", "kind", "number", "piece.value", F.length("piece.gap").alias("gap"))
+def _matches(pattern: str) -> Column:
+    """Each match in ``text`` as its ``value``, and the length of the ``gap`` before it."""
+    values = F.regexp_extract_all("text", F.lit(pattern), 0)
+    pairs = F.zip_with(
+        F.split("text", pattern),
+        values,
+        lambda gap, value: F.struct(value.alias("value"), F.length(gap).alias("gap")),
     )
+    return F.filter(pairs, lambda pair: pair["value"].isNotNull())
 
 
-def _located(matches: DataFrame) -> DataFrame:
-    """Turn the gaps between matches into their ``start`` and ``end``."""
-    so_far = Window.partitionBy("doc_key", "kind").orderBy("number")
+def _located(matches: DataFrame, *series: str) -> DataFrame:
+    """Turn the gaps between the numbered matches of each series into ``start`` and ``end``."""
+    so_far = Window.partitionBy(*series).orderBy("number")
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        matches.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
-        .withColumn("start", F.col("end") - F.length("value"))
-        .drop("number", "gap")
-    )
+    end = F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int")
+    return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
 
 
 def _entities(texts: DataFrame) -> DataFrame:
@@ -123,7 +116,16 @@ def _entities(texts: DataFrame) -> DataFrame:
 
     ``entity`` is the same for all spellings of a value.
     """
-    matches = _matches(texts, PATTERNS)
+    searches = [
+        F.struct(F.lit(name).alias("kind"), _matches(pattern).alias("matches"))
+        for name, pattern in PATTERNS.items()
+    ]
+    matches = (
+        texts.select("doc_key", F.inline(F.array(*searches)))
+        .select("doc_key", "kind", F.posexplode("matches").alias("number", "match"))
+        .groupBy("doc_key", "kind", "number", "match.value", "match.gap")
+        .agg(F.count("*").alias("rows"))
+    )
     kind, digits = F.col("kind"), F.length("digits")
     valid = (
         F.when(kind == "ip", F.col("value").rlike(_OCTETS))
@@ -133,11 +135,10 @@ def _entities(texts: DataFrame) -> DataFrame:
     )
     spelling = F.when(kind.isin("card", "phone"), F.col("digits")).otherwise(F.lower("value"))
     return (
-        _located(matches.groupBy(*matches.columns).agg(F.count("*").alias("rows")))
+        _located(matches, "doc_key", "kind")
         .withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
         .where(valid)
-        .withColumn("entity", F.xxhash64(kind, spelling))
-        .drop("value", "digits")
+        .select("doc_key", kind, "start", "end", "rows", F.xxhash64(kind, spelling).alias("entity"))
     )
 
 
@@ -184,7 +185,7 @@ def _risky_terms(
     min_texts: int,
     stem_length: int,
 ) -> DataFrame:
-    """Each document's words and stems that disclose too much of one of its secrets."""
+    """Each document's ``words`` and ``stems`` that disclose too much of one of its secrets."""
     total, near_secrets = max(texts.count(), 1), _terms(exposed, stem_length)
     # Even the rarest secret is disclosed only by terms that are this often near some secret.
     least_share = total ** (disclosure - 1) * (1 - 1e-9)
@@ -202,29 +203,53 @@ def _risky_terms(
     )
     information = -F.log(F.col("with_secret") / total)
     disclosed = information + F.log(F.col("with_both") / F.col("with_term"))
-    revealing = (
+    revealing = materialize(
         beside.groupBy("secret", "with_secret", "term", "with_term")
         .agg(F.sum("rows").alias("with_both"), F.count_distinct("doc_key.text_hash").alias("texts"))
         .where(F.col("texts") >= min_texts)
         .where((disclosed > 0) & (disclosed >= disclosure * information))
         .select("secret", "term")
     )
-    risky = beside.join(lookup_table(revealing), ["secret", "term"], "left_semi")
-    return lookup_table(risky.select("doc_key", "term").distinct())
+    is_stem = F.col("term").endswith("*")
+    return (
+        beside.join(revealing, ["secret", "term"], "left_semi")
+        .groupBy("doc_key")
+        .agg(
+            F.collect_set(F.when(~is_stem, F.col("term"))).alias("words"),
+            F.collect_set(F.when(is_stem, F.col("term"))).alias("stems"),
+        )
+    )
 
 
 def _term_spans(exposed: DataFrame, risky: DataFrame, stem_length: int) -> DataFrame:
-    """Every occurrence of a risky word, with what replaces it."""
-    risky_stems = risky.selectExpr("doc_key", "term AS stem", "true AS stem_is_risky")
-    generalises = F.col("stem_is_risky").isNull() & (F.length("term") > stem_length)
-    # Shuffling whole texts spares the window a shuffle of their words.
+    """Every occurrence of a document's risky ``words``, with what replaces it.
+
+    The verdicts are listed after the text's own words and reach them through windows within the
+    document, so only whole texts are shuffled.
+    """
+
+    def occurrence(match: Column) -> Column:
+        return match.withField("verdict", F.lit(None).cast("string"))
+
+    def verdict(word: Column) -> Column:
+        stem = _stem(word, stem_length)
+        safe = (F.length(word) > stem_length) & ~F.array_contains("stems", stem)
+        replacement = F.when(safe, stem).otherwise(REMOVED)
+        return F.struct(word.alias("value"), F.lit(0).alias("gap"), replacement.alias("verdict"))
+
+    entries = F.concat(F.transform(_matches(WORD), occurrence), F.transform("words", verdict))
+    numbered = (
+        exposed.hint("merge")
+        .join(risky, "doc_key")
+        .select("doc_key", F.posexplode(entries).alias("number", "entry"))
+        .select("doc_key", "number", "entry.*")
+    )
+    same_word = Window.partitionBy("doc_key", F.lower("value"))
     return (
-        _located(_matches(exposed.repartition("doc_key"), {TERM: WORD}))
-        .withColumn("term", F.lower("value"))
-        .join(risky, ["doc_key", "term"], "left_semi")
-        .withColumn("stem", _stem(F.col("term"), stem_length))
-        .join(risky_stems, ["doc_key", "stem"], "left")
-        .withColumn("replacement", F.when(generalises, F.col("stem")).otherwise(REMOVED))
+        _located(numbered, "doc_key")
+        .withColumn("replacement", F.max("verdict").over(same_word))
+        .where("verdict IS NULL AND replacement IS NOT NULL")
+        .select("doc_key", F.lit(TERM).alias("kind"), "start", "end", "replacement")
     )
 
 
