@@ -129,11 +129,12 @@ def jaccard_classes(
         partial(_route, similarity, _frequent_shingles(census)),
         "id bigint, shingle bigint, leader bigint",
     )
-    placed = _buckets(routes, representatives(items), slice_shingles)
+    followers = materialize(_followers(routes, representatives(items)))
+    placed = materialize(_buckets(followers, slice_shingles))
     members = placed.withColumn("bucket", F.explode("buckets"))
     places = tiled(members, F.col("weight"), slice_shingles).select("id", "slice", *TILE)
     needed = texts.join(broadcast_if_small(placed), "id").distinct()
-    tiles = needed.join(places, "id").groupBy(*TILE)
+    tiles = needed.join(lookup_table(places), "id").groupBy(*TILE)
     forests = tiles.applyInArrow(lambda tile: _search_tile(similarity, tile), FOREST_SCHEMA)
     return with_classes(items, forests).select(
         "doc_key", "doc_key.doc_id", "n_shingles", "component_id", "n_links"
@@ -236,33 +237,47 @@ def _route(
         yield pa.record_batch({"id": ids, "shingle": shingles, "leader": leaders})
 
 
-def _buckets(routes: DataFrame, searched: DataFrame, slice_shingles: int) -> DataFrame:
-    """The sorted ``buckets`` of each document that can have a partner.
+def _followers(routes: DataFrame, searched: DataFrame) -> DataFrame:
+    """Each document that can have a partner, with each ``leader`` that it must follow.
 
-    The holders of a routing shingle follow a leader, the least of them. Near copies have the same
-    few leaders for all their shingles. A bucket packs the followers of many leaders.
+    The holders of a routing shingle follow the least of them. Partners have ``least_shared`` such
+    shingles in common, so each may ignore leaders that stand for less than half as many in all.
     """
-    holders = Window.partitionBy("shingle")
+    holders, own = Window.partitionBy("shingle"), Window.partitionBy("id")
     least, greatest = F.min("id").over(holders), F.max("id").over(holders)
-    followers = materialize(
+    return (
         routes.withColumn("leader", F.coalesce("leader", F.when(least < greatest, least)))
         .where("leader IS NOT NULL")
-        .groupBy("id")
-        .agg(F.count("*").alias("shared"), F.collect_set("leader").alias("leaders"))
+        .groupBy("id", "leader")
+        .count()
         .join(searched, "id")
-        .where("shared >= least_shared")
+        .withColumn("shared", F.sum("count").over(own))
+        .withColumn("so_far", F.sum("count").over(own.orderBy("count", F.desc("leader"))))
+        .where("shared >= least_shared AND 2 * so_far >= least_shared")
         .withColumn("weight", F.col("n_shingles") + _DOCUMENT_WEIGHT)
-        .select("id", "copies", "weight", F.explode("leaders").alias("leader"))
+        .select("id", "copies", "weight", "leader", F.min("leader").over(own).alias("chief"))
     )
+
+
+def _buckets(followers: DataFrame, slice_shingles: int) -> DataFrame:
+    """The sorted ``buckets`` of each follower. A bucket packs the followers of many leaders.
+
+    Leaders go where the least leader of any of their followers goes. That puts the few leaders of
+    a group of near copies into one bucket, so that its texts are sent only once.
+    """
     crowds = materialize(
         followers.groupBy("leader")
-        .agg(F.count("*").alias("size"), F.sum("weight").alias("total"))
+        .agg(
+            F.count("*").alias("size"),
+            F.min("chief").alias("crowd"),
+            F.expr("sum(IF(leader = chief, weight, 0)) AS total"),
+        )
         .where("size > 1")
     )
     count = math.ceil(2 * (crowds.agg(F.sum("total")).first()[0] or 1) / slice_shingles)
-    buckets = F.array_sort(F.collect_set(F.pmod(F.xxhash64("leader"), F.lit(count))))
-    return materialize(
-        followers.join(broadcast_if_small(crowds.select("leader")), "leader", "left_semi")
+    buckets = F.array_sort(F.collect_set(F.pmod(F.xxhash64("crowd"), F.lit(count))))
+    return (
+        followers.join(broadcast_if_small(crowds.select("leader", "crowd")), "leader")
         .groupBy("id")
         .agg(*map(F.expr, ("max(copies) copies", "max(weight) weight")), buckets.alias("buckets"))
     )
