@@ -5,24 +5,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spellings of infinity that Spark's parser takes, bare or quoted, and that are not wanted here.
+STRAY_INFINITIES = ("INF", "+INF", "-INF", "+Infinity")
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+
 
 def with_object_fields(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Parse the JSON object ``text`` and add a column for each field of ``schema``.
 
     A field of the wrong type is null on its own. Text that is not exactly one JSON object gives
-    null in every field.
+    null in every field. NaN, Infinity and -Infinity count as JSON numbers.
     """
-    # from_json stops at the end of the first value. Inside an envelope it has to read on, so
-    # trailing rubbish is noticed.
-    envelope = F.from_json(
-        F.concat(F.lit('{"_content":'), text, F.lit(',"_whole":true}')),
-        f"_content struct<{schema}>, _whole boolean",
+    # from_json stops at the end of the first value. In a list it has to read on to a seal, which
+    # the text cannot forge since it is the text's own hash. So anything but one value is noticed.
+    seal = F.xxhash64(text)
+    ending = F.concat(F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    items = F.from_json(
+        F.concat(F.lit('{"_items":['), text, ending),
+        f"_items array<struct<{schema}, _seal bigint>>",
         {"allowSingleQuotes": "false"},
     )
+    suspect = text.contains("INF") | text.contains("+Inf")
+    stray = suspect & F.regexp_replace(text, _STRING, "").rlike(r"INF|\+Inf")
     # Filters are not pushed through a generator, so they cannot cause a second parse.
-    parsed = rows.select("*", F.inline(F.array(envelope)))
-    checked = parsed.withColumn("_content", F.expr("IF(_whole, _content, NULL)"))
-    return checked.selectExpr("* EXCEPT (_content, _whole)", "_content.*")
+    parsed = rows.withColumn("_seal", F.when(~stray, seal)).select("*", F.inline(F.array(items)))
+    whole = "size(_items) = 2 AND get(_items, 1)._seal = _seal"
+    checked = parsed.withColumn("_content", F.expr(f"IF({whole}, _items[0], NULL)"))
+    return checked.selectExpr("* EXCEPT (_content, _items, _seal)", "_content.*").drop("_seal")
 
 
 def object_bytes(*fields: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import clock_text, parse_clock
-from wickline.functions.json_text import object_bytes, with_object_fields
+from wickline.functions.json_text import STRAY_INFINITIES, object_bytes, with_object_fields
 from wickline.functions.numbers import finite
 from wickline.functions.topics import DEFAULT_TOPIC, SIGNAL_TOPIC, TOPIC_SUFFIX, topic_of
 from wickline.operators.skew import reusable
@@ -53,7 +53,12 @@ def encode_signals(
 
 def candle_fields(messages: DataFrame) -> DataFrame:
     """Add the seven candle fields of each message as they are written, the time as text."""
-    return with_object_fields(messages, _value_text(), _CANDLE_JSON)
+    fields = with_object_fields(messages, _value_text(), _CANDLE_JSON)
+    # Only a message with an infinite number is read again, to see how that was spelt.
+    stray = "abs({0}) = double('inf') AND get_json_object(string(msg_value), '$.{0}') IN {1}"
+    return fields.withColumns(
+        {n: F.expr(f"IF({stray.format(n, STRAY_INFINITIES)}, NULL, {n})") for n in VALUES}
+    )
 
 
 def decode_candles(messages: DataFrame) -> DataFrame:
