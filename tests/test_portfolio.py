@@ -3,66 +3,96 @@
 import math
 import random
 from collections import defaultdict
+from datetime import datetime, time, timedelta
 from itertools import groupby
 
 from tests import model
-from tests.support import NAN, assert_same_rows, candle, frame, minute, trade
+from tests.support import NAN, assert_same_rows, candle, frame, minute, rows_of, trade
 from wickline.analytics.portfolio import portfolio_backtest
 from wickline.operators.validation import clean_series
 
-CASH, FEE = 1000.0, 0.001
+CASH, FEE, RESERVE = 1000.0, 0.001, 0.5
 
 
 def keep_account(signals, traded):
-    """Returns the orders and the equity curve."""
-    cash, orders, curve = CASH, [], []
+    """Returns the orders and the equity curve. It never looks at a later row."""
+    cash, orders, curve, units, closes = CASH, [], {}, {}, {}
+
+    def fill(symbol, at, side, price):
+        order = {"stock_symbol": symbol, "local_time": at, "price": price}
+        orders.append(order | {"side": side, "units": units[symbol]})
+        return units.pop(symbol) * price * (1 - FEE) if side == "SELL" else 0
+
+    def note(at):
+        equity = cash + sum(held * closes[symbol] for symbol, held in units.items())
+        curve[at] = {"local_time": at, "equity": equity, "cash": cash, "open_positions": len(units)}
+
     in_time_order = sorted(signals, key=lambda row: row["local_time"])
-    for _, rows in groupby(in_time_order, lambda row: row["local_time"].date()):
-        rows = list(rows)
-        last_times = {row["stock_symbol"]: row["local_time"] for row in rows}
-        budgets = dict.fromkeys(last_times, cash / len(last_times))
-        wanted, units, values = defaultdict(bool), {}, {}
-        for time, simultaneous in groupby(rows, lambda row: row["local_time"]):
-            for row in simultaneous:
-                symbol, price = row["stock_symbol"], traded.get(model.key_of(row), row["open"])
-                order = {"stock_symbol": symbol, "local_time": time, "price": price}
-                hold = wanted[symbol] and time < last_times[symbol]
-                if hold and symbol not in units:
-                    units[symbol] = budgets[symbol] * (1 - FEE) / price
-                    cash -= budgets[symbol]
-                    orders.append(order | {"side": "BUY", "units": units[symbol]})
-                elif symbol in units and not hold:
-                    orders.append(order | {"side": "SELL", "units": units[symbol]})
-                    budgets[symbol] = units.pop(symbol) * price * (1 - FEE)
-                    cash += budgets[symbol]
-                values[symbol] = units.get(symbol, 0.0) * row["close"]
+    for day, rows in groupby(in_time_order, lambda row: row["local_time"].date()):
+        wanted = defaultdict(bool)
+        for at, simultaneous in groupby(rows, lambda row: row["local_time"]):
+            now = {row["stock_symbol"]: row for row in simultaneous}
+            stake = cash / (RESERVE + sum(wanted[s] and s not in units for s in now))
+            for symbol, row in now.items():
+                price, closes[symbol] = traded.get((symbol, at), row["open"]), row["close"]
+                if wanted[symbol] and symbol not in units:
+                    units[symbol] = stake * (1 - FEE) / price
+                    cash += fill(symbol, at, "BUY", price) - stake
+                elif symbol in units and not wanted[symbol]:
+                    cash += fill(symbol, at, "SELL", price)
                 if row["signal"] != "HOLD":
                     wanted[symbol] = row["signal"] == "BUY"
-            assert cash > -1e-9
-            account = {"cash": cash, "open_positions": len(units)}
-            curve.append({"local_time": time, "equity": cash + sum(values.values())} | account)
-    return orders, curve
+            note(at)
+        midnight = datetime.combine(day + timedelta(days=1), time())
+        for symbol in list(units):
+            cash += fill(symbol, midnight, "SELL", closes[symbol])
+            note(midnight)
+    return orders, list(curve.values())
 
 
-def test_orders_and_equity_match_a_sequential_account(spark, either_plan):
-    rng, candles, trades, traded = random.Random(0), [], [], {}
-    for symbol, minutes in (("A", range(0, 4000, 9)), ("B", range(0, 2000, 15)), ("C", [70])):
+def market(seed, markets):
+    """Random walks, trades in half of their minutes, and the price of each such first trade."""
+    rng, candles, trades, traded = random.Random(seed), [], [], {}
+    for symbol, minutes in markets.items():
         close = 50.0
         for at in minutes:
             opening, close = close, close * math.exp(rng.gauss(0, 0.005))
             prices = {"open": opening, "high": 99.0, "low": 1.0}
-            candles.append(candle(len(candles), at, close, symbol, **prices))
+            candles.append(candle(10_000 * seed + len(candles), at, close, symbol, **prices))
             if rng.random() < 0.5:
                 traded[symbol, minute(at)] = opening * 1.001
                 for seconds, price in ((1, NAN), (5, opening * 1.001), (9, close)):
                     trades.append(trade(len(trades), 60 * at + seconds, price, symbol=symbol))
-    ignored = [candle(-1, 1000, 500.0, "A"), candle(-2, 1001, None, "A")]
+    return candles, trades, traded
+
+
+def backtest(spark, candles, trades):
+    series, trades = clean_series(frame(spark, candles)), frame(spark, trades, "trades")
+    return portfolio_backtest(series, trades, CASH, FEE, RESERVE, zone="UTC")
 
-    series = clean_series(frame(spark, candles + ignored))
-    result = portfolio_backtest(series, frame(spark, trades * 2, "trades"), CASH, FEE, zone="UTC")
+
+MARKETS = {"A": range(0, 4000, 6), "B": range(0, 2000, 12), "C": [70]}
+
+
+def test_orders_and_equity_match_a_sequential_account(spark, either_plan):
+    candles, trades, traded = market(0, MARKETS)
+    ignored = [candle(-1, 1000, 500.0), candle(-2, 1001, None), candle(-3, 1001.5, 50.0)]
+    result = backtest(spark, candles + ignored, trades * 2)
     orders, curve = keep_account(model.signals(candles), traded)
-    assert len(orders) > 30
+    assert len(orders) > 30 and min(row["cash"] for row in curve) > 0
     assert_same_rows(result.orders.select(*orders[0]), orders)
     assert_same_rows(result.equity_curve.select(*curve[0]), curve, tolerance=1e-6)
     opened = result.orders.where("side = 'BUY'").select("stock_symbol", "local_time", "units")
     assert opened.exceptAll(result.holdings.select(*opened.columns)).count() == 0
+
+
+def test_no_order_depends_on_later_candles(spark):
+    candles, trades, _ = market(0, MARKETS)
+    other_future, _, _ = market(1, {"B": range(901, 1400, 5), "NEW": range(901, 2500, 7)})
+    changed = [row for row in candles if row["local_time"] <= minute(900)] + other_future
+    early = f"local_time <= TIMESTAMP_NTZ '{minute(900)}'"
+    before, after = (
+        rows_of(backtest(spark, rows, trades).orders.where(early)) for rows in (candles, changed)
+    )
+    assert len(before) > 10
+    assert_same_rows(after, before)

@@ -1,41 +1,52 @@
 """Following the signals of all symbols with one cash balance.
 
-The account trades by the day. Each morning its cash is budgeted equally to the symbols that trade
-that day. A symbol puts its whole budget into a position on BUY and takes it out on SELL or at its
-last candle of the day. Overnight everything is cash again, so what one symbol gained or lost
-changes what every symbol may spend the next day, and the cash is never overdrawn.
+A BUY opens a position with a share of the cash that the account has at that moment, and a SELL pays
+the proceeds back into it. So what one symbol gains or ties up changes every later order of all
+others. What is still open at midnight is sold at its last close. No order depends on anything later
+than its own minute, and the cash is never overdrawn.
 
 An order is filled one candle after its signal: at the first trade of that minute, or at the
 candle's open if the trade feed has none.
 
-A day's results scale with the cash that it starts with. So all symbols and days are worked out
-side by side for a budget of 1, and only one number per day is chained.
+A position's result scales with its stake, and a day's with its opening cash. So all positions are
+worked out side by side for a stake of 1 and summed by minute. Only those sums are gone through in
+order, for all days side by side, and only one number per day is chained.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.analytics.quality import SPIKE_FACTOR, without_spikes
-from wickline.functions.clock import EXCHANGE_ZONE, floor_clock, wall_clock
+from wickline.functions.clock import (
+    EXCHANGE_ZONE,
+    MINUTES_PER_DAY,
+    floor_clock,
+    seconds_between,
+    wall_clock,
+)
 from wickline.functions.numbers import is_price
 from wickline.functions.rules import is_action
 from wickline.operators.indicators import score, with_signal
-from wickline.operators.series import Series, lag, lead, running_last, running_sum
+from wickline.operators.series import Series, lag, lead, running_last
 from wickline.schemas import BUY, DAY, KEY, SELL, SYMBOL, TIME
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.workspace import materialize
 
+_TIME_OF_MINUTE = f"timestampadd(MINUTE, minute, cast({DAY} AS timestamp_ntz))"
+
 
 @dataclass(frozen=True)
 class Portfolio:
     """The outcome of a backtest.
 
     ``orders`` has a row per fill, ``holdings`` a row per candle with an open position, and
-    ``equity_curve`` the whole account at the end of every minute with a candle.
+    ``equity_curve`` the whole account at the end of every minute with a candle or a fill.
     """
 
     orders: DataFrame
@@ -44,8 +55,7 @@ class Portfolio:
 
     def statement(self) -> DataFrame:
         """The equity curve with each minute's orders beside it; one row for a minute without."""
-        orders = self.orders.withColumn(TIME, floor_clock(F.col(TIME), 1))
-        return orders.join(self.equity_curve, TIME, "right")
+        return self.orders.join(self.equity_curve, TIME, "right")
 
 
 def portfolio_backtest(
@@ -53,39 +63,43 @@ def portfolio_backtest(
     trades: DataFrame,
     cash: float = 1_000_000.0,
     fee: float = 0.0,
+    reserve: float = 19.0,
     strategy: Strategy = DEFAULT_STRATEGY,
     zone: str = EXCHANGE_ZONE,
 ) -> Portfolio:
     """Trade with the starting ``cash``, paying the share ``fee`` of every order.
 
-    Price spikes are left out, since no order could have been filled at a slipped decimal point.
+    The purchases of a minute get equal stakes, which leave ``reserve`` such stakes in cash: by
+    default a single one takes a twentieth. Candles off the minute and price spikes are left out,
+    since no order could have been filled at a slipped decimal point.
     """
-    if cash <= 0 or not 0 <= fee < 1:
-        raise ValueError(f"cash must be positive and the fee a share below 1: {cash}, {fee}")
-    scored = score(without_spikes(clean_candles.select("open", "close")), strategy)
+    if min(cash, reserve) <= 0 or not 0 <= fee < 1:
+        raise ValueError(f"need positive cash and reserve, a fee below 1: {cash}, {reserve}, {fee}")
+    candles = clean_candles.where(F.col(TIME) == floor_clock(F.col(TIME), 1))
+    scored = score(without_spikes(candles.select("open", "close")), strategy)
     signals = with_signal(scored, strategy).select(*KEY, "open", "close", "signal")
-    sessions = materialize(_trade_sessions(_with_fill_prices(signals, trades, zone), fee))
-    # One row per day, so the calendar bounds this broadcast.
-    budgets = F.broadcast(materialize(_daily_budgets(sessions, cash)))
-
-    held, budget = F.col("held"), F.col("budget")
-    worth, before = F.col("worth"), F.col("worth_before")
-    # A sale hands over the units that the previous close valued.
-    units = F.when(held, worth / F.col("close")).otherwise(before / F.col("previous_close"))
-    funded = sessions.join(budgets, DAY).withColumn("units", budget * units)
-    orders = funded.where(held != F.col("was_held")).select(
+    positions = _positions(_with_fill_prices(signals, trades, zone), fee)
+    account = materialize(_account(positions, cash, fee, reserve))
+
+    stakes = account.select(DAY, F.col("minute").alias("entry"), "stake")
+    funded = (
+        positions.where("held OR was_held")
+        .join(stakes, [DAY, "entry"])
+        .withColumns({"units": F.expr("units * stake"), TIME: F.expr(_TIME_OF_MINUTE)})
+    )
+    held, units = F.col("held"), F.col("units")
+    proceeds = units * F.col("price") * (1 - fee)
+    orders = funded.where("held != was_held").select(
         *KEY,
         F.when(held, BUY).otherwise(SELL).alias("side"),
         "price",
         "price_source",
-        "units",
-        F.when(held, F.col("units")).otherwise(0.0).alias("units_held"),
-        (budget * F.when(held, -before).otherwise(worth)).alias("cash_flow"),
+        units,
+        F.when(held, units).otherwise(0.0).alias("units_held"),
+        F.when(held, -F.col("stake")).otherwise(proceeds).alias("cash_flow"),
     )
-    holdings = funded.where(held).select(
-        *KEY, "units", "close", (budget * F.col("worth")).alias("market_value")
-    )
-    return Portfolio(orders, holdings, _equity_curve(sessions, budgets))
+    holdings = funded.where(held).selectExpr(*KEY, "units", "close", "units * close market_value")
+    return Portfolio(orders, holdings, _equity_curve(funded, account))
 
 
 def _with_fill_prices(signals: DataFrame, trades: DataFrame, zone: str) -> DataFrame:
@@ -105,78 +119,88 @@ def _with_fill_prices(signals: DataFrame, trades: DataFrame, zone: str) -> DataF
     )
 
 
-def _trade_sessions(priced: DataFrame, fee: float) -> DataFrame:
-    """Per candle, whether a position is ``held``, and the ``worth`` of that day's budget of 1."""
+def _positions(priced: DataFrame, fee: float) -> DataFrame:
+    """Per candle, whether a position is ``held``, its ``entry`` minute and ``units`` per stake.
+
+    Minutes count from the day's midnight. A position that lasts gets a row at the next midnight.
+    """
+    minute = seconds_between(F.col(DAY).cast("timestamp_ntz"), F.col(TIME)) / 60
     rows = materialize(priced).withColumn(DAY, F.to_date(TIME))
-    held, was_held = F.col("held"), F.col("was_held")
-    price, close, previous = F.col("price"), F.col("close"), F.col("previous_close")
-    growth = (
-        F.when(held & was_held, close / previous)
-        .when(held, (1 - fee) * close / price)
-        .when(was_held, (1 - fee) * price / previous)
-        .otherwise(1.0)
-    )
-    return (
-        Series.of(rows.withColumn("session", F.struct(SYMBOL, DAY)), order=[TIME], key="session")
+    rows = rows.withColumns({"session": F.struct(SYMBOL, DAY), "minute": minute.cast("int")})
+    opens = F.expr("held AND NOT was_held")
+    candles = materialize(
+        Series.of(rows, order=[TIME], key="session")
         .with_windows(wanted=running_last(F.when(is_action(), F.col("signal") == BUY)))
         .with_windows(
-            ordered=lag("wanted"),
-            ordered_before=lag("wanted", 2),
-            previous_close=lag("close"),
-            next_time=lead(TIME),
+            held=lag("wanted"), was_held=lag("wanted", 2), previous=lag("close"), next=lead(TIME)
         )
-        .with_columns(
-            held=F.col("ordered").eqNullSafe(True) & F.col("next_time").isNotNull(),
-            was_held=F.col("ordered_before").eqNullSafe(True),
-        )
-        .with_windows(log_worth=running_sum(F.log(growth)))
-        .rows.select(
-            *KEY,
-            DAY,
-            price,
-            "price_source",
-            close,
-            previous,
-            held,
-            was_held,
-            F.col("next_time").isNull().alias("closing"),
-            F.exp("log_worth").alias("worth"),
-            (F.exp("log_worth") / growth).alias("worth_before"),
+        .with_columns(held=F.expr("held IS TRUE"), was_held=F.expr("was_held IS TRUE"))
+        .with_windows(
+            entry=running_last(F.when(opens, F.col("minute"))),
+            units=running_last(F.when(opens, (1 - fee) / F.col("price"))),
         )
+        .rows.drop("session", TIME, "signal", "wanted")
     )
-
-
-def _daily_budgets(sessions: DataFrame, cash: float) -> DataFrame:
-    """Each day's ``opening_cash`` and every symbol's ``budget`` from it."""
-    days = sessions.where("closing").groupBy(DAY)
-    growth = days.agg(F.count("*").alias("symbols"), F.log(F.avg("worth")).alias("log_growth"))
-    compounded = F.exp(F.col("log_total") - F.col("log_growth"))
-    return (
-        Series(growth.withColumn("account", F.col(DAY).isNotNull()), "account", (DAY,))
-        .with_windows(log_total=running_sum(F.col("log_growth")))
-        .rows.select(DAY, (cash * compounded).alias("opening_cash"), "symbols")
-        .withColumn("budget", F.col("opening_cash") / F.col("symbols"))
+    at_midnight = {
+        "minute": F.lit(MINUTES_PER_DAY),
+        "held": F.lit(False),
+        "was_held": F.lit(True),
+        "previous": F.col("close"),
+        "price": F.col("close"),
+        "price_source": F.lit("close"),
+    }
+    return candles.union(candles.where("held AND next IS NULL").withColumns(at_midnight))
+
+
+def _account(positions: DataFrame, cash: float, fee: float, reserve: float) -> DataFrame:
+    """For every minute, the ``stake`` of each purchase and the ``cash`` at its end."""
+
+    def run_day(flows: pa.Table) -> pa.Table:
+        minute, entry, purchases, proceeds = (column.to_numpy() for column in flows.columns[1:])
+        size = MINUTES_PER_DAY + 1
+        purchases, paid_back = np.bincount(minute, purchases, size), np.zeros((size, size))
+        np.add.at(paid_back, (minute, entry), proceeds)
+        minutes, stakes, balances = np.unique(minute), np.zeros(size), [1.0]
+        for now in minutes:
+            stakes[now] = balances[-1] / (reserve + purchases[now])
+            balances.append(reserve * stakes[now] + paid_back[now] @ stakes)
+        day = flows[DAY].slice(0, len(minutes))
+        columns = {DAY: day, "minute": minutes, "stake": stakes[minutes], "cash": balances[1:]}
+        return pa.table(columns)
+
+    flows = positions.groupBy(
+        DAY, "minute", F.expr("IF(was_held AND NOT held, entry, 0) AS entry")
+    ).agg(
+        F.expr("count_if(held AND NOT was_held) AS purchases"),
+        (F.expr("sum(IF(was_held AND NOT held, units * price, 0))") * (1 - fee)).alias("proceeds"),
+    )
+    layout = f"{DAY} date, minute int, stake double, cash double"
+    from_one = materialize(flows.groupBy(DAY).applyInArrow(run_day, layout))
+    # One row per day, so the calendar bounds this window and this broadcast.
+    earlier = F.sum("growth").over(Window.orderBy(DAY)) - F.col("growth")
+    days = from_one.groupBy(DAY).agg(F.log(F.max_by("cash", "minute")).alias("growth"))
+    openings = F.broadcast(days.select(DAY, (cash * F.exp(earlier)).alias("opening")))
+    return from_one.join(openings, DAY).selectExpr(
+        DAY, "minute", "stake * opening AS stake", "cash * opening AS cash"
     )
 
 
-def _equity_curve(sessions: DataFrame, budgets: DataFrame) -> DataFrame:
-    held, was_held = F.col("held").cast("int"), F.col("was_held").cast("int")
-    worth, before, budget = F.col("worth"), F.col("worth_before"), F.col("budget")
-    changes = sessions.groupBy(DAY, floor_clock(F.col(TIME), 1).alias(TIME)).agg(
-        F.sum(worth * (1 - held) - before * (1 - was_held)).alias("cash_change"),
-        F.sum(worth * held - before * was_held).alias("holdings_change"),
-        F.sum(held - was_held).alias("positions_change"),
+def _equity_curve(funded: DataFrame, account: DataFrame) -> DataFrame:
+    changes = funded.groupBy(DAY, "minute").agg(
+        F.expr("sum(units * (IF(held, close, 0) - IF(was_held, previous, 0))) AS value_change"),
+        F.expr("sum(int(held) - int(was_held)) AS count_change"),
     )
     # At most one row per minute of a day.
-    today = Window.partitionBy(DAY).orderBy(TIME)
-    cash = F.col("opening_cash") + budget * F.sum("cash_change").over(today)
-    holdings = budget * F.sum("holdings_change").over(today)
-    positions = F.sum("positions_change").over(today)
-    # The running sums leave rounding dust where they should come back to nothing.
-    curve = changes.join(budgets, DAY).select(
-        TIME,
-        F.greatest(cash, F.lit(0.0)).alias("cash"),
-        F.when(positions > 0, holdings).otherwise(0.0).alias("holdings_value"),
-        positions.alias("open_positions"),
+    today = Window.partitionBy(DAY).orderBy("minute")
+    count = F.coalesce(F.sum("count_change").over(today), F.lit(0))
+    # The running sum leaves rounding dust where it should come back to nothing.
+    value = F.when(count > 0, F.sum("value_change").over(today)).otherwise(0.0)
+    state = F.struct("cash", value.alias("holdings_value"), count.alias("open_positions"))
+    # Midnight ends one day and may begin the next, with the same account.
+    return (
+        account.join(changes, [DAY, "minute"], "left")
+        .select(F.expr(_TIME_OF_MINUTE).alias(TIME), DAY, state.alias("state"))
+        .groupBy(TIME)
+        .agg(F.max_by("state", DAY).alias("state"))
+        .selectExpr(TIME, "state.*", "state.cash + state.holdings_value AS equity")
     )
-    return curve.withColumn("equity", F.col("cash") + F.col("holdings_value"))
