@@ -1,8 +1,7 @@
 import pytest
 
-from tests.statements import statement_of
-from tests.support import assert_same_rows, column, response, run_sql
-from wickline.cli import jobs, main
+from tests.support import column, response, write_tables
+from wickline.cli import main
 
 
 def test_jobs_are_listed_with_their_purpose(capsys):
@@ -15,13 +14,12 @@ def test_a_job_writes_its_result(spark, data_root, tmp_path):
     assert "SMA_5" in spark.read.parquet(str(tmp_path / "sma")).columns
 
 
-@pytest.mark.parametrize("name", ["store_signals_daily", "restate_signals", "stream_latest_quotes"])
-def test_a_job_that_maintains_a_table_can_run_again(spark, data_root, tmp_path, name):
-    data_dir = f"{data_root}/sf0.001"
-    main(["run", name, data_dir, "--output", str(tmp_path)])
-    assert any(tmp_path.iterdir())
-    again = jobs()[name](spark, data_dir, str(tmp_path))
-    assert_same_rows(again, run_sql(data_dir, statement_of(name)))
+def test_a_job_takes_settings_and_can_run_again(spark, tmp_path):
+    data_dir, output = write_tables(tmp_path, markets=[{"stock_symbol": "A"}]), tmp_path / "polls"
+    for end in (600, 120):
+        settings = f"--output {output} --set start 0 --set end {end}"
+        main(f"run poll_requests {data_dir} {settings}".split())
+    assert column(spark.read.parquet(str(output)), "to_epoch", "to_epoch") == [0, 60]
 
 
 def test_responses_pass_through_both_services_into_a_table(spark, tmp_path, feed):
@@ -33,6 +31,7 @@ def test_responses_pass_through_both_services_into_a_table(spark, tmp_path, feed
         f"ingest --source {responses.folder} --target {topics} --recovery {tmp_path}/ingest",
         f"serve {scoring} --recovery {tmp_path}/serve",
         f"rebuild {scoring}",
+        f"compact --table {table}",
     ):
         main(command.split())
     assert column(spark.read.parquet(str(table)), "SMA_2", "local_time") == [None, 1.5, 2.5]

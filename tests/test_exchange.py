@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import INF, assert_same_rows, column, frame, response, rows_of
+from tests.support import INF, assert_same_rows, column, frame, response, rows_of, write_tables
 from wickline.operators.responses import (
     classify_responses,
     final_candles,
@@ -15,9 +15,10 @@ from wickline.operators.responses import (
     poll_requests,
     requested_candles,
 )
+from wickline.plans.ingestion import stream_poll_exchange
 from wickline.schemas import VALUES
 from wickline.sources.brokers import FolderBroker
-from wickline.sources.endpoints import HistoryReader, HttpEndpoint
+from wickline.sources.endpoints import HistoryReader, HttpEndpoint, Recording
 from wickline.sources.exchange import Exchange, record_answers
 from wickline.streaming.ingestion import IngestionService
 
@@ -41,6 +42,7 @@ def test_every_kind_of_answer_gets_a_status(spark):
         (200, {"s": "ok", "t": 1}, ("other", None, 0)),
         (200, {"s": "OK", "t": [1]}, ("other", None, 0)),
         (200, '{"s": "ok", "t": [1]', ("other", None, 0)),
+        (200, '{"s":"ok","t":[1]},"x":1', ("other", None, 0)),
         (200, "not json", ("other", None, 0)),
         (200, None, ("other", None, 0)),
         (503, {"s": "ok", "t": [1]}, ("http_error", None, 0)),
@@ -116,6 +118,39 @@ def test_polling_feeds_the_ingestion_service(spark, recording, tmp_path):
     assert failures.collect() == [("UNKNOWN", "no_data")] * 2
 
 
+def test_a_replayed_poll_gets_the_last_answer_of_its_period_once(spark, tmp_path):
+    def seen(response_id, at, answer, lookback=120, symbol="A"):
+        return response(response_id, answer, symbol) | {"from_epoch": at - lookback, "to_epoch": at}
+
+    logged = [
+        seen(9, 1, body([0], [1])),
+        seen(2, 60, body([0], [2])),
+        seen(3, 60, body([0], [3])),
+        seen(4, 61, body([60], [4])),
+        seen(5, 119, {"s": "error", "errmsg": "slow down"}),
+        seen(6, 130, {"s": "no_data"}),
+        seen(7, 200, body([180], [7]), lookback=500),
+        seen(8, 200, body([180], [8]), symbol="UNLISTED"),
+        seen(10, 86_400, body([0], [10])),
+    ]
+    for count in (5, 9):
+        data_dir = write_tables(
+            tmp_path, markets=[{"stock_symbol": "A"}], poll_responses=logged[:count]
+        )
+        published = stream_poll_exchange(spark, data_dir, str(tmp_path / "poller"))
+    assert sorted(published.select("poll_epoch", "close").collect()) == [(60, 3), (86_400, 10)]
+    failures = spark.read.parquet(str(tmp_path / "poller" / "recovery" / "failures"))
+    assert failures.select("to_epoch", "errmsg").collect() == [(120, "slow down")]
+
+
+def test_a_task_opens_only_its_own_part_of_a_recording(spark, tmp_path):
+    logged = [response(n, body([0, 86_400], [1, 2]), f"S{n}") for n in range(700)]
+    record_answers(frame(spark, logged, "poll_responses"), str(tmp_path / "recording"))
+    assert len(list(tmp_path.glob("recording/day=*/group=*"))) > 4
+    opened = Recording(str(tmp_path / "recording")).tables(["S5"], "1", 86_400, 90_000)
+    assert [table["close"].to_pylist() for table in opened] == [[2]]
+
+
 def test_a_long_range_and_many_symbols_are_divided_among_tasks():
     symbols = json.dumps([f"S{number}" for number in range(450)])
     reader = HistoryReader({"endpoint": "folder", "symbols": symbols, "start": 0, "end": 70_000})

@@ -58,6 +58,13 @@ def test_decoding_keeps_every_message_and_what_can_be_read_of_it(spark):
         b'{"close": 1': {},
         b'{"close": 1} and more': {},
         b'{"close": 1}}': {},
+        b'{"stock_symbol":"A","close":1},"x":1': {},
+        b'{"close": 1}, {"close": 2}': {},
+        b'{"close": 1}, {"_seal": 1}]}': {},
+        b'{"close": 1}], "x": [1': {},
+        b'{"open": "+INF", "high": "-INF", "low": "+Infinity", "close": 1}': {"close": 1.0},
+        b'{"open": +INF, "close": 1}': {},
+        b'{"stock_symbol": "\\" +INF", "close": 1e999}': {"stock_symbol": '" +INF', "close": INF},
         b'[{"close": 1}]': {},
         b"{'close': 1}": {},
         b'{"close": 1, "stock_symbol": "\xff"}': {},
@@ -135,6 +142,8 @@ def test_kafka_subscription_and_record_layout(spark):
     options = broker.read_options(["a_topic", "b_topic"])
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092"
     assert (options["subscribe"], options["startingOffsets"]) == ("a_topic,b_topic", "earliest")
+    markets = frame(spark, [{"stock_symbol": name} for name in "BAa"], "markets")
+    assert broker.read_options(market_topics(markets)) == options
 
     rows = [candle(seq, 0, float(seq)) for seq in (3, 1, 2)]
     records = rows_of(to_kafka(encode_candles(frame(spark, rows))))

@@ -96,7 +96,16 @@ def test_copies_of_one_minute_that_are_a_third_of_all_rows_are_split_evenly(spar
     sizes = rows_of(series.blocked().frame.groupBy("stock_symbol", BLOCK).count())
     assert max(block["count"] for block in sizes) < len(rows) / 12
     assert sum(block["stock_symbol"] != "HOT" for block in sizes) == 100
-    assert series.per_time(series.rows).cuts is None
+    assert series.per_time(series).cuts is None
+
+
+def test_only_hot_rows_are_stored_between_windows(spark, split_series):
+    rows = [candle(seq, seq, 1.0, "HOT" if seq % 2 else f"S{seq % 100}") for seq in range(2000)]
+    chained = Series.of(frame(spark, rows)).with_windows(a=lag("seq")).with_windows(b=lag("a"))
+    stored = spark.read.parquet(*chained.rows.inputFiles())
+    assert stored.groupBy("stock_symbol").count().collect() == [("HOT", 1000)]
+    assert physical_plan(chained.cold.rows).count("Exchange") == 1
+    assert chained.rows.where("seq - b = IF(stock_symbol = 'HOT', 4, 200)").count() == 998 + 900
 
 
 def test_many_equal_series_are_left_whole(spark, split_series):

@@ -1,3 +1,4 @@
+import shutil
 from itertools import batched
 from pathlib import Path
 
@@ -13,14 +14,17 @@ from tests.support import (
     message,
     messy_candles,
     minute,
+    physical_plan,
     pick,
     rows_of,
 )
+from wickline.operators.history import as_arrivals
 from wickline.operators.messages import decode_signals
 from wickline.schemas import KEY
 from wickline.sources.brokers import FolderBroker
 from wickline.sources.tables import SignalTable
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
+from wickline.streaming import scoring
 from wickline.streaming.change_alerts import ChangeAlerts
 from wickline.streaming.signal_service import (
     Delivery,
@@ -111,21 +115,63 @@ def test_lateness_bound_sets_candles_aside_and_bounds_the_journal(serve):
     assert service.scorer.journal.read(3).count() < 45
 
 
-def test_a_late_candle_reads_only_the_batches_since_its_day_began(serve):
+def test_a_restart_leaves_only_a_tail_and_the_journal_is_flat_under_retention(serve):
+    batches = [[candle(at, at, 9.0 + at % 7) for at in part] for part in batched(range(2500), 500)]
+    delivered, left, retained = Recorder(), [], []
+    for batch in batches:
+        scorer = serve(batch, [delivered], lateness=60).scorer
+        left.append(scorer.journal.read().count())
+        for path in scorer.superseded():
+            shutil.rmtree(path)
+        retained.append(scorer.journal.read().count())
+    # The candles of 61 minutes, and two marks at most.
+    assert max(retained) <= 63 and max(left) <= 2 * 63
+    assert_same_rows(delivered.rows, model.emitted(batches, lateness=60))
+
+
+def test_a_late_candle_reads_only_the_batches_since_just_before_its_day_began(serve):
     batches = [
         [candle(at, at, 10.0 + at % 3) for at in range(20)],
+        [candle(50, 50, 9.0)],
         [candle(at, at, 10.0 + at % 4) for at in range(100, 110, 2)],
         [candle(200, 103, 12.0)],
     ]
     delivered = Recorder()
-    for batch in batches[:2]:
+    for batch in batches[:-1]:
         journal = serve(batch, [delivered]).scorer.journal
     for first_day in Path(journal.folder.path, "batch=1").glob("*.parquet"):
         first_day.write_text("made unreadable for the test")
-    serve(batches[2], [delivered])
+    serve(batches[-1], [delivered])
     assert_same_rows(delivered.rows, model.emitted(batches))
 
 
+@pytest.mark.parametrize("named", [True, False])
+def test_a_late_candle_costs_only_its_own_symbol(spark, tmp_path, monkeypatch, named):
+    days, symbols = 10, 30
+    history = [
+        candle(symbols * at + number, 60 + 144 * at, 10.0 + at % 3, f"S{number}")
+        for at in range(10 * days)
+        for number in range(symbols)
+    ]
+    late = candle(10**6, 61 + 1440 * 7, 12.0, "S7")
+    monkeypatch.setattr(scoring, "MAX_NAMED_SYMBOLS", int(named))
+    scorer, recalled = scoring.FullHistoryScorer(spark, str(tmp_path)), []
+    scorer.load_history(frame(spark, history))
+
+    def note(rows):
+        recalled.append((rows.groupBy("stock_symbol").count().collect(), physical_plan(rows)))
+        return rows
+
+    monkeypatch.setattr(scoring, "reusable", note)
+    scored = scorer.score(as_arrivals(frame(spark, [late])), 1)
+    expected = model.emitted([[late]], history=history)
+    assert_same_rows(scored.select(*DEFAULT_STRATEGY.signal_columns), expected)
+    # Read: its last three days and a mark for each day before. Written: itself, their marks, heads.
+    [(counts, plan)] = recalled
+    assert counts == [("S7", 30 + 7)] and ("= S7" in plan) == named
+    assert scorer.journal.read(1).count() == 1 + 3 + symbols
+
+
 def test_resuming_with_other_periods_is_refused(serve):
     serve([candle(0, 0, 1.0)], [])
     with pytest.raises(StreamingQueryException, match="started with"):

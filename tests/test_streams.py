@@ -1,6 +1,7 @@
 """The smaller streaming services. Each is started anew for every batch."""
 
 import json
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from tests.support import (
     trade,
 )
 from wickline.operators.bars import ohlcv_bars
-from wickline.schemas import VALUES
+from wickline.schemas import MESSAGE_ID, VALUES
 from wickline.sources.brokers import FolderBroker
 from wickline.streaming.batches import start_batches
 from wickline.streaming.dashboard import DailySummary, LatestQuotes
@@ -64,7 +65,7 @@ def test_replay_makes_one_batch_of_each_day_in_order(spark, tmp_path):
     def note(messages, _):
         seen.append(messages.agg(F.min("msg_offset") / 86_400, F.count("*")).first())
 
-    Replay.by_day(log, "msg_time", str(tmp_path / "replay")).run(
+    Replay.by_day(log, MESSAGE_ID, "msg_time", str(tmp_path / "replay")).run(
         lambda stream, every: start_batches(stream, note, str(tmp_path / "recovery"), every)
     )
     assert seen == [(-19_730, 20), (0, 20), (2, 20), (30, 20)]
@@ -164,11 +165,27 @@ def test_a_bar_cut_by_a_batch_is_scored_once_when_it_is_finished(spark, run):
     service = run(TradeSignals, "trades", [trades[:13], [*trades[12:], trades[0]]])
     assert service.signals.read().count() == 15
     service.finish()
-    service.finish()
     shown = ("close", "SMA_5", "EMA_10", "RSI_10", "signal")
     expected = pick(model.signals(candles_of(closes)), *shown)
     stamped = [row | {"bar_start": instant(60 * number)} for number, row in enumerate(expected)]
-    assert_same_rows(service.signals.read().drop("stock_symbol"), stamped)
+    assert_same_rows(service.finish().drop("stock_symbol"), stamped)
     assert rows_of(service.late_trades.read()) == [trades[0]]
-    with pytest.raises(RuntimeError):
-        service.start(frame(spark, [], "trades"))
+
+
+def test_a_finished_feed_can_go_on_and_needs_nothing_superseded(spark, tmp_path, feed):
+    source = feed("trades")
+    for number in range(4):
+        source.add([trade(number, 30 * number, number + 1.0)])
+        service = TradeSignals(spark, str(tmp_path / "service"))
+        service.start(source.stream).awaitTermination()
+        assert column(service.finish(), "close", "bar_start")[number // 2 :] == [number + 1.0]
+        for path in service.superseded():
+            shutil.rmtree(path)
+    assert len(list(tmp_path.glob("service/journal/*/*/batch=*"))) == 1
+
+
+def test_a_batch_of_trades_rewrites_its_own_hour_and_keeps_no_state(tmp_path, run):
+    service = run(TradeBars, "trades", [[trade(1, 3600, 1.0)], [trade(2, 7200, 2.0)]])
+    hours = [path.name for path in sorted(tmp_path.glob("service/bars/version=*/hour=*"))]
+    assert hours[0] not in hours[1:] and service.table.read().count() == 2
+    assert not (tmp_path / "service" / "progress" / "state").exists()

@@ -20,14 +20,13 @@ from tests.support import (
     rows_of,
 )
 from wickline.operators.messages import received_candles
-from wickline.operators.signals import affected_signals, merge_signals
 from wickline.operators.storage import to_storage
 from wickline.schemas import CANDLE_SCHEMA, KEY
-from wickline.sources.archive import SignalArchive
+from wickline.sources.archive import RestatedSignals, SignalArchive
 from wickline.sources.database import SignalDatabase, private_database_url
-from wickline.sources.tables import BatchLog, SignalTable, UpsertTable
+from wickline.sources.tables import BatchLog, SignalTable, UpsertTable, by_day
 from wickline.strategy import DEFAULT_STRATEGY
-from wickline.workspace import materialize, scratch_scope, shared_folder
+from wickline.workspace import Folder, materialize, scratch_scope, shared_folder
 
 
 def signal_rows(spark, candles):
@@ -80,7 +79,7 @@ def test_a_range_reads_only_its_own_days(spark, tmp_path):
 
 def test_upsert_rewrites_only_the_changed_days_and_leaves_readers_alone(spark, tmp_path):
     def open_table():
-        return UpsertTable(spark, str(tmp_path), CANDLE_SCHEMA, KEY, F.to_date("local_time"))
+        return UpsertTable(spark, str(tmp_path), CANDLE_SCHEMA, KEY, by_day())
 
     def candles(*rows):
         return frame(spark, rows).drop("seq")
@@ -151,27 +150,79 @@ def test_a_failed_database_write_raises(spark):
         SignalDatabase(spark, url).append(signal_rows(spark, [candle(0, 0, 1.0)]))
 
 
-def test_incremental_runs_send_every_key_once(spark, tmp_path):
+def test_a_database_takes_a_batch_once_and_whole_or_not_at_all(spark):
+    database = SignalDatabase(spark, private_database_url(spark))
+    database.create()
+    with database._transaction() as connection:
+        connection.createStatement().execute('ALTER TABLE stock_data ADD CHECK ("close" < 50)')
+    twins = [candle(0, 0, 1.0, "nan"), candle(1, 0, 1.0, "NaN")]
+    for _ in range(2):
+        database.append_once(signal_rows(spark, twins), "first")
+    with pytest.raises(Py4JJavaError):
+        database.append_once(signal_rows(spark, [candle(n, n, 1.0 * n) for n in range(60)]), "next")
+    database.append_once(signal_rows(spark, [*twins, candle(2, 1, 2.0)]), "next", only_missing=True)
+    assert column(database.read(), "close", "close") == [1.0, 1.0, 2.0]
+
+
+def test_incremental_runs_send_every_key_once_through_a_failure(spark, tmp_path, monkeypatch):
     rows = messy_candles(300, seed=3)
     stored, first, second = rows[:100], rows[100:200], rows[200:]
     archive = SignalArchive(spark, str(tmp_path))
-    sent = frame(spark, pick(model.signals(stored), *KEY), "sent_keys")
-    archive.start_from(frame(spark, stored), sent)
-    for label, new in (("first", first), ("first", first), ("second", second)):
-        archive.run(label, received(spark, new))
-    assert_same_rows(archive.signals.read(), model.emitted([first, second], history=stored))
+    archive.note_sent(frame(spark, pick(model.signals(stored), *KEY), "sent_keys"))
+    assert rows_of(archive.run(frame(spark, stored))) == []
+    monkeypatch.setattr(archive.sent_keys, "append", None)
+    with pytest.raises(TypeError):
+        archive.run(received(spark, first))
+
+    archive = SignalArchive(spark, str(tmp_path))
+    returned = archive.run(archive.unseen(received(spark, first + second)))
+    assert_same_rows(returned, model.emitted([first, second], history=stored))
+    assert_same_rows(archive.signals.read(), returned)
     assert archive.candles.read().count() == len(rows)
-    assert rows_of(archive.run("idle", received(spark, []))) == []
+    assert rows_of(archive.run(received(spark, []))) == []
 
 
 def test_restating_corrects_later_rows_and_can_be_repeated(spark, tmp_path, either_plan):
     rows = messy_candles(300, seed=4, minutes_apart=1)
     stored, new = rows[:220], rows[220:]
-    schema = f"{DEFAULT_STRATEGY.signal_schema}, old_signal string"
-    table = UpsertTable(spark, str(tmp_path), schema, KEY, F.to_date("local_time"))
-    table.upsert(signal_rows(spark, stored).withColumn("old_signal", F.col("signal")))
+    restated = RestatedSignals(spark, str(tmp_path))
+    restated.run(frame(spark, stored))
     old = {model.key_of(row): row["signal"] for row in model.signals(stored)}
     expected = [row | {"old_signal": old.get(model.key_of(row))} for row in model.signals(rows)]
     for _ in range(2):
-        table.upsert(affected_signals(frame(spark, stored), received(spark, new)), merge_signals)
-        assert_same_rows(table.read(), expected)
+        restated.run(restated.unseen(received(spark, new)))
+        assert_same_rows(restated.table.read(), expected)
+
+
+def test_a_rebuild_rewrites_only_changed_days_and_keeps_other_symbols(spark, tmp_path):
+    table = SignalTable(spark, str(tmp_path))
+    same, other = candle(0, 0, 1.0), candle(1, 90, 2.0, "B")
+    table.store(signal_rows(spark, [same, other, candle(2, 90, 3.0), candle(3, 90, 4.0, "nan")]))
+    first_day = sorted(tmp_path.glob("day=2024-01-01/*"))
+    table.rebuild(signal_rows(spark, [same, candle(2, 90, 5.0), candle(3, 90, 6.0, "nan")]))
+    assert column(spark.read.parquet(str(tmp_path)), "close", "close") == [1.0, 2.0, 5.0, 6.0]
+    assert sorted(tmp_path.glob("day=2024-01-01/*")) == first_day
+
+
+def test_compaction_orders_days_survives_an_interruption_and_skips_compact_days(
+    spark, tmp_path, monkeypatch
+):
+    table, move_to = SignalTable(spark, str(tmp_path)), Folder.move_to
+    for first in (1, 0):
+        table.store(signal_rows(spark, [candle(at, at, 1.0 * at) for at in range(first, 70, 2)]))
+
+    def fail_on_second_day(source, target):
+        if target.path.endswith("day=2024-01-02"):
+            raise OSError("interrupted")
+        move_to(source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
+        patch.setattr(Folder, "move_to", fail_on_second_day)
+        table.compact(rows_per_file=25)
+    assert column(table.read(), "close", "close") == list(range(70))
+    assert table.compact(rows_per_file=25) == []
+    assert [len(list(day.glob("part-*"))) for day in sorted(tmp_path.glob("day=*"))] == [3, 1]
+
+    table.store(signal_rows(spark, [candle(0, 60.5, 60.5), candle(1, 61, 61.0)]))
+    assert table.compact(rows_per_file=25) == [date(2024, 1, 2)]
+    assert column(table.read_positions(), "position", "close") == [*range(1, 61), *range(1, 12)]

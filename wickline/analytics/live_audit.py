@@ -24,7 +24,7 @@ from wickline.functions.rules import has_key, trading_signal
 from wickline.operators.indicators import past_close, rsi_of_past_closes, sma_of_past_closes
 from wickline.operators.series import Series, lag, running_count
 from wickline.operators.signals import candle_signals
-from wickline.operators.skew import reusable
+from wickline.operators.skew import lookup_join, reusable
 from wickline.schemas import CANDLE_COLUMNS, KEY, KEY_SCHEMA, SEQ, SYMBOL, TIME
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.workspace import materialize
@@ -127,10 +127,11 @@ def _across_stretches(summaries: DataFrame, size: int, strategy: Strategy) -> Da
     last_periods = arrivals.groupBy(SYMBOL).agg(F.max("period").alias("last_period"))
     next_change = F.lead("period").over(Window.partitionBy(SYMBOL, "stretch").orderBy("period"))
     # A stretch enters each later period as its last arrival left it.
+    left_as = arrivals.groupBy(SYMBOL, "stretch", "period").agg(
+        F.max_by("whole", "turn").alias("whole"), F.max("turn").alias("turn")
+    )
     standing = (
-        arrivals.groupBy(SYMBOL, "stretch", "period")
-        .agg(F.max_by("whole", "turn").alias("whole"), F.max("turn").alias("turn"))
-        .join(last_periods, SYMBOL)
+        lookup_join(reusable(left_as), last_periods, [SYMBOL], "inner")
         .withColumn("until", F.coalesce(next_change, "last_period"))
         .where(F.col("until") > F.col("period"))
         .withColumn("period", F.explode(F.sequence(F.col("period") + 1, "until")))

@@ -150,21 +150,24 @@ def daily_behaviour(
 
 
 def market_regimes(
-    days: DataFrame, model_path: str, regimes: int = 4, starts: int = 6
+    days: DataFrame, model_path: str, regimes: int = 4, starts: int = 6, max_passes: int = 500
 ) -> DataFrame:
     """Add each ``daily_behaviour`` row's cluster as ``regime``, and save the cluster centres.
 
-    K-means can settle in a poor optimum, so the best of several ``starts`` is kept.
+    K-means can settle in a poor optimum, so the best of several ``starts`` is kept. It is an
+    error if that has not converged within ``max_passes``.
     """
     points = materialize(days).select("*", _vector(REGIME_AXES))
     if points.isEmpty():
         return points.select(*days.columns, F.lit(0).alias("regime"))
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(k=regimes, seed=seed, maxIter=100, tol=3e-4, predictionCol="regime")
+        means = KMeans(k=regimes, seed=seed, maxIter=max_passes, tol=3e-4, predictionCol="regime")
         return means.fit(points)
 
     best = min(_side_by_side(days, fit, range(starts)), key=lambda m: m.summary.trainingCost)
+    if best.summary.numIter >= max_passes:
+        raise RuntimeError(f"k-means did not converge in {max_passes} passes")
     best.save(model_path)
     return best.transform(points).drop("features")
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import floor_clock, minutes, seconds_between
+from wickline.functions.clock import EXCHANGE_ZONE, floor_clock, minutes, seconds_between
 from wickline.functions.rules import has_key
+from wickline.operators.bars import wall_clock_bars
 from wickline.operators.responses import NO_DATA, OK, STATUSES, classify_responses
 from wickline.operators.series import Series, lag, running_max
 from wickline.operators.skew import reusable
@@ -17,6 +18,8 @@ from wickline.strategy import DEFAULT_STRATEGY, Strategy
 # A close is a spike if it is off by more than this factor from the median of this many before it.
 SPIKE_FACTOR = 1.25
 SPIKE_ROWS = 11
+# The share by which trades may add up to more than a candle's volume, for rounding.
+VOLUME_TOLERANCE = 1e-9
 
 
 def price_spikes(
@@ -66,6 +69,27 @@ def candle_gaps(candles: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_with_trades(
+    clean_candles: DataFrame, trades: DataFrame, zone: str = EXCHANGE_ZONE
+) -> DataFrame:
+    """Each symbol's traded minutes, with the ``finding`` on whether its candle covers the trades.
+
+    That is "no_candle", "outside_range" for a price beyond the candle's low or high, "short_volume"
+    if more was traded than it shows, or else "consistent": the feed itself may lack trades.
+    """
+    renamed = (f"{name} AS trade_{name}" for name in ("low", "high", "volume"))
+    traded = wall_clock_bars(trades, 1, zone).selectExpr(*KEY, "trade_count", *renamed)
+    volume = F.col("volume")
+    finding = (
+        F.when(volume.isNull(), "no_candle")
+        .when(F.expr("trade_low < low OR trade_high > high"), "outside_range")
+        .when(F.col("trade_volume") - volume > VOLUME_TOLERANCE * volume, "short_volume")
+        .otherwise("consistent")
+    )
+    candles = clean_candles.select(*KEY, "low", "high", "volume").hint("merge")
+    return traded.join(candles, list(KEY), "left").withColumn("finding", finding)
+
+
 def candle_revisions(candles: DataFrame) -> DataFrame:
     """The minutes that arrived more than once, with the number of different versions."""
     versions = (

@@ -7,24 +7,25 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.clock import EXCHANGE_ZONE
 from wickline.functions.topics import SIGNAL_TOPIC, TOPIC_SUFFIX
-from wickline.operators.responses import RESOLUTION
+from wickline.operators.responses import LOOKBACK_SECONDS, POLL_SECONDS, RESOLUTION
 from wickline.plans import delivery, history, ingestion, reports, research, signals, streams
-from wickline.schemas import RESPONSE_SCHEMA
+from wickline.schemas import DAY, RESPONSE_SCHEMA
 from wickline.session import build_session
 from wickline.sources.brokers import open_broker
 from wickline.sources.database import DEFAULT_TABLE, SignalDatabase
 from wickline.sources.endpoints import is_live
 from wickline.sources.exchange import Exchange
-from wickline.sources.tables import SignalTable
+from wickline.sources.tables import ROWS_PER_FILE, DailyTable, SignalTable
 from wickline.strategy import Strategy
 from wickline.streaming.change_alerts import ChangeAlerts
-from wickline.streaming.ingestion import IngestionService
+from wickline.streaming.ingestion import IngestionService, Poller
 from wickline.streaming.signal_service import (
     SignalService,
     Sink,
@@ -33,6 +34,7 @@ from wickline.streaming.signal_service import (
     to_table,
     to_topic,
 )
+from wickline.workspace import Folder
 
 # The markets followed when none are named.
 DEFAULT_SYMBOLS = ("BTCIRT", "USDTIRT", "ETHIRT", "ETCIRT", "SHIBIRT")
@@ -62,12 +64,18 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = jobs()[options.job]
+    parameters, settings = inspect.signature(job).parameters, {}
+    for name, text in options.set:
+        if name not in parameters:
+            raise SystemExit(f"{options.job} has no setting {name}")
+        read = {int: int, datetime: datetime.fromisoformat}.get(type(parameters[name].default), str)
+        settings[name] = read(text)
     if options.output is None:
-        job(spark, options.data_dir).show(truncate=False)
-    elif "output" in inspect.signature(job).parameters:
-        job(spark, options.data_dir, options.output)
+        job(spark, options.data_dir, **settings).show(truncate=False)
+    elif "output" in parameters:
+        job(spark, options.data_dir, options.output, **settings)
     else:
-        job(spark, options.data_dir).write.parquet(options.output)
+        Folder(spark, options.output).publish(job(spark, options.data_dir, **settings))
 
 
 def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,6 +93,21 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     service.start(responses, options.every).awaitTermination()
 
 
+def _poll(spark: SparkSession, options: argparse.Namespace) -> None:
+    exchange = Exchange(spark, options.endpoint, options.symbols, options.resolution)
+    poller = Poller(spark, options.recovery, open_broker(spark, options.target), options.zone)
+    if is_live(options.endpoint):
+        poller.follow(exchange, options.period, options.lookback).awaitTermination()
+    else:
+        poller.replay(exchange, options.period, options.lookback)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    # The columns depend on the periods that the table was written with.
+    schema = spark.read.parquet(options.table).drop(DAY).schema.toDDL()
+    DailyTable(spark, options.table, schema).compact(options.rows_per_file)
+
+
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     strategy = _strategy(options)
     sinks = _sinks(spark, options, strategy)
@@ -141,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     add("job", choices=jobs(), metavar="job")
     add("data_dir")
     add("--output", help="the folder for its tables or its result; without it, show some rows")
+    add("--set", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
 
     add = command("fetch", _fetch, "download a range of candle history", _market_options)
     add("--endpoint", required=True, help="the exchange's history address, or a recording")
@@ -153,6 +177,14 @@ def _parser() -> argparse.ArgumentParser:
     add("--source", required=True, help="the exchange's history address, or a folder of responses")
     add("--target", required=True, help=_BROKER_HELP)
 
+    about = "poll every symbol once per period, and publish each answer's newest candle"
+    add = command("poll", _poll, about, _market_options)
+    add("--endpoint", required=True, help="the exchange's history address, or recorded polls")
+    add("--period", type=int, default=POLL_SECONDS, help="seconds between polls")
+    add("--lookback", type=int, default=LOOKBACK_SECONDS, help="seconds that a poll asks for")
+    add("--target", required=True, help=_BROKER_HELP)
+    add("--recovery", required=True, help="the folder that the poller resumes from")
+
     about = "turn candle topics into signals as they arrive"
     add = command("serve", _serve, about, _signal_options, _stream_options)
     add("--lateness", type=int, help="set aside candles more than this many minutes late")
@@ -160,6 +192,11 @@ def _parser() -> argparse.ArgumentParser:
     add("--history", help="a Parquet table of candles that count as delivered")
 
     command("rebuild", _rebuild, "score the whole backlog of the topics at once", _signal_options)
+
+    about = "merge the appended pieces of each day of a signal table, while nothing writes to it"
+    add = command("compact", _compact, about)
+    add("--table", required=True, help="the folder of the signal table")
+    add("--rows-per-file", type=int, default=ROWS_PER_FILE)
     return parser
 
 

@@ -17,6 +17,7 @@ MINUTES_PER_DAY = 24 * 60
 
 _MICROS_PER_SECOND = 1_000_000
 _MICROS_PER_MINUTE = 60 * _MICROS_PER_SECOND
+_MICROS_PER_HOUR = 60 * _MICROS_PER_MINUTE
 _UNIX_EPOCH = datetime(1970, 1, 1)
 # Epoch seconds that lie within the years 1 to 9999 in every zone.
 _FIRST_EPOCH, _LAST_EPOCH = -62_135_510_400, 253_402_214_399
@@ -78,6 +79,11 @@ def floor_instant(instant: Column | str, length: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(length * _MICROS_PER_MINUTE)))
 
 
+def hour_number(time: Column) -> Column:
+    """A wall-clock time as whole hours since the clocks showed 1970-01-01 00:00."""
+    return F.call_function("div", clock_micros(floor_clock(time, 60)), F.lit(_MICROS_PER_HOUR))
+
+
 def utc_day(instant: Column | str) -> Column:
     return wall_clock(instant, "UTC").cast("date")
 

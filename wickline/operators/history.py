@@ -63,11 +63,11 @@ def last_per_key(rows: DataFrame, key: Sequence[str] = KEY) -> DataFrame:
 def last_per_time(series: Series) -> Series:
     """``last_per_key`` for candles on their way to further windows."""
     if series.cuts is not None:
-        return series.per_time(last_per_key(series.rows))
+        return series.per_time(series.transform(last_per_key))
     # No symbol is hot, so the shuffle and the sort of those windows serve this step too.
-    flagged = series.with_windows(_next_time=lead(TIME)).rows
+    flagged = series.with_windows(_next_time=lead(TIME))
     last = flagged.where(~F.col("_next_time").eqNullSafe(F.col(TIME)))
-    return series.per_time(last.drop("_next_time"))
+    return series.per_time(last.transform(lambda rows: rows.drop("_next_time")))
 
 
 def distinct_keys(rows: DataFrame) -> DataFrame:
@@ -86,15 +86,17 @@ def unsent_rows(rows: DataFrame, sent_keys: DataFrame) -> DataFrame:
 def merge_candles(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Let ``changes`` replace or add to ``stored``; both have one candle per key.
 
-    ``outcome`` says whether a row was inserted, replaced or kept.
+    ``outcome`` says whether a row of the starting table was kept or replaced, or whether it was
+    inserted since. ``stored`` may have that column from earlier merges.
     """
-    joined = stored.select(*KEY, F.struct(*VALUES).alias("old")).join(
+    so_far = F.col("outcome") if "outcome" in stored.columns else F.lit("kept")
+    joined = stored.select(*KEY, F.struct(*VALUES).alias("old"), so_far.alias("so_far")).join(
         changes.select(*KEY, F.struct(*VALUES).alias("new")), list(KEY), "full"
     )
     outcome = (
-        F.when(F.col("new").isNull(), "kept")
-        .when(F.col("old").isNull(), "inserted")
-        .otherwise("replaced")
+        F.when(F.col("new").isNull(), F.col("so_far"))
+        .when(F.col("so_far") != "inserted", "replaced")
+        .otherwise("inserted")
     )
     merged = joined.select(*KEY, F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
     return merged.select(*KEY, "row.*", "outcome")

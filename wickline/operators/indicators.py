@@ -65,6 +65,13 @@ def with_signal(indicators: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) ->
 def score(
     series: Series, *strategies: Strategy, **windows: Shift | Running | Recurrence
 ) -> DataFrame:
+    """The rows of ``scored_series``."""
+    return scored_series(series, *strategies, **windows).rows
+
+
+def scored_series(
+    series: Series, *strategies: Strategy, **windows: Shift | Running | Recurrence
+) -> Series:
     """Add the indicators of all ``strategies``, and any further ``windows``, in one pass.
 
     The working columns ``past_close(n)`` and ``EMA_STATE`` stay, since they are what it takes to
@@ -83,9 +90,10 @@ def score(
     past = _past_closes(max(each.lookback for each in strategies))
     # Filters stop at the averages. Were the frames above them, a filter on the signal would get
     # several copies of their sums, and the generated method would be too long to be compiled.
-    rows = _with_close(series).with_windows(frames, **past, **windows).rows
-    return rows.withColumns(
-        {name: ExponentialAverages.value(F.col(EMA_STATE), span) for name, span in spans.items()}
+    scored = _with_close(series).with_windows(frames, **past, **windows)
+    state = F.col(EMA_STATE)
+    return scored.with_columns(
+        **{name: ExponentialAverages.value(state, span) for name, span in spans.items()}
     )
 
 

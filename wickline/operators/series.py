@@ -1,10 +1,10 @@
 """Window functions over series of any length.
 
 ``Window.partitionBy(symbol)`` hands a symbol's whole history to one task. A ``Series`` does the
-same only while no symbol is hot. Otherwise it cuts the hot ones into blocks, runs the window on
-each block, and gives every block what it needs from the others: the few rows next to its edges
-for ``lag`` and ``lead``, and one carried value for a running aggregate or a recurrence. The result
-is the same.
+same for the symbols that are not hot, with one shuffle for any chain of windows. It takes the hot
+ones apart, cuts them into blocks, runs the window on each block, and gives every block what it
+needs from the others: the few rows next to its edges for ``lag`` and ``lead``, and one carried
+value for a running aggregate or a recurrence. The result is the same.
 """
 
 from __future__ import annotations
@@ -107,6 +107,8 @@ class Series:
     Rows that are equal in the key and all order columns must be interchangeable. For example::
 
         Series.of(candles).with_windows(previous=lag("close"), position=running_count()).rows
+
+    From the first window on, ``frame`` holds only the hot series, and ``cold`` all others.
     """
 
     frame: DataFrame
@@ -114,28 +116,30 @@ class Series:
     order: tuple[str, ...]
     cuts: Cuts | None = None
     cheap_to_read: bool = False
+    cold: Series | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str] = (TIME, SEQ), key: str = SYMBOL) -> Series:
         """Look for hot series in ``rows``, which should be cheap to read more than once."""
         return cls(rows, key, tuple(order), plan_cuts(rows, key, order), cheap_to_read=True)
 
-    def per_time(self, rows: DataFrame) -> Series:
-        """The series of ``rows``, which have at most one row for each key and time of these.
+    def per_time(self, reduced: Series) -> Series:
+        """Order ``reduced``, which has at most one row for each key and time of these, by time.
 
-        The time is the first order column. Cuts are planned without computing ``rows``, and a
+        The time is the first order column. Cuts are planned without computing ``reduced``, and a
         series that was hot only through its repeats needs none.
         """
-        time = self.order[0]
-        if self.cuts is None:
-            return Series(rows, self.key, (time,))
-        times = self.frame.where(self.cuts.hot.match()).select(self.key, time).distinct()
-        cuts = plan_cuts(times, self.key, [time], self.cuts.hot.share)
-        return Series(rows, self.key, (time,), cuts)
+        time, cuts = self.order[0], None
+        if self.cuts is not None:
+            times = self.frame.where(self.cuts.hot.match()).select(self.key, time).distinct()
+            cuts = plan_cuts(times, self.key, [time], self.cuts.hot.share)
+        cold = reduced.cold and replace(reduced.cold, order=(time,))
+        return Series(reduced.frame.drop(BLOCK), self.key, (time,), cuts, cold=cold)
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame if self.cuts is None else self.frame.drop(BLOCK)
+        own = self.frame if self.cuts is None else self.frame.drop(BLOCK)
+        return own if self.cold is None else self.cold.rows.unionByName(own)
 
     @property
     def block_columns(self) -> list[str]:
@@ -148,20 +152,26 @@ class Series:
         return Window.partitionBy(*self.block_columns).orderBy(*self.order)
 
     def where(self, condition: Column) -> Series:
-        return replace(self, frame=self.frame.where(condition))
+        return self._row_by_row(lambda frame: frame.where(condition))
 
     def select(self, *columns: Column | str) -> Series:
         """Keep the key, the order and ``columns``."""
-        return replace(self, frame=self.frame.select(self.key, *self.order, *columns))
+        return self._row_by_row(lambda frame: frame.select(self.key, *self.order, *columns))
 
     def with_columns(self, **columns: Column) -> Series:
         """Add columns that depend on their own row only."""
-        return replace(self, frame=self.frame.withColumns(columns))
+        return self._row_by_row(lambda frame: frame.withColumns(columns))
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
+        """Apply a ``change`` that treats the rows of each key on their own."""
+        changed = self._row_by_row(lambda frame: change(frame.drop(BLOCK)))
+        return replace(changed, cheap_to_read=False)
 
     def with_key_values(self, values: DataFrame) -> Series:
         """Attach ``values``, which have one row per key. Series without such a row are dropped."""
         hot = self.cuts and self.cuts.hot
-        return self._computed(salted_join(self.frame, values, [self.key], "inner", hot))
+        joined = self._computed(salted_join(self.frame, values, [self.key], "inner", hot))
+        return replace(joined, cold=self.cold and self.cold.with_key_values(values))
 
     def with_rows(self, rows: DataFrame) -> Series:
         """Add a few rows to each series. Columns that they lack are null."""
@@ -181,7 +191,11 @@ class Series:
             {name: each for name, each in columns.items() if isinstance(each, kind)}
             for kind in (Shift, Running, Recurrence)
         )
-        series = self.blocked()
+        series, cold = replace(self, cold=None), self.cold
+        if self.cuts is not None and cold is None:
+            cold = Series(self.rows.where(~self.cuts.hot.match()), self.key, self.order)
+            series = series._hot_part()
+        series = series.blocked()
         edges = series._edges(shifts, recurrences)
         frame = series._shifted(shifts, edges) if shifts else series.frame
         if aggregates:
@@ -191,7 +205,7 @@ class Series:
         for name, recurrence in recurrences.items():
             summaries = None if edges is None else edges.select(self.key, BLOCK, name)
             frame = recurrence.follow(self._computed(frame), name, summaries)
-        return self._computed(frame)
+        return replace(self._computed(frame), cold=cold and cold.with_windows(derive, **columns))
 
     def blocked(self) -> Series:
         """The same series, numbered by block and fit to be read in several passes."""
@@ -212,8 +226,12 @@ class Series:
         joined = self.frame.join(F.broadcast(other), same, "left")
         return replace(self, frame=joined.drop("_of_key", "_of_block"))
 
+    def _row_by_row(self, change: Callable[[DataFrame], DataFrame]) -> Series:
+        cold = self.cold and self.cold._row_by_row(change)
+        return replace(self, frame=change(self.frame), cold=cold)
+
     def _computed(self, frame: DataFrame) -> Series:
-        return replace(self, frame=frame, cheap_to_read=False)
+        return replace(self, frame=frame, cheap_to_read=False, cold=None)
 
     def _hot_part(self) -> Series:
         return self.where(self.cuts.hot.match())

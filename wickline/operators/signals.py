@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import without_nan
-from wickline.functions.rules import has_key
-from wickline.operators.history import append_history, distinct_keys
-from wickline.operators.indicators import candle_series, score, with_signal
+from wickline.operators.indicators import candle_series, score, scored_series, with_signal
 from wickline.operators.series import Series, lead
 from wickline.operators.skew import reusable
 from wickline.operators.validation import clean_series
-from wickline.schemas import KEY, SYMBOL, TIME, VALUES
+from wickline.schemas import KEY, TIME, VALUES
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 
 
@@ -21,7 +19,7 @@ def candle_signals(candles: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) ->
 
     All arrivals are scored first, so a repeated minute takes several places in the frames.
     """
-    return _last_arrivals(candle_series(candles), strategy)
+    return _last_arrivals(candle_series(candles), strategy).rows
 
 
 def signal_series(candles: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> Series:
@@ -42,23 +40,6 @@ def bar_signals(bars: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataF
     return with_signal(scored, strategy).select(*strategy.signal_columns)
 
 
-def unsent_signals(
-    candles: DataFrame, sent_keys: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
-) -> DataFrame:
-    """The signal rows that are still to be delivered. Sent candles keep their places in frames."""
-    return candle_signals(candles, strategy).join(distinct_keys(sent_keys), list(KEY), "left_anti")
-
-
-def affected_signals(
-    history: DataFrame, new: DataFrame, strategy: Strategy = DEFAULT_STRATEGY
-) -> DataFrame:
-    """The signal rows that ``new`` candles add or alter: each symbol's, from its earliest on."""
-    earliest = new.where(has_key()).groupBy(SYMBOL).agg(F.min(TIME).alias("_earliest"))
-    touched = candle_series(append_history(history, new)).with_key_values(earliest)
-    restated = _last_arrivals(touched, strategy, "_earliest")
-    return restated.where(F.col(TIME) >= F.col("_earliest")).drop("_earliest")
-
-
 def merge_signals(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Let ``changes`` replace or add to ``stored``, whose ``old_signal`` column is kept."""
     values = [name for name in changes.columns if name not in KEY]
@@ -68,8 +49,10 @@ def merge_signals(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return joined.withColumn("row", F.coalesce("new", "old")).select(*KEY, "row.*", "old_signal")
 
 
-def _last_arrivals(series: Series, strategy: Strategy, *also: str) -> DataFrame:
-    scored = score(series, strategy, _next_time=lead(TIME))
-    last = scored.where(~F.col("_next_time").eqNullSafe(F.col(TIME)))
-    cleaned = last.withColumns({name: without_nan(name) for name in VALUES})
-    return with_signal(cleaned, strategy).select(*strategy.signal_columns, *also)
+def _last_arrivals(series: Series, strategy: Strategy) -> Series:
+    def signal_rows(scored: DataFrame) -> DataFrame:
+        last = scored.where(~F.col("_next_time").eqNullSafe(F.col(TIME)))
+        cleaned = last.withColumns({name: without_nan(name) for name in VALUES})
+        return with_signal(cleaned, strategy).select(*strategy.signal_columns)
+
+    return scored_series(series, strategy, _next_time=lead(TIME)).transform(signal_rows)

@@ -1,9 +1,9 @@
 """Ready-made jobs over a folder of Parquet tables.
 
 Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes
-takes the folder ``output`` as well, by default a new one under ``spark.checkpoint.dir``. Nothing is
-overwritten there. Run again on the same tables, a job that maintains a table or a stream completes
-what it began, and one that writes a report or a model fails if that exists.
+takes the folder ``output`` as well, by default a new one under ``spark.checkpoint.dir``. It can be
+run there again at any time. One that maintains a table or a stream then completes what it began and
+takes in what its input has gained. One that writes a report or a model makes a new edition of it.
 
 Beside each module, ``<module>_sql`` states the same results in DuckDB SQL for the tests.
 """

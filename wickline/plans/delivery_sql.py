@@ -4,7 +4,6 @@ from wickline.plans.delivery import SIGNAL_RANGE
 from wickline.plans.shared_sql import (
     DECODED,
     HISTORY_AND_MESSAGES,
-    INDICATOR_COLUMNS,
     IS_SUBSCRIBED,
     KEY,
     NEWEST_CANDLES,
@@ -13,14 +12,12 @@ from wickline.plans.shared_sql import (
     TOPIC,
     VALUES,
     finite,
+    in_database,
     signals,
+    stored,
 )
 
-STORAGE_PROJECTION = f"""
-    SELECT CASE WHEN lower(stock_symbol) <> 'nan' THEN stock_symbol END AS stock_symbol,
-        NULL::VARCHAR AS topic, signal, local_time, open, close, high, low,
-        try_cast(trunc(volume) AS BIGINT) AS volume, {INDICATOR_COLUMNS}
-    FROM ({SIGNAL_ROWS})"""
+STORAGE_PROJECTION = stored(SIGNAL_ROWS)
 
 STORE_SIGNALS_DAILY = f"SELECT *, local_time::DATE AS day FROM ({STORAGE_PROJECTION})"
 
@@ -28,8 +25,7 @@ READ_SIGNAL_RANGE = f"""
     SELECT * FROM ({STORAGE_PROJECTION})
     WHERE local_time >= '{SIGNAL_RANGE[0]}' AND local_time < '{SIGNAL_RANGE[1]}'"""
 
-STORE_SIGNALS_DATABASE = f"""
-    SELECT * REPLACE ({finite("open, close, high, low")}) FROM ({STORAGE_PROJECTION})"""
+STORE_SIGNALS_DATABASE = in_database(SIGNAL_ROWS)
 
 # All of a published signal but the JSON text itself, whose spelling is free.
 PUBLISHED_SIGNAL_FIELDS = f"""

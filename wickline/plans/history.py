@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from wickline.operators import bars, history, storage, validation
 from wickline.operators.messages import received_candles
 from wickline.operators.responses import classify_responses, final_candles
-from wickline.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, KEY, SEQ, TIME
+from wickline.schemas import CANDLE_COLUMNS, CANDLE_SCHEMA, KEY, SEQ
 from wickline.sources.datasets import read_table
-from wickline.sources.tables import UpsertTable
+from wickline.sources.tables import UpsertTable, by_day
 from wickline.workspace import output_folder
 
 BAR_MINUTES = (5, 15, 60, 1440)
@@ -50,14 +50,13 @@ def validate_candles(spark: SparkSession, data_dir: str, output: str | None = No
     judged = validation.validate_candles(read_table(spark, data_dir, "candles"))
     verdict = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantine")
     folder = output_folder(spark, output, "validated-candles")
-    judged.withColumn("verdict", verdict).write.partitionBy("verdict").parquet(folder.path)
-    return spark.read.schema(judged.schema).parquet(folder.path).select(*judged.columns)
+    return folder.publish(judged.withColumn("verdict", verdict), ["verdict"]).drop("verdict")
 
 
 def upsert_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store one candle per symbol and time, merge the logged messages in, and read it back."""
     path = output_folder(spark, output, "candle-table").path
-    table = UpsertTable(spark, path, f"{CANDLE_SCHEMA}, outcome string", KEY, F.to_date(TIME))
+    table = UpsertTable(spark, path, f"{CANDLE_SCHEMA}, outcome string", KEY, by_day())
     starting = history.last_per_key(read_table(spark, data_dir, "candles"))
     table.create(starting.select(*CANDLE_COLUMNS, F.lit("kept").alias("outcome")))
     new = received_candles(read_table(spark, data_dir, "candle_messages"))
@@ -72,8 +71,8 @@ def backfill_missed_minutes(
     folder = output_folder(spark, output, "backfill")
     candles = read_table(spark, data_dir, "candles")
     offered = final_candles(classify_responses(read_table(spark, data_dir, "poll_responses")))
-    recovered = (folder / "recovered").store(history.missed_candles(candles, offered))
-    (folder / "candles").store(history.insert_candles(candles, recovered))
+    recovered = (folder / "recovered").publish(history.missed_candles(candles, offered))
+    (folder / "candles").publish(history.insert_candles(candles, recovered))
     return recovered
 
 

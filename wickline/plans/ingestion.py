@@ -2,49 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators import messages, responses
-from wickline.schemas import CANDLE_COLUMNS, MESSAGE_ID, SEQ, SYMBOL
+from wickline.schemas import CANDLE_COLUMNS, HISTORY_SCHEMA, MESSAGE_ID, SEQ, SYMBOL
 from wickline.sources.brokers import FolderBroker
-from wickline.sources.datasets import read_table
-from wickline.sources.exchange import Exchange, record_answers
-from wickline.streaming.ingestion import IngestionService
+from wickline.sources.datasets import IDENTITIES, read_table
+from wickline.sources.endpoints import SYMBOL_BITS
+from wickline.sources.exchange import Exchange, record_answers, record_polls
+from wickline.streaming.batches import work_off
+from wickline.streaming.ingestion import IngestionService, Poller
 from wickline.streaming.replay import Replay
-from wickline.workspace import Folder, output_folder
+from wickline.workspace import output_folder, scratch_folder
 
-# In epoch seconds: the day to poll (21 September 2022), and the history to fetch (4 to 23).
+# Defaults in epoch seconds: the day to poll (21 September 2022) and the history to fetch (4 to 23).
 POLLED_DAY = (1663718400, 1663804800)
 HISTORY_RANGE = (1662249600, 1663977600)
 # A recording can answer with more candles at once than an exchange does: three days' worth.
 RECORDED_CANDLES_PER_REQUEST = 4320
 
 
-def poll_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_requests(
+    spark: SparkSession, data_dir: str, start: int = POLLED_DAY[0], end: int = POLLED_DAY[1]
+) -> DataFrame:
     """The requests that poll every market each minute for a day."""
-    return responses.poll_requests(read_table(spark, data_dir, "markets"), *POLLED_DAY)
+    return responses.poll_requests(read_table(spark, data_dir, "markets"), start, end)
 
 
 def candle_history_source(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, start: int = HISTORY_RANGE[0], end: int = HISTORY_RANGE[1]
 ) -> DataFrame:
     """Every market's candle history, fetched from a recording of the exchange's answers."""
-    exchange = _recorded_exchange(data_dir, output_folder(spark, output, "candle-history"))
-    return exchange.read_history(*HISTORY_RANGE)
+    return _recorded_exchange(spark, data_dir, record_answers).read_history(start, end)
 
 
 def stream_candle_history(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: int = HISTORY_RANGE[0],
+    end: int = HISTORY_RANGE[1],
+    batches: int = 2,
 ) -> DataFrame:
-    """The same history as a stream that stops halfway and resumes from the last epoch it read."""
+    """The same history as a stream that stops between batches and resumes from its last epoch."""
     folder = output_folder(spark, output, "candle-history")
-    exchange = _recorded_exchange(data_dir, folder)
-    start, end = HISTORY_RANGE
-    for until in ((start + end) // 2, end):
-        candles = exchange.stream_history(start, until)
-        writer = candles.writeStream.option("checkpointLocation", (folder / "progress").path)
-        writer.trigger(availableNow=True).start((folder / "candles").path).awaitTermination()
-    return spark.read.schema(candles.schema).parquet((folder / "candles").path)
+    exchange, table = _recorded_exchange(spark, data_dir, record_answers), (folder / "candles").path
+
+    def start_until(epoch: int) -> StreamingQuery:
+        writer = exchange.stream_history(start, epoch).writeStream.trigger(availableNow=True)
+        return writer.start(table, checkpointLocation=(folder / "progress").path)
+
+    work_off(start_until, start, end, batches, folder)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table)
+
+
+def stream_poll_exchange(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    period: int = responses.POLL_SECONDS,
+    lookback: int = responses.LOOKBACK_SECONDS,
+) -> DataFrame:
+    """Run the poller against the logged answers on a replayed clock, and read its messages back."""
+    folder = output_folder(spark, output, "poller")
+    broker = FolderBroker(spark, (folder / "topics").path)
+    exchange = _recorded_exchange(spark, data_dir, record_polls)
+    Poller(spark, (folder / "recovery").path, broker).replay(exchange, period, lookback)
+    published = broker.read().withColumn("poll_epoch", F.shiftright("msg_offset", SYMBOL_BITS))
+    return _readable(published, "poll_epoch").drop("msg_value")
 
 
 def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +99,8 @@ def ingest_candles(spark: SparkSession, data_dir: str, output: str | None = None
     """Run the ingestion service over the logged responses, and read its messages back."""
     folder = output_folder(spark, output, "ingest-candles")
     logged = read_table(spark, data_dir, "poll_responses")
-    replay = Replay.in_order(logged, logged["response_id"], (folder / "responses").path)
+    identity, staging = IDENTITIES["poll_responses"], (folder / "responses").path
+    replay = Replay.in_order(logged, identity, F.col("response_id"), staging)
     broker = FolderBroker(spark, (folder / "topics").path)
     service = IngestionService(spark, (folder / "recovery").path, broker)
     replay.run(service.start)
@@ -90,7 +120,7 @@ def encode_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every candle on its symbol's topic, and read the messages back."""
     broker = FolderBroker(spark, output_folder(spark, output, "candle-topics").path)
-    broker.publish(encode_candles(spark, data_dir))
+    broker.publish_missing(encode_candles(spark, data_dir))
     return _readable(broker.read())
 
 
@@ -100,13 +130,15 @@ def decode_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(*MESSAGE_ID, *CANDLE_COLUMNS)
 
 
-def _recorded_exchange(data_dir: str, folder: Folder) -> Exchange:
-    spark, recording = folder.spark, (folder / "recording").path
-    record_answers(read_table(spark, data_dir, "poll_responses"), recording)
+def _recorded_exchange(
+    spark: SparkSession, data_dir: str, record: Callable[[DataFrame, str], None]
+) -> Exchange:
+    recording = (scratch_folder(spark) / "recording").path
+    record(read_table(spark, data_dir, "poll_responses"), recording)
     markets = read_table(spark, data_dir, "markets")
     return Exchange(spark, recording, markets, candles_per_request=RECORDED_CANDLES_PER_REQUEST)
 
 
-def _readable(published: DataFrame) -> DataFrame:
+def _readable(published: DataFrame, *leading: str) -> DataFrame:
     fields = messages.as_text(messages.candle_fields(published))
-    return fields.select("topic", "msg_key", "msg_value", *CANDLE_COLUMNS)
+    return fields.select(*leading, "topic", "msg_key", "msg_value", *CANDLE_COLUMNS)

@@ -48,6 +48,17 @@ LOCALIZE_TIME = f"""
 
 INGEST_CANDLES = f"SELECT {_MESSAGE_FIELDS} FROM ({NEWEST_CANDLES})"
 
+STREAM_POLL_EXCHANGE = f"""
+    SELECT poll_epoch, {_MESSAGE_FIELDS}
+    FROM ({NEWEST_CANDLES})
+    JOIN (
+        SELECT response_id, ceil(to_epoch / 60)::BIGINT * 60 AS poll_epoch
+        FROM poll_responses
+        WHERE resolution = '1' AND to_epoch - from_epoch = 120 AND stock_symbol IN (FROM markets)
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY stock_symbol, poll_epoch ORDER BY to_epoch DESC, response_id DESC)
+    ) USING (response_id)"""
+
 ROUTE_TOPIC = f"SELECT seq, stock_symbol, {TOPIC} AS topic FROM candles"
 
 # All of a published candle but the JSON text itself, whose spelling is free.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.analytics import dashboard, episodes, live_audit, market, quality, sketches
+from wickline.operators.history import append_history
 from wickline.operators.messages import decode_candles
 from wickline.operators.signals import signal_series
 from wickline.operators.validation import clean_candles, clean_series
@@ -16,7 +17,7 @@ from wickline.workspace import output_folder
 def performance_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each symbol's daily candle, return and signal counts, and read them back."""
     summary = dashboard.performance_summary(candle_signals(spark, data_dir))
-    return output_folder(spark, output, "performance").store(summary)
+    return output_folder(spark, output, "performance").publish(summary)
 
 
 def latest_signal_board(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +82,13 @@ def candle_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.candle_revisions(read_table(spark, data_dir, "candles"))
 
 
+def reconcile_candles_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traded minutes, and whether the poller missed them or caught them unfinished."""
+    new = decode_candles(read_table(spark, data_dir, "candle_messages"))
+    received = clean_candles(append_history(read_table(spark, data_dir, "candles"), new))
+    return quality.reconcile_with_trades(received, read_table(spark, data_dir, "trades"))
+
+
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the exchange answered the polls of each symbol."""
     return quality.poll_health(read_table(spark, data_dir, "poll_responses"))

@@ -7,10 +7,15 @@ from wickline.plans.shared_sql import (
     COMBINED_CANDLE,
     DAY_RETURN,
     HAS_KEY,
+    HISTORY_AND_MESSAGES,
     KEY,
+    REJECT_REASON,
     SIGNAL_ROWS,
     VALUES,
     finite,
+    last_per_key,
+    trade_bars,
+    wall_clock,
 )
 
 _SIGNAL_COUNTS = """
@@ -173,3 +178,16 @@ DELIVERY_AUDIT = f"""
     FROM (SELECT DISTINCT {KEY}, true AS known FROM candles WHERE {HAS_KEY})
     FULL JOIN (SELECT {KEY}, count(*) AS deliveries FROM sent_keys GROUP BY ALL) USING ({KEY})
     GROUP BY ALL"""
+
+_TRADED_MINUTES = trade_bars(f"date_trunc('minute', {wall_clock('trade_time')})")
+_RECEIVED = last_per_key(f"FROM ({HISTORY_AND_MESSAGES}) WHERE ({REJECT_REASON}) IS NULL")
+
+RECONCILE_CANDLES_TRADES = f"""
+    SELECT t.stock_symbol, bar_start AS local_time, trade_count, t.low AS trade_low,
+        t.high AS trade_high, t.volume AS trade_volume, c.low, c.high, c.volume,
+        CASE WHEN c.stock_symbol IS NULL THEN 'no_candle'
+             WHEN t.low < c.low OR t.high > c.high THEN 'outside_range'
+             WHEN t.volume - c.volume > 1e-9 * c.volume THEN 'short_volume'
+             ELSE 'consistent' END AS finding
+    FROM ({_TRADED_MINUTES}) t
+    LEFT JOIN ({_RECEIVED}) c ON c.stock_symbol = t.stock_symbol AND c.local_time = bar_start"""

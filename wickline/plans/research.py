@@ -13,7 +13,7 @@ from wickline.plans.signals import candle_signals, clean_signals
 from wickline.sources.datasets import read_table
 from wickline.workspace import output_folder
 
-# The direction model learns from the candles before this wall-clock time and is tried after it.
+# By default the direction model learns from before this wall-clock time and is tried after it.
 TRAINING_CUT = datetime(2022, 9, 15)
 
 
@@ -51,7 +51,7 @@ def portfolio_backtest(spark: SparkSession, data_dir: str, output: str | None =
     candles = clean_series(read_table(spark, data_dir, "candles"))
     result = portfolio.portfolio_backtest(candles, read_table(spark, data_dir, "trades"))
     folder = output_folder(spark, output, "portfolio")
-    stored = {name: (folder / name).store(rows) for name, rows in vars(result).items()}
+    stored = {name: (folder / name).publish(rows) for name, rows in vars(result).items()}
     return portfolio.Portfolio(**stored).statement()
 
 
@@ -76,12 +76,12 @@ def common_market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def direction_classifier(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, cut: datetime = TRAINING_CUT
 ) -> DataFrame:
     """Train and save a model of the next close's direction, and score the later candles."""
     labelled = models.examples(clean_series(read_table(spark, data_dir, "candles")))
-    model_path = output_folder(spark, output, "direction-model").path
-    return models.classify_direction(labelled, TRAINING_CUT, model_path)
+    with output_folder(spark, output, "direction-model").new_edition() as model:
+        return models.classify_direction(labelled, cut, model.path)
 
 
 def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +93,5 @@ def return_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Cluster symbol-days into four regimes by their signals and RSI, and save the centres."""
     days = models.daily_behaviour(clean_signals(spark, data_dir))
-    return models.market_regimes(days, output_folder(spark, output, "regime-centres").path)
+    with output_folder(spark, output, "regime-centres").new_edition() as model:
+        return models.market_regimes(days, model.path)

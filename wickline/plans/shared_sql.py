@@ -105,6 +105,19 @@ def signals(candles: str, series: str = "stock_symbol") -> str:
         FROM ({last_per_key(scored(candles, series), f"{series}, local_time")})"""
 
 
+def stored(signal_rows: str) -> str:
+    """Signal rows in the 18 columns of the stored table."""
+    return f"""
+        SELECT CASE WHEN lower(stock_symbol) <> 'nan' THEN stock_symbol END AS stock_symbol,
+            NULL::VARCHAR AS topic, signal, local_time, open, close, high, low,
+            try_cast(trunc(volume) AS BIGINT) AS volume, {INDICATOR_COLUMNS}
+        FROM ({signal_rows})"""
+
+
+def in_database(signal_rows: str) -> str:
+    return f"SELECT * REPLACE ({finite('open, close, high, low')}) FROM ({stored(signal_rows)})"
+
+
 def trade_bars(bucket: str) -> str:
     return f"""
         SELECT stock_symbol, {bucket} AS bar_start,

@@ -1,12 +1,13 @@
 """Jobs that replay a logged table through a streaming service.
 
 A service whose result depends on its batches gets one batch per UTC day of the log, and any other
-gets two. Each is stopped halfway and resumed from its recovery folder.
+gets two. Each is stopped halfway and resumed from its recovery folder. Run again with the same
+``output``, a job goes on with the rows that the log has gained.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
@@ -15,18 +16,27 @@ from pyspark.sql import functions as F
 
 from wickline.analytics.quality import compare_sinks
 from wickline.functions.clock import utc_day
-from wickline.operators.messages import decode_signals, market_topics
+from wickline.functions.rules import has_key
+from wickline.operators.messages import decode_candles, decode_signals, market_topics
 from wickline.schemas import CANDLE_COLUMNS, KEY, MESSAGE_ID, SEQ
 from wickline.sources.brokers import FolderBroker
-from wickline.sources.datasets import read_table
-from wickline.sources.tables import BatchLog, SignalTable
+from wickline.sources.database import SignalDatabase, private_database_url
+from wickline.sources.datasets import IDENTITIES, read_table, table_path
+from wickline.sources.tables import ROWS_PER_FILE, BatchLog, SignalTable
 from wickline.strategy import DEFAULT_STRATEGY
 from wickline.streaming.change_alerts import ChangeAlerts
 from wickline.streaming.dashboard import DailySummary, LatestQuotes
 from wickline.streaming.ingestion import EmitOnce, MessageValidator
 from wickline.streaming.monitoring import FeedSilences, TopicArchive, TopicProgress
 from wickline.streaming.replay import Replay
-from wickline.streaming.signal_service import Delivery, SignalService, Sink, to_table, to_topic
+from wickline.streaming.signal_service import (
+    Delivery,
+    SignalService,
+    Sink,
+    to_database,
+    to_table,
+    to_topic,
+)
 from wickline.streaming.trades import TradeBars, TradeSignals
 from wickline.workspace import Folder, output_folder
 
@@ -40,6 +50,41 @@ def stream_signals(spark: SparkSession, data_dir: str, output: str | None = None
     return _emitted(_serve(folder, data_dir, [to_topic(broker), to_table(table)]))
 
 
+def stream_signals_database(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    url: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run the signal service into a topic and a SQL table, through a failure, and read the table.
+
+    The failure comes after the database has taken a batch. ``options`` are JDBC options, such as
+    credentials. Without ``url`` the database lies in ``output`` and only this process sees it, so a
+    cluster needs the ``url`` of a database server.
+    """
+    folder = output_folder(spark, output, "database-service").create()
+    url = url or private_database_url(spark, (folder / "database").path)
+    database = SignalDatabase(spark, url, options=options)
+    broker = FolderBroker(spark, (folder / "signal_topic").path)
+    _serve_through_outage(folder, data_dir, before=[to_topic(broker), to_database(database)])
+    return database.read()
+
+
+def compact_signal_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
+    """Run the signal service, merge each day of its table in time order, and read that back."""
+    folder = output_folder(spark, output, "signal-service")
+    stream_signals(spark, data_dir, folder.path)
+    _, table = _outputs(folder)
+    table.compact(rows_per_file)
+    return table.read_positions()
+
+
 def stream_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the signal service on top of the candle history, and return what it emitted."""
     folder = output_folder(spark, output, "warm-start")
@@ -81,24 +126,10 @@ def stream_change_alerts(
 def stream_sink_recovery(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """A recovery drill: fail the service between its two writes, restart it, compare the sinks.
-
-    The failure hits the second batch with new rows, or the first if there is no second.
-    """
-    drills = output_folder(spark, output, "recovery-drill")
-    for failing_delivery in (2, 1):
-        folder = drills / f"failure-in-delivery-{failing_delivery}"
-        broker, table = _outputs(folder)
-        outage = _Outage(at=failing_delivery)
-        sinks = [to_topic(broker), outage, to_table(table)]
-        replay, stream = _subscribed_stream(folder, data_dir)
-        try:
-            replay.run(SignalService(spark, (folder / "recovery").path, sinks).start, stream)
-        except StreamingQueryException as error:
-            if outage.message not in str(error):
-                raise
-            replay.run(SignalService(spark, (folder / "recovery").path, sinks).start, stream)
-            break
+    """A recovery drill: fail the service between its two writes, restart it, compare the sinks."""
+    folder = output_folder(spark, output, "recovery-drill")
+    broker, table = _outputs(folder)
+    _serve_through_outage(folder, data_dir, before=[to_topic(broker)], after=[to_table(table)])
     return compare_sinks(decode_signals(broker.read()), table.read())
 
 
@@ -181,8 +212,7 @@ def stream_feed_silences(
 ) -> DataFrame:
     """Every time that a topic was silent for over five minutes."""
     folder = output_folder(spark, output, "feed-silences")
-    log = read_table(spark, data_dir, "candle_messages")
-    replay = Replay.in_order(log, F.unix_micros("msg_time"), (folder / "replay").path)
+    replay = _ordered_replay(folder, data_dir, "candle_messages", "msg_time")
     service = FeedSilences(spark, (folder / "service").path)
     replay.run(service.start)
     return service.silences.read()
@@ -202,18 +232,16 @@ def stream_trade_signals(
 ) -> DataFrame:
     """The signals of one-minute candles built from a stream of trades."""
     folder = output_folder(spark, output, "trade-signals")
-    trades = read_table(spark, data_dir, "trades")
-    replay = Replay.in_order(trades, F.unix_micros("trade_time"), (folder / "replay").path)
+    replay = _ordered_replay(folder, data_dir, "trades", "trade_time")
     service = TradeSignals(spark, (folder / "service").path)
     replay.run(service.start)
-    service.finish()
-    return service.signals.read()
+    return service.finish()
 
 
 class _Outage:
     """A sink that fails on its delivery number ``at``, counted from 1, and on no other."""
 
-    message = "planned failure between the topic and the table"
+    message = "planned failure before the end of a batch"
 
     def __init__(self, at: int) -> None:
         self.countdown = at
@@ -237,6 +265,32 @@ def _serve(
     return service
 
 
+def _serve_through_outage(
+    folder: Folder, data_dir: str, before: Sequence[Sink], after: Sequence[Sink] = ()
+) -> None:
+    """Fail a new service once between two groups of sinks, restart it, and run it to the end.
+
+    The failure hits the second batch with new rows, or the first if there is no second.
+    """
+    resumed = (folder / "recovery").exists()
+    outage = _Outage(at=0 if resumed else min(2, _delivery_count(folder.spark, data_dir)))
+    sinks = [*before, outage, *after]
+    try:
+        _serve(folder, data_dir, sinks)
+    except StreamingQueryException as error:
+        if outage.message not in str(error):
+            raise
+        _serve(folder, data_dir, sinks)
+
+
+def _delivery_count(spark: SparkSession, data_dir: str) -> int:
+    """How many days of the markets' topics bring a new symbol and time."""
+    topics = market_topics(read_table(spark, data_dir, "markets"))
+    log = FolderBroker(spark, table_path(data_dir, "candle_messages")).read(topics)
+    keys = decode_candles(log).where(has_key()).groupBy(*KEY).agg(F.min("msg_time").alias("first"))
+    return keys.select(utc_day("first")).distinct().count()
+
+
 def _emitted(service: SignalService) -> DataFrame:
     return service.scorer.scored_candles().where("emitted").select(*service.strategy.signal_columns)
 
@@ -260,8 +314,14 @@ def _subscribe(replay: Replay, data_dir: str) -> DataFrame:
 
 def _daily_replay(folder: Folder, data_dir: str) -> Replay:
     log = read_table(folder.spark, data_dir, "candle_messages")
-    return Replay.by_day(log, "msg_time", (folder / "replay").path)
+    return Replay.by_day(log, MESSAGE_ID, "msg_time", (folder / "replay").path)
+
+
+def _ordered_replay(folder: Folder, data_dir: str, table: str, instant: str) -> Replay:
+    log = read_table(folder.spark, data_dir, table)
+    return Replay.in_order(log, IDENTITIES[table], F.unix_micros(instant), (folder / "replay").path)
 
 
 def _shuffled_replay(folder: Folder, data_dir: str, table: str) -> Replay:
-    return Replay.shuffled(read_table(folder.spark, data_dir, table), (folder / "replay").path)
+    log = read_table(folder.spark, data_dir, table)
+    return Replay.shuffled(log, IDENTITIES[table], (folder / "replay").path)

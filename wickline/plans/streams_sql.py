@@ -17,9 +17,11 @@ from wickline.plans.shared_sql import (
     REJECT_REASON,
     SIGNAL_COLUMNS,
     VALUES,
+    in_database,
     last_per_key,
     scored,
     signals,
+    stored,
 )
 from wickline.plans.streams import LATENESS_MINUTES
 
@@ -121,3 +123,8 @@ STREAM_TRADE_BARS = MINUTE_BARS
 STREAM_TRADE_SIGNALS = f"""
     SELECT stock_symbol, bar_start, close, SMA_5, EMA_10, RSI_10, signal
     FROM ({scored(f"SELECT *, bar_start AS local_time, 0 AS seq FROM ({MINUTE_BARS})")})"""
+
+STREAM_SIGNALS_DATABASE = in_database(STREAM_SIGNALS)
+
+# All of the compacted table but the positions, whose order among equal times is free.
+COMPACTED_SIGNAL_ROWS = f"SELECT *, local_time::DATE AS day FROM ({stored(STREAM_SIGNALS)})"

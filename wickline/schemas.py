@@ -21,6 +21,7 @@ BUY, SELL, HOLD = "BUY", "SELL", "HOLD"
 KEY_SCHEMA = "stock_symbol string, local_time timestamp_ntz"
 VALUES_SCHEMA = "open double, high double, low double, close double, volume double"
 CANDLE_SCHEMA = f"{KEY_SCHEMA}, {VALUES_SCHEMA}"
+HISTORY_SCHEMA = f"stock_symbol string, epoch bigint, local_time timestamp_ntz, {VALUES_SCHEMA}"
 
 MESSAGE_ID_SCHEMA = "topic string, msg_partition int, msg_offset bigint"
 MESSAGE_SCHEMA = f"{MESSAGE_ID_SCHEMA}, msg_time timestamp, msg_key binary, msg_value binary"

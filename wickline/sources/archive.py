@@ -1,44 +1,95 @@
-"""The stored history of a signal job that runs in increments and not as a stream."""
+"""Signal jobs that run in increments and not as a stream. An increment costs its own candles."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wickline.operators.history import as_arrivals
-from wickline.operators.signals import unsent_signals
+from wickline.operators.history import as_arrivals, distinct_keys
+from wickline.operators.signals import merge_signals
 from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, CANDLE_SCHEMA, KEY, KEY_SCHEMA, SEQ
-from wickline.sources.tables import BatchLog
+from wickline.sources.tables import BatchLog, DailyTable, UpsertTable, by_day
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
+from wickline.streaming.scoring import FullHistoryScorer, RestatingScorer
+from wickline.workspace import Folder, scratch_scope
+
+
+class Increments(ABC):
+    """The table ``candles`` of all that was received, with one numbered batch per increment."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.candles = BatchLog(spark, f"{path}/candles", f"{CANDLE_SCHEMA}, {SEQ} {ARRIVAL_TYPE}")
+        self._finished = Folder(spark, path) / "finished"
 
-_START = "start"
+    def unseen(self, candles: DataFrame) -> DataFrame:
+        """The candles whose ``seq`` no increment had, for a source that gives everything again."""
+        candles = as_arrivals(candles)
+        if not self.candles.labels():
+            return candles
+        return candles.join(self.candles.read().select(SEQ).hint("merge"), SEQ, "left_anti")
 
+    @abstractmethod
+    def _process(self, candles: DataFrame, step: int) -> None:
+        """Do the work of an increment. After a failure it is called again."""
 
-class SignalArchive:
-    """Three append-only tables: the ``candles`` received, their ``signals`` and ``sent_keys``."""
+    def _take_in(self, candles: DataFrame) -> list[int]:
+        """Complete an interrupted increment, then make one of ``candles``. Returns their steps."""
+        last = max(self.candles.steps(), default=0)
+        interrupted = [last] if last and not (self._finished / str(last)).exists() else []
+        for step in [*interrupted, last + 1]:
+            self.candles.write(step, as_arrivals(candles).select(*CANDLE_COLUMNS, SEQ))
+            with scratch_scope():
+                self._process(self.candles.read(step), step)
+            (self._finished / str(step)).create()
+        return [*interrupted, last + 1]
+
+
+class SignalArchive(Increments):
+    """Gives the signal row of every symbol and time once, and keeps it in ``signals``."""
 
     def __init__(self, spark: SparkSession, path: str, strategy: Strategy = DEFAULT_STRATEGY):
-        self.strategy = strategy
-        self.candles = BatchLog(spark, f"{path}/candles", f"{CANDLE_SCHEMA}, {SEQ} {ARRIVAL_TYPE}")
+        super().__init__(spark, path)
+        self.scorer = FullHistoryScorer(spark, f"{path}/journal", strategy)
         self.signals = BatchLog(spark, f"{path}/signals", strategy.signal_schema)
-        self.sent_keys = BatchLog(spark, f"{path}/sent_keys", KEY_SCHEMA)
-
-    def start_from(self, history: DataFrame, sent_keys: DataFrame) -> None:
-        """Take over an existing history and its deliveries. Only the first call has an effect."""
-        self._receive(_START, history)
-        self.sent_keys.write(_START, sent_keys.select(*KEY))
-
-    def run(self, label: str, new_candles: DataFrame) -> DataFrame:
-        """Append candles, and return the signal rows not sent so far, which then count as sent.
-
-        Repeating a run under its ``label`` completes it and returns the same rows.
-        """
-        self._receive(label, new_candles)
-        if not self.signals.has(label):
-            unsent = unsent_signals(self.candles.read(), self.sent_keys.read(), self.strategy)
-            self.signals.write(label, unsent)
-        signals = self.signals.read(label)
-        self.sent_keys.write(label, signals.select(*KEY))
-        return signals
-
-    def _receive(self, label: str, candles: DataFrame) -> None:
-        self.candles.write(label, as_arrivals(candles).select(*CANDLE_COLUMNS, SEQ))
+        self.sent_keys = DailyTable(spark, f"{path}/sent_keys", KEY_SCHEMA)
+
+    def note_sent(self, keys: DataFrame) -> None:
+        """Take over deliveries that were made elsewhere."""
+        self.sent_keys.append_missing(keys.select(*KEY).dropna())
+
+    def run(self, new_candles: DataFrame) -> DataFrame:
+        """Append candles, and return the signal rows not sent so far, which then count as sent."""
+        return self.signals.read(*self._take_in(new_candles))
+
+    def _process(self, candles: DataFrame, step: int) -> None:
+        new = self.scorer.score(candles, step).where("emitted")
+        sent = distinct_keys(self.sent_keys.read(by_day().in_rows(new)))
+        unsent = new.join(sent, list(KEY), "left_anti")
+        self.signals.write(step, unsent.select(*self.scorer.strategy.signal_columns))
+        self.sent_keys.append(self.signals.read(step).select(*KEY))
+
+
+class RestatedSignals(Increments):
+    """Keeps ``table`` at the signal rows of all candles, through late ones and revisions.
+
+    ``old_signal`` is a row's signal after the first increment, and null for a later key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, strategy: Strategy = DEFAULT_STRATEGY):
+        super().__init__(spark, path)
+        self.scorer = RestatingScorer(spark, f"{path}/journal", strategy)
+        schema = f"{strategy.signal_schema}, old_signal string"
+        self.table = UpsertTable(spark, f"{path}/signals", schema, KEY, by_day())
+
+    def run(self, new_candles: DataFrame) -> None:
+        """Append candles, and correct each of their symbols from its earliest on."""
+        self._take_in(new_candles)
+
+    def _process(self, candles: DataFrame, step: int) -> None:
+        changes = self.scorer.restate(candles, step)
+        if step == 1:
+            self.table.create(changes.withColumn("old_signal", F.col("signal")))
+        else:
+            self.table.upsert(changes, merge_signals)

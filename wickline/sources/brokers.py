@@ -20,6 +20,7 @@ from wickline.sources.tables import BatchLog
 Topics = Sequence[str] | DataFrame | None
 
 MAX_BROADCAST_TOPICS = 1_000_000
+MAX_NAMED_TOPICS = 100_000
 _TOPIC_SALTS = 256
 
 
@@ -33,6 +34,9 @@ class Broker(Protocol):
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Send ``messages``. ``label`` names the batch, for a broker that can skip a repeat."""
 
+    def publish_missing(self, messages: DataFrame) -> None:
+        """Send ``messages``, less those that the broker can tell it has already."""
+
 
 class FolderBroker:
     """Topics kept as a Parquet log. A labelled batch is published exactly once."""
@@ -50,10 +54,26 @@ class FolderBroker:
         return _subscribed(log, topics)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
+        self._log.write(label or uuid.uuid4().hex, self._entries(messages))
+
+    def publish_missing(self, messages: DataFrame) -> None:
+        entries = self._entries(messages)
+        if self._log.labels():
+            same = ["topic", "msg_offset", "_digest"]
+            new, sent = (
+                rows.withColumn("_digest", F.unhex(F.md5("msg_value")))
+                for rows in (entries, self._log.read())
+            )
+            unsent = new.join(sent.select(*same).hint("merge"), same, "left_anti")
+            entries = unsent.select(*entries.columns)
+        self._log.write(uuid.uuid4().hex, entries)
+
+    @staticmethod
+    def _entries(messages: DataFrame) -> DataFrame:
         # Without seq there is no order to keep, and the offset only identifies the message.
         ordered = SEQ in messages.columns
         offset = F.col(SEQ) if ordered else F.shiftrightunsigned(F.xxhash64("msg_value"), 1)
-        entries = messages.select(
+        return messages.select(
             "topic",
             F.lit(0).alias("msg_partition"),
             offset.cast("bigint").alias("msg_offset"),
@@ -61,7 +81,6 @@ class FolderBroker:
             "msg_key",
             "msg_value",
         )
-        self._log.write(label or uuid.uuid4().hex, entries)
 
 
 class KafkaBroker:
@@ -86,7 +105,15 @@ class KafkaBroker:
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         to_kafka(messages).write.format("kafka").options(**self.options).save()
 
+    def publish_missing(self, messages: DataFrame) -> None:
+        self.publish(messages)
+
     def read_options(self, topics: Topics) -> dict[str, str]:
+        """A table of very many topics is subscribed to by pattern, and filtered afterwards."""
+        if isinstance(topics, DataFrame):
+            names = topics.select("topic").dropna().distinct().take(MAX_NAMED_TOPICS + 1)
+            if len(names) <= MAX_NAMED_TOPICS:
+                topics = sorted(row.topic for row in names)
         listed = isinstance(topics, Sequence)
         return {
             **({"subscribe": ",".join(topics)} if listed else {"subscribePattern": ".*"}),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickline.schemas import CANDLE_SCHEMA, KEY_SCHEMA, MESSAGE_SCHEMA, RESPONSE_SCHEMA
+from wickline.schemas import CANDLE_SCHEMA, KEY_SCHEMA, MESSAGE_ID, MESSAGE_SCHEMA, RESPONSE_SCHEMA
 
 SCHEMAS = {
     "markets": "stock_symbol string",
@@ -21,6 +21,13 @@ SCHEMAS = {
     ),
 }
 
+# The columns that tell the entries of each log apart.
+IDENTITIES = {
+    "poll_responses": ("response_id",),
+    "candle_messages": MESSAGE_ID,
+    "trades": ("trade_id",),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"

@@ -15,11 +15,15 @@ asks for one group of symbols and one range of time. Its options are:
     How many candles the endpoint gives in one answer at most.
 ``lookback``
     Poll: ask only for this many seconds before the end of each batch.
+``period``
+    Replay the polls at all multiples of this many seconds, against a recording made by
+    ``exchange.record_polls``.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import sys
 import time
 import urllib.error
@@ -31,6 +35,9 @@ from dataclasses import dataclass
 from http.client import HTTPException
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql.datasource import (
     DataSource,
@@ -47,6 +54,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SYMBOLS_PER_TASK = 200
 CANDLES_PER_REQUEST = 500
+SECONDS_PER_DAY = 86_400
+# A response's id is the epoch of its request, followed by so many bits that stand for the symbol.
+SYMBOL_BITS = 24
 
 
 class Answer(NamedTuple):
@@ -88,28 +98,53 @@ class HttpEndpoint:
 
 
 @dataclass(frozen=True)
-class RecordedEndpoint:
-    """Answers as the exchange would, from a recording of its candles."""
+class Recording:
+    """Stands in for the exchange. Its rows lie in folders ``day=<epoch day>/group=<i>of<n>``.
+
+    The ``n`` groups are equal ranges of ``symbol_hash``, so a task opens only its own files.
+    """
 
     path: str
 
     def answers(
         self, symbols: Sequence[str], resolution: str, start: int, end: int
     ) -> Iterator[Answer]:
-        from pyarrow.compute import field
-
-        asked = field(SYMBOL).isin(symbols) & (field("resolution") == resolution)
-        in_range = (field("epoch") >= start) & (field("epoch") < end)
-        candles = _parquet(self.path).to_table(filter=asked & in_range).sort_by("epoch")
-        arrays = {"epoch": "t", **ARRAYS}
-        lists = candles.group_by(SYMBOL, use_threads=False).aggregate([(n, "list") for n in arrays])
-        bodies = {
-            row[SYMBOL]: {"s": "ok", **{array: row[f"{n}_list"] for n, array in arrays.items()}}
-            for row in lists.to_pylist()
-        }
+        """Answer as the exchange would, from a recording of its candles."""
+        arrays, bodies = {"epoch": "t", **ARRAYS}, {}
+        for candles in self.tables(symbols, resolution, start, end):
+            grouped = candles.sort_by("epoch").group_by(SYMBOL, use_threads=False)
+            for row in grouped.aggregate([(name, "list") for name in arrays]).to_pylist():
+                body = bodies.setdefault(row[SYMBOL], {"s": "ok"})
+                for name, array in arrays.items():
+                    body.setdefault(array, []).extend(row[f"{name}_list"])
         for symbol in symbols:
             yield Answer(symbol, 200, json.dumps(bodies.get(symbol, {"s": "no_data"})))
 
+    def days(self) -> list[int]:
+        files, root = self._open()
+        names = (entry.base_name for entry in files.get_file_info(FileSelector(root)))
+        return [int(name.removeprefix("day=")) for name in names if name.startswith("day=")]
+
+    def tables(
+        self, symbols: Sequence[str], resolution: str, start: int, end: int
+    ) -> Iterator[pa.Table]:
+        """The rows of ``symbols`` with ``start <= epoch < end``, in the order of their days."""
+        asked = pc.field(SYMBOL).isin(symbols) & (pc.field("resolution") == resolution)
+        wanted = asked & (pc.field("epoch") >= start) & (pc.field("epoch") < end)
+        hashes, (files, root) = [symbol_hash(symbol) for symbol in symbols], self._open()
+        for day in range(start // SECONDS_PER_DAY, (end - 1) // SECONDS_PER_DAY + 1):
+            groups = FileSelector(f"{root}/day={day}", allow_not_found=True)
+            for folder in files.get_file_info(groups):
+                group, count = map(int, folder.base_name.removeprefix("group=").split("of"))
+                if any(each * count >> 32 == group for each in hashes):
+                    yield _parquet(folder.path, files).to_table(filter=wanted)
+
+    def _open(self) -> tuple[FileSystem, str]:
+        files, root = _file_system(self.path)
+        if files.get_file_info(root).type == FileType.NotFound:
+            raise FileNotFoundError(self.path)
+        return files, root
+
 
 @dataclass
 class Requests(InputPartition):
@@ -119,11 +154,17 @@ class Requests(InputPartition):
     start: int
     end: int
 
+    def listed_symbols(self) -> list[str]:
+        if not isinstance(self.symbols, str):
+            return self.symbols
+        files, path = _file_system(self.symbols)
+        return _parquet(path, files).to_table()[SYMBOL].to_pylist()
+
 
 class HistoryReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str]) -> None:
         address = options["endpoint"]
-        self.endpoint = HttpEndpoint(address) if is_live(address) else RecordedEndpoint(address)
+        self.endpoint = HttpEndpoint(address) if is_live(address) else Recording(address)
         self.resolution = options.get("resolution", RESOLUTION)
         self.candle_seconds = int(self.resolution) * 60
         page = int(options.get("candles_per_request", CANDLES_PER_REQUEST))
@@ -157,22 +198,61 @@ class HistoryReader(DataSourceReader):
         return self.requests(self.start, self.available_until())
 
     def read(self, partition: Requests) -> Iterator[tuple]:
-        symbols, start, end = partition.symbols, partition.start, partition.end
-        if isinstance(symbols, str):
-            symbols = _parquet(symbols).to_table()[SYMBOL].to_pylist()
+        symbols, start, end = partition.listed_symbols(), partition.start, partition.end
         if not symbols:
             return
         for symbol, *answer in self.endpoint.answers(symbols, self.resolution, start, end):
-            # The id rises with time, differs between symbols, and is the same in a retry.
-            response_id = (end << 24) | (zlib.crc32(symbol.encode()) & 0xFFFFFF)
-            yield (response_id, symbol, self.resolution, start, end, *answer)
+            yield (_response_id(symbol, end), symbol, self.resolution, start, end, *answer)
+
+
+class PollReplayReader(HistoryReader):
+    """Gives each poll after ``start`` and up to ``end`` the last answer recorded in its period.
+
+    A poll without one has no data, and gives no row.
+    """
+
+    def __init__(self, options: Mapping[str, str]) -> None:
+        super().__init__(options)
+        self.period = int(options["period"])
+
+    def available_until(self) -> int:
+        return self.end
+
+    def requests(self, start: int, end: int) -> list[Requests]:
+        length = -(-SECONDS_PER_DAY // self.period) * self.period
+        firsts = {
+            (day * SECONDS_PER_DAY + second - 1) // length * length
+            for day in self.endpoint.days()
+            for second in (0, SECONDS_PER_DAY - 1)
+        }
+        planned = [
+            Requests(group, max(first, start), min(first + length, end))
+            for first in sorted(firsts)
+            if start - length < first < end
+            for group in self.symbol_groups
+        ]
+        return planned or [Requests([], start, end)]
+
+    def read(self, partition: Requests) -> Iterator[tuple]:
+        symbols, start, end = partition.listed_symbols(), partition.start, partition.end
+        if not symbols:
+            return
+        answers = {}
+        for seen in self.endpoint.tables(symbols, self.resolution, start + 1, end + 1):
+            seen = seen.filter(pc.field("lookback") == self.lookback).sort_by("epoch")
+            for row in seen.to_pylist():
+                poll = -(-row["epoch"] // self.period) * self.period
+                answers[poll, row[SYMBOL]] = row["status_code"], row["body"]
+        for (poll, symbol), answer in answers.items():
+            request = (symbol, self.resolution, poll - self.lookback, poll)
+            yield (_response_id(symbol, poll), *request, *answer)
 
 
 class HistoryStreamReader(DataSourceStreamReader):
     """Its offset is the epoch up to which all symbols have been read."""
 
     def __init__(self, options: Mapping[str, str]) -> None:
-        self.reader = HistoryReader(options)
+        self.reader = (PollReplayReader if "period" in options else HistoryReader)(options)
 
     def initialOffset(self) -> dict:
         return {"epoch": self.reader.start}
@@ -206,8 +286,23 @@ def is_live(endpoint: str) -> bool:
     return endpoint.startswith(("http://", "https://"))
 
 
-def _parquet(path: str):
+def symbol_hash(symbol: str) -> int:
+    """The CRC-32 of a symbol, which Spark computes alike."""
+    return zlib.crc32(symbol.encode())
+
+
+def _response_id(symbol: str, epoch: int) -> int:
+    """The id rises with time, differs between symbols, and is the same in a retry."""
+    return epoch << SYMBOL_BITS | symbol_hash(symbol) % (1 << SYMBOL_BITS)
+
+
+def _file_system(path: str) -> tuple[FileSystem, str]:
+    address = path if urllib.parse.urlparse(path).scheme else os.path.abspath(path)
+    return FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+
+
+def _parquet(path: str, files: FileSystem):
     # Imported here because it is slow to load and only tasks need it.
     import pyarrow.dataset
 
-    return pyarrow.dataset.dataset(path.replace("s3a://", "s3://", 1), format="parquet")
+    return pyarrow.dataset.dataset(path, format="parquet", filesystem=files)

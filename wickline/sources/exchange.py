@@ -7,6 +7,7 @@ import threading
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.functions.clock import EXCHANGE_ZONE
 from wickline.operators.history import last_per_key
@@ -18,7 +19,14 @@ from wickline.operators.responses import (
     requested_candles,
 )
 from wickline.schemas import SEQ, SYMBOL, VALUES
-from wickline.sources.endpoints import CANDLES_PER_REQUEST, SYMBOLS_PER_TASK, CandleHistorySource
+from wickline.sources.endpoints import (
+    CANDLES_PER_REQUEST,
+    SECONDS_PER_DAY,
+    SYMBOL_BITS,
+    SYMBOLS_PER_TASK,
+    CandleHistorySource,
+    symbol_hash,
+)
 from wickline.workspace import new_folder
 
 # Spark accepts registering a source again, but not from two threads at once.
@@ -65,6 +73,16 @@ class Exchange:
         """A stream of raw responses: in each batch, every symbol's last ``lookback`` seconds."""
         return self._stream(0, end, lookback=lookback)
 
+    def replay_polls(self, start: int, end: int, period: int, lookback: int) -> DataFrame:
+        """``poll`` on a replayed clock: at each multiple of ``period`` in ``(start, end]``."""
+        return self._stream(start, end, period=period, lookback=lookback)
+
+    def recorded_span(self) -> tuple[int, int]:
+        """The first and the last epoch of a recording, or zeros if it is empty."""
+        rows = self.spark.read.schema("epoch bigint").parquet(self._options["endpoint"])
+        first, last = rows.agg(F.min("epoch"), F.max("epoch")).first()
+        return first or 0, last or 0
+
     def _stream(self, start: int, end: int | None, **options: int) -> DataFrame:
         if end is not None:
             options["end"] = end
@@ -77,21 +95,50 @@ class Exchange:
 def record_answers(responses: DataFrame, path: str) -> None:
     """Turn logged responses into a recording that can stand in for the exchange.
 
-    It holds the last version of every candle, sorted so that a request reads little of it.
+    It holds the last version of every candle.
     """
     key = (SYMBOL, "resolution", "epoch")
     candles = all_candles(classify_responses(responses)).select(*key, *VALUES, SEQ)
-    recording = last_per_key(candles, key).drop(SEQ).orderBy(*key)
-    recording.write.option("parquet.block.size", 8 * 2**20).parquet(path)
+    _write_recording(last_per_key(candles, key), responses, path)
+
+
+def record_polls(responses: DataFrame, path: str) -> None:
+    """Turn logged responses into a recording of the raw answers, each seen at its ``to_epoch``."""
+    answers = responses.select(
+        SYMBOL,
+        "resolution",
+        F.try_subtract("to_epoch", "from_epoch").alias("lookback"),
+        F.col("to_epoch").alias("epoch"),
+        "status_code",
+        "body",
+        F.col("response_id").alias(SEQ),
+    )
+    limit = 1 << (62 - SYMBOL_BITS)
+    in_calendar = answers.where(F.col("epoch").between(-limit, limit))
+    key = (SYMBOL, "resolution", "lookback", "epoch")
+    _write_recording(last_per_key(in_calendar, key), responses, path)
+
+
+def _write_recording(rows: DataFrame, responses: DataFrame, path: str) -> None:
+    groups = responses.agg(F.approx_count_distinct(SYMBOL)).first()[0] // SYMBOLS_PER_TASK + 1
+    folders = {
+        "day": F.floor(F.col("epoch") / SECONDS_PER_DAY),
+        "group": F.expr(f"shiftright(crc32(binary({SYMBOL})) * {groups}, 32) || 'of{groups}'"),
+    }
+    arranged = rows.drop(SEQ).withColumns(folders).hint("rebalance", *folders)
+    arranged.write.partitionBy(*folders).parquet(path)
 
 
 def _symbol_option(symbols: Sequence[str] | DataFrame) -> dict[str, str]:
-    """A table of symbols is handed to the tasks as files, so it is never collected."""
+    """A table of symbols is handed to the tasks as files, so it is never collected.
+
+    Symbols are dealt to tasks in the order of their hashes, as a recording groups them.
+    """
     if not isinstance(symbols, DataFrame):
-        return {"symbols": json.dumps(sorted(set(symbols)))}
+        return {"symbols": json.dumps(sorted(set(symbols), key=symbol_hash))}
     spark = symbols.sparkSession
     path = new_folder(spark, "symbols").path
-    listed = symbols.select(SYMBOL).dropna().distinct().orderBy(SYMBOL)
+    listed = symbols.select(SYMBOL).dropna().distinct().orderBy(F.expr(f"crc32(binary({SYMBOL}))"))
     listed.write.option("maxRecordsPerFile", SYMBOLS_PER_TASK).parquet(path)
     files = spark.read.schema(listed.schema).parquet(path).inputFiles()
     return {"symbol_files": json.dumps(sorted(files))}

@@ -1,30 +1,72 @@
 """Parquet output tables that a failed job can safely write to again.
 
-No file is ever overwritten, so a failure at any point leaves what was stored intact.
+No file is ever overwritten, so a failure at any point leaves what was stored intact. Each table
+must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import secrets
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.functions.clock import clock_literal
+from wickline.functions.clock import clock_literal, floor_clock, hour_number
 from wickline.operators.storage import stored_schema, to_storage
 from wickline.schemas import DAY, KEY, SYMBOL, TIME, VALUES
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.workspace import Folder, materialize, scratch_scope
 
+# About 500 MB of signal rows.
+ROWS_PER_FILE = 5_000_000
+
+Period = date | int
+
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+@dataclass(frozen=True)
+class Periods:
+    """How a table is divided into folders ``<name>=<period>``, by each row's ``value``."""
+
+    name: str
+    data_type: str
+    value: Column
+    parse: Callable[[str], Period]
+
+    def folder(self, period: Period) -> str:
+        return f"{self.name}={period}"
+
+    def in_folder(self, folder: Folder) -> list[Period]:
+        return [self.parse(name.split("=")[1]) for name in folder.names(f"{self.name}=")]
+
+    def in_rows(self, rows: DataFrame) -> list[Period]:
+        return [row[0] for row in rows.select(self.value).distinct().collect()]
+
+    def among(self, periods: Collection[Period]) -> Column:
+        return self.value.cast("string").isin([str(period) for period in periods])
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """Gather each period's rows for few, large files. A rebalance splits a very large one."""
+        return rows.withColumn(self.name, self.value).hint("rebalance", self.name)
+
+
+def by_day(time: Column | str = TIME) -> Periods:
+    return Periods(DAY, "date", F.to_date(time), date.fromisoformat)
+
+
+def by_hour(time: Column) -> Periods:
+    """Periods that are the ``hour_number`` of a wall-clock time."""
+    return Periods("hour", "bigint", hour_number(time), int)
+
+
 class BatchLog:
     """An append-only table with one folder ``batch=<label>`` for each write.
 
@@ -38,42 +80,101 @@ class BatchLog:
         self._written: set[int | str] = set()
 
     def has(self, label: int | str) -> bool:
-        return self._batch(label).exists()
+        return self.batch(label).exists()
 
     def labels(self) -> list[str]:
         return [name.removeprefix("batch=") for name in self.folder.names("batch=")]
 
-    def write(self, label: int | str, rows: DataFrame) -> None:
-        if self._batch(label).write_once(rows):
+    def steps(self) -> list[int]:
+        """The labels of a log whose batches are numbered, in order."""
+        return sorted(map(int, self.labels()))
+
+    def write(self, label: int | str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        if self.batch(label).write_once(rows, partition_by):
             self._written.add(label)
 
     def read(self, *labels: int | str) -> DataFrame:
         """The rows of the batches named, or else of all that are complete now."""
         if not labels and not self.folder.exists():
             return empty_table(self.spark, self.schema)
-        paths = [self._batch(label).path for label in labels] or [self.folder.path]
+        paths = [self.batch(label).path for label in labels] or [self.folder.path]
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def discard(self, label: int | str) -> None:
-        """Remove a batch if this very object wrote it. Those of earlier runs are left alone."""
-        if label in self._written:
+    def discard(self, label: int | str, part: str | None = None) -> None:
+        """Remove a batch, or its folder ``part``, if this very object wrote it.
+
+        Batches of earlier runs are left alone.
+        """
+        if label not in self._written:
+            return
+        if part is None:
             self._written.remove(label)
-            self._batch(label).remove()
+            self.batch(label).remove()
+        else:
+            (self.batch(label) / part).remove()
 
-    def _batch(self, label: int | str) -> Folder:
+    def batch(self, label: int | str) -> Folder:
         return self.folder / f"batch={label}"
 
 
-class DailyTable:
-    """An append-only table with one folder ``day=<date>`` for each date of ``local_time``."""
+class PeriodTable:
+    """Rows with a symbol and a time, in one folder per period. Each file is in time order."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, periods: Periods) -> None:
         self.spark = spark
         self.folder = Folder(spark, path).create()
         self.schema = schema
+        self.periods = periods
+
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """The rows with their period. Given ``periods``, no other folder is even listed."""
+        schema = f"{self.schema}, {self.periods.name} {self.periods.data_type}"
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        if periods is None:
+            return reader.parquet(self.folder.path)
+        folders = (self.folder / self.periods.folder(period) for period in periods)
+        paths = [folder.path for folder in folders if folder.exists()]
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def append(self, rows: DataFrame) -> None:
+        writer = self._arranged(rows).write.mode("append").partitionBy(self.periods.name)
+        # Under the usual attempt number, this write would also commit what a crashed one left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.folder.path)
+
+    @scratch_scope()
+    def append_missing(self, rows: DataFrame) -> None:
+        """Append the rows whose symbol and time are not stored yet."""
+        if self.folder.names():
+            rows = materialize(rows)
+            rows = lacking_from(self.read(self.periods.in_rows(rows)), rows, self._identity())
+        self.append(rows)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return self.periods.grouped(rows).sortWithinPartitions(self.periods.name, TIME)
+
+    def _identity(self) -> Column:
+        return F.struct(*KEY)
+
+
+class DailyTable(PeriodTable):
+    """A table with one folder ``day=<date>`` for each date of ``local_time``.
+
+    Days can be rewritten. The new ones are first committed together as the hidden folder
+    ``_incoming``, and then change places with the old ones, which are kept under ``_superseded``.
+    If that is interrupted, ``read`` takes them from where they are and the next write finishes it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        super().__init__(spark, path, schema, by_day())
+        self._incoming = self.folder / "_incoming"
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, {DAY} date").parquet(self.folder.path)
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
+        stored, rewritten = super().read(periods), self.periods.in_folder(self._incoming)
+        if not rewritten:
+            return stored
+        incoming = PeriodTable(self.spark, self._incoming.path, self.schema, self.periods)
+        return stored.where(~self.periods.among(rewritten)).union(incoming.read(periods))
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= local_time < end``, from the files of those days only."""
@@ -81,26 +182,80 @@ class DailyTable:
         days = self.read().where(F.col(DAY).between(F.to_date(first), F.to_date(last)))
         return days.where(F.col(TIME).between(first, last)).drop(DAY)
 
+    def read_positions(self) -> DataFrame:
+        """The rows with their ``position`` in the day as stored, from 1, files taken by name."""
+        self._settle()
+        rows = self.read().select("*", "_metadata.file_name", "_metadata.row_index")
+        before = F.sum("count").over(Window.partitionBy(DAY).orderBy("file_name")) - F.col("count")
+        files = rows.groupBy(DAY, "file_name").count().withColumn("before", before)
+        position = (F.col("before") + F.col("row_index") + 1).alias("position")
+        return rows.join(files, [DAY, "file_name"]).select(*rows.columns[:-2], position)
+
     def append(self, rows: DataFrame) -> None:
-        writer = _grouped_by_day(rows, F.to_date(TIME)).write.mode("append").partitionBy(DAY)
-        # Under the usual attempt number, this write would also commit what a crashed one left.
-        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.folder.path)
+        self._settle()
+        super().append(rows)
 
     def append_missing(self, rows: DataFrame) -> None:
-        """Append the rows whose symbol and time are not stored yet."""
-        if not self.folder.names(f"{DAY}="):
+        self._settle()
+        super().append_missing(rows)
+
+    @scratch_scope()
+    def replace(self, rows: DataFrame) -> None:
+        """Let ``rows`` replace those with their symbol and time. Only changed days are written."""
+        self._settle()
+        if not self.periods.in_folder(self.folder):
             self.append(rows)
             return
-        with scratch_scope():
-            rows = materialize(rows)
-            days = [day.isoformat() for day in _days_of(rows, F.to_date(TIME))]
-            stored = self.read().where(F.col(DAY).cast("string").isin(days))
-            known = stored.select(self._identity().alias("_stored")).hint("merge")
-            self.append(rows.join(known, self._identity() == F.col("_stored"), "left_anti"))
-
-    def _identity(self) -> Column:
-        return F.struct(*KEY)
+        rows = materialize(rows)
+        stored = self.read(self.periods.in_rows(rows)).select(*rows.columns)
+        changed = self.periods.in_rows(rows.exceptAll(stored))
+        if changed:
+            rows = rows.where(self.periods.among(changed))
+            others = lacking_from(rows, self.read(changed).drop(DAY), F.struct(*KEY))
+            self._incoming.write_once(self._arranged(others.unionByName(rows)), [DAY])
+            self._settle()
+
+    @scratch_scope()
+    def compact(self, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
+        """Rewrite the days that have got rows since their last compaction, and return them.
+
+        A day is then in time order, also from file to file by name. It has several files only if
+        it has more than ``rows_per_file`` rows, and those are written side by side.
+        """
+        self._settle()
+        days = self.periods.in_folder(self.folder)
+        days = [day for day in days if not self._seal(self.folder, day).exists()]
+        if not days:
+            return []
+        rows = self.read(days).withColumn("_minute", floor_clock(F.col(TIME), 1))
+        before = F.sum("count").over(Window.partitionBy(DAY).orderBy("_minute")) - F.col("count")
+        minutes = rows.groupBy(DAY, "_minute").count()
+        pieces = materialize(minutes.withColumn("_piece", F.floor(before / rows_per_file)))
+        draft = self.folder.draft()
+        (
+            rows.join(pieces.select("_minute", "_piece"), "_minute")
+            .repartitionByRange(DAY, "_piece")
+            .drop("_minute", "_piece")
+            .sortWithinPartitions(DAY, TIME)
+            .write.option("maxRecordsPerFile", rows_per_file)
+            .parquet(draft.path, partitionBy=DAY)
+        )
+        for day in self.periods.in_folder(draft):
+            self._seal(draft, day).create()
+        draft.move_to(self._incoming)
+        self._settle()
+        return days
+
+    def _seal(self, table: Folder, day: date) -> Folder:
+        """The sign of a compacted day. It names the number of files, so any append breaks it."""
+        folder = table / self.periods.folder(day)
+        return folder / f"_compacted-{len(folder.names('part-'))}"
+
+    def _settle(self) -> None:
+        for name in self._incoming.names(f"{DAY}="):
+            (self.folder / name).set_aside()
+            (self._incoming / name).move_to(self.folder / name)
+        self._incoming.set_aside()
 
 
 class SignalTable(DailyTable):
@@ -118,17 +273,21 @@ class SignalTable(DailyTable):
         else:
             self.append_missing(rows)
 
+    def rebuild(self, signals: DataFrame) -> None:
+        """Store the signal rows, in place of any with the same symbol and time."""
+        self.replace(to_storage(signals, self.strategy))
+
     def _identity(self) -> Column:
         # Symbols that spell "nan" are all stored as null, and only their candles tell them apart.
         return F.struct(*KEY, F.when(F.col(SYMBOL).isNull(), F.struct(*VALUES)).alias("candle"))
 
 
 class UpsertTable:
-    """A table with one row per ``key`` whose rows can be replaced, divided by ``day`` if given.
+    """A table with one row per ``key`` whose rows can be replaced, divided by ``periods`` if given.
 
-    Each upsert writes the days that it changes to a new folder ``version=<n>``, and a read takes
-    each day from the newest version that has it. So a change to many days takes effect at once,
-    and running readers are not disturbed. There must be one writer at a time.
+    Each upsert writes the periods that it changes to a new folder ``version=<n>``, and a read takes
+    each period from the newest version that has it. So a change to many periods takes effect at
+    once, and running readers are not disturbed.
     """
 
     def __init__(
@@ -137,92 +296,98 @@ class UpsertTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        day: Column | None = None,
+        periods: Periods | None = None,
     ) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
-        self.day = day
-        self._listed: dict[str, dict[str, str]] = {}
+        self.periods = periods
+        self._newest: int | None = None
+        self._paths: dict[Period | None, str] = {}
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current rows, of all days or only of ``days``."""
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """The current rows, of all periods or only of ``periods``."""
         current = self._current()
-        if days is not None:
-            current = {name: current[name] for name in current.keys() & map(_day_folder, days)}
-        if not current:
+        paths = [current[p] for p in (current if periods is None else periods) if p in current]
+        if not paths:
             return empty_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*current.values()).select(*self.columns)
+        return reader.parquet(*paths).select(*self.columns)
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with ``rows``, unless it has been started."""
         if not self._versions():
-            self._write_version(rows)
+            self.replace(rows)
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    ) -> list[date]:
-        """Let ``changes`` replace the rows with their keys, and return the days rewritten.
+    ) -> list[Period]:
+        """Let ``changes`` replace the rows with their keys, and return the periods rewritten.
 
-        ``merge(stored, changes)``, if given, decides the new rows of those days instead.
+        ``merge(stored, changes)``, if given, decides the new rows of those periods instead.
         """
-        merge = merge or self._replace
-        if self.day is None or not self._current():
-            return self._write_version(merge(self.read(), changes))
+        merge = merge or self._replace_keys
+        if self.periods is None or not self._current():
+            return self.replace(merge(self.read(), changes))
         with scratch_scope():
             changes = materialize(changes)
-            days = _days_of(changes, self.day)
-            return self._write_version(merge(self.read(days), changes)) if days else []
-
-    def superseded(self) -> list[str]:
-        """The folders that no read uses any more, for a retention policy to clear."""
-        current, unused = set(self._current().values()), []
-        for version, parts in self._versions().items():
-            old = [path for path in parts.values() if path not in current]
-            unused += [version] if len(old) == len(parts) else old
-        return unused
+            touched = self.periods.in_rows(changes)
+            return self.replace(merge(self.read(touched), changes)) if touched else []
 
-    def _replace(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, self.key, "left_anti").unionByName(changes)
-
-    def _write_version(self, rows: DataFrame) -> list[date]:
-        versions = self.folder.names("version=")
-        number = int(versions[-1].removeprefix("version=")) + 1 if versions else 0
-        target = self.folder / f"version={number:010d}"
+    def replace(self, rows: DataFrame) -> list[Period]:
+        """Let ``rows`` be all that their periods hold, and return those periods."""
+        self._current()
+        target = self._version(0 if self._newest is None else self._newest + 1)
         rows = rows.select(*self.columns)
-        if self.day is None:
+        if self.periods is None:
             written = target.write_once(rows)
         else:
-            written = target.write_once(_grouped_by_day(rows, self.day), partition_by=[DAY])
+            written = target.write_once(self.periods.grouped(rows), [self.periods.name])
         if not written:
             raise RuntimeError(f"another writer made {target.path}")
-        return [date.fromisoformat(name.split("=")[1]) for name in target.names(f"{DAY}=")]
+        return self.periods.in_folder(target) if self.periods else []
+
+    def superseded(self) -> list[str]:
+        """The folders that no read uses any more, for a retention policy to clear."""
+        current, unused = set(self._current().values()), []
+        for number in self._versions()[:-1]:
+            parts = self._parts(number).values()
+            old = [path for path in parts if path not in current]
+            unused += [self._version(number).path] if len(old) == len(parts) else old
+        return unused
 
-    def _current(self) -> dict[str, str]:
-        """The newest path of each day's folder name."""
-        return {name: path for parts in self._versions().values() for name, path in parts.items()}
+    def _replace_keys(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, self.key, "left_anti").unionByName(changes)
 
-    def _versions(self) -> dict[str, dict[str, str]]:
-        """The days of every version, oldest first. A version never changes, so is listed once."""
-        folders = [self.folder / name for name in self.folder.names("version=")]
-        for folder in folders:
-            if folder.path not in self._listed:
-                names = [""] if self.day is None else folder.names(f"{DAY}=")
-                self._listed[folder.path] = {name: (folder / name).path for name in names}
-        return {folder.path: self._listed[folder.path] for folder in folders}
+    def _current(self) -> dict[Period | None, str]:
+        """The newest path of each period. Versions never change, so only new ones are listed."""
+        if self._newest is None or not self._version(self._newest).exists():
+            for number in self._versions():
+                self._take_in(number)
+        while self._newest is not None and self._version(self._newest + 1).exists():
+            self._take_in(self._newest + 1)
+        return self._paths
 
+    def _take_in(self, number: int) -> None:
+        self._paths |= self._parts(number)
+        self._newest = number
 
-def _grouped_by_day(rows: DataFrame, day: Column) -> DataFrame:
-    """Gather each day's rows for few, large files. A rebalance still splits a very large day."""
-    return rows.withColumn(DAY, day).hint("rebalance", DAY)
+    def _parts(self, number: int) -> dict[Period | None, str]:
+        version = self._version(number)
+        if self.periods is None:
+            return {None: version.path}
+        return {p: (version / self.periods.folder(p)).path for p in self.periods.in_folder(version)}
 
+    def _versions(self) -> list[int]:
+        return [int(name.removeprefix("version=")) for name in self.folder.names("version=")]
 
-def _days_of(rows: DataFrame, day: Column) -> list[date]:
-    return [row[0] for row in rows.select(day).distinct().collect()]
+    def _version(self, number: int) -> Folder:
+        return self.folder / f"version={number:010d}"
 
 
-def _day_folder(day: date) -> str:
-    return f"{DAY}={day.isoformat()}"
+def lacking_from(known: DataFrame, rows: DataFrame, identity: Column) -> DataFrame:
+    """The ``rows`` whose ``identity``, a struct in which nulls are equal, ``known`` lacks."""
+    identities = known.select(identity.alias("_known")).hint("merge")
+    return rows.join(identities, identity == F.col("_known"), "left_anti")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.workspace import scratch_scope
+from wickline.workspace import Folder, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -51,3 +51,19 @@ def start_batches(
         .trigger(**trigger)
         .start()
     )
+
+
+def work_off(
+    start_until: Callable[[int], StreamingQuery], start: int, end: int, batches: int, folder: Folder
+) -> None:
+    """Run a stream through a backlog of offsets in ``batches`` of equal length, stopping between.
+
+    ``start_until(offset)`` starts the stream for what lies before that offset. The offsets are
+    noted in ``folder``, so that a later call resumes and never winds the stream back.
+    """
+    noted = folder / "targets"
+    begun = sorted(map(int, noted.names()))[-1:]
+    targets = {start + (end - start) * number // batches for number in range(1, batches + 1)}
+    for target in sorted({max([target, *begun]) for target in targets}):
+        (noted / str(target)).create()
+        start_until(target).awaitTermination()

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.functions.clock import floor_clock
 from wickline.functions.numbers import is_price
-from wickline.operators.bars import daily_candles
+from wickline.operators.bars import combined_candle, daily_candles
 from wickline.operators.history import last_per_key
 from wickline.operators.messages import decode_candles
 from wickline.operators.validation import accepted
@@ -23,7 +24,7 @@ from wickline.schemas import (
     TIME,
     VALUES_SCHEMA,
 )
-from wickline.sources.tables import UpsertTable
+from wickline.sources.tables import UpsertTable, by_day, by_hour
 from wickline.streaming.batches import Batch, start_batches
 
 
@@ -31,20 +32,25 @@ class DailySummary:
     """Keeps ``table`` at each symbol's daily candle and return, over its sound candles.
 
     A revision replaces a candle without a trace, even in the high or low. So the latest version
-    of every minute is kept, and the days that a batch touches are summed up anew.
+    of every minute is kept. The hours that a batch touches are summed up anew from their minutes,
+    and their days from their hours.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        hourly = by_hour(F.col(TIME))
         self._minutes = UpsertTable(
-            spark, f"{path}/minutes", f"{CANDLE_SCHEMA}, {SEQ} {ARRIVAL_TYPE}", KEY, F.to_date(TIME)
+            spark, f"{path}/minutes", f"{CANDLE_SCHEMA}, {SEQ} {ARRIVAL_TYPE}", KEY, hourly
+        )
+        self._hours = UpsertTable(
+            spark, f"{path}/hours", f"{CANDLE_SCHEMA}, candle_count bigint", KEY, hourly
         )
         self.table = UpsertTable(
             spark,
             f"{path}/summary",
             f"{SYMBOL} string, {DAY} date, {VALUES_SCHEMA}, day_return double, candle_count bigint",
             [SYMBOL, DAY],
-            F.col(DAY),
+            by_day(DAY),
         )
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,9 +58,14 @@ class DailySummary:
         return start_batches(candles, self._process, self.path, every)
 
     def _process(self, candles: DataFrame, _: Batch) -> None:
-        days = self._minutes.upsert(candles, lambda old, new: last_per_key(old.unionByName(new)))
-        if days:
-            self.table.upsert(daily_candles(self._minutes.read(days), candle_count=F.count("*")))
+        hours = self._minutes.upsert(candles, lambda old, new: last_per_key(old.unionByName(new)))
+        if not hours:
+            return
+        groups = self._minutes.read(hours).groupBy(SYMBOL, floor_clock(F.col(TIME), 60).alias(TIME))
+        self._hours.replace(groups.agg(*combined_candle(), F.count("*").alias("candle_count")))
+        whole_days = {hour - hour % 24 + offset for hour in hours for offset in range(24)}
+        count = F.sum("candle_count")
+        self.table.replace(daily_candles(self._hours.read(whole_days), candle_count=count))
 
 
 class LatestQuotes:

@@ -9,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from wickline.functions.clock import EXCHANGE_ZONE
 from wickline.operators.history import last_per_key
 from wickline.operators.messages import decode_candles, encode_candles
-from wickline.operators.responses import OK, classify_responses, latest_candle
+from wickline.operators.responses import (
+    LOOKBACK_SECONDS,
+    NO_DATA,
+    OK,
+    POLL_SECONDS,
+    classify_responses,
+    latest_candle,
+)
 from wickline.operators.validation import validate_candles
 from wickline.schemas import (
     CANDLE_COLUMNS,
@@ -21,11 +28,13 @@ from wickline.schemas import (
     MESSAGE_SCHEMA,
     SEQ,
     SYMBOL,
+    TIME,
 )
 from wickline.sources.brokers import Broker
-from wickline.sources.tables import BatchLog, DailyTable
-from wickline.streaming.batches import Batch, start_batches
-from wickline.workspace import cached
+from wickline.sources.exchange import Exchange
+from wickline.sources.tables import BatchLog, PeriodTable, by_hour
+from wickline.streaming.batches import Batch, start_batches, work_off
+from wickline.workspace import Folder, cached
 
 
 def candle_messages(classified: DataFrame, zone: str = EXCHANGE_ZONE) -> DataFrame:
@@ -39,6 +48,8 @@ class IngestionService:
     Every other response is logged in the table ``failures`` and stops nothing.
     """
 
+    unlogged = (OK,)
+
     def __init__(
         self, spark: SparkSession, recovery: str, broker: Broker, zone: str = EXCHANGE_ZONE
     ) -> None:
@@ -58,12 +69,44 @@ class IngestionService:
     def _process(self, classified: DataFrame, batch: Batch) -> None:
         with cached(classified):
             self.broker.publish(candle_messages(classified, self.zone), batch.label)
-            failed = classified.where(F.col("status") != OK).select(
+            failed = classified.where(~F.col("status").isin(*self.unlogged)).select(
                 "response_id", SYMBOL, "to_epoch", "status_code", "status", "errmsg"
             )
             self.failures.write(batch.label, failed)
 
 
+class Poller(IngestionService):
+    """Asks an exchange for the last ``lookback`` seconds of every symbol once per ``period``.
+
+    A quiet market is no failure, and a poll that fails is never made up for.
+    """
+
+    unlogged = (OK, NO_DATA)
+
+    def follow(
+        self, exchange: Exchange, period: int = POLL_SECONDS, lookback: int = LOOKBACK_SECONDS
+    ) -> StreamingQuery:
+        """Poll a live exchange until stopped."""
+        return self.start(exchange.poll(lookback), every=f"{period:d} seconds")
+
+    def replay(
+        self,
+        exchange: Exchange,
+        period: int = POLL_SECONDS,
+        lookback: int = LOOKBACK_SECONDS,
+        batches: int = 2,
+    ) -> None:
+        """Poll a recording to its end without waiting, from where the last replay stopped."""
+        first, last = exchange.recorded_span()
+        start, end = (first - 1) // period, -(-last // period)
+
+        def start_until(poll: int) -> StreamingQuery:
+            polls = exchange.replay_polls(start * period, poll * period, period, lookback)
+            return self.start(polls)
+
+        work_off(start_until, start, end, batches, Folder(exchange.spark, self.recovery))
+
+
 class MessageValidator:
     """Forwards sound candles to ``accepted``, and other messages, raw, to ``quarantine``."""
 
@@ -95,12 +138,13 @@ class EmitOnce:
     """Passes each symbol's minute on once: its last arrival in the batch where it first appears.
 
     The output ``table`` is also the memory of what was emitted, so no key is ever too old, and a
-    batch reads only the days that it touches.
+    batch reads only the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self.table = DailyTable(spark, f"{path}/candles", f"{CANDLE_SCHEMA}, msg_time timestamp")
+        schema = f"{CANDLE_SCHEMA}, msg_time timestamp"
+        self.table = PeriodTable(spark, f"{path}/candles", schema, by_hour(F.col(TIME)))
 
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         candles = decode_candles(messages).select(*CANDLE_COLUMNS, SEQ)

@@ -84,7 +84,7 @@ class FeedSilences:
         # The silences go first: once the last times have moved on, they cannot be found again.
         self.silences.write(batch.label, self._pauses(activity))
         latest = activity.groupBy("topic").agg(F.max("last_time").alias("last_time"))
-        self._last_heard.upsert(latest, merge=lambda _, all_topics: all_topics)
+        self._last_heard.replace(latest)
 
     def _pauses(self, activity: DataFrame) -> DataFrame:
         series = Series.of(activity, order=["first_time", "last_time"], key="topic")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,44 +12,54 @@ from wickline.functions.clock import utc_day
 from wickline.operators.skew import input_bytes, is_small
 from wickline.workspace import Folder
 
-_DELIVERY = "delivery"
+_RUN, _DELIVERY = "run", "delivery"
 _SPLIT_BYTES = 128 * 2**20
 
 
 class Replay:
-    """All rows of a table, split by the number ``delivery`` and kept ready under ``path``.
+    """The rows of a table, split by the number ``delivery`` and kept ready under ``path``.
 
     ``run`` moves one delivery at a time into the folder ``inbox``, so each is one micro-batch
-    however many files it has.
+    however many files it has. A later replay under the same path adds deliveries for the rows whose
+    ``identity`` columns no earlier one had, so the table may grow between runs.
     """
 
-    def __init__(self, rows: DataFrame, delivery: Column, path: str) -> None:
+    def __init__(
+        self, rows: DataFrame, identity: Sequence[str], delivery: Column, path: str
+    ) -> None:
         self.spark = rows.sparkSession
         self.schema = rows.schema
         self.inbox = (Folder(self.spark, path) / "inbox").create()
         self._waiting = Folder(self.spark, path) / "waiting"
+        earlier_runs = len(self._waiting.names(f"{_RUN}="))
         cores = self.spark.sparkContext.defaultParallelism
-        if not is_small(rows) and input_bytes(rows) < cores * _SPLIT_BYTES:
+        if earlier_runs:
+            staged = self.spark.read.schema(self.schema).parquet(path, recursiveFileLookup=True)
+            known = staged.select(*identity).hint("merge")
+            rows = rows.join(known, list(identity), "left_anti").select(*self.schema.names)
+        elif not is_small(rows) and input_bytes(rows) < cores * _SPLIT_BYTES:
             # Too few files for each delivery to keep all cores busy.
             rows = rows.repartition(cores, *rows.columns)
-        self._waiting.write_once(rows.withColumn(_DELIVERY, delivery), partition_by=[_DELIVERY])
+        run = self._waiting / f"{_RUN}={earlier_runs}"
+        run.write_once(rows.withColumn(_DELIVERY, delivery), partition_by=[_DELIVERY])
 
     @classmethod
-    def by_day(cls, rows: DataFrame, instant: str, path: str) -> Replay:
+    def by_day(cls, rows: DataFrame, identity: Sequence[str], instant: str, path: str) -> Replay:
         """One delivery per UTC day, oldest first."""
-        return cls(rows, F.unix_date(utc_day(instant)), path)
+        return cls(rows, identity, F.unix_date(utc_day(instant)), path)
 
     @classmethod
-    def in_order(cls, rows: DataFrame, number: Column, path: str, deliveries: int = 2) -> Replay:
-        """Deliveries that cover equal spans of a number, such as a time or an id, in order."""
+    def in_order(
+        cls, rows: DataFrame, identity: Sequence[str], number: Column, path: str
+    ) -> Replay:
+        """Two deliveries that cover equal spans of a number, such as a time or an id, in order."""
         first, last = (bound or 0 for bound in rows.agg(F.min(number), F.max(number)).first())
-        share = (number - float(first)) / float(max(last - first, 1))
-        return cls(rows, F.least(F.floor(share * deliveries), F.lit(deliveries - 1)), path)
+        return cls(rows, identity, (number > (first + last) // 2).cast("int"), path)
 
     @classmethod
-    def shuffled(cls, rows: DataFrame, path: str, deliveries: int = 2) -> Replay:
-        """Deliveries of about equal size that follow no order, for services that need none."""
-        return cls(rows, F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)), path)
+    def shuffled(cls, rows: DataFrame, identity: Sequence[str], path: str) -> Replay:
+        """Two deliveries of about equal size that follow no order, for services that need none."""
+        return cls(rows, identity, F.pmod(F.xxhash64(*identity), F.lit(2)), path)
 
     def stream(self) -> DataFrame:
         reader = self.spark.readStream.schema(self.schema)
@@ -62,19 +72,27 @@ class Replay:
         it. If the service fails the error is raised, and another ``run`` goes on from there.
         """
         stream = self.stream() if stream is None else stream
-        waiting = sorted(self._waiting.names(f"{_DELIVERY}="), key=lambda n: int(n.split("=")[1]))
+        waiting = [
+            (run, delivery)
+            for run in _numbered(self._waiting, _RUN)
+            for delivery in _numbered(self._waiting / run, _DELIVERY)
+        ]
         halfway = (len(waiting) + 1) // 2
         self._feed(start(stream, every="0 seconds"), waiting[:halfway])
         if waiting[halfway:]:
             self._feed(start(stream, every="0 seconds"), waiting[halfway:])
 
-    def _feed(self, query: StreamingQuery, deliveries: list[str]) -> None:
+    def _feed(self, query: StreamingQuery, deliveries: list[tuple[str, str]]) -> None:
         try:
             query.processAllAvailable()
-            for name in deliveries:
-                (self._waiting / name).move_to(self.inbox / name)
+            for run, delivery in deliveries:
+                (self._waiting / run / delivery).move_to((self.inbox / run).create() / delivery)
                 # The first wait can be ended by a look at the inbox from just before the move.
                 query.processAllAvailable()
                 query.processAllAvailable()
         finally:
             query.stop()
+
+
+def _numbered(folder: Folder, name: str) -> list[str]:
+    return sorted(folder.names(f"{name}="), key=lambda entry: int(entry.split("=")[1]))

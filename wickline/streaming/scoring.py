@@ -5,15 +5,17 @@ hold all rows of a symbol in one task. Each batch is scored by the same operator
 a hot symbol is split as usual.
 
 A batch does not rescore a symbol's past. The journal keeps marks: at a given time, the last few
-closes and the state of the exponential average. Scoring resumes from the latest mark that is not
-after the symbol's earliest new candle, and takes in only the stored candles after that mark.
+closes and the state of the exponential average. Scoring resumes from a mark that is not after the
+symbol's earliest new candle, and takes in only the stored candles after that mark. Every step
+hands each symbol's latest mark, its ``head``, on to the next.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.numbers import finite, without_nan
@@ -22,6 +24,7 @@ from wickline.operators.ema import ExponentialAverages
 from wickline.operators.history import as_arrivals
 from wickline.operators.indicators import EMA_STATE, past_close, score
 from wickline.operators.series import Series, lead, running_max
+from wickline.operators.skew import reusable
 from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, KEY, SEQ, SYMBOL, TIME, VALUES
 from wickline.sources.tables import BatchLog, empty_table
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
@@ -29,7 +32,8 @@ from wickline.workspace import materialize, scratch_scope
 
 # Steps number the writes to the journal: a stored history, if any, and then one per batch.
 HISTORY_STEP = 0
-_REMEMBERED = (*KEY, "step", SEQ, "close")
+# Up to so many late symbols of one day are named in the scan of the journal.
+MAX_NAMED_SYMBOLS = 1000
 
 
 class RunningScorer(ABC):
@@ -44,20 +48,14 @@ class RunningScorer(ABC):
     ``too_late``
         It was set aside unscored.
 
-    Subclasses decide what is remembered, through these SQL expressions:
-
-    ``resume_mark``, ``valid_marks``
-        Of a symbol's ``marks``, the one to resume from and those to keep, given its ``earliest``
-        new time.
-    ``leaves_mark``, ``stays``
-        For a scored row, whether a mark is left at it, and whether the next step needs the row.
-        They can use its symbol's ``newest`` time and the ``next_time`` in the series.
+    Subclasses decide what is remembered, through the SQL expressions ``leaves_mark`` and ``stays``:
+    whether a mark is left at a scored row, and whether the row is journalled even if it is not new.
+    These can use its symbol's ``earliest`` new and ``newest`` time, and the ``next_time``.
     """
 
-    resume_mark: str
-    valid_marks: str
     leaves_mark: str
     stays: str
+    recalled_values: Sequence[str] = ("close",)
 
     def __init__(self, spark: SparkSession, path: str, strategy: Strategy = DEFAULT_STRATEGY):
         self.spark = spark
@@ -69,39 +67,70 @@ class RunningScorer(ABC):
             spark,
             # Marks are only good for the periods that they were made with.
             f"{path}/{strategy.sma}-{strategy.ema}-{strategy.rsi}",
-            f"{strategy.signal_schema}, step int, {SEQ} {ARRIVAL_TYPE}, day date, "
-            "arrived boolean, too_late boolean, emitted boolean, newest_before timestamp_ntz, "
-            f"mark struct<time: timestamp_ntz, closes: array<double>, ema: {state}>, "
-            "days_reached array<struct<day: date, step: int>>",
+            f"{strategy.signal_schema}, step int, {SEQ} {ARRIVAL_TYPE}, day date, written int, "
+            "arrived boolean, too_late boolean, emitted boolean, stays boolean, latest boolean, "
+            "newest_before timestamp_ntz, days_reached array<struct<day: date, step: int>>, "
+            f"mark struct<time: timestamp_ntz, closes: array<double>, ema: {state}>",
         )
 
+    @scratch_scope()
     def load_history(self, candles: DataFrame) -> None:
         """Let stored candles precede the first batch. Does nothing once the journal has begun."""
         if not self.journal.labels():
-            unreported = set(self.strategy.signal_columns) - set(_REMEMBERED)
-            history = _arrivals(as_arrivals(candles), HISTORY_STEP)
-            self._write_step(history, HISTORY_STEP, "emitted", *unreported)
+            unreported = set(self.strategy.signal_columns) - {*KEY, *self.recalled_values}
+            entries = self._entries(as_arrivals(candles), HISTORY_STEP)
+            self._record(HISTORY_STEP, entries.drop("emitted", *unreported))
+            self.release(HISTORY_STEP)
 
+    @scratch_scope()
     def score(self, candles: DataFrame, step: int) -> DataFrame:
-        """Score the candles of ``step``, counted from 1. A repeated step gives the same rows."""
+        """Score the candles of ``step``, counted from 1. A repeated step gives the same rows.
+
+        The candles should be cheap to read more than once.
+        """
         if not self.journal.has(step):
-            with scratch_scope():
-                self._write_step(materialize(_arrivals(candles, step)), step)
+            self._record(step, self._entries(candles, step))
         return self.journal.read(step).where("arrived")
 
-    @abstractmethod
-    def _past(self, previous_step: DataFrame) -> DataFrame:
-        """The entries that hold each symbol's marks and its newest time."""
+    def preview(self, candles: DataFrame, step: int) -> DataFrame:
+        """What ``score`` would give, without a trace in the journal."""
+        return self._entries(candles, step).where("arrived")
+
+    def release(self, step: int) -> None:
+        """Say that the rows of ``step`` have been delivered, so that they may be forgotten."""
 
     @abstractmethod
-    def _stored_candles(self, past: DataFrame, outlook: DataFrame) -> DataFrame:
-        """At least the earlier candles that lie after the marks to resume from."""
+    def _continued(self, new: DataFrame, past: DataFrame, step: int) -> DataFrame:
+        """The journal entries for the ``new`` candles, given those of the step before."""
 
-    def _entries(self, candles: Series, outlook: DataFrame) -> DataFrame:
-        """Score the candles after each symbol's mark, and keep those that the journal needs."""
-        after_mark = F.expr("arrived OR mark_time IS NULL OR local_time > mark_time")
+    def _record(self, step: int, entries: DataFrame) -> None:
+        self.journal.write(step, entries)
+
+    def _entries(self, candles: DataFrame, step: int) -> DataFrame:
+        keyed = candles.where(has_key())
+        new = keyed.selectExpr(*CANDLE_COLUMNS, SEQ, f"{step:d} AS step", "true AS arrived")
+        entries = self._continued(new, self._previous_step(step), step)
+        return entries.withColumn("written", F.lit(step))
+
+    def _previous_step(self, step: int) -> DataFrame:
+        if self.journal.has(step - 1):
+            return self.journal.read(step - 1)
+        if step - 1 > HISTORY_STEP:
+            raise RuntimeError(
+                f"{self.journal.folder.path} lacks step {step - 1}. A service must be resumed "
+                "with the periods and the lateness that it was started with."
+            )
+        return empty_table(self.spark, self.journal.schema)
+
+    def _series(self, stored: DataFrame, new: DataFrame, outlook: DataFrame) -> Series:
+        stored = stored.selectExpr(*KEY, "step", SEQ, *self.recalled_values, "false AS arrived")
+        series = Series.of(_union(stored, new), order=[TIME, "step", SEQ])
+        return series.with_key_values(outlook.select(SYMBOL, "earliest", "newest", "newest_before"))
+
+    def _scored(self, candles: Series, marks: DataFrame) -> DataFrame:
+        """Score the candles that follow each symbol's ``mark``, and keep what the journal needs."""
         scored = score(
-            candles.where(after_mark).with_rows(self._lead_in(outlook)),
+            candles.with_rows(self._lead_in(marks)),
             self.strategy,
             next_time=lead(TIME),
             last_known=running_max(F.expr("IF(arrived, NULL, local_time)")),
@@ -109,7 +138,7 @@ class RunningScorer(ABC):
         )
         closes = ", ".join(map(past_close, range(self.strategy.lookback)))
         mark = f"struct(local_time AS time, array({closes}) AS closes, {EMA_STATE} AS ema)"
-        known_or_superseded = "local_time <=> last_known OR local_time <=> next_time"
+        latest = "NOT (local_time <=> next_time)"
         return (
             scored.where(f"step >= 0 AND (arrived OR {self.leaves_mark} OR {self.stays})")
             .withColumns({name: without_nan(name) for name in VALUES})
@@ -117,12 +146,13 @@ class RunningScorer(ABC):
             .selectExpr(
                 *self.strategy.signal_columns,
                 *("step", SEQ, "arrived", "newest_before", "date(local_time) AS day"),
-                f"arrived AND NOT ({known_or_superseded}) AS emitted",
+                *(f"{self.stays} AS stays", f"{latest} AS latest"),
+                f"arrived AND {latest} AND NOT (local_time <=> last_known) AS emitted",
                 f"IF({self.leaves_mark}, {mark}, NULL) AS mark",
             )
         )
 
-    def _lead_in(self, outlook: DataFrame) -> DataFrame:
+    def _lead_in(self, marks: DataFrame) -> DataFrame:
         """Each mark's closes as rows at its time, with negative steps so that they sort first.
 
         They only fill the frames. The average takes them for missing closes, which is made up for
@@ -130,68 +160,23 @@ class RunningScorer(ABC):
         """
         rows = self.strategy.lookback
         seed = F.col("ema").withField("missing", F.expr(f"ema.missing - {rows}"))
-        closes = "posexplode(resume.closes) AS (age, close)"
+        closes = "posexplode(mark.closes) AS (age, close)"
         return (
-            outlook.selectExpr(SYMBOL, "resume.time AS local_time", "resume.ema", closes)
+            marks.selectExpr(SYMBOL, "mark.time AS local_time", "mark.ema", closes)
             .withColumn("seed", F.when(F.col("age") == rows - 1, seed))
             .selectExpr(*KEY, "-1 - age AS step", "close", "false AS arrived", "seed")
         )
 
-    @scratch_scope()
-    def _write_step(self, new: DataFrame, step: int, *omitted: str) -> None:
-        past = self._past(self._previous_step(step))
-        outlook = materialize(self._outlook(past, new))
-        stored = self._stored_candles(past, outlook).selectExpr(*_REMEMBERED, "false AS arrived")
-        candles = Series.of(_union(stored, new), order=[TIME, "step", SEQ]).with_key_values(
-            outlook.selectExpr(SYMBOL, "newest", "newest_before", "resume.time AS mark_time")
-        )
-        old_marks = outlook.selectExpr(SYMBOL, "explode(valid_marks) AS mark")
-        carried = old_marks.selectExpr("*", "mark.time AS local_time")
-        self.journal.write(step, _union(self._entries(candles, outlook), carried).drop(*omitted))
-
-    def _previous_step(self, step: int) -> DataFrame:
-        if self.journal.has(step - 1):
-            return self.journal.read(step - 1)
-        if step - 1 > HISTORY_STEP:
-            raise RuntimeError(
-                f"{self.journal.folder.path} lacks step {step - 1}. A service must be resumed "
-                "with the periods and the lateness that it was started with."
-            )
-        return empty_table(self.spark, self.journal.schema)
-
-    def _outlook(self, past: DataFrame, new: DataFrame) -> DataFrame:
-        """One row per symbol that says where its scoring resumes."""
-        per_symbol = (
-            "min(IF(arrived, local_time, NULL)) AS earliest",
-            "max(IF(arrived, NULL, local_time)) AS newest_before",
-            "max(local_time) AS newest",
-            "collect_list(mark) AS marks",
-            "max(days_reached) AS days_reached",
-            "max(step) AS step",
-        )
-        known = past.selectExpr(*KEY, "mark", "days_reached")
-        return (
-            _union(known, new.selectExpr(*KEY, "arrived", "step"))
-            .groupBy(SYMBOL)
-            .agg(*map(F.expr, per_symbol))
-            .selectExpr(
-                "* EXCEPT (marks)",
-                f"{self.resume_mark} AS resume",
-                f"{self.valid_marks} AS valid_marks",
-            )
-        )
-
 
 class FullHistoryScorer(RunningScorer):
     """Accepts a candle of any age. It keeps every candle, and a mark at the end of each day.
 
-    A batch without late candles reads no stored ones. A late candle costs its own symbol the
-    stored candles from that day on. To find them, ``days_reached`` notes the step in which the
-    symbol's newest time entered each day: no earlier step can hold a candle of that day.
+    A step writes its own candles, the marks that it changes, and one row per symbol. A late candle
+    costs its own symbol the stored candles from that day on. To find them, ``days_reached`` notes
+    the step in which the symbol's newest time entered each day. No earlier step can hold a candle
+    of that day, and the step just before it holds a mark from before that day.
     """
 
-    resume_mark = "array_max(filter(marks, m -> earliest IS NULL OR m.time <= earliest))"
-    valid_marks = "filter(marks, m -> earliest IS NULL OR date(m.time) < date(earliest))"
     leaves_mark = "NOT (date(local_time) <=> date(next_time))"
     stays = "false"
 
@@ -199,37 +184,79 @@ class FullHistoryScorer(RunningScorer):
         """All candles of all batches, each as it was scored in its own."""
         return self.journal.read().where(f"arrived AND step > {HISTORY_STEP}")
 
-    def _past(self, previous_step: DataFrame) -> DataFrame:
-        return previous_step.where("mark IS NOT NULL OR days_reached IS NOT NULL")
-
-    def _stored_candles(self, past: DataFrame, outlook: DataFrame) -> DataFrame:
-        late = outlook.where("earliest < newest_before")
-        first_day, first_step, step = late.selectExpr(
-            "min(date(earliest))",
-            "min(get(filter(days_reached, reached -> reached.day >= date(earliest)), 0).step)",
-            "max(step)",
-        ).first()
-        if first_day is None:
-            return past.limit(0)
-        since_then = self.journal.read(*range(first_step, step))
-        return since_then.where(f"arrived AND day >= DATE '{first_day}'")
-
-    def _entries(self, candles: Series, outlook: DataFrame) -> DataFrame:
+    def _continued(self, new: DataFrame, past: DataFrame, step: int) -> DataFrame:
+        outlook = _outlook(past.where("mark IS NOT NULL OR days_reached IS NOT NULL"), new)
+        marks = outlook.where("earliest >= newest_before").selectExpr(SYMBOL, "head AS mark")
+        stored = past.limit(0)
+        recalled = self._recall(outlook, step) if self.journal.has(step - 1) else None
+        if recalled is not None:
+            stored = recalled.where("day >= first_day")
+            before = recalled.where("date(mark.time) < first_day").groupBy(SYMBOL)
+            marks = marks.union(before.agg(F.expr("max_by(mark, struct(mark.time, written))")))
+
         extended = "array_append(nvl(days_reached, array()), struct(date(newest) AS day, step))"
-        days = f"IF(date(newest) <=> date(newest_before), days_reached, {extended}) AS days_reached"
-        return _union(super()._entries(candles, outlook), outlook.selectExpr(SYMBOL, days))
+        heads = outlook.selectExpr(
+            SYMBOL,
+            "newest AS local_time",
+            "IF(earliest IS NULL, head, NULL) AS mark",
+            f"IF(date(newest) <=> date(newest_before), days_reached, {extended}) AS days_reached",
+        )
+        return _union(self._scored(self._series(stored, new, outlook), marks), heads)
+
+    def _recall(self, outlook: DataFrame, step: int) -> DataFrame | None:
+        """Each late symbol's candles from its ``first_day`` on, and its last marks before that."""
+        late = outlook.where("earliest < newest_before").selectExpr(
+            SYMBOL,
+            "date(earliest) AS first_day",
+            "filter(days_reached, reached -> reached.day >= date(earliest))[0].step - 1 AS since",
+        )
+        place = F.row_number().over(Window.partitionBy("first_day").orderBy("since"))
+        days = (
+            late.withColumn("place", place)
+            .where(F.col("place") <= MAX_NAMED_SYMBOLS + 1)
+            .groupBy("first_day")
+            .agg(F.min("since"), F.collect_list(SYMBOL))
+            .collect()
+        )
+        if not days:
+            return None
+        # The files are sorted by symbol, so Parquet skips what these conditions rule out.
+        wanted = [
+            F.expr(f"written >= {since} AND (day >= DATE '{day}' OR mark.time IS NOT NULL)")
+            & (F.col(SYMBOL).isin(symbols) if len(symbols) <= MAX_NAMED_SYMBOLS else True)
+            for day, since, symbols in days
+        ]
+        oldest = HISTORY_STEP if self.journal.has(HISTORY_STEP) else HISTORY_STEP + 1
+        first_step = max(oldest, min(since for _, since, _ in days))
+        return reusable(
+            self.journal.read(*range(first_step, step))
+            .where(_any(wanted))
+            .select(*KEY, "step", SEQ, *self.recalled_values, "arrived", "day", "mark", "written")
+            .join(late.select(SYMBOL, "first_day"), SYMBOL)
+            .where("(arrived AND day >= first_day) OR date(mark.time) < first_day")
+        )
+
+
+class RestatingScorer(FullHistoryScorer):
+    """Also tells what new candles change in the rows of earlier steps."""
+
+    stays = "local_time >= earliest"
+    recalled_values = VALUES
+
+    def restate(self, candles: DataFrame, step: int) -> DataFrame:
+        """The signal rows that ``step`` adds or alters: each symbol's, from its earliest on."""
+        self.score(candles, step)
+        changed = self.journal.read(step).where("stays AND latest")
+        return changed.select(*self.strategy.signal_columns)
 
 
 class BoundedScorer(RunningScorer):
     """Sets aside candles more than ``lateness`` minutes behind their symbol's newest.
 
-    Per symbol it keeps only the candles within that bound and a mark just before them, and it
-    discards the steps that it no longer needs.
+    A step has two parts. Its ``batch`` is discarded once it has been delivered. Its ``tail`` is all
+    that the next step needs: each symbol's candles within the bound, and a mark just before them.
     """
 
-    resume_mark = "array_max(marks)"
-    valid_marks = "array_compact(array(array_max(marks)))"
-
     def __init__(
         self, spark: SparkSession, path: str, lateness: int, strategy: Strategy = DEFAULT_STRATEGY
     ) -> None:
@@ -241,28 +268,52 @@ class BoundedScorer(RunningScorer):
         self.leaves_mark = f"(NOT {self.stays} AND next_time >= newest - {bound})"
         self._too_late = f"arrived AND (local_time < newest_before - {bound}) IS TRUE"
 
-    def score(self, candles: DataFrame, step: int) -> DataFrame:
-        scored = super().score(candles, step)
+    def release(self, step: int) -> None:
+        self.journal.discard(step, "part=batch")
         self.journal.discard(step - 1)
-        return scored
 
-    def _past(self, previous_step: DataFrame) -> DataFrame:
-        return previous_step.where("too_late IS NOT TRUE")
+    def superseded(self) -> list[str]:
+        """The last tail of each earlier run, for a retention policy to clear.
 
-    def _stored_candles(self, past: DataFrame, outlook: DataFrame) -> DataFrame:
-        return past
+        A run removes only what it wrote itself, so nothing here does.
+        """
+        return [self.journal.batch(step).path for step in self.journal.steps()[:-1]]
 
-    def _entries(self, candles: Series, outlook: DataFrame) -> DataFrame:
-        too_late = F.expr(self._too_late)
+    def _continued(self, new: DataFrame, past: DataFrame, step: int) -> DataFrame:
+        tail = past.where("NOT arrived")
+        outlook = _outlook(tail, new)
+        marks = outlook.where("head IS NOT NULL").selectExpr(SYMBOL, "head AS mark")
+        candles, too_late = self._series(tail.where("stays"), new, outlook), F.expr(self._too_late)
         set_aside = candles.rows.where(too_late).selectExpr(
             *CANDLE_COLUMNS, "step", SEQ, "arrived", "newest_before", "true AS too_late"
         )
-        return _union(super()._entries(candles.where(~too_late), outlook), set_aside)
-
-
-def _arrivals(candles: DataFrame, step: int) -> DataFrame:
-    keyed = candles.where(has_key())
-    return keyed.selectExpr(*CANDLE_COLUMNS, SEQ, f"{step:d} AS step", "true AS arrived")
+        return _union(_union(self._scored(candles.where(~too_late), marks), set_aside), marks)
+
+    def _record(self, step: int, entries: DataFrame) -> None:
+        parts = "IF(arrived, 'batch', NULL), IF(stays OR mark IS NOT NULL, 'tail', NULL)"
+        entries = entries.withColumn("part", F.expr(f"explode(array({parts}))"))
+        entries = entries.where("part IS NOT NULL").withColumn("arrived", F.col("part") == "batch")
+        self.journal.write(step, entries, partition_by=["part"])
+
+
+def _outlook(past: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per symbol that says where its scoring resumes."""
+    per_symbol = (
+        "min(IF(arrived, local_time, NULL)) AS earliest",
+        "max(IF(arrived, NULL, local_time)) AS newest_before",
+        "max(local_time) AS newest",
+        "array_max(collect_list(mark)) AS head",
+        "max(days_reached) AS days_reached",
+        "max(step) AS step",
+    )
+    both = _union(past.select(*KEY, "mark", "days_reached"), new.select(*KEY, "arrived", "step"))
+    return materialize(both.groupBy(SYMBOL).agg(*map(F.expr, per_symbol)))
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """Their OR, as a balanced tree so that very many do not nest deeply."""
+    half = len(conditions) // 2
+    return _any(conditions[:half]) | _any(conditions[half:]) if half else conditions[0]
 
 
 def _union(first: DataFrame, second: DataFrame) -> DataFrame:

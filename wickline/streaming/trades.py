@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.clock import clock_micros, floor_instant, utc_day, wall_clock
+from wickline.functions.clock import clock_micros, floor_instant, wall_clock
 from wickline.operators.bars import BAR_START, aggregate_trades, usable_trades
-from wickline.schemas import ARRIVAL_TYPE, SEQ, SYMBOL, TIME, VALUES_SCHEMA
+from wickline.schemas import ARRIVAL_TYPE, KEY, SEQ, SYMBOL, TIME, VALUES_SCHEMA
 from wickline.sources.datasets import SCHEMAS
-from wickline.sources.tables import BatchLog, UpsertTable, empty_table
+from wickline.sources.tables import BatchLog, PeriodTable, UpsertTable, by_hour, empty_table
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.streaming.batches import Batch, start_batches
 from wickline.streaming.scoring import BoundedScorer
-from wickline.workspace import cached
-
-_END = "end"
+from wickline.workspace import cached, scratch_scope
 
 
 class TradeBars:
     """Keeps ``table`` at the bars of all trades so far, in whatever order they come.
 
-    A trade of any age corrects its bar and counts once, so the state has no watermark and grows
-    with the trades. Long runs need the RocksDB state store, which ``build_session`` selects.
+    A trade of any age corrects its bar and counts once. Trades and bars are stored by the hour, and
+    a batch works out only the bars that it touches, from the trades of their hours.
     """
 
     def __init__(self, spark: SparkSession, path: str, length: int = 1) -> None:
@@ -34,17 +32,23 @@ class TradeBars:
             f"{path}/bars",
             f"{SYMBOL} string, {BAR_START} timestamp, {VALUES_SCHEMA}, trade_count bigint",
             [SYMBOL, BAR_START],
-            utc_day(BAR_START),
+            by_hour(wall_clock(BAR_START, "UTC")),
         )
+        # Each trade with the start of its bar on the UTC clock.
+        schema = f"{SCHEMAS['trades']}, {TIME} timestamp_ntz"
+        self._trades = PeriodTable(spark, f"{path}/trades", schema, by_hour(F.col(TIME)))
 
     def start(self, trades: DataFrame, every: str | None = None) -> StreamingQuery:
-        bars = aggregate_trades(
-            usable_trades(trades).dropDuplicates(["trade_id"]),
-            floor_instant("trade_time", self.length).alias(BAR_START),
-        )
-        return start_batches(
-            bars, lambda changed, _: self.table.upsert(changed), self.path, every, "update"
-        )
+        return start_batches(usable_trades(trades), self._process, self.path, every)
+
+    def _process(self, new: DataFrame, _: Batch) -> None:
+        bar_start = floor_instant("trade_time", self.length)
+        with cached(new.withColumn(TIME, wall_clock(bar_start, "UTC"))) as new:
+            # A repeated batch stores its trades again, which is no worse than a repeated trade.
+            self._trades.append(new)
+            stored = self._trades.read(self._trades.periods.in_rows(new))
+            touched = stored.join(new.select(*KEY).distinct(), list(KEY), "left_semi")
+            self.table.upsert(aggregate_trades(touched.distinct(), bar_start.alias(BAR_START)))
 
 
 class TradeSignals:
@@ -59,25 +63,34 @@ class TradeSignals:
         self.path = path
         self._reported = ("close", strategy.sma, strategy.ema, strategy.rsi)
         numbers = ", ".join(f"{name} double" for name in self._reported)
-        self.signals = BatchLog(
-            spark,
-            f"{path}/signals",
-            f"{SYMBOL} string, {BAR_START} timestamp, {numbers}, signal string",
-        )
+        schema = f"{SYMBOL} string, {BAR_START} timestamp, {numbers}, signal string"
+        self.signals = BatchLog(spark, f"{path}/signals", schema)
+        self._last_minute = BatchLog(spark, f"{path}/last_minute", schema)
         self.late_trades = BatchLog(spark, f"{path}/late_trades", SCHEMAS["trades"])
         self._held = BatchLog(spark, f"{path}/held", SCHEMAS["trades"])
         self._scorer = BoundedScorer(spark, f"{path}/journal", 0, strategy)
 
     def start(self, trades: DataFrame, every: str | None = None) -> StreamingQuery:
-        if self.signals.has(_END):
-            raise RuntimeError(f"the feed of {self.path} has been finished")
         return start_batches(usable_trades(trades), self._process, self.path, every)
 
-    def finish(self) -> None:
-        """Score the last minute's bars. Call it once the feed has ended and been worked off."""
-        steps = [int(label) for label in self._held.labels()]
-        if steps:
-            self._score(self._held.read(max(steps)), max(steps) + 1, _END)
+    @scratch_scope()
+    def finish(self) -> DataFrame:
+        """All signal rows, with those of the last minute as if the feed had ended here.
+
+        These are stored apart, so a feed that does go on can still complete that minute.
+        """
+        step = max(self._held.steps(), default=0)
+        if not step:
+            return self.signals.read()
+        scored = self._scorer.preview(_minute_bars(self._held.read(step)), step + 1)
+        self._last_minute.write(step, self._signal_rows(scored))
+        return self.signals.read().union(self._last_minute.read(step))
+
+    def superseded(self) -> list[str]:
+        """What earlier runs left and no later one needs, for a retention policy to clear."""
+        old = [self._held.batch(step) for step in self._held.steps()[:-2]]
+        old += [self._last_minute.batch(step) for step in self._last_minute.steps()[:-1]]
+        return [folder.path for folder in old] + self._scorer.superseded()
 
     def _process(self, new: DataFrame, batch: Batch) -> None:
         step = batch.number + 1
@@ -90,14 +103,18 @@ class TradeSignals:
             if was_open is not None and first < was_open:
                 self.late_trades.write(batch.label, trades.where(late))
             timely = trades.where(~late).distinct()
-            self._score(timely.where(minute < F.lit(now_open)), step, batch.label)
+            with cached(_minute_bars(timely.where(minute < F.lit(now_open)))) as bars:
+                self.signals.write(batch.label, self._signal_rows(self._scorer.score(bars, step)))
             self._held.write(step, timely.where(minute == F.lit(now_open)))
+        self._scorer.release(step)
         self._held.discard(step - 2)
 
-    def _score(self, trades: DataFrame, step: int, label: str) -> None:
-        # Bars are scored on the UTC clock, which never goes back.
-        utc_minute = wall_clock(floor_instant("trade_time", 1), "UTC").alias(TIME)
-        bars = aggregate_trades(trades, utc_minute).withColumn(SEQ, F.lit(None).cast(ARRIVAL_TYPE))
+    def _signal_rows(self, scored: DataFrame) -> DataFrame:
         bar_start = F.timestamp_micros(clock_micros(F.col(TIME))).alias(BAR_START)
-        scored = self._scorer.score(bars, step)
-        self.signals.write(label, scored.select(SYMBOL, bar_start, *self._reported, "signal"))
+        return scored.select(SYMBOL, bar_start, *self._reported, "signal")
+
+
+def _minute_bars(trades: DataFrame) -> DataFrame:
+    # Bars are scored on the UTC clock, which never goes back.
+    utc_minute = wall_clock(floor_instant("trade_time", 1), "UTC").alias(TIME)
+    return aggregate_trades(trades, utc_minute).withColumn(SEQ, F.lit(None).cast(ARRIVAL_TYPE))

@@ -13,6 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# In an output folder: the latest report or model, and what was replaced, which readers skip.
+CURRENT_EDITION = "edition=current"
+SUPERSEDED = "_superseded"
 
 _scratch_tables: ContextVar[list[Folder]] = ContextVar("scratch_tables")
 
@@ -50,6 +53,31 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
+    def draft(self) -> Folder:
+        """An unused child that readers of this folder skip."""
+        return self / f"_draft-{uuid.uuid4().hex}"
+
+    def set_aside(self) -> None:
+        """Make room for a successor. The files are kept under ``SUPERSEDED`` next to it."""
+        if self.exists():
+            name = f"{self._location.getName()}-{uuid.uuid4().hex}"
+            self.move_to((self.parent / SUPERSEDED).create() / name)
+
+    @contextmanager
+    def new_edition(self) -> Iterator[Folder]:
+        """A draft that becomes ``CURRENT_EDITION`` if the ``with`` block writes it and succeeds."""
+        draft = self.draft()
+        yield draft
+        if draft.exists():
+            (self / CURRENT_EDITION).set_aside()
+            draft.move_to(self / CURRENT_EDITION)
+
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Write ``rows`` as a ``new_edition`` and return them as read back."""
+        with self.new_edition() as draft:
+            rows.write.partitionBy(*partition_by).parquet(draft.path)
+        return self.spark.read.schema(rows.schema).parquet((self / CURRENT_EDITION).path)
+
     def remove(self) -> None:
         """Remove a folder that the caller itself has made in this run."""
         self._file_system.delete(self._location, True)
@@ -71,7 +99,7 @@ class Folder:
         """
         if self.exists():
             return False
-        draft = self.parent / f"_draft-{uuid.uuid4().hex}"
+        draft = self.parent.draft()
         rows.write.partitionBy(*partition_by).parquet(draft.path)
         draft.move_to(self)
         return True
@@ -107,6 +135,11 @@ def output_folder(spark: SparkSession, path: str | None, label: str) -> Folder:
     return new_folder(spark, label) if path is None else Folder(spark, path)
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder that is removed when the enclosing ``scratch_scope`` or the application ends."""
+    return _as_scratch(new_folder(spark, "scratch").create())
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into a scratch table that outlives any executor.
 
@@ -114,12 +147,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     scratch = new_folder(rows.sparkSession, "scratch")
     stored = scratch.store(rows)
+    _as_scratch(scratch)
+    return stored
+
+
+def _as_scratch(made: Folder) -> Folder:
     scope = _scratch_tables.get(None)
     if scope is None:
-        scratch.remove_on_exit()
+        made.remove_on_exit()
     else:
-        scope.append(scratch)
-    return stored
+        scope.append(made)
+    return made
 
 
 @contextmanager
