@@ -31,7 +31,7 @@ def read(archive, limit=1 << 22):
 def test_pages_come_back_whole_from_many_files(spark, tmp_path, at_scale):
     prose = Prose(0)
     pages = [(n, f"http://a.example/{n}", f"<p>{prose.text(200)}</p>") for n in range(10, 300)]
-    pages += [(1, "u", "é" * 500), (-2, "u", "é" * 500), (3, "u", "é" * 500), (None, "u", "é" * 500)]
+    pages += [(page_id, "u", "é" * 500) for page_id in (1, -2, 3, None)]
     pages += [(4, "u", "x" * 999), (5, "u", "x" * 999), (6, None, None), (6, None, None)]
     pages += [(7, "http://a/\r\nWARC-Type: x", "\r\n\r\nWARC/1.1\0"), (8, "", "long " * 10**6)]
     folder = tmp_path / "crawl"

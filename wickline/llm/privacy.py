@@ -9,8 +9,6 @@ documents. Everything runs as built-in Spark expressions.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

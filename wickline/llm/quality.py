@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.addresses import url_host, url_path
-from wickline.llm.tables import bounded_sample, broadcast_if_small, doc_key, lookup_table, without
+from wickline.llm.tables import bounded_sample, broadcast_if_small, doc_key, without
 from wickline.workspace import materialize
 
 # The groups of ASCII characters whose shares of a text are features.

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import base64
 import itertools
-import uuid
 from collections.abc import Iterator
 from functools import partial
 from urllib.parse import quote
@@ -102,7 +101,7 @@ def write_warc(
         .select("page_id", "url", "payload", "size", "digest", "original")
     )
     archives = records.mapInArrow(partial(_encode, date, archive_bytes), "archive binary")
-    draft = target.parent / f"_draft-{uuid.uuid4().hex}"
+    draft = target.parent.draft()
     lines = archives.select(F.col("archive").cast("string"))
     lines.write.option("maxRecordsPerFile", 1).text(draft.path, compression="none", lineSep="\n")
     for name in draft.names("part-"):
