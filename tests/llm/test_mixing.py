@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.support import stored_rows, table, with_clashes
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, session_settings
 from wickline.llm.mixing import _duel, cyclic_weights, mix_sources, plan_mix
 from wickline.llm.queries import source_mix
 
@@ -71,6 +71,16 @@ def test_a_deep_tree_meets_the_targets_alike_however_rows_are_dealt(spark, at_sc
     assert_same_rows(mixed.select("doc_id", "copy"), expected)
 
 
+def test_very_many_sources_are_ranked_and_filled_across_tasks(spark):
+    rng = random.Random(1)
+    rows = [(n, "w " * int(rng.paretovariate(1.5)), "en", f"s{n % 701}") for n in range(900)]
+    docs = table(spark, "documents", rows)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        weights = cyclic_weights(docs, (3, 1, 2))
+        assert len(weights.inputFiles()) > 1
+        assert_meets_targets(rows_of(plan_mix(docs, weights, budget=1.5)), rows)
+
+
 def test_sources_without_a_weight_get_nothing_and_caps_hold_under_any_budget(spark):
     docs = table(spark, "documents", [(1, "a b", "", "x"), (2, "c", "", "y"), (3, "d", "", "z")])
     weights = spark.createDataFrame([("x", 1), ("y", 0), ("other", 5)], "source string, weight int")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,13 +22,23 @@ from wickline.llm.tables import broadcast_if_small, doc_key, keyed, lookup_table
 from wickline.workspace import materialize
 
 _NON_SPACE = r"[^\x20\x09-\x0D]+"
+# Sums in this type do not depend on the order of their terms, so reruns get the very same targets.
+_EXACT_SUM = "decimal(38, 20)"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last.
+
+    Sources are ranked within ranges, so there may be as many of them as documents.
+    """
+    ranged = docs.select("source").distinct().repartitionByRange(F.asc_nulls_last("source"))
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("range").count().collect())
+    before = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0)))]
+    place = F.row_number().over(Window.partitionBy("range").orderBy(F.asc_nulls_last("source")))
+    turn = F.get(F.lit([count % len(cycle) for count in before]), F.col("range")) + place - 1
     weight = F.get(F.lit([float(weight) for weight in cycle]), turn % len(cycle))
-    return docs.select("source").distinct().withColumn("weight", weight)
+    return ranged.select("source", weight.alias("weight"))
 
 
 def plan_mix(
@@ -60,7 +71,7 @@ def plan_mix(
         .groupBy("doc_key", "origin", "size")
         .agg(F.count("*").alias("n_rows"))
     )
-    sources = materialize(_targets(sized, weights, budget, max_repeats))
+    sources = _targets(sized, weights, budget, max_repeats)
     expected = F.least(F.try_divide("target", "source_size"), F.lit(float(max_repeats)))
     leaves = F.ceil(F.col("documents") / fan_in)
     pending = (
@@ -110,27 +121,32 @@ def mix_sources(docs: DataFrame, weights: DataFrame, **settings: float) -> DataF
 def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_repeats: float) -> DataFrame:
     """Fill the sources like vessels: all rise with their weight, and each stops at its cap.
 
-    Sources fill up in the order of cap over weight. Supposing that those before a source are full
-    gives a level that is never too high, and is right for the first source that is not full.
+    Each pass over the sources shares out what the full ones leave. That gives a level that is never
+    too high, and is the right one once no further source fills up.
     """
     weights = weights.groupBy(F.struct("source").alias("origin")).agg(
         F.max(F.col("weight").cast("double")).alias("weight")
     )
-    in_order = Window.orderBy(F.try_divide("cap", "weight"), "origin")
-    full = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words = budget * F.sum("source_size").over(every) - F.nvl(F.sum("cap").over(full), F.lit(0))
-    shares = F.sum("weight").over(every) - F.nvl(F.sum("weight").over(full), F.lit(0))
-    return (
+    sources = materialize(
         sized.groupBy("origin")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         .join(weights, "origin", "left")
         .withColumn("weight", F.greatest("weight", F.lit(0.0)))
         .withColumn("cap", F.signum("weight") * F.col("source_size") * max_repeats)
-        .withColumn("level", F.try_divide(words, shares))
-        .withColumn("target", F.least("cap", F.max("level").over(every) * F.col("weight")))
-        .select("origin", "documents", "source_size", "target")
     )
+    level, brim = 0.0, F.try_divide("cap", "weight")
+    while True:
+        filled = F.when(brim <= level, F.col("cap")).otherwise(0)
+        words, shares, lowest_brim = sources.agg(
+            budget * F.sum("source_size") - F.sum(filled.cast(_EXACT_SUM)).cast("double"),
+            F.sum(F.when(brim > level, F.col("weight").cast(_EXACT_SUM))).cast("double"),
+            F.min(F.when(brim > level, brim)),
+        ).first()
+        if shares:
+            level = max(level, words / shares)
+        if not shares or level <= lowest_brim:
+            target = F.when(brim <= level, F.col("cap")).otherwise(level * F.col("weight"))
+            return sources.select("origin", "documents", "source_size", target.alias("target"))
 
 
 def _pivot(node: pa.Table) -> pa.Table:
