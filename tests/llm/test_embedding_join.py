@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import classes, table, with_clashes
 from tests.support import INF, NAN, assert_same_rows
-from wickline.llm.embedding_join import Subspaces, embedding_classes
+from wickline.llm.embedding_join import Subspaces, embedding_classes, grid_cells
 
 
 def messy_vectors(seed):
@@ -52,17 +52,36 @@ def test_links_and_classes_are_those_of_brute_force(spark):
     assert_same_rows(embedding_classes(vectors), [*brute_force(rows, 0.98), nameless])
 
 
-def test_a_fine_grid_and_many_tiles_lose_and_double_no_link(spark, at_scale):
+@pytest.mark.parametrize("slice_rows", [24, 7], ids=["paired slices", "grid cells"])
+def test_many_tiles_lose_and_double_no_link(spark, at_scale, slice_rows):
     rows = messy_vectors(seed=2)
     vectors = table(spark, "embeddings", rows).repartition(3)
-    result = embedding_classes(vectors, threshold=0.97, block_size=16, slice_rows=24, seed=5)
+    result = embedding_classes(vectors, 0.97, block_size=16, slice_rows=slice_rows, seed=5)
     assert_same_rows(result, brute_force(rows, 0.97))
 
 
-@pytest.mark.parametrize("axes", [1, 2, 4])
-def test_near_points_meet_in_exactly_one_cell(axes):
-    points, radius = np.random.default_rng(axes).integers(-25, 25, (300, 4)), 10
-    rows, cells, visiting = Subspaces(0.98, 4, axes, 0).cells(points, radius)
+def test_a_crowd_of_near_copies_is_counted_exactly_in_portions(spark):
+    rng = np.random.default_rng(3)
+    crowd = rng.standard_normal(64) + 0.14 * rng.standard_normal((2500, 64))
+    matrix = np.float32(np.vstack([crowd, rng.standard_normal((1500, 64))])).astype(float)
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    vectors = table(spark, "embeddings", [(n, row, 0) for n, row in enumerate(matrix.tolist())])
+    links = [row.n_links for row in embedding_classes(vectors).orderBy("vec_id").collect()]
+    assert links == ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+    assert sum(links) > 1_000_000
+
+
+def test_a_vector_has_the_same_points_alone_and_among_others():
+    matrix, subspaces = np.random.default_rng(0).standard_normal((50, 20)), Subspaces(0.98, 8, 0)
+    alone = np.vstack([np.hstack(subspaces.project(row[None])) for row in matrix])
+    assert (alone == np.hstack(subspaces.project(matrix))).all()
+
+
+@pytest.mark.parametrize("radius", [3, 10])
+@pytest.mark.parametrize("axes", [0, 1, 2, 4])
+def test_near_points_meet_in_exactly_one_cell(axes, radius):
+    points = np.random.default_rng(axes).integers(-25, 25, (300, 4))
+    rows, cells, visiting = grid_cells(points[:, :axes], radius)
     meetings = np.zeros((300, 300), int)
     for cell in set(cells):
         here, guest = rows[cells == cell], visiting[cells == cell]

@@ -4,6 +4,10 @@ Unit vectors with cosine ``c`` lie ``2 - 2c`` apart, squared. Cut into ``m`` blo
 vectors must be within ``1 / m`` of that budget in some block. A random rotation first spreads the
 variance evenly over the blocks. Each block is range-joined on a grid, and a pair is verified on
 its original components in the first block that makes it a candidate.
+
+Spark deals a large label to tasks by the cells of a coarse grid in each block. A smaller label
+takes fewer copies if its slices are simply paired up and each task joins all blocks. Either way a
+task holds two slices at most, and range-joins them on a fine grid of its own.
 """
 
 from __future__ import annotations
@@ -11,32 +15,41 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm.linkage import (
     FOREST_SCHEMA,
     TILE,
     group_copies,
-    meets,
     representatives,
     spanning_forest,
     tiled,
     with_classes,
 )
+from wickline.llm.tables import lookup_table
 from wickline.workspace import materialize
 
 # Rotated unit vectors are rounded to this many steps. Squared distances are then whole numbers
 # that single precision holds exactly, so all tasks agree on which block finds a pair.
 _STEPS = 2000
-# The side of a grid cell in radii, and about how many cells of one axis hold most vectors.
-_CELL_RADII = 3
-_CELLS_PER_AXIS = 2.2
+# Both factors of the rotation are rounded to this many steps, which makes their product exact.
+_FACTOR_STEPS = 2.0**24
+# The side of a grid cell in radii. Each axis of the grid about halves the cells.
+_CELL_RADII = 6
+# About how many copies of a vector the coarse grid costs for each block.
+_COPIES_PER_BLOCK = 6
+# A longer vector than this counts as several rows of a slice.
+_ROW_DIMENSIONS = 64
+# Within a task: the rows that a cell should have, and the most distances held at a time.
+_CELL_ROWS = 256
+_PAIRS_AT_ONCE = 1 << 19
 
 _USABLE = """
     label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -46,11 +59,10 @@ _USABLE = """
 
 @dataclass(frozen=True)
 class Subspaces:
-    """Blocks of ``block_size`` rotated dimensions, the first ``axes`` of which span the grid."""
+    """Blocks of ``block_size`` rotated dimensions."""
 
     threshold: float
     block_size: int
-    axes: int
     seed: int
 
     def block_count(self, dimensions: int) -> int:
@@ -61,41 +73,57 @@ class Subspaces:
         share = (2 - 2 * self.threshold) / self.block_count(dimensions)
         return math.ceil(_STEPS * math.sqrt(share) + math.sqrt(self.block_size)) + 1
 
-    def rotation(self, dimensions: int) -> np.ndarray:
-        """A map into a whole number of blocks that keeps all distances."""
-        shape = (self.block_count(dimensions) * self.block_size, dimensions)
-        basis, triangle = np.linalg.qr(np.random.default_rng(self.seed).standard_normal(shape))
-        return (basis * np.sign(np.diag(triangle))).T
-
-    def cells(self, points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The cells that each point is sent to: its row, the cell's code, and whether it visits.
-
-        A point lives in one cell and visits the later ones that its ball reaches. So two points
-        within the radius meet in exactly one cell where one of them lives.
-        """
-        side = _CELL_RADII * radius
-        home, inside = np.divmod(points[:, : self.axes].astype(np.int64), side)
-        rows = np.arange(len(points))
-        codes, spent = np.zeros((2, len(points)), np.int64)
-        visiting = np.zeros(len(points), bool)
-        for axis in range(self.axes):
-            offset = inside[rows, axis]
-            step = np.where(2 * offset < side, -1, 1)
-            cost = spent + np.where(step < 0, offset + 1, side - offset) ** 2
-            goes = (cost <= radius**2) & (visiting | (step > 0))
-            codes = codes * (2 * _STEPS + 5) + home[rows, axis]
-            codes = np.concatenate([codes, (codes + step)[goes]])
-            spent = np.concatenate([spent, cost[goes]])
-            visiting = np.concatenate([visiting, goes[goes]])
-            rows = np.concatenate([rows, rows[goes]])
-        return rows, codes, visiting
+    def project(self, matrix: np.ndarray) -> list[np.ndarray]:
+        """For each block, the vectors' points in steps. No point depends on the other rows."""
+        dimensions = matrix.shape[1]
+        count = self.block_count(dimensions)
+        units = np.rint(matrix / np.linalg.norm(matrix, axis=1, keepdims=True) * _FACTOR_STEPS)
+        rotated = units @ _rotation(dimensions, count * self.block_size, self.seed)
+        return np.hsplit(np.rint(rotated / _FACTOR_STEPS**2 * _STEPS).astype(np.float32), count)
+
+
+class _Candidates(NamedTuple):
+    """The pairs of a row of ``left`` and a row of ``right`` that are marked in ``due``."""
+
+    left: np.ndarray
+    right: np.ndarray
+    due: np.ndarray
+
+    def where(self, holds: np.ndarray) -> _Candidates:
+        due = self.due & holds
+        rows, columns = due.any(axis=1), due.any(axis=0)
+        return _Candidates(self.left[rows], self.right[columns], due[rows].compress(columns, 1))
+
+
+def grid_cells(points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells that each point is sent to: its row, the cell's code, and whether it visits.
+
+    A point lives in one cell and visits the later ones that its ball reaches. So two points
+    within the radius meet in exactly one cell where one of them lives.
+    """
+    side = _CELL_RADII * radius
+    home, inside = np.divmod(points.astype(np.int64), side)
+    rows = np.arange(len(points))
+    codes, spent = np.zeros((2, len(points)), np.int64)
+    visiting = np.zeros(len(points), bool)
+    for axis in range(points.shape[1]):
+        offset = inside[rows, axis]
+        step = np.where(2 * offset < side, -1, 1)
+        cost = spent + np.where(step < 0, offset + 1, side - offset) ** 2
+        goes = (cost <= radius**2) & (visiting | (step > 0))
+        codes = codes * (2 * _STEPS + 5) + home[rows, axis]
+        codes = np.concatenate([codes, (codes + step)[goes]])
+        spent = np.concatenate([spent, cost[goes]])
+        visiting = np.concatenate([visiting, goes[goes]])
+        rows = np.concatenate([rows, rows[goes]])
+    return rows, codes, visiting
 
 
 def embedding_classes(
     vectors: DataFrame,
     threshold: float = 0.98,
     block_size: int = 8,
-    slice_rows: int = 1024,
+    slice_rows: int = 16_384,
     seed: int = 0,
 ) -> DataFrame:
     """Link the vectors of equal ``label`` whose cosine, in double precision, reaches ``threshold``.
@@ -120,25 +148,50 @@ def embedding_classes(
             F.when(F.expr(_USABLE), hashes).alias("fingerprint"),
         )
     )
+    space = F.struct("label", F.size("embedding").alias("dimensions")).alias("space")
     searched = materialize(
-        representatives(items).select("id", "copies", "label", "embedding").distinct()
+        representatives(items).select("id", "copies", space, "embedding").distinct()
     )
-    sizes = searched.groupBy("label", F.size("embedding")).count()
-    cells_wanted = max((sizes.agg(F.max("count")).first()[0] or 0) / slice_rows, _CELLS_PER_AXIS)
-    axes = min(block_size, math.ceil(math.log(cells_wanted, _CELLS_PER_AXIS)))
-    subspaces = Subspaces(threshold, block_size, axes, seed)
-
-    layout = f"{searched.schema.toDDL()}, rotated binary, block int, cell bigint, visitor boolean"
-    members = searched.mapInArrow(partial(_send_to_cells, subspaces), layout).withColumn(
-        "bucket", F.struct("label", F.size("embedding").alias("dimensions"), "block", "cell")
+    subspaces = Subspaces(threshold, block_size, seed)
+    weight = F.greatest(F.col("space.dimensions") / _ROW_DIMENSIONS, F.lit(1))
+    members = _in_buckets(searched, subspaces, weight / slice_rows)
+    tiles = tiled(members, weight, slice_rows, F.col("visitor")).drop("space").groupBy(*TILE)
+    forests = tiles.applyInArrow(
+        lambda tile: spanning_forest(tile, _links(subspaces, tile)), FOREST_SCHEMA
     )
-    tiles = tiled(members.drop("label", "cell"), F.lit(1), slice_rows).groupBy(*TILE)
-    forests = tiles.applyInArrow(lambda tile: _join_tile(subspaces, tile), FOREST_SCHEMA)
     return with_classes(items, forests).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept"
     )
 
 
+def _in_buckets(searched: DataFrame, subspaces: Subspaces, share_of_slice: Column) -> DataFrame:
+    """Each vector with every ``bucket`` that it goes to: its whole ``space``, or cells of it."""
+    blocks = F.ceil(F.col("space.dimensions") / subspaces.block_size)
+    large = lookup_table(
+        searched.groupBy("space")
+        .agg(F.sum(share_of_slice).alias("slices"))
+        .where(F.col("slices") > _COPIES_PER_BLOCK * blocks)
+        .select("space", F.ceil(F.log2("slices")).alias("axes"))
+    )
+    layout = f"{searched.schema.toDDL()}, block int, cell bigint, visitor boolean"
+    in_cells = searched.join(large, "space").select(*searched.columns, "axes")
+    return (
+        in_cells.mapInArrow(partial(_send_to_cells, subspaces), layout)
+        .unionByName(searched.join(large, "space", "left_anti"), allowMissingColumns=True)
+        .fillna(False, "visitor")
+        .withColumn("bucket", F.struct("space.*", "block", "cell"))
+        .drop("block", "cell")
+    )
+
+
+@lru_cache(maxsize=4)
+def _rotation(dimensions: int, padded: int, seed: int) -> np.ndarray:
+    """A random map into ``padded`` dimensions that keeps all distances, in whole steps."""
+    normal = np.random.default_rng(seed).standard_normal((padded, dimensions))
+    basis, triangle = np.linalg.qr(normal)
+    return np.rint(basis * np.sign(np.diag(triangle)) * _FACTOR_STEPS).T
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length in double precision, each scaled exactly so that squares are safe."""
     matrix = pc.list_flatten(embeddings).to_numpy().astype(float).reshape(len(embeddings), -1)
@@ -148,16 +201,10 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _send_to_cells(
     subspaces: Subspaces, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    rotations: dict[int, np.ndarray] = {}
-    for dimensions, rows in _by_length(batches):
-        if dimensions not in rotations:
-            rotations[dimensions] = subspaces.rotation(dimensions)
+    for axes, rows in _by_grid(batches):
         matrix = _matrix(rows["embedding"])
-        units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-        rotated = np.rint(units @ rotations[dimensions] * _STEPS).astype("<i2")
-        rows = rows.append_column("rotated", pa.array([row.tobytes() for row in rotated]))
-        for block, points in enumerate(np.hsplit(rotated, subspaces.block_count(dimensions))):
-            sent, cells, visiting = subspaces.cells(points, subspaces.radius(dimensions))
+        for block, points in enumerate(subspaces.project(matrix)):
+            sent, cells, visiting = grid_cells(points[:, :axes], subspaces.radius(matrix.shape[1]))
             yield (
                 rows.take(sent)
                 .append_column("block", pa.array(np.full(len(sent), block, np.int32)))
@@ -166,38 +213,59 @@ def _send_to_cells(
             )
 
 
-def _by_length(
+def _by_grid(
     batches: Iterator[pa.RecordBatch], rows: int = 1024
 ) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Small batches whose vectors have one length, with that length."""
+    """Small batches whose vectors agree in length and in ``axes``, with that number of axes."""
     for batch in batches:
         lengths = pc.list_value_length(batch["embedding"])
-        for length in lengths.unique():
-            alike = batch.filter(pc.equal(lengths, length))
+        grids = np.column_stack([batch["axes"].to_numpy(), lengths.to_numpy()])
+        for grid in np.unique(grids, axis=0):
+            alike = batch.drop_columns("axes").filter((grids == grid).all(axis=1))
             for start in range(0, len(alike), rows):
-                yield length.as_py(), alike.slice(start, rows)
-
-
-def _join_tile(subspaces: Subspaces, tile: pa.Table) -> pa.Table:
-    """Range-join a tile's vectors with those that live in its cell, and verify the candidates."""
-    matrix, block = _matrix(tile["embedding"]), tile["block"][0].as_py()
-    ids, visitor = tile["id"].to_numpy(), tile["visitor"].to_numpy()
-    rotated = np.frombuffer(b"".join(tile["rotated"].to_pylist()), "<i2").astype(np.float32)
-    blocks = rotated.reshape(len(tile), -1, subspaces.block_size)
-    radius = subspaces.radius(matrix.shape[1])
+                yield grid[0], alike.slice(start, rows)
 
-    right = np.flatnonzero(~visitor)
-    due = _within(blocks[:, block], blocks[right, block], radius)
-    due &= meets(tile)[:, right] & (visitor[:, None] | (ids[:, None] < ids[right]))
-    left, wanted = np.flatnonzero(due.any(axis=1)), due.any(axis=0)
-    due, right = due[np.ix_(left, wanted)], right[wanted]
-    for earlier in range(block):
-        due &= ~_within(blocks[left, earlier], blocks[right, earlier], radius)
 
+def _links(subspaces: Subspaces, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The verified pairs of rows that are this tile's to report, a bounded number at a time."""
+    matrix, own_block = _matrix(tile["embedding"]), tile["bucket"][0]["block"].as_py()
+    ids, slices, visitor = (tile[name].to_numpy() for name in ("id", "slice", "visitor"))
+    blocks, radius = subspaces.project(matrix), subspaces.radius(matrix.shape[1])
     norms = np.linalg.norm(matrix, axis=1)
-    cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
-    rows, columns = np.nonzero(due & (cosines >= subspaces.threshold))
-    return spanning_forest(tile, left[rows], right[columns])
+    two_slices = tile["low_slice"][0] != tile["high_slice"][0]
+
+    def judged_here(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        meeting = (slices[left, None] != slices[right]) == two_slices
+        return meeting & (ids[left, None] != ids[right]) & ~(visitor[left, None] & visitor[right])
+
+    for block in range(len(blocks)) if own_block is None else [own_block]:
+        for pairs in _range_join(blocks[block], radius):
+            pairs = pairs.where(judged_here(pairs.left, pairs.right))
+            for earlier in blocks[:block]:
+                pairs = pairs.where(~_within(earlier[pairs.left], earlier[pairs.right], radius))
+            left, right, due = pairs
+            if due.size:
+                cosines = matrix[left] @ matrix[right].T / np.outer(norms[left], norms[right])
+                rows, columns = np.nonzero(due & (cosines >= subspaces.threshold))
+                yield left[rows], right[columns]
+
+
+def _range_join(points: np.ndarray, radius: int) -> Iterator[_Candidates]:
+    """Every pair of points within ``radius``, once. The grid starts from the block's last axis."""
+    axes = ((len(points) - 1) // _CELL_ROWS).bit_length()
+    rows, codes, visiting = grid_cells(points[:, ::-1][:, :axes], radius)
+    order = np.lexsort((visiting, codes))
+    for cell in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+        members, residents = rows[cell], np.count_nonzero(~visiting[cell])
+        if not residents:
+            continue
+        step = max(_PAIRS_AT_ONCE // residents, 1)
+        for start in range(0, len(members), step):
+            left, right = members[start : start + step], members[: min(residents, start + step)]
+            pairs = _Candidates(left, right, np.tri(len(left), len(right), start - 1, bool))
+            pairs = pairs.where(_within(points[left], points[right], radius))
+            if pairs.due.size:
+                yield pairs
 
 
 def _within(left: np.ndarray, right: np.ndarray, radius: int) -> np.ndarray:

@@ -302,7 +302,7 @@ def _search_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
             found = found[due[row, found] & similarity.links(overlaps, sizes[found] + sizes[row])]
             left.append(np.full(len(found), row))
             right.append(found)
-    return spanning_forest(tile, np.concatenate(left), np.concatenate(right))
+    return spanning_forest(tile, [(np.concatenate(left), np.concatenate(right))])
 
 
 def _met_earlier(tile: pa.Table) -> np.ndarray:

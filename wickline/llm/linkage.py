@@ -7,6 +7,8 @@ links each item has and a spanning forest of them, so pairs never leave a task.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,20 +46,36 @@ def representatives(items: DataFrame) -> DataFrame:
     return items.where("fingerprint IS NOT NULL AND id = representative")
 
 
-def tiled(members: DataFrame, weight: Column, slice_weight: int) -> DataFrame:
+def tiled(
+    members: DataFrame, weight: Column, slice_weight: int, visitor: Column | bool = False
+) -> DataFrame:
     """Deal each ``bucket`` into slices of about ``slice_weight``, and pair the slices up in tiles.
 
     Any two members of a bucket meet in exactly one tile where ``meets`` holds for them, and no
-    tile has more than two slices, however large the bucket. ``members`` is read twice.
+    tile has more than two slices, however large the bucket. A ``visitor`` need not meet another
+    one, so visitors get slices of their own that are never paired. ``members`` is read twice.
     """
-    sizes = members.groupBy("bucket").agg(F.ceil(F.sum(weight) / slice_weight).alias("slices"))
+    visitor, draw = F.lit(visitor), F.xxhash64("id", "bucket")
+    home, away = F.col("home_slices"), F.col("visitor_slices")
+
+    def slices(of: Column) -> Column:
+        return F.ceil(F.sum(F.when(of, weight).otherwise(0)) / slice_weight)
+
+    sizes = members.groupBy("bucket").agg(
+        (F.sum(weight) > slice_weight).alias("crowded"),
+        slices(~visitor).alias("home_slices"),
+        slices(visitor).alias("visitor_slices"),
+    )
+    own = F.when(visitor, home + F.pmod(draw, away)).otherwise(F.pmod(draw, home))
+    partners = F.nvl(F.when(visitor, home).otherwise(home + away), F.lit(1))
     return (
-        members.join(lookup_table(sizes.where("slices > 1")), "bucket", "left")
-        .withColumn("slice", F.expr("pmod(xxhash64(id, bucket), nvl(slices, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0, nvl(slices, 1) - 1))"))
+        members.join(lookup_table(sizes.where("crowded")), "bucket", "left")
+        .where(partners > 0)
+        .withColumn("slice", F.nvl(own, F.lit(0)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("low_slice", F.least("slice", "other"))
         .withColumn("high_slice", F.greatest("slice", "other"))
-        .drop("slices", "other")
+        .drop("crowded", "home_slices", "visitor_slices", "other")
     )
 
 
@@ -69,20 +87,21 @@ def meets(tile: pa.Table) -> np.ndarray:
     return slices[:, None] != slices
 
 
-def spanning_forest(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
-    """Sum up the links between the rows ``left[i]`` and ``right[i]`` of a tile, each given once.
+def spanning_forest(tile: pa.Table, found: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Sum up a tile's links, given once each and in portions, between ``left[i]`` and ``right[i]``.
 
     Every linked row gets a ``root`` that it reaches, and the copies of its partners as ``links``.
     """
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    root = np.arange(len(ids))
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while (root[root] != root).any():
-            root = root[root]
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
+    root, links = np.arange(len(ids)), np.zeros(len(ids))
+    for left, right in found:
+        links += np.bincount(left, copies[right], len(ids))
+        links += np.bincount(right, copies[left], len(ids))
+        while (apart := root[left] != root[right]).any():
+            left, right = root[left[apart]], root[right[apart]]
+            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+            while (root[root] != root).any():
+                root = root[root]
     linked = links > 0
     return pa.table(
         {"id": ids[linked], "root": ids[root[linked]], "links": links[linked].astype(np.int64)}
