@@ -70,9 +70,12 @@ def decode_candles(messages: DataFrame) -> DataFrame:
     return candle_fields(messages).withColumns(typed)
 
 
-def received_candles(messages: DataFrame) -> DataFrame:
-    """Only the candle and ``seq`` of each message of a table, parsed once for all later passes."""
-    return reusable(decode_candles(messages).select(*CANDLE_COLUMNS, SEQ))
+def received_candles(messages: DataFrame, *beside: DataFrame) -> DataFrame:
+    """Only the candle and ``seq`` of each message of a table, parsed once for all later passes.
+
+    ``beside`` are the tables that those passes read together with the candles.
+    """
+    return reusable(decode_candles(messages).select(*CANDLE_COLUMNS, SEQ), *beside)
 
 
 def decode_signals(messages: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:

@@ -80,14 +80,18 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, *beside: DataFrame) -> bool:
     """Whether the size of their inputs shows, without a job, that no key is worth splitting."""
-    return input_bytes(rows) < min_split_rows(rows.sparkSession) * _BYTES_PER_ROW
+    size = sum(map(input_bytes, (rows, *beside)))
+    return size < min_split_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
-def reusable(rows: DataFrame) -> DataFrame:
-    """Make costly rows cheap to read again, unless they are too few to be read twice."""
-    return rows if is_small(rows) else materialize(rows)
+def reusable(rows: DataFrame, *beside: DataFrame) -> DataFrame:
+    """Make costly rows cheap to read again, unless they are too few to be read twice.
+
+    Tables that are read ``beside`` them count towards that size.
+    """
+    return rows if is_small(rows, *beside) else materialize(rows)
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0) -> HotKeys | None:

@@ -40,9 +40,9 @@ def unsent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history followed by the logged messages, numbered per symbol in arrival order."""
-    new = received_candles(read_table(spark, data_dir, "candle_messages"))
-    appended = history.append_history(read_table(spark, data_dir, "candles"), new)
-    return history.with_arrival_number(appended).drop(SEQ)
+    stored = read_table(spark, data_dir, "candles")
+    new = received_candles(read_table(spark, data_dir, "candle_messages"), stored)
+    return history.with_arrival_number(history.append_history(stored, new)).drop(SEQ)
 
 
 def validate_candles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
