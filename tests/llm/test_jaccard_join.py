@@ -4,12 +4,13 @@ import random
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import Prose, classes, table, with_clashes
 from tests.support import assert_same_rows, rows_of
 from wickline.llm.inverted_lists import InvertedLists
 from wickline.llm.jaccard_join import jaccard_classes
-from wickline.llm.linkage import connected_components
+from wickline.llm.linkage import TILE, connected_components, connecting_forests, tiled
 
 
 def brute_force(rows, width=5, percent=75):
@@ -55,6 +56,31 @@ def test_tiles_and_other_settings_lose_and_double_no_link(spark, at_scale):
     assert_same_rows(result.drop("doc_key"), brute_force(rows, width=3, percent=60))
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark, at_scale):
+    rows = messy_texts(seed=3)
+    docs = table(spark, "documents", rows)
+    result = jaccard_classes(docs, slice_shingles=4_000, count_links=False).drop("doc_key")
+    expected = [{name: row[name] for name in result.columns} for row in brute_force(rows)]
+    assert result.columns == ["doc_id", "n_shingles", "component_id"]
+    assert_same_rows(result, expected)
+
+
+def test_a_crowd_is_connected_with_a_few_copies_of_each_member(spark):
+    # All ids below 5000 are linked. Of the stragglers, only 5000 has a link: to 4321.
+    members, copies = spark.range(5003).withColumn("bucket", F.lit(0)), []
+
+    def search(members, visitor):
+        places = tiled(members, F.lit(1), 20, visitor).select("id", *TILE)
+        copies.append(places.count())
+        pairs = places.join(places.withColumnRenamed("id", "root"), list(TILE))
+        links = pairs.where("root < id AND (id < 5000 OR id = 5000 AND root = 4321)")
+        return links.select("id", "root")
+
+    classes = connected_components(connecting_forests(members, F.lit(1), 20, search))
+    assert sorted(classes.collect()) == [(id_, 0) for id_ in range(1, 5001)]
+    assert sum(copies) < 6 * 5003
+
+
 def test_the_threshold_itself_links_and_rows_without_an_id_do_not(spark):
     three, four, five = ("a b c d e f g" + tail for tail in ("", " h", " x y"))
     rows = [(2**63 - 1, three), (-(2**63), four), (3, five), (None, three), (None, three)]

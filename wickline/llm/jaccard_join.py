@@ -19,13 +19,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.inverted_lists import InvertedLists, positions_in
 from wickline.llm.linkage import (
     FOREST_SCHEMA,
     TILE,
+    connecting_forests,
     group_copies,
     meets,
     representatives,
@@ -98,7 +99,11 @@ class _Frequent(NamedTuple):
 
 
 def jaccard_classes(
-    docs: DataFrame, width: int = 5, threshold: float = 0.75, slice_shingles: int = 200_000
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.75,
+    slice_shingles: int = 200_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles have a Jaccard of ``threshold``.
 
@@ -109,8 +114,11 @@ def jaccard_classes(
     A null or wordless text has no shingles and no links. Nor has a row with a null id any links,
     and its component is null. Repeated rows count as one document and get equal results; an id
     that is reused for other texts pools their links. A task holds about twice ``slice_shingles``,
-    or one longer text whole. The work on a group of near copies grows with its square, but is
-    spread over tasks; that on exact copies is linear.
+    or one longer text whole.
+
+    The work on exact copies is linear. Counting the links within a group of near copies grows with
+    its square, spread over tasks. Without ``count_links`` there is no ``n_links``, and the same
+    classes are found without comparing all members of such a group.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError(f"need a width from 1 and a threshold in (0, 1]: {width}, {threshold}")
@@ -131,14 +139,19 @@ def jaccard_classes(
     )
     followers = materialize(_followers(routes, representatives(items)))
     placed = materialize(_buckets(followers, slice_shingles))
-    members = placed.withColumn("bucket", F.explode("buckets"))
-    places = tiled(members, F.col("weight"), slice_shingles).select("id", "slice", *TILE)
-    needed = texts.join(broadcast_if_small(placed), "id").distinct()
-    tiles = needed.join(lookup_table(places), "id").groupBy(*TILE)
-    forests = tiles.applyInArrow(lambda tile: _search_tile(similarity, tile), FOREST_SCHEMA)
-    return with_classes(items, forests).select(
-        "doc_key", "doc_key.doc_id", "n_shingles", "component_id", "n_links"
-    )
+    members, weight = placed.withColumn("bucket", F.explode("buckets")), F.col("weight")
+
+    def search(members: DataFrame, visitor: Column | bool = False) -> DataFrame:
+        places = tiled(members, weight, slice_shingles, visitor).select("id", "slice", *TILE)
+        wanted = lookup_table(placed.join(members.select("id"), "id", "left_semi"))
+        tiles = texts.join(wanted, "id").distinct().join(lookup_table(places), "id").groupBy(*TILE)
+        return tiles.applyInArrow(lambda tile: _search_tile(similarity, tile), FOREST_SCHEMA)
+
+    columns = ("doc_key", "doc_key.doc_id", "n_shingles", "component_id")
+    if count_links:
+        return with_classes(items, search(members)).select(*columns, "n_links")
+    forests = connecting_forests(members, weight, slice_shingles, search)
+    return with_classes(items, forests).select(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -148,7 +161,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     both id and text, one stays.
     """
     verdicts = materialize(
-        jaccard_classes(docs, width, threshold)
+        jaccard_classes(docs, width, threshold, count_links=False)
         .groupBy("doc_key")
         .agg(F.expr("every(doc_id <=> component_id) AS stays"), F.count("*").alias("rows"))
         .where("NOT stays OR rows > 1")

@@ -7,7 +7,7 @@ links each item has and a spanning forest of them, so pairs never leave a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -108,13 +108,40 @@ def spanning_forest(tile: pa.Table, found: Iterable[tuple[np.ndarray, np.ndarray
     )
 
 
+def connecting_forests(
+    members: DataFrame,
+    weight: Column,
+    slice_weight: int,
+    search: Callable[[DataFrame, Column], DataFrame],
+) -> DataFrame:
+    """Forests with the classes of a search of all tiles, but without its counts of links.
+
+    ``search(members, visitor)`` gives the forests of the ``tiled`` members. First all members of a
+    bucket meet its panel, a random slice of them. That connects a crowd of near copies at a cost
+    linear in its size. Then the others meet, unless both are in the bucket's largest class already.
+    """
+    sizes = members.groupBy("bucket").agg(F.ceil(F.sum(weight) / slice_weight).alias("slices"))
+    members = members.join(lookup_table(sizes.where("slices > 1")), "bucket", "left")
+    off_panel = F.expr("pmod(xxhash64(bucket, id), nvl(slices, 1)) > 0")
+    forests, others = search(members, off_panel), members.where(off_panel)
+    if others.isEmpty():
+        return forests
+    classes = connected_components(materialize(forests.select("id", "root")))
+    others = others.join(classes, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    others = materialize(others)
+    counts = others.groupBy("bucket", "root").count()
+    largest = counts.groupBy("bucket").agg(F.expr("max_by(root, struct(count, root)) AS largest"))
+    rest = search(others.join(lookup_table(largest), "bucket"), F.expr("root = largest"))
+    return rest.unionByName(classes, allowMissingColumns=True)
+
+
 def with_classes(items: DataFrame, forests: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to the items of ``group_copies``, from all tiles."""
     forests = materialize(forests)
     linked = (
         forests.groupBy("id")
         .agg(F.sum("links").alias("links"))
-        .join(connected_components(forests.select("id", "root")), "id", "left")
+        .join(connected_components(forests.select("id", "root")), "id", "full")
         .withColumnRenamed("id", "representative")
     )
     return items.join(lookup_table(linked), "representative", "left").withColumns(
