@@ -117,3 +117,18 @@ def test_revealing_words_are_generalised_or_removed_and_clean_texts_stay(spark):
     assert result.select(*CLASHING).distinct().collect() == [tuple(CLASHING)]
     after = [text for _, text in before_and_after]
     assert Counter(row.text for row in result.collect()) == Counter(after + after[:2])
+
+
+def test_a_long_text_with_very_many_spans_is_rewritten_whole(spark):
+    rng = random.Random(0)
+    gaps = [" ", "\n", " 😀 ", " é\r\n", " " + "😀." * 400]
+    before, after = ["ann@example.org"], ["[EMAIL]"]
+    for number, gap in enumerate(rng.choices(gaps, [300, 100, 50, 50, 1], k=100_000)):
+        rare = "".join(chr(0x4E00 + digit) for digit in divmod(number, 1000)) * 2
+        before += [gap, rare if number % 2 else f"Mar{rare}"]
+        after += [gap, "[REDACTED]" if number % 2 else "mar*"]
+    clean = ["é market"] * 30
+    docs = table(spark, "documents", enumerate(["".join(before) + " é.", *clean]))
+    long_text, *others = (row.text for row in sorted(sanitise(docs).collect()))
+    assert long_text.split(" ") == ("".join(after) + " é.").split(" ")
+    assert others == clean

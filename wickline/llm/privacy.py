@@ -34,6 +34,8 @@ _OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"
 _LUHN_SUM = """aggregate(
     transform(split(reverse(digits), ''), (digit, at) -> try_cast(digit AS int) * (1 + at % 2)),
     0, (total, part) -> total + IF(part > 9, part - 9, part))"""
+# A text is rewritten from chunks of so many code points.
+_CHUNK = 256
 
 
 def sensitive_spans(
@@ -62,7 +64,7 @@ def sensitive_spans(
     exposed = materialize(suspects.join(held_in, "doc_key").distinct())
     risky = _risky_terms(texts, exposed, holders, disclosure, min_texts, stem_length)
     masked = entities.withColumn("replacement", F.expr("concat('[', upper(kind), ']')"))
-    terms = _term_spans(exposed, risky, stem_length)
+    terms = _term_spans(exposed, risky)
     return _per_document(masked.unionByName(terms, allowMissingColumns=True))
 
 
@@ -81,15 +83,34 @@ def sanitise(docs: DataFrame, **settings: float) -> DataFrame:
 
     A span that lies inside an earlier one leaves no replacement of its own.
     """
-    rewritten = """IF(size(spans) = 0, doc.text, concat(
-        array_join(transform(filter(spans, span -> span.end > span.covered), span -> concat(
-            substr(doc.text, span.covered + 1, greatest(span.start - span.covered, 0)),
-            span.replacement)), ''),
-        substr(doc.text, array_max(spans.end) + 1)))"""
-    doc = F.col("doc").withField("text", F.expr(rewritten))
+    text, spans = F.col("doc.text"), F.col("spans")
+    rewritten = F.when(F.size(spans) > 0, _rewritten(text, spans)).otherwise(text)
+    doc = F.col("doc").withField("text", rewritten)
     return with_sensitive_spans(docs, **settings).select(doc.alias("doc")).select("doc.*")
 
 
+def _rewritten(text: Column, spans: Column) -> Column:
+    """``text`` with one or more ``spans`` replaced, in time linear in its length.
+
+    ``substr`` counts code points from the start, so each gap is cut from the chunks around it.
+    """
+
+    def after_gap(chunks: Column, span: Column) -> Column:
+        first, last = span.covered, F.greatest(span.start, span.covered)
+        numbers = F.sequence((first / _CHUNK).cast("int"), (last / _CHUNK).cast("int"))
+        around = F.array_join(F.transform(numbers, lambda number: F.get(chunks, number)), "")
+        return F.concat(F.substr(around, first % _CHUNK + 1, last - first), span.replacement)
+
+    def assembled(chunks: Column) -> Column:
+        visible = F.filter(spans, lambda span: span.end > span.covered)
+        return F.array_join(F.transform(visible, lambda span: after_gap(chunks, span)), "")
+
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+    # As the argument of a lambda the chunks are cut once, and not again for every span.
+    head = F.transform(F.array(chunks), assembled)[0]
+    return F.concat(head, F.substr(text, F.array_max(spans.end) + 1))
+
+
 def _matches(pattern: str) -> Column:
     """Each match in ``text`` as its ``value``, and the length of the ``gap`` before it."""
     values = F.regexp_extract_all("text", F.lit(pattern), 0)
@@ -183,7 +204,7 @@ def _risky_terms(
     min_texts: int,
     stem_length: int,
 ) -> DataFrame:
-    """Each document's ``words`` and ``stems`` that disclose too much of one of its secrets."""
+    """Each document's ``verdicts``: the words that disclose too much, and what replaces them."""
     total, near_secrets = max(texts.count(), 1), _terms(exposed, stem_length)
     # Even the rarest secret is disclosed only by terms that are this often near some secret.
     least_share = total ** (disclosure - 1) * (1 - 1e-9)
@@ -208,19 +229,29 @@ def _risky_terms(
         .where((disclosed > 0) & (disclosed >= disclosure * information))
         .select("secret", "term")
     )
-    is_stem = F.col("term").endswith("*")
+    return _verdicts(beside.join(revealing, ["secret", "term"], "left_semi"), stem_length)
+
+
+def _verdicts(risky: DataFrame, stem_length: int) -> DataFrame:
+    """Generalise each risky word to its stem, unless that is risky too. One shuffle serves all."""
+    term = F.col("term")
+    is_stem, stem = term.endswith("*"), _stem(term, stem_length)
+    risky_stem = F.bool_or(is_stem).over(Window.partitionBy("doc_key", stem))
+    replacement = F.when((F.length(term) > stem_length) & ~risky_stem, stem).otherwise(REMOVED)
+    entry = F.struct(term.alias("value"), F.lit(0).alias("gap"), "verdict")
     return (
-        beside.join(revealing, ["secret", "term"], "left_semi")
+        risky.groupBy("doc_key")
+        .agg(F.collect_set(term).alias("terms"))
+        .select("doc_key", F.explode("terms").alias("term"))
+        .withColumn("verdict", replacement)
+        .where(~is_stem)
         .groupBy("doc_key")
-        .agg(
-            F.collect_set(F.when(~is_stem, F.col("term"))).alias("words"),
-            F.collect_set(F.when(is_stem, F.col("term"))).alias("stems"),
-        )
+        .agg(F.collect_list(entry).alias("verdicts"))
     )
 
 
-def _term_spans(exposed: DataFrame, risky: DataFrame, stem_length: int) -> DataFrame:
-    """Every occurrence of a document's risky ``words``, with what replaces it.
+def _term_spans(exposed: DataFrame, risky: DataFrame) -> DataFrame:
+    """Every occurrence of a word of a document's ``verdicts``, with what replaces it.
 
     The verdicts are listed after the text's own words and reach them through windows within the
     document, so only whole texts are shuffled.
@@ -229,13 +260,7 @@ def _term_spans(exposed: DataFrame, risky: DataFrame, stem_length: int) -> DataF
     def occurrence(match: Column) -> Column:
         return match.withField("verdict", F.lit(None).cast("string"))
 
-    def verdict(word: Column) -> Column:
-        stem = _stem(word, stem_length)
-        safe = (F.length(word) > stem_length) & ~F.array_contains("stems", stem)
-        replacement = F.when(safe, stem).otherwise(REMOVED)
-        return F.struct(word.alias("value"), F.lit(0).alias("gap"), replacement.alias("verdict"))
-
-    entries = F.concat(F.transform(_matches(WORD), occurrence), F.transform("words", verdict))
+    entries = F.concat(F.transform(_matches(WORD), occurrence), "verdicts")
     numbered = (
         exposed.hint("merge")
         .join(risky, "doc_key")
