@@ -1,9 +1,11 @@
+import tracemalloc
+
 import numpy as np
 import pytest
 
 from tests.llm.support import Prose, stored_rows, table, with_clashes
 from tests.support import rows_of
-from wickline.llm.language import fit_language_model, identify_languages
+from wickline.llm.language import LanguageModel, fit_language_model, identify_languages
 from wickline.llm.queries import read_table
 
 LETTERS = {"de": "abcdefgh", "en": "ijklmnop", "fr": "qrstuvwé"}
@@ -60,3 +62,14 @@ def test_a_tie_goes_to_the_first_language(spark, model):
     (row,) = identify_languages(table(spark, "pages", [(1, None, None)]), model).collect()
     assert model.languages == ("de", "en", "fr")
     assert (row.language, row.confidence) == ("de", pytest.approx(1 / 3))
+
+
+def test_a_long_text_is_weighed_whole_without_memory_for_each_language():
+    ranks = np.arange(200, dtype=np.float32)
+    many = LanguageModel(tuple(map(str, ranks)), np.tile(-ranks, (1 << 16, 1)))
+    tracemalloc.start()
+    evidence = many.evidence("a" * 1_000_000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert evidence == pytest.approx(-1000 * ranks)
+    assert peak < 64 << 20

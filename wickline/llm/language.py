@@ -32,6 +32,8 @@ _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 # The share of a language's probability that is spread evenly over all trigrams.
 _UNSEEN = 0.01
+# So many trigrams of a text are looked up at a time, each with a number for every language.
+_TRIGRAMS_AT_ONCE = 1 << 15
 _DECLARED = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 _NOT_PROSE = (
     r"(?is)<(?:(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|!--.*?(?:-->|\z)|[^<>]*+>)|&#?\w++;"
@@ -50,8 +52,10 @@ class LanguageModel:
 
         Trigrams are far from independent, so ``n`` of them count as the root of ``n``.
         """
-        trigrams = _trigrams(text)
-        total = self.log_probabilities.take(trigrams, axis=0).sum(axis=0, dtype=float)
+        trigrams, total = _trigrams(text), np.zeros(len(self.languages))
+        for start in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
+            some = trigrams[start : start + _TRIGRAMS_AT_ONCE]
+            total += self.log_probabilities.take(some, axis=0).sum(axis=0, dtype=float)
         return (total - total.max()) / np.sqrt(max(len(trigrams), 1))
 
 
