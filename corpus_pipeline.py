@@ -16,7 +16,7 @@ from wickline.llm.mixing import cyclic_weights, mix_sources
 from wickline.llm.privacy import sanitise
 from wickline.llm.quality import drop_low_quality, fit_quality_model
 from wickline.llm.queries import MIX_SETTINGS, WEIGHT_CYCLE, document_site, read_table
-from wickline.workspace import materialize
+from wickline.workspace import scratch_folder, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet and read back."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to ``documents``. Each result is written as Parquet and read back.
+
+    A stage's scratch tables and its predecessor's result are removed once its own is written, so
+    the shared folder holds the results of two stages at most.
+    """
+    docs, results, previous = read_table(spark, sf_dir, "documents"), scratch_folder(spark), None
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = (results / name).store(stage(spark, docs, sf_dir))
+        if previous is not None:
+            previous.remove()
+        previous = results / name
     return docs
