@@ -3,9 +3,9 @@
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.support import Prose, table, with_clashes
+from tests.llm.support import Prose, stored_rows, table, with_clashes
 from wickline.sources.datasets import table_path
-from wickline.workspace import materialize
+from wickline.workspace import materialize, shared_folder
 
 
 def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
@@ -52,3 +52,13 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     )
     assert abs(mixed - 1.5 * before) <= 3 * 300 / 2
     assert max(ids("mixing").values()) == 2
+
+
+def test_a_run_leaves_only_its_last_result_in_the_shared_folder(spark, data_dir):
+    shared = shared_folder(spark)
+    before = set(shared.names())
+    copies = Counter(row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect())
+    (left,) = set(shared.names()) - before
+    assert (shared / left).names() == ["mixing"]
+    assert set(copies.values()) == {1, 2}
+    assert set(copies) < {doc["doc_id"] for doc in stored_rows(data_dir, "documents")}
