@@ -2,7 +2,7 @@
 
 from tests.llm.support import Prose, table
 from tests.support import session_settings, shuffle_meter
-from wickline.llm.jaccard_join import drop_near_duplicates
+from wickline.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from wickline.llm.tables import BROADCAST_BYTES
 from wickline.workspace import materialize
 
@@ -37,3 +37,14 @@ def test_few_texts_are_shuffled_when_the_lookups_are_too_large_to_broadcast(spar
     with session_settings(spark, settings), shuffle_meter(spark) as shuffled:
         assert kept_ids(docs) == list(range(400))
     assert shuffled() < sum(map(len, texts)) / 2
+
+
+def test_counting_the_links_of_a_crowd_does_not_copy_its_texts_to_every_tile(spark):
+    prose = Prose(2)
+    text = " ".join(prose.randbytes(100).hex() for _ in range(100))
+    texts = [f"{text} {number}" for number in range(100)]
+    docs = stored_docs(spark, texts)
+    with shuffle_meter(spark) as shuffled:
+        found = jaccard_classes(docs, slice_shingles=600).select("component_id", "n_links")
+        assert found.collect() == [(0, 99)] * 100
+    assert shuffled() < 2 * sum(map(len, texts))
