@@ -43,10 +43,13 @@ def bar_signals(bars: DataFrame, strategy: Strategy = DEFAULT_STRATEGY) -> DataF
 def merge_signals(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Let ``changes`` replace or add to ``stored``, whose ``old_signal`` column is kept."""
     values = [name for name in changes.columns if name not in KEY]
+    # Rows after all stored ones replace nothing, and are spared the shuffle of the join.
+    within = (F.col(TIME) <= stored.agg(F.max(TIME)).scalar()).eqNullSafe(True)
     joined = stored.select(*KEY, F.struct(*values).alias("old"), "old_signal").join(
-        changes.select(*KEY, F.struct(*values).alias("new")), list(KEY), "full"
+        changes.where(within).select(*KEY, F.struct(*values).alias("new")), list(KEY), "full"
     )
-    return joined.withColumn("row", F.coalesce("new", "old")).select(*KEY, "row.*", "old_signal")
+    merged = joined.withColumn("row", F.coalesce("new", "old")).select(*KEY, "row.*", "old_signal")
+    return merged.unionByName(changes.where(~within), allowMissingColumns=True)
 
 
 def _last_arrivals(series: Series, strategy: Strategy) -> Series:

@@ -13,7 +13,7 @@ from wickline.schemas import ARRIVAL_TYPE, CANDLE_COLUMNS, CANDLE_SCHEMA, KEY, K
 from wickline.sources.tables import BatchLog, DailyTable, UpsertTable, by_day
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
 from wickline.streaming.scoring import FullHistoryScorer, RestatingScorer
-from wickline.workspace import Folder, scratch_scope
+from wickline.workspace import Folder, materialize, scratch_scope
 
 
 class Increments(ABC):
@@ -24,11 +24,20 @@ class Increments(ABC):
         self._finished = Folder(spark, path) / "finished"
 
     def unseen(self, candles: DataFrame) -> DataFrame:
-        """The candles whose ``seq`` no increment had, for a source that gives everything again."""
+        """The candles whose ``seq`` no increment had, for a source that gives everything again.
+
+        Arrivals after the last known one are new. Of the others only ``seq`` is shuffled, unless
+        some of them prove to be new too.
+        """
         candles = as_arrivals(candles)
         if not self.candles.labels():
             return candles
-        return candles.join(self.candles.read().select(SEQ).hint("merge"), SEQ, "left_anti")
+        known = self.candles.read().select(SEQ)
+        last = materialize(known.agg(F.max(SEQ).alias("last"))).scalar()
+        behind = (F.col(SEQ) <= last).eqNullSafe(True)
+        earlier, later = candles.where(behind), candles.where(~behind)
+        missed = earlier.join(known.hint("merge"), SEQ, "left_anti")
+        return later if missed.isEmpty() else later.unionByName(missed)
 
     @abstractmethod
     def _process(self, candles: DataFrame, step: int) -> None:
@@ -89,7 +98,8 @@ class RestatedSignals(Increments):
 
     def _process(self, candles: DataFrame, step: int) -> None:
         changes = self.scorer.restate(candles, step)
+        days = by_day().in_rows(changes)
         if step == 1:
-            self.table.create(changes.withColumn("old_signal", F.col("signal")))
+            self.table.create(changes.withColumn("old_signal", F.col("signal")), days)
         else:
-            self.table.upsert(changes, merge_signals)
+            self.table.upsert(changes, merge_signals, days)

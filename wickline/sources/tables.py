@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wickline.functions.clock import clock_literal, floor_clock, hour_number
+from wickline.operators.skew import input_bytes
 from wickline.operators.storage import stored_schema, to_storage
 from wickline.schemas import DAY, KEY, SYMBOL, TIME, VALUES
 from wickline.strategy import DEFAULT_STRATEGY, Strategy
@@ -23,6 +24,9 @@ from wickline.workspace import Folder, materialize, scratch_scope
 
 # About 500 MB of signal rows.
 ROWS_PER_FILE = 5_000_000
+# An upsert gathers its rows by period only if its files would otherwise be smaller than this.
+MIN_FILE_BYTES = 512 * 2**10
+_TASK_BYTES = 64 * 2**20
 
 Period = date | int
 
@@ -316,33 +320,44 @@ class UpsertTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*self.columns)
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, unless it has been started."""
+    def create(self, rows: DataFrame, touched: Collection[Period] | None = None) -> None:
+        """Start the table with ``rows`` as in ``replace``, unless it has been started."""
         if not self._versions():
-            self.replace(rows)
+            self.replace(rows, touched)
 
     def upsert(
-        self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+        self,
+        changes: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+        touched: Collection[Period] | None = None,
     ) -> list[Period]:
         """Let ``changes`` replace the rows with their keys, and return the periods rewritten.
 
-        ``merge(stored, changes)``, if given, decides the new rows of those periods instead.
+        ``merge(stored, changes)``, if given, decides the new rows of those periods instead. Changes
+        that are read from a table need no scratch copy: give all their periods as ``touched``.
         """
         merge = merge or self._replace_keys
         if self.periods is None or not self._current():
             return self.replace(merge(self.read(), changes))
         with scratch_scope():
-            changes = materialize(changes)
-            touched = self.periods.in_rows(changes)
-            return self.replace(merge(self.read(touched), changes)) if touched else []
+            if touched is None:
+                changes = materialize(changes)
+                touched = self.periods.in_rows(changes)
+            return self.replace(merge(self.read(touched), changes), touched) if touched else []
+
+    def replace(self, rows: DataFrame, touched: Collection[Period] | None = None) -> list[Period]:
+        """Let ``rows`` be all that their periods hold, and return those periods.
 
-    def replace(self, rows: DataFrame) -> list[Period]:
-        """Let ``rows`` be all that their periods hold, and return those periods."""
+        If these are known as ``touched``, many rows of few periods are written without a shuffle.
+        """
         self._current()
         target = self._version(0 if self._newest is None else self._newest + 1)
         rows = rows.select(*self.columns)
         if self.periods is None:
             written = target.write_once(rows)
+        elif touched and self._bytes_per_task(rows) >= len(touched) * MIN_FILE_BYTES:
+            rows = rows.withColumn(self.periods.name, self.periods.value)
+            written = target.write_once(rows, [self.periods.name])
         else:
             written = target.write_once(self.periods.grouped(rows), [self.periods.name])
         if not written:
@@ -358,6 +373,9 @@ class UpsertTable:
             unused += [self._version(number).path] if len(old) == len(parts) else old
         return unused
 
+    def _bytes_per_task(self, rows: DataFrame) -> int:
+        return min(input_bytes(rows) // self.spark.sparkContext.defaultParallelism, _TASK_BYTES)
+
     def _replace_keys(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return stored.join(changes, self.key, "left_anti").unionByName(changes)
 
