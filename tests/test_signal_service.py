@@ -17,6 +17,7 @@ from tests.support import (
     physical_plan,
     pick,
     rows_of,
+    session_settings,
 )
 from wickline.operators.history import as_arrivals
 from wickline.operators.messages import decode_signals
@@ -172,6 +173,25 @@ def test_a_late_candle_costs_only_its_own_symbol(spark, tmp_path, monkeypatch, n
     assert scorer.journal.read(1).count() == 1 + 3 + symbols
 
 
+def test_a_history_is_loaded_without_a_join_and_stored_by_day(spark, tmp_path, monkeypatch):
+    history = [candle(at, 60 * at, 10.0 + at % 3, f"S{at % 5}") for at in range(200)]
+    scorer, plans = scoring.FullHistoryScorer(spark, str(tmp_path)), []
+    write = scorer.journal.write
+
+    def note(step, entries):
+        plans.append(physical_plan(entries))
+        write(step, entries)
+
+    monkeypatch.setattr(scorer.journal, "write", note)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        scorer.load_history(frame(spark, history))
+    [plan] = plans
+    assert "Join" not in plan
+    stored = rows_of(scorer.journal.read().where("arrived").select("day", "mark"))
+    days = [row["day"] for row in stored if row["mark"] is None]
+    assert len(stored) == 200 and len(set(days)) > 5 and days == sorted(days)
+
+
 def test_resuming_with_other_periods_is_refused(serve):
     serve([candle(0, 0, 1.0)], [])
     with pytest.raises(StreamingQueryException, match="started with"):

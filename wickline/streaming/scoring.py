@@ -50,7 +50,7 @@ class RunningScorer(ABC):
 
     Subclasses decide what is remembered, through the SQL expressions ``leaves_mark`` and ``stays``:
     whether a mark is left at a scored row, and whether the row is journalled even if it is not new.
-    These can use its symbol's ``earliest`` new and ``newest`` time, and the ``next_time``.
+    These can use the ``next_time``, and what the subclass attaches of its symbol's outlook.
     """
 
     leaves_mark: str
@@ -79,7 +79,11 @@ class RunningScorer(ABC):
         if not self.journal.labels():
             unreported = set(self.strategy.signal_columns) - {*KEY, *self.recalled_values}
             entries = self._entries(as_arrivals(candles), HISTORY_STEP)
-            self._record(HISTORY_STEP, entries.drop("emitted", *unreported))
+            # Marks apart and then by day, so that a recall skips the days before its own.
+            entries = entries.drop("emitted", *unreported).sortWithinPartitions(
+                F.expr("IF(mark IS NULL, day, NULL)"), SYMBOL
+            )
+            self._record(HISTORY_STEP, entries)
             self.release(HISTORY_STEP)
 
     @scratch_scope()
@@ -122,10 +126,9 @@ class RunningScorer(ABC):
             )
         return empty_table(self.spark, self.journal.schema)
 
-    def _series(self, stored: DataFrame, new: DataFrame, outlook: DataFrame) -> Series:
-        stored = stored.selectExpr(*KEY, "step", SEQ, *self.recalled_values, "false AS arrived")
-        series = Series.of(_union(stored, new), order=[TIME, "step", SEQ])
-        return series.with_key_values(outlook.select(SYMBOL, "earliest", "newest", "newest_before"))
+    def _series(self, stored: DataFrame, new: DataFrame, *carried: str) -> Series:
+        columns = (*KEY, "step", SEQ, *self.recalled_values, *carried, "false AS arrived")
+        return Series.of(_union(stored.selectExpr(*columns), new), order=[TIME, "step", SEQ])
 
     def _scored(self, candles: Series, marks: DataFrame) -> DataFrame:
         """Score the candles that follow each symbol's ``mark``, and keep what the journal needs."""
@@ -187,8 +190,9 @@ class FullHistoryScorer(RunningScorer):
     def _continued(self, new: DataFrame, past: DataFrame, step: int) -> DataFrame:
         outlook = _outlook(past.where("mark IS NOT NULL OR days_reached IS NOT NULL"), new)
         marks = outlook.where("earliest >= newest_before").selectExpr(SYMBOL, "head AS mark")
-        stored = past.limit(0)
-        recalled = self._recall(outlook, step) if self.journal.has(step - 1) else None
+        unknown, resumed = F.lit(None).cast("timestamp_ntz"), self.journal.has(step - 1)
+        stored = past.limit(0).withColumn("earliest", unknown)
+        recalled = self._recall(outlook, step) if resumed else None
         if recalled is not None:
             stored = recalled.where("day >= first_day")
             before = recalled.where("date(mark.time) < first_day").groupBy(SYMBOL)
@@ -201,12 +205,23 @@ class FullHistoryScorer(RunningScorer):
             "IF(earliest IS NULL, head, NULL) AS mark",
             f"IF(date(newest) <=> date(newest_before), days_reached, {extended}) AS days_reached",
         )
-        return _union(self._scored(self._series(stored, new, outlook), marks), heads)
+        # With many symbols this join is a shuffle, so only the rows that need it take part.
+        candles = self._series(stored, new, "earliest")
+        if resumed:
+            candles = (
+                candles.where(F.col("arrived"))
+                .with_key_values(outlook.select(SYMBOL, "newest_before"))
+                .with_rows(candles.rows.where("NOT arrived"))
+            )
+        else:
+            candles = candles.with_columns(newest_before=unknown)
+        return _union(self._scored(candles, marks), heads)
 
     def _recall(self, outlook: DataFrame, step: int) -> DataFrame | None:
         """Each late symbol's candles from its ``first_day`` on, and its last marks before that."""
         late = outlook.where("earliest < newest_before").selectExpr(
             SYMBOL,
+            "earliest",
             "date(earliest) AS first_day",
             "filter(days_reached, reached -> reached.day >= date(earliest))[0].step - 1 AS since",
         )
@@ -220,9 +235,11 @@ class FullHistoryScorer(RunningScorer):
         )
         if not days:
             return None
-        # The files are sorted by symbol, so Parquet skips what these conditions rule out.
+        # The files are sorted, so Parquet skips what these conditions rule out. It gets no
+        # condition on a time without a zone, which is why a mark is known by a number.
+        marked = "mark.ema.observed IS NOT NULL"
         wanted = [
-            F.expr(f"written >= {since} AND (day >= DATE '{day}' OR mark.time IS NOT NULL)")
+            F.expr(f"written >= {since} AND (day >= DATE '{day}' OR {marked})")
             & (F.col(SYMBOL).isin(symbols) if len(symbols) <= MAX_NAMED_SYMBOLS else True)
             for day, since, symbols in days
         ]
@@ -232,7 +249,7 @@ class FullHistoryScorer(RunningScorer):
             self.journal.read(*range(first_step, step))
             .where(_any(wanted))
             .select(*KEY, "step", SEQ, *self.recalled_values, "arrived", "day", "mark", "written")
-            .join(late.select(SYMBOL, "first_day"), SYMBOL)
+            .join(late.select(SYMBOL, "earliest", "first_day"), SYMBOL)
             .where("(arrived AND day >= first_day) OR date(mark.time) < first_day")
         )
 
@@ -240,7 +257,7 @@ class FullHistoryScorer(RunningScorer):
 class RestatingScorer(FullHistoryScorer):
     """Also tells what new candles change in the rows of earlier steps."""
 
-    stays = "local_time >= earliest"
+    stays = "(arrived OR local_time >= earliest)"
     recalled_values = VALUES
 
     def restate(self, candles: DataFrame, step: int) -> DataFrame:
@@ -283,7 +300,8 @@ class BoundedScorer(RunningScorer):
         tail = past.where("NOT arrived")
         outlook = _outlook(tail, new)
         marks = outlook.where("head IS NOT NULL").selectExpr(SYMBOL, "head AS mark")
-        candles, too_late = self._series(tail.where("stays"), new, outlook), F.expr(self._too_late)
+        bounds, too_late = outlook.select(SYMBOL, "newest", "newest_before"), F.expr(self._too_late)
+        candles = self._series(tail.where("stays"), new).with_key_values(bounds)
         set_aside = candles.rows.where(too_late).selectExpr(
             *CANDLE_COLUMNS, "step", SEQ, "arrived", "newest_before", "true AS too_late"
         )
@@ -299,14 +317,17 @@ class BoundedScorer(RunningScorer):
 def _outlook(past: DataFrame, new: DataFrame) -> DataFrame:
     """One row per symbol that says where its scoring resumes."""
     per_symbol = (
-        "min(IF(arrived, local_time, NULL)) AS earliest",
-        "max(IF(arrived, NULL, local_time)) AS newest_before",
-        "max(local_time) AS newest",
+        "min(earliest) AS earliest",
+        "max(local_time) AS newest_before",
+        "max(nvl(newest, local_time)) AS newest",
         "array_max(collect_list(mark)) AS head",
         "max(days_reached) AS days_reached",
         "max(step) AS step",
     )
-    both = _union(past.select(*KEY, "mark", "days_reached"), new.select(*KEY, "arrived", "step"))
+    # Collecting marks sorts its input, so the candles are reduced by a hash aggregate first.
+    span = ("min(local_time) AS earliest", "max(local_time) AS newest", "max(step) AS step")
+    spans = new.groupBy(SYMBOL).agg(*map(F.expr, span))
+    both = _union(past.select(*KEY, "mark", "days_reached"), spans)
     return materialize(both.groupBy(SYMBOL).agg(*map(F.expr, per_symbol)))
 
 
