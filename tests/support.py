@@ -198,21 +198,30 @@ def _same(got, wanted, tolerance):
     return got == wanted
 
 
-@contextmanager
 def shuffle_meter(spark):
     """Gives a function that tells how many bytes the jobs of the ``with`` block have shuffled."""
+    return _stage_meter(spark, lambda stage: stage.shuffleWriteBytes())
+
+
+def read_meter(spark):
+    """Gives a function that tells how many rows the jobs of the ``with`` block have read."""
+    return _stage_meter(spark, lambda stage: stage.inputRecords())
+
+
+@contextmanager
+def _stage_meter(spark, measure):
     context, group = spark.sparkContext, uuid.uuid4().hex
 
-    def shuffled():
+    def total():
         context._jsc.sc().listenerBus().waitUntilEmpty()
         tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
         assert stages
-        return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+        return sum(measure(store.lastStageAttempt(stage)) for stage in stages)
 
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield shuffled
+        yield total
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickline.functions.sql_text import quoted
-from wickline.operators.skew import Cuts, plan_cuts, salted_join
+from wickline.operators.skew import Cuts, find_hot_keys, plan_cuts, salted_join
 from wickline.schemas import SEQ, SYMBOL, TIME
 from wickline.workspace import materialize
 
@@ -119,9 +119,27 @@ class Series:
     cold: Series | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str] = (TIME, SEQ), key: str = SYMBOL) -> Series:
-        """Look for hot series in ``rows``, which should be cheap to read more than once."""
-        return cls(rows, key, tuple(order), plan_cuts(rows, key, order), cheap_to_read=True)
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str] = (TIME, SEQ),
+        key: str = SYMBOL,
+        copy_hot: bool = False,
+    ) -> Series:
+        """Look for hot series in ``rows``, which should be cheap to read more than once.
+
+        With ``copy_hot`` they go to a scratch table at once, so that neither planning their cuts
+        nor any later pass over them reads the other series.
+        """
+        whole = cls(rows, key, tuple(order), cheap_to_read=True)
+        if not copy_hot:
+            return replace(whole, cuts=plan_cuts(rows, key, order))
+        hot = find_hot_keys(rows, [key])
+        if hot is None:
+            return whole
+        copy = materialize(rows.where(hot.match()))
+        cuts = plan_cuts(copy, key, order, hot=hot)
+        return replace(whole, frame=copy, cuts=cuts, cold=whole.where(~hot.match()))
 
     def per_time(self, reduced: Series) -> Series:
         """Order ``reduced``, which has at most one row for each key and time of these, by time.

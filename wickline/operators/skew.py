@@ -119,9 +119,14 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0) ->
     return HotKeys(tuple(columns), hashes, share) if hashes else None
 
 
-def plan_cuts(rows: DataFrame, key: str, order: Sequence[str], share: float = 0) -> Cuts | None:
-    """Choose where to cut each hot series into blocks of about equal size; None if none is hot."""
-    hot = find_hot_keys(rows, [key], share)
+def plan_cuts(
+    rows: DataFrame, key: str, order: Sequence[str], share: float = 0, hot: HotKeys | None = None
+) -> Cuts | None:
+    """Choose where to cut each hot series into blocks of about equal size; None if none is hot.
+
+    ``hot`` spares the search, for a caller that knows the hot keys already.
+    """
+    hot = hot or find_hot_keys(rows, [key], share)
     if hot is None:
         return None
     places = rows.where(hot.match()).select(key, *order)

@@ -34,6 +34,9 @@ from wickline.workspace import materialize, scratch_scope
 HISTORY_STEP = 0
 # Up to so many late symbols of one day are named in the scan of the journal.
 MAX_NAMED_SYMBOLS = 1000
+# Parquet skips pages by a condition on a number or a flag, but not on a struct or an array.
+_HAS_MARK = "mark.ema.observed IS NOT NULL"
+_IS_HEAD = "arrived IS NULL"
 
 
 class RunningScorer(ABC):
@@ -130,10 +133,17 @@ class RunningScorer(ABC):
         columns = (*KEY, "step", SEQ, *self.recalled_values, *carried, "false AS arrived")
         return Series.of(_union(stored.selectExpr(*columns), new), order=[TIME, "step", SEQ])
 
-    def _scored(self, candles: Series, marks: DataFrame) -> DataFrame:
-        """Score the candles that follow each symbol's ``mark``, and keep what the journal needs."""
+    def _scored(self, candles: Series, marks: DataFrame | None, *further: str) -> DataFrame:
+        """Score the candles that follow each symbol's ``mark``, and keep what the journal needs.
+
+        ``further`` columns are SQL expressions like ``leaves_mark``.
+        """
+        if marks is None:
+            candles = candles.with_columns(seed=F.lit(None).cast(self._averages.state_type))
+        else:
+            candles = candles.with_rows(self._lead_in(marks))
         scored = score(
-            candles.with_rows(self._lead_in(marks)),
+            candles,
             self.strategy,
             next_time=lead(TIME),
             last_known=running_max(F.expr("IF(arrived, NULL, local_time)")),
@@ -152,6 +162,7 @@ class RunningScorer(ABC):
                 *(f"{self.stays} AS stays", f"{latest} AS latest"),
                 f"arrived AND {latest} AND NOT (local_time <=> last_known) AS emitted",
                 f"IF({self.leaves_mark}, {mark}, NULL) AS mark",
+                *further,
             )
         )
 
@@ -188,14 +199,15 @@ class FullHistoryScorer(RunningScorer):
         return self.journal.read().where(f"arrived AND step > {HISTORY_STEP}")
 
     def _continued(self, new: DataFrame, past: DataFrame, step: int) -> DataFrame:
-        outlook = _outlook(past.where("mark IS NOT NULL OR days_reached IS NOT NULL"), new)
+        if not self.journal.has(step - 1):
+            return self._begun(new)
+        outlook = _outlook(past.where(f"{_HAS_MARK} OR {_IS_HEAD}"), new)
         marks = outlook.where("earliest >= newest_before").selectExpr(SYMBOL, "head AS mark")
-        unknown, resumed = F.lit(None).cast("timestamp_ntz"), self.journal.has(step - 1)
-        stored = past.limit(0).withColumn("earliest", unknown)
-        recalled = self._recall(outlook, step) if resumed else None
+        stored = past.limit(0).withColumn("earliest", F.lit(None).cast("timestamp_ntz"))
+        recalled = self._recall(outlook, step)
         if recalled is not None:
             stored = recalled.where("day >= first_day")
-            before = recalled.where("date(mark.time) < first_day").groupBy(SYMBOL)
+            before = recalled.where(f"{_HAS_MARK} AND date(mark.time) < first_day").groupBy(SYMBOL)
             marks = marks.union(before.agg(F.expr("max_by(mark, struct(mark.time, written))")))
 
         extended = "array_append(nvl(days_reached, array()), struct(date(newest) AS day, step))"
@@ -207,16 +219,22 @@ class FullHistoryScorer(RunningScorer):
         )
         # With many symbols this join is a shuffle, so only the rows that need it take part.
         candles = self._series(stored, new, "earliest")
-        if resumed:
-            candles = (
-                candles.where(F.col("arrived"))
-                .with_key_values(outlook.select(SYMBOL, "newest_before"))
-                .with_rows(candles.rows.where("NOT arrived"))
-            )
-        else:
-            candles = candles.with_columns(newest_before=unknown)
+        candles = (
+            candles.where(F.col("arrived"))
+            .with_key_values(outlook.select(SYMBOL, "newest_before"))
+            .with_rows(candles.rows.where("NOT arrived"))
+        )
         return _union(self._scored(candles, marks), heads)
 
+    def _begun(self, new: DataFrame) -> DataFrame:
+        """The first step's entries. It needs no outlook: a symbol's last row serves as its head."""
+        unknown = F.lit(None).cast("timestamp_ntz")
+        # The step is left out of the order, where a constant would make Spark sort twice.
+        candles = Series.of(new, order=[TIME, SEQ], copy_hot=True)
+        candles = candles.with_columns(earliest=unknown, newest_before=unknown)
+        reached = "IF(next_time IS NULL, array(struct(date(local_time) AS day, step)), NULL)"
+        return self._scored(candles, None, f"{reached} AS days_reached")
+
     def _recall(self, outlook: DataFrame, step: int) -> DataFrame | None:
         """Each late symbol's candles from its ``first_day`` on, and its last marks before that."""
         late = outlook.where("earliest < newest_before").selectExpr(
@@ -237,9 +255,8 @@ class FullHistoryScorer(RunningScorer):
             return None
         # The files are sorted, so Parquet skips what these conditions rule out. It gets no
         # condition on a time without a zone, which is why a mark is known by a number.
-        marked = "mark.ema.observed IS NOT NULL"
         wanted = [
-            F.expr(f"written >= {since} AND (day >= DATE '{day}' OR {marked})")
+            F.expr(f"written >= {since} AND (day >= DATE '{day}' OR {_HAS_MARK})")
             & (F.col(SYMBOL).isin(symbols) if len(symbols) <= MAX_NAMED_SYMBOLS else True)
             for day, since, symbols in days
         ]
