@@ -1,12 +1,36 @@
-"""How much a restatement shuffles and copies."""
+"""How much a restatement reads, shuffles and copies."""
 
 import random
 
 from tests import model
-from tests.support import assert_same_rows, candle, frame, messy_candles, shuffle_meter
-from wickline.schemas import VALUES
+from tests.support import (
+    assert_same_rows,
+    candle,
+    column,
+    frame,
+    instant,
+    message,
+    messy_candles,
+    read_meter,
+    shuffle_meter,
+    write_tables,
+)
+from wickline.operators.history import append_history
+from wickline.operators.messages import decode_candles
+from wickline.schemas import ARRIVAL_TYPE, CANDLE_SCHEMA, VALUES
 from wickline.sources import tables
 from wickline.sources.archive import RestatedSignals
+from wickline.sources.datasets import read_table
+
+
+def arrivals(spark, rows):
+    return frame(spark, rows, f"{CANDLE_SCHEMA}, seq {ARRIVAL_TYPE}")
+
+
+def arrival(offset, seconds=None):
+    """The ``seq`` of a message that came after ``seconds``, or else of a numbered candle."""
+    sent = {} if seconds is None else {"msg_time": instant(seconds), "topic": "a_topic"}
+    return {**sent, "msg_offset": offset}
 
 
 def test_finding_unseen_candles_shuffles_no_prices_and_misses_no_straggler(spark, tmp_path):
@@ -38,3 +62,35 @@ def test_a_large_restatement_is_neither_copied_nor_gathered_by_day(spark, tmp_pa
     old = {model.key_of(row): row["signal"] for row in model.signals(rows[:200])}
     expected = [row | {"old_signal": old.get(model.key_of(row))} for row in model.signals(rows)]
     assert_same_rows(restated.table.read(), expected)
+
+
+def test_a_timely_message_costs_one_pass_over_the_stored_history(spark, tmp_path):
+    history = [candle(at, at, 9.0 + at % 7) for at in range(1000)]
+    folder = write_tables(tmp_path, candles=history, candle_messages=[message(candle(0, 0, 1.0))])
+    stored, logged = (read_table(spark, folder, name) for name in ("candles", "candle_messages"))
+    restated = RestatedSignals(spark, str(tmp_path / "restated"))
+    restated.run(stored)
+    with read_meter(spark) as read:
+        restated.unseen(append_history(stored, decode_candles(logged)))
+    # Once as it is offered, and once as it is known.
+    assert read() < 2.5 * len(history)
+    with read_meter(spark) as read:
+        restated.run(restated.unseen(arrivals(spark, [candle(arrival(0, 0), 5000, 1.0)])))
+    assert read() < 1.5 * len(history)
+    expected = model.signals([*history, candle(1000, 5000, 1.0)])
+    assert_same_rows(restated.table.read().drop("old_signal"), expected)
+
+
+def test_unseen_candles_keep_their_copies_and_nulls(spark, tmp_path):
+    def unseen(rows):
+        return column(restated.unseen(arrivals(spark, rows)), "close", "close")
+
+    numbered = [candle(arrival(2), 0, 0.0), candle(arrival(4), None, 0.0, None)]
+    messages = [candle(arrival(0, 10), 1, 0.0), candle(arrival(0, 20), None, 0.0)]
+    places = [None, arrival(None), arrival(3), arrival(5), arrival(0, 15), arrival(0, 25)]
+    new = [candle(seq, 2, 1.0 + number) for number, seq in enumerate(places)]
+    restated, known = RestatedSignals(spark, str(tmp_path)), []
+    for increment in ([], numbered, messages):
+        restated.run(arrivals(spark, increment))
+        known += increment
+        assert unseen(2 * (known + new)) == sorted(2 * [row["close"] for row in new])

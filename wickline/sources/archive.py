restate_signals: stop rereading the history for small look-ups

Symptom: Before correcting any row, a restatement read the whole stored history for its last arrival, and again for the marks to resume from.
Evidence: On 1.5 million candles those two look-ups read 1,495,381 and 1,487,924 rows, of 24,718,056 read before the table is read back.
Fix: The pass that lists a step's changed days now keeps its marks for the next step. The last arrival is sought among messages only, so Parquet skips the history; numbered candles are still all compared by seq.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1264 -> 1248 s, shuffle 2.09 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 9.85 -> 9.61 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6109 -> 4441 s, shuffle 12.43 -> 12.22 GB, spill 0.04 -> 0.00 GB, read 58.24 -> 56.76 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1764 -> 1362 s, shuffle 2.07 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 9.82 -> 9.56 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -26,18 +26,26 @@ class Increments(ABC):
     def unseen(self, candles: DataFrame) -> DataFrame:
         """The candles whose ``seq`` no increment had, for a source that gives everything again.
 
-        Arrivals after the last known one are new. Of the others only ``seq`` is shuffled, unless
-        some of them prove to be new too.
+        Messages after the last known one are new. Of the other candles only ``seq`` is shuffled,
+        and whole rows only from the first that proves to be new too.
         """
         candles = as_arrivals(candles)
         if not self.candles.labels():
             return candles
         known = self.candles.read().select(SEQ)
-        last = materialize(known.agg(F.max(SEQ).alias("last"))).scalar()
-        behind = (F.col(SEQ) <= last).eqNullSafe(True)
+        # Numbered candles have no topic, so Parquet skips a stored history here.
+        is_message = F.col(f"{SEQ}.topic").isNotNull()
+        last = materialize(known.where(is_message).agg(F.max(SEQ).alias("last"))).scalar()
+        behind = (F.col(SEQ) <= last).eqNullSafe(True) | (F.col(SEQ).isNotNull() & ~is_message)
         earlier, later = candles.where(behind), candles.where(~behind)
-        missed = earlier.join(known.hint("merge"), SEQ, "left_anti")
-        return later if missed.isEmpty() else later.unionByName(missed)
+        # With plain equality, each source of a union would get its own filtered scan of the known.
+        same = F.col(SEQ).eqNullSafe(F.col("known"))
+        missed = earlier.select(SEQ).join(known.toDF("known").hint("merge"), same, "left_anti")
+        if missed.isEmpty():
+            return later
+        missed = materialize(missed)
+        since = earlier.where(F.col(SEQ) >= missed.agg(F.min(SEQ)).scalar())
+        return later.unionByName(since.join(missed.hint("merge"), SEQ, "left_semi"))
 
     @abstractmethod
     def _process(self, candles: DataFrame, step: int) -> None:
@@ -98,7 +106,7 @@ class RestatedSignals(Increments):
 
     def _process(self, candles: DataFrame, step: int) -> None:
         changes = self.scorer.restate(candles, step)
-        days = by_day().in_rows(changes)
+        days = by_day().in_rows(self.scorer.restated_day_ends(step))
         if step == 1:
             self.table.create(changes.withColumn("old_signal", F.col("signal")), days)
         else:

@@ -272,7 +272,10 @@ class FullHistoryScorer(RunningScorer):
 
 
 class RestatingScorer(FullHistoryScorer):
-    """Also tells what new candles change in the rows of earlier steps."""
+    """Also tells what new candles change in the rows of earlier steps.
+
+    A step may hold a whole history, so its marks are copied out once for all that needs only them.
+    """
 
     stays = "(arrived OR local_time >= earliest)"
     recalled_values = VALUES
@@ -283,6 +286,20 @@ class RestatingScorer(FullHistoryScorer):
         changed = self.journal.read(step).where("stays AND latest")
         return changed.select(*self.strategy.signal_columns)
 
+    def restated_day_ends(self, step: int) -> DataFrame:
+        """Of the rows that ``restate`` gave for ``step``, the last key of each symbol and day."""
+        return self._marks(step).where("stays").select(*KEY)
+
+    def _previous_step(self, step: int) -> DataFrame:
+        return self._marks(step - 1) if self.journal.has(step - 1) else super()._previous_step(step)
+
+    def _marks(self, step: int) -> DataFrame:
+        """The marks and heads of ``step``, from a copy that is written on first use."""
+        copies = BatchLog(self.spark, f"{self.journal.folder.path}-marks", self.journal.schema)
+        marks = self.journal.read(step).where(f"{_HAS_MARK} OR {_IS_HEAD}")
+        copies.write(step, marks.select(*KEY, "arrived", "stays", "mark", "days_reached"))
+        return copies.read(step)
+
 
 class BoundedScorer(RunningScorer):
     """Sets aside candles more than ``lateness`` minutes behind their symbol's newest.
