@@ -7,11 +7,12 @@ must have one writer at a time.
 from __future__ import annotations
 
 import secrets
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -189,11 +190,16 @@ class DailyTable(PeriodTable):
     def read_positions(self) -> DataFrame:
         """The rows with their ``position`` in the day as stored, from 1, files taken by name."""
         self._settle()
-        rows = self.read().select("*", "_metadata.file_name", "_metadata.row_index")
+        stored = self.read().where(F.col(DAY).isNotNull())
+        rows = stored.select("*", "_metadata.file_name", "_metadata.row_index")
+        # Only a day with several files has rows before a file, so no other day is counted.
+        folders = Counter(path.split("/")[-2] for path in stored.inputFiles())
+        days = [name.removeprefix(f"{DAY}=") for name, count in folders.items() if count > 1]
+        divided = rows.where(F.col(DAY).cast("string").isin(days))
         before = F.sum("count").over(Window.partitionBy(DAY).orderBy("file_name")) - F.col("count")
-        files = rows.groupBy(DAY, "file_name").count().withColumn("before", before)
-        position = (F.col("before") + F.col("row_index") + 1).alias("position")
-        return rows.join(files, [DAY, "file_name"]).select(*rows.columns[:-2], position)
+        files = divided.groupBy(DAY, "file_name").count().withColumn("before", before)
+        position = (F.coalesce("before", F.lit(0)) + F.col("row_index") + 1).alias("position")
+        return rows.join(files, [DAY, "file_name"], "left").select(*stored.columns, position)
 
     def append(self, rows: DataFrame) -> None:
         self._settle()
@@ -232,14 +238,15 @@ class DailyTable(PeriodTable):
         if not days:
             return []
         rows = self.read(days).withColumn("_minute", floor_clock(F.col(TIME), 1))
-        before = F.sum("count").over(Window.partitionBy(DAY).orderBy("_minute")) - F.col("count")
-        minutes = rows.groupBy(DAY, "_minute").count()
-        pieces = materialize(minutes.withColumn("_piece", F.floor(before / rows_per_file)))
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        pieces = materialize(_pieces(rows.groupBy(DAY, "_minute").count(), rows_per_file, tasks))
         draft = self.folder.draft()
         (
-            rows.join(pieces.select("_minute", "_piece"), "_minute")
-            .repartitionByRange(DAY, "_piece")
-            .drop("_minute", "_piece")
+            rows.join(F.broadcast(pieces), DAY)
+            .where("_minute BETWEEN _first AND _last")
+            .drop("_minute", "_first", "_last")
+            .repartitionById(tasks, "_task")
+            .drop("_task")
             .sortWithinPartitions(DAY, TIME)
             .write.option("maxRecordsPerFile", rows_per_file)
             .parquet(draft.path, partitionBy=DAY)
@@ -409,3 +416,20 @@ def lacking_from(known: DataFrame, rows: DataFrame, identity: Column) -> DataFra
     """The ``rows`` whose ``identity``, a struct in which nulls are equal, ``known`` lacks."""
     identities = known.select(identity.alias("_known")).hint("merge")
     return rows.join(identities, identity == F.col("_known"), "left_anti")
+
+
+def _pieces(minutes: DataFrame, rows_per_file: int, tasks: int) -> DataFrame:
+    """Cut each day's counted ``minutes`` into spans, ``_first`` to ``_last``, of about one file.
+
+    A span's ``_task`` rises with the rows before it. That is a range partitioning, without the
+    pass over all rows in which Spark's own would sample them.
+    """
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum("count").over(window) - F.col("count")
+
+    piece = F.floor(before(Window.partitionBy(DAY).orderBy("_minute")) / rows_per_file)
+    span = ("min(_minute) AS _first", "max(_minute) AS _last", "sum(count) AS count")
+    spans = minutes.withColumn("_piece", piece).groupBy(DAY, "_piece").agg(*map(F.expr, span))
+    task = before(Window.orderBy("_first")) * tasks / F.sum("count").over(Window.partitionBy())
+    return spans.select(DAY, "_first", "_last", task.cast("int").alias("_task"))
